@@ -1,0 +1,17 @@
+"""Fetching a parameter table, such as a dictionary, in pieces of a bounded size."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+
+def pages(table: DataFrame, order: Sequence[str], size: int) -> Iterator[list[Row]]:
+    """The table's rows in ascending ``order``, which must be unique, at most ``size`` at a time."""
+    remaining = table
+    while page := remaining.orderBy(*order).limit(size).collect():
+        yield page
+        if len(page) < size:
+            return
+        last = [F.lit(page[-1][name]).cast(table.schema[name].dataType).alias(name) for name in order]
+        remaining = table.filter(F.struct(*order) > F.struct(*last))

@@ -1,0 +1,13 @@
+"""Getting the few functions that run in Python workers to the executors."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with each task, so executors need not have this package.
+
+    What they call must come from the same module or from libraries that executors do have.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
