@@ -31,21 +31,15 @@ def replace_phrases(text: ColumnOrName, phrases: Sequence[tuple[str, str]]) -> C
 
     Matches are literal and ignore word boundaries. A text is tried only against the phrases
     that one of its trigrams points to, so the cost per row hardly grows with the dictionary.
-    ``text`` is read once per character: pass a column, not a costly expression.
     """
-    text = as_column(text)
     if not phrases:
-        return text
+        return as_column(text)
     slots, uncued = _index_by_cue(phrases)
     index = constant(slots, "array<array<int>>")
     entries = constant(phrases, "array<array<string>>")
-
-    def cued_at(position: Column) -> Column:
-        cue = F.substring(text, position, _CUE_LENGTH)
-        return index[(F.crc32(cue.cast("binary")) % len(slots)).cast("int")]
-
-    cued = F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), cued_at))
-    worth_trying = F.sort_array(F.array_union(cued, constant(uncued, "array<int>")))
+    trigrams = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_CUE_LENGTH}}}))"), 1)
+    cued = F.transform(trigrams, lambda cue: index[(F.crc32(cue) % len(slots)).cast("int")])
+    worth_trying = F.sort_array(F.array_union(F.flatten(cued), constant(uncued, "array<int>")))
     return F.aggregate(
         worth_trying, text, lambda done, n: F.replace(done, entries[n][0], entries[n][1])
     )

@@ -23,6 +23,15 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a column of its own that later filters read instead of computing it again.
+
+    The optimizer pushes filters below a projection by copying its expressions, however costly
+    they are, but it cannot push them below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
     return F.abs(number) < float("inf")

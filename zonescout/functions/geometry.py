@@ -13,8 +13,9 @@ from zonescout.functions.columns import ColumnOrName, as_column, record
 EARTH_RADIUS_M = 6_371_008.8
 KM_PER_DEGREE = 111.19508
 
-# A ring whose mean width in degrees is below this has an area only through rounding.
-_FLAT_RING_WIDTH = 1e-14
+# Half the least area, in square degrees, that coordinates with seven decimals can enclose.
+# A ring with less has an area only through rounding.
+_LEAST_AREA = 2.5e-15
 
 
 def distance_m(
@@ -85,15 +86,13 @@ def centroid(kind: ColumnOrName, shape: ColumnOrName) -> Column:
     A polygon without area counts as its outline, and a line without length as its first vertex.
     """
     kind, outline = as_column(kind), as_column(shape)[0][0]
-    by_length = line_centre(outline)
 
-    def if_heavier(centre: Column, least: Column | float) -> Column:
+    def if_heavier(centre: Column, least: float) -> Column:
         return F.get(F.filter(F.array(centre), lambda found: found["weight"] > least), 0)
 
-    rounding_area = by_length["weight"] * _FLAT_RING_WIDTH
     return F.coalesce(
-        F.when(kind == "polygon", if_heavier(area_centre(shape), rounding_area)),
-        F.when(kind != "point", if_heavier(by_length, 0.0)),
+        F.when(kind == "polygon", if_heavier(area_centre(shape), _LEAST_AREA)),
+        F.when(kind != "point", if_heavier(line_centre(outline), 0.0)),
         record(weight=F.lit(0.0), x=outline[0][0], y=outline[0][1]),
     )
 

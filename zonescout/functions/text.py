@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
 
-# Unicode white space. Spark's own trim() leaves tabs and no-break spaces in place.
+# Unicode white space, as a pattern and spelt out. Spark's own trim() removes only plain spaces.
 SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 # The digits 0 to 9 in their Arabic-Indic and Eastern Arabic-Indic forms.
 ARABIC_DIGITS = "٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹"
@@ -16,7 +17,7 @@ _NOT_A_WORD = r"[^\p{L}\p{Nd}]+"
 
 def strip_text(text: ColumnOrName) -> Column:
     """Remove white space from both ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}+|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def collapse_spaces(text: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ def census_double_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def population_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attach census figures to zones and compute people per square kilometre."""
     tables = Tables(spark, input_dir)
-    return census.density(tables["census_rows"], tables["zones"])
+    return census.density(tables["census_rows"], tables["zones"]).drop("city_id")
 
 
 def night_pixels(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -53,9 +53,8 @@ class Evidence:
 
     def surroundings(self) -> DataFrame:
         """Every zone's area and its indicators for people, light and roads."""
-        return indicators.surroundings(
-            self.zones, *self._reduce(self._zone_census, self._zone_light, self._zone_roads)
-        )
+        reduced = self._reduce(self._zone_density, self._zone_light, self._zone_roads)
+        return indicators.surroundings(*reduced)
 
     def indicators(self) -> DataFrame:
         """The five indicators for every zone and category."""
@@ -70,8 +69,8 @@ class Evidence:
         actions = [lambda source=source: materialize(source()) for source in sources]
         return side_by_side(self.tables.spark, *actions)
 
-    def _zone_census(self) -> DataFrame:
-        return census.per_zone(self.tables["census_rows"], self.zones)
+    def _zone_density(self) -> DataFrame:
+        return census.density(self.tables["census_rows"], self.zones)
 
     def _zone_light(self) -> DataFrame:
         return lights.per_zone(self.pixels, self.zones)

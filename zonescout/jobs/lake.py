@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonescout.concurrency import side_by_side
 from zonescout.functions.dates import utc_month, utc_quarter
+from zonescout.operators.parameters import small_table
 from zonescout.plans import locations, rents
 from zonescout.sources.tables import Tables
 from zonescout.storage import files
@@ -56,9 +57,9 @@ class RentLake:
         if not re.fullmatch(r"[0-9A-Za-z][\w-]*", batch):
             raise ValueError(f"a batch's name must be usable as a folder name, unlike {batch!r}")
         raw = messages.withColumns({"batch": F.lit(batch), "scrape_month": utc_month("scraped_at")})
-        processed = locations.translate(rents.priced(raw.distinct()), self._phrase_book)
-        for layer, rows in zip(LAYERS, (raw, processed), strict=True):
-            self._output[f"{layer}/{batch}"].publish(rows, partition_by=["scrape_month"])
+        stored = self._output[f"raw/{batch}"].publish(raw, partition_by=["scrape_month"])
+        processed = locations.translate(rents.priced(stored.read().distinct()), self._phrase_book)
+        self._output[f"processed/{batch}"].publish(processed, partition_by=["scrape_month"])
 
     def land_all(self, batches: dict[str, DataFrame]) -> None:
         side_by_side(self._output.spark, *(partial(self.land, *batch) for batch in batches.items()))
@@ -72,9 +73,8 @@ class RentLake:
 
     def summary(self) -> DataFrame:
         """Per layer and month, the stored rows, their distinct ads and the last time one was sent."""
-        rows = self._output.spark.createDataFrame(
-            [], "layer string, scrape_month date, ad_id bigint, sent_at timestamp"
-        ).limit(0)
+        columns = "layer string, scrape_month date, ad_id bigint, sent_at timestamp"
+        rows = small_table(self._output.spark, [], columns)
         for layer in LAYERS:
             if (stored := self.read(layer)) is not None:
                 rows = rows.union(stored.select(F.lit(layer), "scrape_month", "ad_id", "sent_at"))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from zonescout.functions.tags import CATEGORY_TAGS, TagQuery
+from zonescout.operators.skew import task_count
 from zonescout.plans import businesses, features, roads, zones
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import Dataset, OutputFolder
@@ -115,7 +116,9 @@ def publish_points_of_interest(tables: Tables, query: TagQuery, dataset: Dataset
     found = features.points_of_interest(*map_tables(tables), tables["cities"], query)
     found, count = materialize_counting(found)
     if count:
-        dataset.publish(found, SPREADSHEET_CSV, partition_by=["city_id"])
+        # Ranges give a small city one file, and share a large one among several tasks.
+        in_ranges = found.repartitionByRange(task_count(found), "city_id", "latitude", "longitude")
+        dataset.publish(in_ranges, SPREADSHEET_CSV, partition_by=["city_id"])
     else:
         log.warning("no named feature matches %s; nothing is written to %s", query, dataset.folder)
     return found

@@ -10,6 +10,7 @@ from zonescout.concurrency import side_by_side
 from zonescout.functions.tags import CATEGORY_TAGS
 from zonescout.jobs.evidence import RANKING_SOURCES, Evidence
 from zonescout.jobs.maps import map_tables
+from zonescout.operators.parameters import small_table
 from zonescout.plans import businesses, features, lights, pharmacies, rents, scoring, zones
 from zonescout.plans.scoring import EQUAL_WEIGHTS, Weights
 from zonescout.sources.tables import Tables
@@ -85,4 +86,4 @@ def refresh_all_datasets(
     counts = side_by_side(spark, *(partial(ensure, *step) for step in from_sources))
     counts.append(ensure("zone_indicators", RANKING_SOURCES, indicators))
     counts.append(ensure("rank_locations", [*RANKING_SOURCES, "weights"], ranking))
-    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+    return small_table(spark, counts, "dataset string, row_count bigint")

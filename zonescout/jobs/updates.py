@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonescout.concurrency import side_by_side
 from zonescout.functions.rents import parse_rent, rent_per_m2
 from zonescout.jobs.evidence import Evidence
-from zonescout.plans import businesses, indicators, market, rents, scoring
+from zonescout.plans import businesses, indicators, locations, market, rents, scoring
 from zonescout.plans.scoring import EQUAL_WEIGHTS, Weights
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
@@ -81,9 +81,8 @@ class StoredRanking:
     def _ad_states(self, sightings: DataFrame) -> DataFrame:
         latest = rents.latest_sightings(sightings, "city_id", "location_text", "rent_text", "area_m2")
         valued = latest.withColumn("rent_per_m2", rent_per_m2(parse_rent("rent_text"), "area_m2"))
-        return rents.in_zones(
-            valued.drop("rent_text", "area_m2"), self._tables["zones"], self._tables["phrase_book"]
-        )
+        matches = locations.match_zones(sightings, self._tables["zones"], self._tables["phrase_book"])
+        return rents.in_zones(valued.drop("rent_text", "area_m2"), matches)
 
     def _publish(self) -> DataFrame:
         combined = indicators.combine(

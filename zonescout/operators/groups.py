@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
-from zonescout.operators.skew import lookup
+from zonescout.operators.skew import lookup, split_off
 
 # The quantile sketch misplaces a value by at most one part in this many of its group.
 _SKETCH_ACCURACY = 10_000
@@ -34,12 +34,27 @@ def top_per_group(
     return rows.withColumn(name, position).filter(F.col(name) <= count)
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], level: str, name: str) -> DataFrame:
-    """Add ``name``, 1 plus the number of the group's rows with a higher ``level``.
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], level: str, name: str, large_groups: Sequence
+) -> DataFrame:
+    """Add ``name``, 1 plus the number of the group's rows with a higher ``level``, if it has one.
+
+    ``large_groups`` are the values of the first key that ``skew.large_groups`` found too large
+    for a window. They are ranked by ``rank_by_counts``.
+    """
+    ordinary, large = split_off(rows, keys[0], large_groups)
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(level)))
+    ranked = ordinary.withColumn(name, F.when(F.isnotnull(level), rank.cast("bigint")))
+    if large is None:
+        return ranked
+    return ranked.unionByName(rank_by_counts(large, keys, level, name).drop("ranked_rows"))
+
+
+def rank_by_counts(rows: DataFrame, keys: Sequence[str], level: str, name: str) -> DataFrame:
+    """Add the rank ``name`` by descending ``level``, and the group's number of ``ranked_rows``.
 
-    Also adds ``ranked_rows``, the number of the group's rows that have a level; both are null
-    for rows without one. Only the count per distinct level is sorted, so the work for one group
-    is bounded by the number of possible levels, however many rows it has.
+    Both are null for rows without a level. Only the count per distinct level is sorted, so the
+    work for one group is bounded by the number of possible levels, however many rows it has.
     """
     group = Window.partitionBy(*keys).orderBy(F.desc(level))
     higher = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, -1))

@@ -39,21 +39,28 @@ def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
         .agg(F.expr("max_by(least, struct(length(name), -least)) AS target"))
     )
 
+    # A text that is matched already goes on as one row without words, under a key of its own.
+    pending = exact.withColumn("words", F.expr("IF(target IS NULL, words, '')"))
+    own_key = F.when(F.col("phrase") == "", F.xxhash64(*keys)).otherwise(F.col("phrase_key"))
     # One edit can add a character, and if that is a space it adds a word.
-    unmatched = _phrases(exact.filter("target IS NULL"), most_words + 1, longest + 1)
+    phrases = _phrases(pending, most_words + 1, longest + 1)
     sized = known.selectExpr(
         "*", "explode(sequence(greatest(length(name) - 1, 1), length(name) + 1)) AS size"
     )
     is_near = f"{scope} = name_scope AND phrase_key = name_key AND levenshtein(phrase, name) = 1"
-    fuzzy = (
-        _with_gap_keys(unmatched, "phrase", "length(phrase)")
+    return (
+        _with_gap_keys(phrases, "phrase", "length(phrase)")
+        .withColumn("phrase_key", own_key)
         .join(_with_gap_keys(sized, "name", "size").hint("merge"), F.expr(is_near), "left")
-        .groupBy(*keys)
-        .agg(F.expr("IF(min(least) = max(greatest), min(least), NULL) AS target"))
-        .selectExpr("*", "IF(target IS NULL, 'none', 'fuzzy') AS method")
+        .groupBy(*keys, "target")
+        .agg(F.expr("IF(min(least) = max(greatest), min(least), NULL) AS near"))
+        .selectExpr(
+            *keys,
+            "coalesce(target, near) AS target",
+            "CASE WHEN target IS NOT NULL THEN 'exact' WHEN near IS NOT NULL THEN 'fuzzy'"
+            " ELSE 'none' END AS method",
+        )
     )
-    found = exact.filter("target IS NOT NULL").selectExpr(*keys, "target", "'exact' AS method")
-    return found.union(fuzzy)
 
 
 def _phrases(texts: DataFrame, most_words: int, longest: int) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.operators.proximity import with_cell, with_cells_in_reach
-from zonescout.operators.sequences import long_sequences, number_rows
+from zonescout.operators.sequences import number_rows
+from zonescout.operators.skew import large_groups, split_off
 from zonescout.shipping import ship_with_tasks
 from zonescout.storage.scratch import materialize, materialize_counting
 
@@ -38,13 +39,12 @@ def distances_within(
     tile_m = _TILE_SIDE_IN_LIMITS * limit_m
     edges = with_cells_in_reach(edges.filter(F.col("length_m") <= limit_m), limit_m, tile_m)
     starts = with_cell(starts, tile_m).selectExpr("cell", "node", "label", "0D AS distance_m")
-    crowded_tiles = long_sequences(edges, "cell", max_edges)
-    crowded = F.col("cell").isin(crowded_tiles)
-    found = _search_cells(edges.filter(~crowded), starts.filter(~crowded), limit_m)
-    if crowded_tiles:
-        found = found.union(
-            _search_in_blocks(edges.filter(crowded), starts.filter(crowded), limit_m, max_edges)
-        )
+    crowded = large_groups(edges, "cell", max_edges)
+    edges, crowded_edges = split_off(edges, "cell", crowded)
+    starts, crowded_starts = split_off(starts, "cell", crowded)
+    found = _search_cells(edges, starts, limit_m)
+    if crowded:
+        found = found.union(_search_in_blocks(crowded_edges, crowded_starts, limit_m, max_edges))
     return found.groupBy("node", "label").agg(F.min("distance_m").alias("distance_m"))
 
 

@@ -9,16 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonescout.operators.skew import crowded_keys, lookup
+from zonescout.operators.skew import lookup, split_off
 from zonescout.storage.scratch import materialize
 
-MAX_WINDOW_ROWS = 1_000_000
-
-
-def long_sequences(rows: DataFrame, key: str, max_rows: int = MAX_WINDOW_ROWS) -> list:
-    """The values of ``key`` that have too many rows for a window; usually none."""
-    return [row[key] for row in crowded_keys(rows, [key], max_rows).collect()]
-
 
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each key's rows from 1 without sorting all of them in one task."""
@@ -42,10 +35,10 @@ def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
 def with_next(rows: DataFrame, key: str, order: Sequence[str], long_keys: Sequence) -> DataFrame:
     """Add ``next``, the key's following row as a struct, or null for its last row.
 
-    ``order`` must be unique within a key, and ``long_keys`` comes from ``long_sequences``.
+    ``order`` must be unique within a key, and ``long_keys`` comes from ``skew.large_groups``.
     """
     whole_row = F.struct(*(name for name in rows.columns if name != key))
-    short, long = _split(rows, key, long_keys)
+    short, long = split_off(rows, key, long_keys)
     window = Window.partitionBy(key).orderBy(*order)
     paired = short.withColumn("next", F.lead(whole_row).over(window))
     if long is None:
@@ -62,9 +55,9 @@ def runs(
 
     Each is the run's first row plus ``run_no`` from 1, ``run_length``, ``previous_value``, and
     ``next_start``, the first ``order`` column of the following run. ``order`` must be unique
-    within a key, and ``long_keys`` comes from ``long_sequences``.
+    within a key, and ``long_keys`` comes from ``skew.large_groups``.
     """
-    short, long = _split(rows, key, long_keys)
+    short, long = split_off(rows, key, long_keys)
     starts = _run_starts_by_window(short, key, order, value)
     if long is not None:
         starts = starts.unionByName(_run_starts_by_position(long, key, order, value))
@@ -106,10 +99,3 @@ def _run_starts_by_position(
 
 def _shifted(rows: DataFrame, key: str, position: str, by: int, *columns) -> DataFrame:
     return rows.select(key, (F.col(position) + by).alias(position), *columns)
-
-
-def _split(rows: DataFrame, key: str, long_keys: Sequence) -> tuple[DataFrame, DataFrame | None]:
-    if not long_keys:
-        return rows, None
-    is_long = F.col(key).isin(list(long_keys))
-    return rows.filter(~is_long), rows.filter(is_long)

@@ -1,4 +1,4 @@
-"""Joins that stay spread over many tasks when one key holds a large share of the rows."""
+"""Keeping work spread over many tasks, also when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,27 @@ from pyspark.sql import functions as F
 # Every other key then holds less than this fraction (one in so many) of the rows.
 MAX_CROWDED_KEYS = 10_000
 
+# The most rows of one key that are left to a single task.
+MAX_GROUP_ROWS = 100_000
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out evenly before a step that costs far more than their size suggests."""
+    return rows.repartition(task_count(rows))
+
+
+def spread_if_few_files(table: DataFrame) -> DataFrame:
+    """``spread`` a stored table, unless it has enough files to keep every core busy anyway."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.isStreaming or len(table.inputFiles()) >= cores else spread(table)
+
+
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its key's row in ``table``; null keys match each other.
@@ -34,6 +55,19 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFra
     )
 
 
+def large_groups(rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> list:
+    """The values of a non-null ``key`` that have too many rows for one task; usually none."""
+    return [row[key] for row in crowded_keys(rows, [key], max_rows).collect()]
+
+
+def split_off(rows: DataFrame, key: str, values: Sequence) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key is not among the values, and those whose key is, if there are values."""
+    if not values:
+        return rows, None
+    is_listed = F.col(key).isin(list(values))
+    return rows.filter(~is_listed), rows.filter(is_listed)
+
+
 def salt_crowded(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:

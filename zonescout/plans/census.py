@@ -79,7 +79,7 @@ def density(census_rows: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         zoning.with_centre_and_area(zones)
         .join(per_zone(census_rows, zones), "zone_id", "left")
-        .select("zone_id", "population", "area_km2")
+        .select("zone_id", "city_id", "population", "area_km2")
         .withColumn("pop_density", F.try_divide("population", "area_km2"))
     )
 

@@ -23,6 +23,13 @@ def node_positions(elements: DataFrame) -> DataFrame:
     return nodes.selectExpr("osm_id AS node_id", "latitude", "longitude").dropna().distinct()
 
 
+def nodes_of(ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
+    """The rows of ``way_nodes`` that belong to these ways, with the ways' columns."""
+    # Node lists compress so well that the planner would broadcast them and run the join, and all
+    # that follows it, in as few tasks as the much shorter list of ways fills.
+    return lookup(way_nodes.hint("merge"), ways.distinct(), ["way_id"])
+
+
 def assemble_ways(elements: DataFrame, way_nodes: DataFrame, *kept: str) -> DataFrame:
     """Each way as a 'line' or 'polygon' with its ``coords``, or as 'broken' if it lacks nodes.
 
@@ -32,14 +39,14 @@ def assemble_ways(elements: DataFrame, way_nodes: DataFrame, *kept: str) -> Data
     ways = elements.filter("osm_type = 'way'").selectExpr(
         "osm_id AS way_id", f"{_ENCLOSES_AREA} AS encloses_area", *kept
     )
-    listed = lookup(ways.distinct(), way_nodes, ["way_id"], "left")
+    placed = lookup(nodes_of(ways, way_nodes), node_positions(elements), ["node_id"], "left")
     vertex = "IF(seq IS NULL, NULL, struct(seq, node_id, longitude, latitude))"
     paths = (
-        lookup(listed, node_positions(elements), ["node_id"], "left")
+        placed.unionByName(ways, allowMissingColumns=True)
         .groupBy(*ways.columns)
         .agg(
             F.expr(f"sort_array(collect_set({vertex})) AS path"),
-            F.expr("bool_or(latitude IS NULL) AS has_gap"),
+            F.expr("count(seq) > count(latitude) AS has_gap"),
         )
     )
     kind = """CASE

@@ -14,7 +14,7 @@ from zonescout.functions.text import null_if_empty, single_spaced, word_phrase
 from zonescout.operators.proximity import within_distance
 from zonescout.operators.skew import lookup
 from zonescout.plans import zones as zoning
-from zonescout.plans.features import node_positions
+from zonescout.plans.features import node_positions, nodes_of
 from zonescout.storage.scratch import materialize
 
 # From the most precise to the least.
@@ -103,7 +103,7 @@ def _named_points(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
     )
     # A node's streets are few: as many as can meet in one junction.
     streets_at = (
-        lookup(way_nodes, roads.dropna().distinct(), ["way_id"])
+        nodes_of(roads.dropna(), way_nodes)
         .groupBy("node_id")
         .agg(F.collect_set("street").alias("streets"))
         .join(node_positions(elements), "node_id")

@@ -5,27 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.plans import zones as zoning
 from zonescout.plans.businesses import CATEGORIES, for_each_category
 
 # Each indicator with the sign of its effect on a site's prospects.
 INDICATORS = {"pop_density": 1, "nightlight": 1, "accessibility": 1, "rent": -1, "competitors": -1}
 
 
-def surroundings(
-    zones: DataFrame, zone_census: DataFrame, zone_light: DataFrame, zone_roads: DataFrame
-) -> DataFrame:
+def surroundings(zone_density: DataFrame, zone_light: DataFrame, zone_roads: DataFrame) -> DataFrame:
     """Every zone's area and the three indicators that change slowly: people, light and roads."""
     return (
-        zoning.with_centre_and_area(zones)
-        .join(zone_census, "zone_id", "left")
-        .join(zone_light, "zone_id", "left")
+        zone_density.join(zone_light, "zone_id", "left")
         .join(zone_roads, "zone_id", "left")
         .selectExpr(
             "zone_id",
             "city_id",
             "area_km2",
-            "try_divide(population, area_km2) AS pop_density",
+            "pop_density",
             "mean_radiance AS nightlight",
             "try_divide(coalesce(weighted_km, 0), area_km2) AS accessibility",
         )

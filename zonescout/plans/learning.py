@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.columns import is_finite
 from zonescout.operators.kmeans import kmeans_per_group
+from zonescout.operators.parameters import small_table
 from zonescout.operators.skew import lookup
 from zonescout.plans.businesses import CATEGORIES
 from zonescout.plans.indicators import INDICATORS
@@ -51,7 +52,7 @@ def fit_weights(
     found = {row.category: row for row in sums.collect()}
     schema = f"category string, examples bigint, {_doubles(WEIGHT_COLUMNS)}, fitted boolean"
     fits = [(category, *_solve(found.get(category))) for category in categories]
-    return rows.sparkSession.createDataFrame(fits, schema).coalesce(1)
+    return small_table(rows.sparkSession, fits, schema)
 
 
 def with_folds(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def fit_potential(folds: DataFrame, categories: Sequence[str] = CATEGORIES) -> D
         blocks = model.coefficients.toArray().reshape(len(learnable), -1).tolist()
     schema = f"category string, {_doubles(['intercept', *(f'b_{name}' for name in INDICATORS)])}"
     fits = [(category, *block) for category, block in zip(learnable, blocks, strict=True)]
-    return folds.sparkSession.createDataFrame(fits, schema).coalesce(1)
+    return small_table(folds.sparkSession, fits, schema)
 
 
 def with_potential(rows: DataFrame, model: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import is_finite
-from zonescout.operators.skew import lookup
+from zonescout.operators.skew import lookup, spread_if_few_files
 from zonescout.plans import zones as zoning
 
 # The raster: its north-western corner, its resolution, and its mark for a missing value.
@@ -17,7 +17,9 @@ PIXEL = ["grid_row", "grid_col"]
 
 def monthly_values(strips: DataFrame) -> DataFrame:
     """Each covered pixel's ``radiance`` per month: the greatest that was exported, or null."""
-    cells = strips.select("light_month", "grid_row", "first_col", F.posexplode("radiance"))
+    cells = spread_if_few_files(strips).select(
+        "light_month", "grid_row", "first_col", F.posexplode("radiance")
+    )
     value = F.when(is_finite("col") & (F.col("col") != NO_DATA), F.col("col"))
     return cells.groupBy("grid_row", F.expr("first_col + pos AS grid_col"), "light_month").agg(
         F.max(value).alias("radiance")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.arabic import normalize_arabic, replace_phrases
 from zonescout.functions.text import space_separators, tidy
-from zonescout.operators.paging import pages
+from zonescout.operators.parameters import pages
+from zonescout.operators.skew import spread
 from zonescout.plans import zones as zoning
 from zonescout.storage.scratch import materialize
 
@@ -44,13 +45,13 @@ def translate(
 
 def translations(ads: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """Each distinct location text with its ``folded`` form and its translation."""
-    texts = ads.select("location_text").dropna().distinct()
+    texts = spread(ads.select("location_text").dropna().distinct())
     return translate(texts.withColumn("folded", normalize_arabic("location_text")), phrase_book)
 
 
 def untranslated_words(ads: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """The Arabic words that survive translation, with how many texts, ads and cities have them."""
-    mentions = ads.select("location_text", "ad_id", "city_id").dropna().distinct()
+    mentions = spread(ads.select("location_text", "ad_id", "city_id").dropna().distinct())
     words = F.array_distinct(F.regexp_extract_all("location", F.lit(_ARABIC_WORD), 0))
     return (
         translate(mentions, phrase_book)
@@ -67,5 +68,6 @@ def untranslated_words(ads: DataFrame, phrase_book: DataFrame) -> DataFrame:
 
 def match_zones(ads: DataFrame, zones: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """``zone_id`` and ``method`` for each distinct city and location text of the ads."""
-    texts = translate(ads.select("city_id", "location_text").dropna().distinct(), phrase_book)
-    return zoning.match_by_name(texts.withColumnRenamed("location", "text"), zones)
+    texts = spread(ads.select("city_id", "location_text").dropna().distinct())
+    translated = translate(texts, phrase_book).withColumnRenamed("location", "text")
+    return zoning.match_by_name(translated, zones)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonescout.functions.dates import utc_month
 from zonescout.operators.groups import exact_median, latest_per_key, top_per_group
 from zonescout.operators.skew import lookup
-from zonescout.plans import rents
+from zonescout.plans import locations, rents
 from zonescout.storage.scratch import materialize
 
 # An estimated quantile is off by at most one part in this many of its group.
@@ -80,7 +80,8 @@ def monthly_trend(sightings: DataFrame, zones: DataFrame, phrase_book: DataFrame
     values = rents.per_square_metre(rents.with_rent(latest)).select(
         "scrape_month", "city_id", "location_text", "rent_per_m2"
     )
-    zoned = materialize(rents.in_zones(values, zones, phrase_book).filter("zone_id IS NOT NULL"))
+    matches = locations.match_zones(sightings, zones, phrase_book)
+    zoned = materialize(rents.in_zones(values, matches).filter("zone_id IS NOT NULL"))
     before = F.lag(F.struct("scrape_month", "median")).over(
         Window.partitionBy("zone_id").orderBy("scrape_month")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.listings import crawl_time, normalize_phone, split_branch
 from zonescout.functions.text import collapse_spaces, single_spaced
-from zonescout.operators.groups import rank_within
+from zonescout.operators.groups import rank_by_counts
 from zonescout.operators.skew import lookup
 from zonescout.plans import zones as zoning
 from zonescout.storage.scratch import materialize
@@ -84,7 +84,7 @@ def chain_footprint(all_stores: DataFrame) -> DataFrame:
         )
     )
     markets = chains.groupBy("city_id").agg(F.sum("stores").alias("market"))
-    ranked = rank_within(chains, ["city_id"], "stores", "chain_rank")
+    ranked = rank_by_counts(chains, ["city_id"], "stores", "chain_rank")
     return lookup(ranked, markets, ["city_id"]).selectExpr(
         *chains.columns, "stores / market AS market_share", "int(chain_rank) AS chain_rank"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.geometry import EARTH_RADIUS_M, distance_m, square_km
-from zonescout.operators.skew import lookup
+from zonescout.operators.skew import lookup, spread
 from zonescout.plans import lights
 from zonescout.plans.businesses import CATEGORIES, for_each_category
 from zonescout.plans.lights import NORTH, PIXEL, PIXELS_PER_DEGREE, WEST
@@ -113,16 +113,17 @@ def _allocated(residents: DataFrame) -> DataFrame:
 def _pixels_in_reach(businesses: DataFrame, metres: float) -> DataFrame:
     """Each business with the raster positions around it, which arithmetic finds without a join."""
     reach = math.degrees(metres / EARTH_RADIUS_M)
-    spread = f"least({reach!r}D / cos(radians(least(abs(place_lat) + {reach!r}D, 90))), 180)"
+    east_reach = f"least({reach!r}D / cos(radians(least(abs(place_lat) + {reach!r}D, 90))), 180)"
 
     def indexes(middle: str, half_width: str) -> str:
         ends = (f"int(floor(({middle} {sign} {half_width}) * {PIXELS_PER_DEGREE}))" for sign in "-+")
         return f"explode(sequence({', '.join(ends)}))"
 
     around = (
-        businesses.selectExpr("place_id", "category", "latitude place_lat", "longitude place_lon")
+        spread(businesses)
+        .selectExpr("place_id", "category", "latitude AS place_lat", "longitude AS place_lon")
         .selectExpr("*", f"{indexes(f'{NORTH} - place_lat', f'{reach!r}D')} AS grid_row")
-        .selectExpr("*", f"{indexes(f'place_lon - ({WEST})', spread)} AS grid_col")
+        .selectExpr("*", f"{indexes(f'place_lon - ({WEST})', east_reach)} AS grid_col")
     )
     return (
         lights.with_centre(around)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.functions.columns import evaluated_once
 from zonescout.functions.rents import parse_rent, rent_per_m2, unpriced_reason
 from zonescout.operators.groups import latest_per_key
-from zonescout.operators.sequences import MAX_WINDOW_ROWS, long_sequences, runs
-from zonescout.operators.skew import lookup
+from zonescout.operators.sequences import runs
+from zonescout.operators.skew import large_groups, lookup
 from zonescout.plans import locations
-from zonescout.storage.scratch import materialize
 
 SIGHTING_ORDER = ["scraped_at", "sighting_id"]
 CLEANED_COLUMNS = "ad_id sighting_id city_id scraped_at rent_egp location area_m2 unit_type".split()
@@ -18,7 +18,7 @@ _AD_DETAILS = ["city_id", "location_text", "unit_type", "rent_text", "area_m2"]
 
 def with_rent(sightings: DataFrame) -> DataFrame:
     """Add ``rent_egp``, which is null for a sighting without a price."""
-    return sightings.withColumn("rent_egp", parse_rent("rent_text"))
+    return sightings.withColumn("rent_egp", evaluated_once(parse_rent("rent_text")))
 
 
 def priced(sightings: DataFrame) -> DataFrame:
@@ -51,29 +51,24 @@ def per_square_metre(rows: DataFrame) -> DataFrame:
     return valued.filter("rent_per_m2 IS NOT NULL")
 
 
-def in_zones(sightings: DataFrame, zones: DataFrame, phrase_book: DataFrame) -> DataFrame:
-    """Replace ``location_text`` by the ``zone_id`` that it names, or by null.
-
-    Each distinct text is translated and matched once, however many sightings have it.
-    """
-    sightings = materialize(sightings)
-    matches = locations.match_zones(sightings, zones, phrase_book).filter("zone_id IS NOT NULL")
-    placed = lookup(sightings, matches, ["city_id", "location_text"], "left")
-    return placed.drop("location_text", "method")
+def in_zones(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Replace ``location_text`` by the ``zone_id`` that ``locations.match_zones`` found for it."""
+    zoned = matches.filter("zone_id IS NOT NULL").drop("method")
+    return lookup(rows, zoned, ["city_id", "location_text"], "left").drop("location_text")
 
 
 def listings(sightings: DataFrame, zones: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """The ads that are currently priced and have an area, with their zone and rent per m²."""
     current = per_square_metre(with_rent(latest_sightings(sightings, *_AD_DETAILS)))
-    return in_zones(current.drop("rent_text", *SIGHTING_ORDER), zones, phrase_book).select(
+    return in_zones(current, locations.match_zones(sightings, zones, phrase_book)).select(
         "ad_id", "city_id", "zone_id", "unit_type", "rent_egp", "area_m2", "rent_per_m2"
     )
 
 
-def price_history(sightings: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def price_history(sightings: DataFrame) -> DataFrame:
     """The periods in which each ad asked one price; unpriced sightings do not end a period."""
     prices = priced(sightings).select("ad_id", *SIGHTING_ORDER, "rent_egp").distinct()
-    much_seen = long_sequences(sightings, "ad_id", max_window_rows)
+    much_seen = large_groups(sightings, "ad_id")
     return runs(prices, "ad_id", SIGHTING_ORDER, "rent_egp", much_seen).selectExpr(
         "ad_id",
         "int(run_no) AS period_no",

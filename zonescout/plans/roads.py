@@ -11,10 +11,10 @@ from zonescout.functions.tags import tag
 from zonescout.operators.components import connected_components
 from zonescout.operators.paths import distances_within
 from zonescout.operators.proximity import within_distance
-from zonescout.operators.sequences import long_sequences, with_next
-from zonescout.operators.skew import lookup
+from zonescout.operators.sequences import with_next
+from zonescout.operators.skew import large_groups, lookup
 from zonescout.plans import zones as zoning
-from zonescout.plans.features import node_positions
+from zonescout.plans.features import node_positions, nodes_of
 
 # How often a kilometre of each road class counts towards accessibility; other classes count once.
 CLASS_WEIGHTS = {"motorway": 2.0, "trunk": 2.0, "primary": 2.0}
@@ -28,12 +28,11 @@ def segments(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
         elements.filter("osm_type = 'way'")
         .select(F.col("osm_id").alias("way_id"), tag("highway").alias("highway"))
         .dropna()
-        .distinct()
     )
-    stops = lookup(way_nodes, roads, ["way_id"]).distinct()
+    stops = nodes_of(roads, way_nodes).distinct()
     placed = lookup(stops, node_positions(elements), ["node_id"], "left")
     return (
-        with_next(placed, "way_id", ["seq"], long_sequences(way_nodes, "way_id"))
+        with_next(placed, "way_id", ["seq"], large_groups(way_nodes, "way_id"))
         .filter("node_id != next.node_id AND latitude IS NOT NULL AND next.latitude IS NOT NULL")
         .selectExpr(
             "way_id",

@@ -13,14 +13,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass, fields
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescout.functions.columns import constant
 from zonescout.functions.notation import right_hand_rule, to_geojson
-from zonescout.operators.groups import rank_within, top_per_group
-from zonescout.operators.paging import pages
-from zonescout.operators.skew import lookup
+from zonescout.operators.groups import rank_by_counts, rank_within, top_per_group
+from zonescout.operators.parameters import each_of, pages, small_table
+from zonescout.operators.skew import large_groups, lookup, spread
 from zonescout.plans.indicators import INDICATORS
 from zonescout.storage.scratch import materialize
 
@@ -46,6 +45,7 @@ WEIGHT_COLUMNS = [weight.name for weight in fields(Weights)]
 SCENARIO_SCHEMA = ", ".join(["scenario string", *(f"{name} double" for name in WEIGHT_COLUMNS)])
 SCENARIOS_PER_PASS = 1_000
 
+_ROW = ["zone_id", "category", "city_id"]
 _MARKET = ["city_id", "category"]
 _TERM_NAMES = ["pop_term", "light_term", "access_term", "rent_term", "competitor_term"]
 _TERMS = [
@@ -64,7 +64,7 @@ def normalize(indicators: DataFrame, within: Sequence[str] = tuple(_MARKET)) ->
         f"({name} - min_{name}) / IF(max_{name} = min_{name}, 1, max_{name} - min_{name}) AS {name}"
         for name in INDICATORS
     )
-    return lookup(indicators, ranges, within).selectExpr("zone_id", "category", "city_id", *scaled)
+    return lookup(indicators, ranges, within).selectExpr(*_ROW, *scaled)
 
 
 def complete(normalized: DataFrame) -> DataFrame:
@@ -79,16 +79,10 @@ def with_score(normalized: DataFrame, weights: Weights | None = None) -> DataFra
     return normalized.withColumn("score", F.expr(" + ".join(_TERMS)))
 
 
-def with_zone_rank(scored: DataFrame, *also_within: str) -> DataFrame:
-    """Add ``zone_rank`` among the zones of the same city and category; null without a score."""
-    levels = scored.withColumn("level", F.expr(_LEVEL))
-    ranked = rank_within(levels, [*_MARKET, *also_within], "level", "zone_rank")
-    return ranked.selectExpr(*scored.columns, "int(zone_rank) AS zone_rank")
-
-
 def ranking(indicators: DataFrame, zones: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
     """Every zone's name, score and rank in its city, per category."""
-    ranked = with_zone_rank(with_score(normalize(indicators), weights))
+    scored = with_score(normalize(indicators), weights)
+    ranked = _with_zone_rank(scored, large_groups(indicators, "city_id"))
     return ranked.join(zones.select("zone_id", "zone_name"), "zone_id").select(
         "zone_id", "category", "city_id", "zone_name", "score", "zone_rank"
     )
@@ -97,9 +91,9 @@ def ranking(indicators: DataFrame, zones: DataFrame, weights: Weights = EQUAL_WE
 def national_ranking(indicators: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
     """The scored zones of all cities on one scale, with their rank and its share of the field."""
     scored = with_score(complete(normalize(indicators, within=["category"])), weights)
-    ranked = rank_within(scored.withColumn("level", F.expr(_LEVEL)), ["category"], "level", "rank")
-    return ranked.selectExpr(
-        "zone_id", "category", "city_id", "score", "rank national_rank", "rank / ranked_rows top_share"
+    levels = scored.withColumn("level", F.expr(_LEVEL))
+    return rank_by_counts(levels, ["category"], "level", "national_rank").selectExpr(
+        *_ROW, "score", "national_rank", "national_rank / ranked_rows AS top_share"
     )
 
 
@@ -117,7 +111,7 @@ def standard_scenarios(spark: SparkSession) -> DataFrame:
     """Equal weights, and for each indicator a scenario in which it dominates."""
     names = ["residents", "activity", "access", "budget", "niche"]
     tilted = [(name, *(0.6 if other == name else 0.1 for other in names)) for name in names]
-    return spark.range(1).select(_weight_sets([("equal", *astuple(EQUAL_WEIGHTS)), *tilted]))
+    return small_table(spark, [("equal", *astuple(EQUAL_WEIGHTS)), *tilted], SCENARIO_SCHEMA)
 
 
 def check_scenarios(scenarios: DataFrame, baseline: str) -> None:
@@ -167,12 +161,12 @@ def rank_stability(normalized: DataFrame, steps: int = 5) -> DataFrame:
     """Each scored zone's ranks over all ways to share the weight out in ``steps`` equal parts."""
     shares = itertools.combinations_with_replacement(WEIGHT_COLUMNS, steps)
     grid = [
-        (number, *(parts.count(name) / steps for name in WEIGHT_COLUMNS))
+        (str(number), *(parts.count(name) / steps for name in WEIGHT_COLUMNS))
         for number, parts in enumerate(shares)
     ]
     return (
         _ranked_under(normalized, grid)
-        .groupBy("zone_id", "category", "city_id")
+        .groupBy(*_ROW)
         .agg(
             F.min("zone_rank").alias("best_rank"),
             F.max("zone_rank").alias("worst_rank"),
@@ -185,12 +179,12 @@ def rank_stability(normalized: DataFrame, steps: int = 5) -> DataFrame:
 def compare_with_equal_weights(normalized: DataFrame, category_weights: DataFrame) -> DataFrame:
     """Scores and ranks under each category's own weights, and the places gained on equal ones."""
     rows = complete(normalized)
-    equal = with_zone_rank(with_score(rows, EQUAL_WEIGHTS))
-    return (
-        with_zone_rank(with_score(lookup(rows, category_weights, ["category"])))
-        .join(equal.selectExpr("zone_id", "category", "zone_rank equal_rank"), ["zone_id", "category"])
-        .select("zone_id", "category", "city_id", "score", "zone_rank", "equal_rank")
-        .withColumn("rank_gain", F.expr("equal_rank - zone_rank"))
+    large_cities = large_groups(rows, "city_id")
+    equal = _with_zone_rank(with_score(rows, EQUAL_WEIGHTS), large_cities)
+    compared = equal.selectExpr(*rows.columns, "zone_rank AS equal_rank")
+    scored = with_score(lookup(compared, category_weights, ["category"]))
+    return _with_zone_rank(scored, large_cities).selectExpr(
+        *_ROW, "score", "zone_rank", "equal_rank", "equal_rank - zone_rank AS rank_gain"
     )
 
 
@@ -245,15 +239,15 @@ def as_geojson(ranked: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_under(normalized: DataFrame, weight_sets: Sequence[tuple]) -> DataFrame:
-    scored = with_score(complete(normalized).select("*", _weight_sets(weight_sets)))
-    narrow = scored.select("scenario", "zone_id", "category", "city_id", "score")
-    return with_zone_rank(narrow, "scenario")
+def _with_zone_rank(scored: DataFrame, large_cities: Sequence[int], *within: str) -> DataFrame:
+    """Add ``zone_rank`` among the zones of the same city and category; null without a score."""
+    levels = scored.withColumn("level", F.expr(_LEVEL))
+    ranked = rank_within(levels, [*_MARKET, *within], "level", "zone_rank", large_cities)
+    return ranked.selectExpr(*scored.columns, "int(zone_rank) AS zone_rank")
 
 
-def _weight_sets(rows: Sequence[tuple]) -> Column:
-    """A generator of the given rows of a scenario's name or number and its five weights."""
-    name_type = "int" if isinstance(rows[0][0], int) else "string"
-    schema = SCENARIO_SCHEMA.replace("scenario string", f"scenario {name_type}")
-    records = [dict(zip(["scenario", *WEIGHT_COLUMNS], row, strict=True)) for row in rows]
-    return F.inline(constant(records, f"array<struct<{schema}>>"))
+def _ranked_under(normalized: DataFrame, weight_sets: Sequence[tuple]) -> DataFrame:
+    rows = complete(normalized)
+    scored = with_score(spread(rows).select("*", each_of(weight_sets, SCENARIO_SCHEMA)))
+    narrow = scored.select("scenario", *_ROW, "score")
+    return _with_zone_rank(narrow, large_groups(rows, "city_id"), "scenario")

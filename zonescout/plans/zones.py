@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.functions.columns import evaluated_once
 from zonescout.functions.geometry import area_centre, perimeter_m, square_km
 from zonescout.operators.containment import first_containing
 from zonescout.operators.names import match_names
-from zonescout.operators.skew import lookup
+from zonescout.operators.skew import lookup, spread, spread_if_few_files
 from zonescout.storage.scratch import materialize
 
 
 def with_centre_and_area(zones: DataFrame) -> DataFrame:
     """Add ``latitude``, ``longitude`` and ``area_km2``, which are null without a boundary."""
-    return zones.withColumn("centre", area_centre("boundary")).select(
+    centre = evaluated_once(area_centre("boundary"))
+    measured = spread_if_few_files(zones).withColumn("centre", centre)
+    return measured.select(
         *zones.columns,
         F.col("centre.y").alias("latitude"),
         F.col("centre.x").alias("longitude"),
@@ -34,7 +37,7 @@ def locate(points: DataFrame, zones: DataFrame, *zone_columns: str) -> DataFrame
     lowest id wins, so that nothing is counted twice; a point in no zone has a null id.
     """
     areas = zones.select("zone_id", *zone_columns, F.col("boundary").alias("shape"))
-    located = first_containing(points, areas)
+    located = first_containing(points, spread_if_few_files(areas))
     return located.withColumn("zone_count", F.col("area_count").cast("int")).drop("area_count")
 
 
@@ -53,5 +56,6 @@ def match_by_name(texts: DataFrame, zones: DataFrame) -> DataFrame:
 def with_named_zone(rows: DataFrame, column: str, zones: DataFrame) -> DataFrame:
     """Add ``zone_id`` and ``method`` for the place named in a column; both are null if it is."""
     rows = materialize(rows)
-    texts = rows.select("city_id", column).dropna().distinct().withColumn("text", F.col(column))
-    return lookup(rows, match_by_name(texts, zones), ["city_id", column], "left")
+    texts = spread(rows.select("city_id", column).dropna().distinct())
+    matches = match_by_name(texts.withColumn("text", F.col(column)), zones)
+    return lookup(rows, matches, ["city_id", column], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from zonescout.operators.skew import spread_if_few_files
 from zonescout.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,7 +49,7 @@ def decode_bodies(files: DataFrame, decode: Callable[[bytes], Any], content_type
     """
     content = DataType.fromDDL(content_type)
     schema = StructType(list(files.drop("body").schema)).add("content", content)
-    return files.mapInArrow(
+    return spread_if_few_files(files).mapInArrow(
         partial(_decode_batches, decode, to_arrow_type(content)), schema.add("problem", "string")
     )
 

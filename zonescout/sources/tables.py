@@ -1,9 +1,13 @@
 """The input tables and the columns that each must have."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonescout.concurrency import side_by_side
+
 _SHAPE = "array<array<array<array<double>>>>"
 
 SCHEMAS = {
@@ -70,14 +74,17 @@ class Tables:
 
     def check(self, *names: str) -> None:
         """Fail before any work is done, naming the faults of all these tables at once."""
-        problems = []
-        for name in names:
+
+        def fault(name: str) -> str | None:
             try:
                 self[name]
-            except SourceError as problem:
-                problems.append(str(problem))
-        if problems:
-            raise SourceError("\n".join(problems))
+            except SourceError as error:
+                return str(error)
+            return None
+
+        faults = side_by_side(self.spark, *(partial(fault, name) for name in names))
+        if any(faults):
+            raise SourceError("\n".join(filter(None, faults)))
 
     def fingerprint(self, name: str) -> str:
         """A value that changes when a file of the table is added, removed or rewritten."""

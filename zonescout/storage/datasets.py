@@ -70,9 +70,6 @@ class Dataset:
         committed = self._committed_names()
         number = _number(committed[-1]) + 1 if committed else 1
         path = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
-            # Gives small folders one file each, and splits a large one among many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         written = Observation()
         file_format.write(rows.observe(written, F.count("*").alias("rows")), path, partition_by)
         return Version(self.spark, path, file_format, rows.schema, written.get["rows"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.functions.columns import evaluated_once
 from zonescout.sources.tables import SCHEMAS
 
 # The fields without which a message of each feed cannot be used.
@@ -15,11 +16,12 @@ _REQUIRED = {
 def parse_messages(messages: DataFrame, table: str) -> DataFrame:
     """The columns of an input table, and in ``unreadable`` the text of a message that lacks them."""
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, f"{SCHEMAS[table]}, broken string", {"columnNameOfCorruptRecord": "broken"})
+    schema, options = f"{SCHEMAS[table]}, broken string", {"columnNameOfCorruptRecord": "broken"}
     is_unusable = " OR ".join(["broken IS NOT NULL", *(f"{c} IS NULL" for c in _REQUIRED[table])])
     return (
-        # Behind a generator the message is parsed once, not once more for every filter on it.
-        messages.select(text.alias("text"), F.inline_outer(F.array(parsed)))
+        messages.select(text.alias("text"))
+        .withColumn("message", evaluated_once(F.from_json("text", schema, options)))
+        .select("text", "message.*")
         .withColumn("unreadable", F.expr(f"IF({is_unusable}, coalesce(text, ''), NULL)"))
         .drop("text", "broken")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.operators.parameters import small_table
 from zonescout.plans import businesses
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
@@ -63,7 +64,7 @@ class CompetitorCounts:
     def read(self) -> DataFrame:
         if self._counts.current() is None:
             schema = "zone_id bigint, category string, businesses bigint"
-            return self._counts.spark.createDataFrame([], schema).limit(0)
+            return small_table(self._counts.spark, [], schema)
         return self._counts.read()
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
