@@ -63,6 +63,12 @@ def haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across))
 
 
+def box(west: float, south: float, east: float, north: float) -> list[list[float]]:
+    """A closed counter-clockwise ring."""
+    corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
+    return [[float(x), float(y)] for x, y in corners]
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

@@ -1,9 +1,13 @@
 """Jobs that turn the files in the raw folder into tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonescout.concurrency import side_by_side
-from zonescout.plans import businesses, deliveries
+from zonescout.functions.tags import CATEGORY_TAGS
+from zonescout.plans import businesses, deliveries, features
 from zonescout.plans.profiles import null_profile
 from zonescout.sources import delimited, extracts, pages, responses, workbooks
 from zonescout.sources.landed import of_kind, rejected_files
@@ -22,11 +26,20 @@ def read_osm_extracts(
 ) -> DataFrame:
     """Read overlapping map extracts into the newest copy of each element.
 
-    Publishes ``rejected_extracts``, the files that are not well-formed.
+    Publishes ``map_elements`` with all tags, and ``rejected_extracts``, the malformed files.
     """
-    opened = materialize(extracts.open_extracts(_landed(spark, input_dir, "osm_xml")))
-    OutputFolder(spark, output_dir)["rejected_extracts"].publish(rejected_files(opened))
-    return extracts.element_overview(extracts.newest_elements(opened))
+    output = OutputFolder(spark, output_dir)
+    opened = extracts.open_extracts(_landed(spark, input_dir, "osm_xml"))
+    elements = _load(opened, extracts.newest_elements, output, "map_elements", "rejected_extracts")
+    return extracts.element_overview(elements)
+
+
+def pois_from_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find each city's named cafes, gyms and pharmacies straight from the landed map extracts."""
+    opened = extracts.open_extracts(_landed(spark, input_dir, "osm_xml"))
+    elements, way_nodes = extracts.as_map_tables(materialize(extracts.newest_elements(opened)))
+    cities = Tables(spark, input_dir)["cities"]
+    return features.named_in_cities(elements, way_nodes, cities, CATEGORY_TAGS)
 
 
 def read_workbook_cells(
@@ -34,12 +47,11 @@ def read_workbook_cells(
 ) -> DataFrame:
     """Read all workbooks into one table of text cells with their file, row and header.
 
-    Publishes ``rejected_workbooks``, the files that cannot be read.
+    Publishes ``workbook_cells``, and ``rejected_workbooks``, the files that cannot be read.
     """
-    files = _landed(spark, input_dir, *workbooks.WORKBOOK_KINDS)
-    opened = materialize(workbooks.open_workbooks(files))
-    OutputFolder(spark, output_dir)["rejected_workbooks"].publish(rejected_files(opened))
-    return workbooks.sheet_cells(opened)
+    output = OutputFolder(spark, output_dir)
+    opened = workbooks.open_workbooks(_landed(spark, input_dir, *workbooks.WORKBOOK_KINDS))
+    return _load(opened, workbooks.sheet_cells, output, "workbook_cells", "rejected_workbooks")
 
 
 def clean_rental_workbooks(
@@ -51,20 +63,14 @@ def clean_rental_workbooks(
     its missing values per column, and ``rejected_rent_workbooks`` with the reason for each.
     """
     tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
-    opened = materialize(
-        workbooks.require_headers(
-            workbooks.open_workbooks(of_kind(tables["landed_files"], "rent_workbook")),
-            deliveries.RENT_HEADER,
-            deliveries.LOCATION_HEADER,
-        )
+    opened = workbooks.require_headers(
+        workbooks.open_workbooks(of_kind(tables["landed_files"], "rent_workbook")),
+        deliveries.RENT_HEADER,
+        deliveries.LOCATION_HEADER,
     )
-    priced = deliveries.priced_sheet_rows(opened, tables["phrase_book"])
-    stored, _ = side_by_side(
-        spark,
-        lambda: output["rental_listings"].publish(priced),
-        lambda: output["rejected_rent_workbooks"].publish(rejected_files(opened)),
-    )
-    listings = stored.read().drop("other_cells")
+    clean = partial(deliveries.priced_sheet_rows, phrase_book=tables["phrase_book"])
+    stored = _load(opened, clean, output, "rental_listings", "rejected_rent_workbooks")
+    listings = stored.drop("other_cells")
     output["rental_listing_nulls"].publish(null_profile(listings))
     return listings
 
@@ -77,13 +83,10 @@ def union_scrape_batches(
     Publishes ``scraped_listings`` and ``rejected_scrape_workbooks``.
     """
     output = OutputFolder(spark, output_dir)
-    opened = materialize(workbooks.open_workbooks(_landed(spark, input_dir, "scrape_workbook")))
-    stored, _ = side_by_side(
-        spark,
-        lambda: output["scraped_listings"].publish(deliveries.stacked_scrapes(opened)),
-        lambda: output["rejected_scrape_workbooks"].publish(rejected_files(opened)),
+    opened = workbooks.open_workbooks(_landed(spark, input_dir, "scrape_workbook"))
+    return _load(
+        opened, deliveries.stacked_scrapes, output, "scraped_listings", "rejected_scrape_workbooks"
     )
-    return stored.read()
 
 
 def load_census_files(
@@ -134,11 +137,11 @@ def read_place_responses(
 ) -> DataFrame:
     """Flatten saved listing-service responses into one row per business.
 
-    Publishes ``rejected_responses``, the files that are unreadable or that the service refused.
+    Publishes ``place_responses``, and ``rejected_responses``, the unreadable and refused ones.
     """
-    opened = materialize(responses.open_responses(_landed(spark, input_dir, "places_json")))
-    OutputFolder(spark, output_dir)["rejected_responses"].publish(rejected_files(opened))
-    return responses.latest_results(opened)
+    output = OutputFolder(spark, output_dir)
+    opened = responses.open_responses(_landed(spark, input_dir, "places_json"))
+    return _load(opened, responses.latest_results, output, "place_responses", "rejected_responses")
 
 
 def upsert_place_responses(
@@ -163,5 +166,22 @@ def upsert_place_responses(
     return businesses.with_upsert_outcome(after, before, incoming)
 
 
+def _load(
+    opened: DataFrame,
+    to_rows: Callable[[DataFrame], DataFrame],
+    output: OutputFolder,
+    rows_name: str,
+    rejected_name: str,
+) -> DataFrame:
+    """Decode the files once, publish their rows and the list of rejected files, return the rows."""
+    opened = materialize(opened)
+    stored, _ = side_by_side(
+        output.spark,
+        lambda: output[rows_name].publish(to_rows(opened)),
+        lambda: output[rejected_name].publish(rejected_files(opened)),
+    )
+    return stored.read()
+
+
 def _landed(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
     return of_kind(Tables(spark, input_dir)["landed_files"], *kinds)

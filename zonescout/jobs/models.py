@@ -14,7 +14,7 @@ def fit_weights(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
     Publishes ``weights``.
     """
-    return _publish_weights(_scorable(spark, input_dir), input_dir, output_dir)
+    return _publish_weights(_scorable(spark, input_dir), input_dir, OutputFolder(spark, output_dir))
 
 
 def rank_with_fitted_weights(
@@ -22,10 +22,11 @@ def rank_with_fitted_weights(
 ) -> DataFrame:
     """Rank zones with the learned weights and compare the result with equal weights.
 
-    Publishes ``weights``.
+    Publishes ``weights`` and ``fitted_ranking``.
     """
-    rows = _scorable(spark, input_dir)
-    return scoring.compare_with_equal_weights(rows, _publish_weights(rows, input_dir, output_dir))
+    rows, output = _scorable(spark, input_dir), OutputFolder(spark, output_dir)
+    ranking = scoring.compare_with_equal_weights(rows, _publish_weights(rows, input_dir, output))
+    return output["fitted_ranking"].publish(ranking).read()
 
 
 def predict_potential(
@@ -55,7 +56,6 @@ def _scorable(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(scoring.complete(normalize_indicators(spark, input_dir)))
 
 
-def _publish_weights(rows: DataFrame, input_dir: str, output_dir: str | None) -> DataFrame:
-    spark = rows.sparkSession
-    weights = learning.fit_weights(rows, Tables(spark, input_dir)["site_outcomes"])
-    return OutputFolder(spark, output_dir)["weights"].publish(weights).read()
+def _publish_weights(rows: DataFrame, input_dir: str, output: OutputFolder) -> DataFrame:
+    weights = learning.fit_weights(rows, Tables(output.spark, input_dir)["site_outcomes"])
+    return output["weights"].publish(weights).read()

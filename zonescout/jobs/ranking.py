@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonescout.jobs.evidence import Evidence
 from zonescout.plans import market, scoring
 from zonescout.plans.businesses import CATEGORIES
+from zonescout.plans.indicators import coverage
 from zonescout.plans.scoring import EQUAL_WEIGHTS, Weights
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
@@ -39,6 +40,13 @@ def zone_indicators(
     return Evidence(Tables(spark, input_dir), categories).indicators()
 
 
+def indicator_coverage(
+    spark: SparkSession, input_dir: str, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """Show for each city which missing indicators keep its zones out of the ranking."""
+    return coverage(zone_indicators(spark, input_dir, categories))
+
+
 def normalize_indicators(
     spark: SparkSession, input_dir: str, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:

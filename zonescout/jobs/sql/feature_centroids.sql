@@ -11,9 +11,11 @@ areas AS (
     SELECT osm_type, osm_id, sum(area * x) / sum(area) AS x, sum(area * y) / sum(area) AS y
     FROM rings GROUP BY osm_type, osm_id),
 lines AS (
-    SELECT osm_type, osm_id,
-        sum(span * (xa + xb)) / sum(span) / 2 AS x, sum(span * (ya + yb)) / sum(span) / 2 AS y
-    FROM (SELECT *, sqrt(pow(xb - xa, 2) + pow(yb - ya, 2)) AS span FROM feature_edges)
+    SELECT osm_type, osm_id, sum(share * (xa + xb) / 2) AS x, sum(share * (ya + yb) / 2) AS y
+    FROM (
+        SELECT *, sqrt(pow(xb - xa, 2) + pow(yb - ya, 2)) AS span,
+            span / sum(span) OVER (PARTITION BY osm_type, osm_id) AS share
+        FROM feature_edges)
     WHERE span > 0 GROUP BY osm_type, osm_id)
 SELECT osm_type, osm_id, kind, coalesce(areas.y, lines.y, shape[1][1][1][2]) AS latitude,
     coalesce(areas.x, lines.x, shape[1][1][1][1]) AS longitude

@@ -26,15 +26,15 @@ def refresh_zone_scores(
 ) -> DataFrame:
     """Store the ranking as of a cutoff, fold in the sightings since, and show how zones moved.
 
-    Publishes the datasets of a ``StoredRanking``.
+    Publishes the datasets of a ``StoredRanking``, and ``rank_movements``.
     """
-    tables = Tables(spark, input_dir)
-    stored = StoredRanking(tables, OutputFolder(spark, output_dir), weights)
+    tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
+    stored = StoredRanking(tables, output, weights)
     ads, places = tables["rent_ads"], tables["place_sightings"]
     sent_before, fetched_before = F.col("sent_at") < cutoff, F.col("fetched_at") < cutoff
     before = stored.build(ads.filter(sent_before), places.filter(fetched_before))
     after = stored.update(ads.filter(~sent_before), places.filter(~fetched_before))
-    return scoring.movements(before, after)
+    return output["rank_movements"].publish(scoring.movements(before, after)).read()
 
 
 class StoredRanking:

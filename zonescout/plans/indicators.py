@@ -55,3 +55,13 @@ def combine(
             " AND ".join(f"{name} IS NOT NULL" for name in INDICATORS) + " AS complete",
         )
     )
+
+
+def coverage(zone_indicators: DataFrame) -> DataFrame:
+    """Per city and category: its zones, how many lack each indicator, and how many can be scored."""
+    return zone_indicators.groupBy("city_id", "category").agg(
+        F.count("*").alias("zones"),
+        *(F.count_if(F.isnull(name)).alias(f"without_{name}") for name in INDICATORS),
+        F.count_if("complete").alias("scored_zones"),
+        F.expr("count_if(complete) / count(*) AS scored_share"),
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonescout.concurrency import side_by_side
+from zonescout.sources.landed import read_raw_folder
+from zonescout.storage import files
 
 _SHAPE = "array<array<array<array<double>>>>"
 
@@ -58,7 +60,11 @@ def conform(rows: DataFrame, name: str, schema: str) -> DataFrame:
 
 
 class Tables:
-    """A folder with one Parquet file or folder, ``<name>.parquet``, per input table."""
+    """A folder with one Parquet file or folder, ``<name>.parquet``, per input table.
+
+    In place of ``landed_files.parquet`` it may have the files themselves in a folder ``raw``, laid
+    out as ``landed.read_raw_folder`` describes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -68,8 +74,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         """The table, once its columns and their types have been checked."""
         if name not in self._opened:
-            stored = self.spark.read.parquet(self._path(name))
-            self._opened[name] = conform(stored, name, SCHEMAS[name])
+            self._opened[name] = conform(self._read(name), name, SCHEMAS[name])
         return self._opened[name]
 
     def check(self, *names: str) -> None:
@@ -93,5 +98,10 @@ class Tables:
         count, digest = listing.load(self._path(name)).agg(F.count("*"), F.bit_xor(identity)).first()
         return f"{count}:{digest}"
 
+    def _read(self, name: str) -> DataFrame:
+        if name == "landed_files" and not files.exists(self.spark, self._path(name)):
+            return read_raw_folder(self.spark, f"{self.folder}/raw")
+        return self.spark.read.parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
