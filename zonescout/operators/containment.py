@@ -6,15 +6,24 @@ vertices the boundary has.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Cells are about 430 m high and 1.5 km wide. Powers of two keep their borders exact.
-_ROWS_PER_DEGREE = 256
-_COLUMNS_PER_DEGREE = 64
 
-_CELL = "shiftleft(cell_row, 32) + cell_column AS cell"
+class Grid(NamedTuple):
+    """Cells per degree, which affect only speed. Powers of two keep the borders exact."""
+
+    rows: int
+    columns: int
+
+
+# For many points in areas the size of neighbourhoods or cities: about 430 m by 1.5 km.
+FINE = Grid(rows=256, columns=64)
+# For few points in shapes of any size, whose number of cells then matters more.
+COARSE = Grid(rows=16, columns=1)
+_FOR_OUTLINES = Grid(rows=64, columns=32)
 
 # A ray from the point towards the east. An edge includes its lower end but not its upper end.
 _RAY_CROSSES_EDGE = """
@@ -33,28 +42,27 @@ _EDGES_MEET = """
 """
 
 
-def containing(points: DataFrame, areas: DataFrame) -> DataFrame:
+def containing(points: DataFrame, areas: DataFrame, grid: Grid = FINE) -> DataFrame:
     """One row for each point and each area that contains it, with the columns of both.
 
     ``points`` has distinct rows with ``latitude`` and ``longitude``; ``areas`` has a ``shape``
     and columns that identify it. A point on a border counts as if moved a vanishing step east
     and a far smaller step north, so it lies in exactly one of two neighbours.
     """
-    return _crossing_counts(points, areas, "inner").filter("crossings % 2 = 1").drop("crossings")
+    counts = _crossing_counts(points, areas, grid, "inner")
+    return counts.filter("crossings % 2 = 1").drop("crossings")
 
 
-def first_containing(points: DataFrame, areas: DataFrame) -> DataFrame:
+def first_containing(points: DataFrame, areas: DataFrame, grid: Grid = FINE) -> DataFrame:
     """Every point with the least of the areas that contain it, and their number, ``area_count``.
 
-    Inputs are as for ``containing``. Areas are ordered by their columns, which are null for a
-    point that none contains.
+    Inputs are as for ``containing``. Areas are ordered by their first column, which must be
+    unique. Their columns are null for a point that none contains.
     """
-    inside = F.expr("crossings % 2 = 1")
-    keys = _keys(areas)
-    order = F.when(inside, F.struct(*keys) if len(keys) > 1 else F.col(keys[0]))
-    least = [F.min_by(key, order).alias(key) for key in keys]
+    inside, keys = F.expr("crossings % 2 = 1"), _keys(areas)
+    least = [F.min_by(key, F.when(inside, F.col(keys[0]))).alias(key) for key in keys]
     return (
-        _crossing_counts(points, areas, "left")
+        _crossing_counts(points, areas, grid, "left")
         .groupBy(*points.columns)
         .agg(*least, F.count_if(inside).alias("area_count"))
     )
@@ -67,13 +75,12 @@ def touching(shapes: DataFrame, areas: DataFrame) -> DataFrame:
     Each is read three times. Either two outlines meet, or every ring lies wholly inside or
     outside the other shape, and then one vertex per ring decides.
     """
-    shape_keys, area_keys = _keys(shapes), _keys(areas)
     area_names = {"cell": "area_cell", "x1": "u1", "y1": "v1", "x2": "u2", "y2": "v2"}
-    area_edges = _edges_by_own_cells(areas).withColumnsRenamed(area_names)
-    outlines_meet = _edges_by_own_cells(shapes).join(area_edges, F.expr(_EDGES_MEET))
+    area_edges = _edges_by_own_cells(areas, _FOR_OUTLINES).withColumnsRenamed(area_names)
+    outlines_meet = _edges_by_own_cells(shapes, _FOR_OUTLINES).join(area_edges, F.expr(_EDGES_MEET))
     within_area = containing(_ring_starts(shapes), areas)
-    around_area = containing(_ring_starts(areas), shapes.filter("kind = 'polygon'"))
-    pair = [*area_keys, *shape_keys]
+    around_area = containing(_ring_starts(areas), shapes.filter("kind = 'polygon'"), COARSE)
+    pair = [*_keys(areas), *_keys(shapes)]
     return (
         outlines_meet.select(*pair)
         .union(within_area.select(*pair))
@@ -82,59 +89,58 @@ def touching(shapes: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def _crossing_counts(points: DataFrame, areas: DataFrame, how: str) -> DataFrame:
+def _crossing_counts(points: DataFrame, areas: DataFrame, grid: Grid, how: str) -> DataFrame:
     """How many edges of each nearby area a point's ray crosses; an odd number means inside."""
-    ray_cell = F.expr(
-        f"shiftleft(floor(latitude * {_ROWS_PER_DEGREE}), 32)"
-        f" + floor(longitude * {_COLUMNS_PER_DEGREE}) AS ray_cell"
-    )
+    cell = _cell(f"floor(latitude * {grid.rows})", f"floor(longitude * {grid.columns})")
     return (
-        points.select("*", ray_cell)
-        .join(_edges_by_ray_cells(areas), F.expr(_RAY_CROSSES_EDGE), how)
+        points.selectExpr("*", f"{cell} AS ray_cell")
+        .join(_edges_by_ray_cells(areas, grid), F.expr(_RAY_CROSSES_EDGE), how)
+        # One shuffle by point serves this grouping and the callers' grouping by point alone.
         .repartition(*points.columns)
         .groupBy(*points.columns, *_keys(areas))
         .agg(F.count("cell").alias("crossings"))
     )
 
 
-def _edges_by_ray_cells(areas: DataFrame) -> DataFrame:
+def _edges_by_ray_cells(areas: DataFrame, grid: Grid) -> DataFrame:
     """Each edge under the cells from which a ray can reach it.
 
     Cells west of the edge's ring are left out: a ray from there leaves the ring as often as it
     enters it.
     """
-    return _filed(_edges_by_row(areas), "west", "greatest(x1, x2)", [*_keys(areas), "west"])
+    kept = [*_keys(areas), "west"]
+    return _filed(_edges_by_row(areas, grid), grid, "west", "greatest(x1, x2)", kept)
 
 
-def _edges_by_own_cells(shapes: DataFrame) -> DataFrame:
+def _edges_by_own_cells(shapes: DataFrame, grid: Grid) -> DataFrame:
     """Each edge under the cells that it passes through."""
 
     def x_at(y: str, if_level: str) -> str:
         return f"IF(y1 = y2, {if_level}, x1 + (x2 - x1) * (({y} - y1) / (y2 - y1)))"
 
-    enters = x_at(f"greatest(y1, cell_row / {_ROWS_PER_DEGREE})", "x1")
-    leaves = x_at(f"least(y2, (cell_row + 1) / {_ROWS_PER_DEGREE})", "x2")
+    enters = x_at(f"greatest(y1, cell_row / {grid.rows})", "x1")
+    leaves = x_at(f"least(y2, (cell_row + 1) / {grid.rows})", "x2")
     west, east = f"least({enters}, {leaves}) - 1e-9", f"greatest({enters}, {leaves}) + 1e-9"
-    return _filed(_edges_by_row(shapes), west, east, _keys(shapes))
+    return _filed(_edges_by_row(shapes, grid), grid, west, east, _keys(shapes))
 
 
-def _filed(edges: DataFrame, west: str, east: str, kept: Sequence[str]) -> DataFrame:
-    first, last = (f"floor(({x}) * {_COLUMNS_PER_DEGREE})" for x in (west, east))
+def _filed(edges: DataFrame, grid: Grid, west: str, east: str, kept: Sequence[str]) -> DataFrame:
+    first, last = (f"floor(({x}) * {grid.columns})" for x in (west, east))
     return (
         edges.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_column")
-        .selectExpr(*kept, _CELL, "x1", "y1", "x2", "y2")
+        .selectExpr(*kept, f"{_cell('cell_row', 'cell_column')} AS cell", "x1", "y1", "x2", "y2")
         # Size estimates ignore explode, so the planner would take this table for a small one.
         .hint("merge")
     )
 
 
-def _edges_by_row(shapes: DataFrame) -> DataFrame:
+def _edges_by_row(shapes: DataFrame, grid: Grid) -> DataFrame:
     """One row per edge and row of cells; a point is one edge without length.
 
     The lower end comes first, so that neighbours compute the very same test on a shared edge.
     """
-    keys = _keys(shapes)
-    edge_count = "greatest(size(ring) - 1, 1)"
+    keys, edge_count = _keys(shapes), "greatest(size(ring) - 1, 1)"
+    rows = f"sequence(floor(y1 * {grid.rows}), floor(y2 * {grid.rows}))"
     return (
         shapes.selectExpr(*keys, "explode(flatten(shape)) AS ring")
         .selectExpr(
@@ -152,11 +158,7 @@ def _edges_by_row(shapes: DataFrame) -> DataFrame:
             "IF(a[1] <= b[1], b[0], a[0]) AS x2",
             "greatest(a[1], b[1]) AS y2",
         )
-        .selectExpr(
-            "*",
-            f"explode(sequence(floor(y1 * {_ROWS_PER_DEGREE}), floor(y2 * {_ROWS_PER_DEGREE})))"
-            " AS cell_row",
-        )
+        .selectExpr("*", f"explode({rows}) AS cell_row")
     )
 
 
@@ -166,5 +168,9 @@ def _ring_starts(shapes: DataFrame) -> DataFrame:
     return rings.selectExpr(*keys, "ring_no", "ring[0][1] AS latitude", "ring[0][0] AS longitude")
 
 
+def _cell(row: str, column: str) -> str:
+    return f"shiftleft({row}, 32) + {column}"
+
+
 def _keys(shapes: DataFrame) -> list[str]:
     return [name for name in shapes.columns if name != "shape"]

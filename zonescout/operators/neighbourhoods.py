@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.geometry import KM_PER_DEGREE, distance_m
+from zonescout.operators.components import connected_components
 from zonescout.operators.proximity import within_distance
-from zonescout.operators.skew import crowded_keys
+from zonescout.operators.skew import crowded_keys, lookup
 
 MAX_SITES_PER_BOX = 128
 
@@ -25,13 +26,45 @@ _MAX_DEPTH = 12
 _ROUNDING_M = 1e-6
 
 
+def weight_within(
+    sites: DataFrame, metres: float, same: Sequence[str], max_sites: int = MAX_SITES_PER_BOX
+) -> DataFrame:
+    """``(site, total_weight)``: the weight of all sites within reach, the site itself included.
+
+    ``sites`` is as for ``neighbourhoods``, with a unique ``site``.
+    """
+    covers = neighbourhoods(sites, metres, same, max_sites)
+    return covers.groupBy("site").agg(F.sum("other_weight").alias("total_weight"))
+
+
+def with_linked_group(
+    points: DataFrame, metres: float, same: Sequence[str], max_sites: int = MAX_SITES_PER_BOX
+) -> DataFrame:
+    """Add ``group``, a key that points share if a chain of steps within reach connects them.
+
+    ``points`` is a stored table with ``latitude``, ``longitude`` and ``same``. The points of a
+    box are all linked, so the graph that is left to solve has only boxes as its nodes.
+    """
+    box = F.to_json(F.struct(*same, _box(metres, 0)))
+    positions = points.select(*same, "latitude", "longitude").distinct()
+    sites = positions.withColumns({"site": box, "weight": F.lit(1)})
+    links = (
+        neighbourhoods(sites, metres, same, max_sites)
+        .filter("site < other")
+        .groupBy(F.col("site").alias("source"), F.col("other").alias("target"))
+        .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
+    )
+    labelled = lookup(points.withColumn("node", box), connected_components(links), ["node"], "left")
+    return labelled.selectExpr(*points.columns, "coalesce(component, node) AS group")
+
+
 def neighbourhoods(
     sites: DataFrame, metres: float, same: Sequence[str], max_sites: int = MAX_SITES_PER_BOX
 ) -> DataFrame:
     """Rows ``(site, latitude, longitude, other, other_weight)`` that cover each neighbourhood.
 
-    ``sites`` is a stored table with one row per ``same`` and position, a unique ``site`` and a
-    ``weight``. Each result row stands for one or more sites within ``metres`` of ``site``, which
+    ``sites`` has one row per ``same`` and position, with a ``site`` and a ``weight``, and is read
+    several times. Each result row stands for one or more sites within ``metres`` of ``site``, which
     itself is among them, and none is covered twice: ``other`` is one of these sites, all of which
     are neighbours of one another, and ``other_weight`` is their total weight.
     """
@@ -82,7 +115,7 @@ def _box(metres: float, level: int) -> Column:
     row, column = (
         f"floor({axis} / {top_side!r}D * {4.0**level!r}D)" for axis in ("latitude", "longitude")
     )
-    return F.expr(f"struct({row} AS row, {column} AS column)")
+    return F.expr(f"struct({row} AS y, {column} AS x)")
 
 
 def _boxes(others: DataFrame, metres: float, same: Sequence[str], level: int) -> DataFrame:

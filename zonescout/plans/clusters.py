@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.geometry import KM_PER_DEGREE
-from zonescout.operators.components import connected_components
 from zonescout.operators.kmeans import kmeans_per_group
-from zonescout.operators.neighbourhoods import MAX_SITES_PER_BOX, neighbourhoods
+from zonescout.operators.neighbourhoods import MAX_SITES_PER_BOX, weight_within, with_linked_group
 from zonescout.operators.proximity import within_distance
 from zonescout.operators.skew import lookup
 from zonescout.storage.scratch import materialize
@@ -30,17 +29,13 @@ def dense_clusters(
     sites = materialize(
         places.groupBy(*_SITE).agg(F.min("place_id").alias("site"), F.count("*").alias("weight"))
     )
-    counts = (
-        neighbourhoods(sites, metres, ["category"], max_sites)
-        .groupBy("site")
-        .agg(F.expr("sum(other_weight) - 1 AS neighbours"))
-    )
-    sites = materialize(sites.join(counts, "site"))
+    counted = sites.join(weight_within(sites, metres, ["category"], max_sites), "site")
+    sites = materialize(counted.selectExpr(*_SITE, "site", "total_weight - 1 AS neighbours"))
     is_core = F.col("neighbours") >= min_neighbours
 
-    links = neighbourhoods(sites.filter(is_core), metres, ["category"], max_sites)
-    clusters = connected_components(links.withColumnsRenamed({"site": "source", "other": "target"}))
-    cores = sites.join(clusters.toDF("site", "cluster_id"), "site")
+    linked = with_linked_group(sites.filter(is_core), metres, ["category"], max_sites)
+    names = linked.groupBy("group").agg(F.min("site").alias("cluster_id"))
+    cores = materialize(lookup(linked, names, ["group"]).drop("group"))
     # Sites that are not core have few neighbours by definition, so this join is small.
     others = (
         within_distance(

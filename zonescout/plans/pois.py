@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.text import letters_and_digits
-from zonescout.operators.components import connected_components
-from zonescout.operators.neighbourhoods import neighbourhoods
+from zonescout.operators.neighbourhoods import with_linked_group
 from zonescout.operators.skew import lookup
 from zonescout.storage.scratch import materialize
 
@@ -37,34 +36,17 @@ def same_business(pois: DataFrame, metres: float = 50) -> DataFrame:
     Records are linked if they have the same category and, but for case and punctuation, the same
     name, and lie within the distance. A business is everything that a chain of links connects.
     """
-    place = ["category", "name_key", "latitude", "longitude"]
     records = materialize(
-        pois.dropna(subset=["latitude", "longitude"]).select(
-            "source",
-            "category",
-            "poi_id",
-            "latitude",
-            "longitude",
-            letters_and_digits("name").alias("name_key"),
-            F.concat_ws(" ", "source", "category", "poi_id").alias("record"),
-        )
+        pois.dropna(subset=["latitude", "longitude"])
+        .withColumn("name_key", letters_and_digits("name"))
+        .fillna("", "name_key")
     )
-    sites = materialize(
-        records.filter("name_key != ''")
-        .groupBy(*place)
-        .agg(F.min("record").alias("site"), F.count("*").alias("weight"))
-    )
-    links = neighbourhoods(sites, metres, ["category", "name_key"]).filter("site != other")
-    linked = connected_components(links.withColumnsRenamed({"site": "source", "other": "target"}))
-    groups = sites.join(linked.toDF("site", "component"), "site", "left")
-    members = materialize(
-        lookup(records, groups, place, "left").selectExpr(
-            "source", "category", "poi_id", "coalesce(component, site, record) AS business"
-        )
-    )
-    totals = members.groupBy("business").agg(
+    key = ["source", "category", "poi_id"]
+    named = with_linked_group(records.filter("name_key != ''"), metres, ["category", "name_key"])
+    totals = named.groupBy("group").agg(
         F.min("poi_id").alias("business_id"),
         F.count("*").alias("records"),
-        F.count_distinct("source").cast("int").alias("sources"),
+        F.size(F.collect_set("source")).alias("sources"),
     )
-    return lookup(members, totals, ["business"]).drop("business")
+    grouped = lookup(named.select(*key, "group"), totals, ["group"]).drop("group")
+    return grouped.union(records.filter("name_key = ''").selectExpr(*key, "poi_id", "1", "1"))
