@@ -29,6 +29,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, as adaptive execution ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def as_arrow(rows) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else pa.table(rows)
 

@@ -125,7 +125,8 @@ def test_periods_are_in_utc(spark):
 def test_any_one_tag_makes_a_gym(spark):
     tags = [{"leisure": "sports_centre"}, {"sport": "fitness"}, {"sport": "fitness;yoga"}, {}, None]
     elements = spark.createDataFrame(list(enumerate(tags)), "id int, tags map<string,string>")
-    assert [row.id for row in elements.filter(has_any_tag(CATEGORY_TAGS["gym"])).collect()] == [0, 1]
+    gyms = elements.filter(has_any_tag(CATEGORY_TAGS["gym"]))
+    assert [row.id for row in gyms.collect()] == [0, 1]
 
 
 def test_distance_along_a_meridian_and_to_the_antipode(spark):
@@ -135,6 +136,7 @@ def test_distance_along_a_meridian_and_to_the_antipode(spark):
 
 
 L_SHAPE = [[0.0, 0.0], [2.0, 0.0], [2.0, 1.0], [1.0, 1.0], [1.0, 2.0], [0.0, 2.0], [0.0, 0.0]]
+FLAT_LOOP = [[30.1, 31.1], [30.102, 31.102], [30.11, 31.11], [30.1, 31.1]]
 
 
 @pytest.mark.parametrize(
@@ -145,7 +147,7 @@ L_SHAPE = [[0.0, 0.0], [2.0, 0.0], [2.0, 1.0], [1.0, 1.0], [1.0, 2.0], [0.0, 2.0
         ("polygon", [[box(0, 0, 4, 4), box(1, 1, 2, 2)]], (61 / 30, 61 / 30)),
         ("polygon", [[box(0, 0, 1, 1)], [box(2, 0, 5, 1)[::-1]]], (2.75, 0.5)),
         ("polygon", [[box(170, 60, 170.00002, 60.00002)]], (170.00001, 60.00001)),
-        ("polygon", [[[[30.1, 31.1], [30.102, 31.102], [30.11, 31.11], [30.1, 31.1]]]], (30.105, 31.105)),
+        ("polygon", [[FLAT_LOOP]], (30.105, 31.105)),
         ("line", [[L_SHAPE[:3]]], (4 / 3, 1 / 6)),
         ("line", [[[[3.0, 4.0], [3.0, 4.0]]]], (3, 4)),
         ("point", [[[[3.0, 4.0]]]], (3, 4)),
@@ -159,7 +161,8 @@ def test_centroid(spark, kind, shape, expected):
 def test_well_known_text(spark):
     ring = [[1e-7, -2.0], [3.123456789, 4.0]]
     written = "(0.0000001 -2.0000000, 3.1234568 4.0000000)"
-    assert evaluate(spark, notation.to_wkt(F.lit("polygon"), "v"), [[[ring, ring], [ring]]], SHAPE) == [
+    wkt = notation.to_wkt(F.lit("polygon"), "v")
+    assert evaluate(spark, wkt, [[[ring, ring], [ring]]], SHAPE) == [
         f"MULTIPOLYGON (({written}, {written}), ({written}))"
     ]
 

@@ -1,9 +1,11 @@
 """Geocoding on a built street grid whose true positions are known. Addresses are made up."""
 
+import itertools
+
 import pytest
 
 from tests import odd_town
-from tests.support import box, haversine, records
+from tests.support import assert_same_rows, box, haversine, records
 from zonescout.jobs import directory
 
 STEP = 0.002
@@ -16,14 +18,16 @@ def crossing(row: int, column: int) -> tuple[float, float]:
 @pytest.fixture(scope="module")
 def geocoded(spark, tmp_path_factory) -> dict[tuple[str, str], dict]:
     """Two zones of 5 by 5 crossings side by side, and a namesake street in another city."""
-    elements = [(100 * r + c, "node", None, *crossing(r, c), None) for r in range(5) for c in range(10)]
+    grid = itertools.product(range(5), range(10))
+    elements = [(100 * r + c, "node", None, *crossing(r, c), None) for r, c in grid]
     elements += [(900 + n, "node", None, 41.0, 40 + n / 1000, None) for n in range(3)]
     house = {"addr:street": "Row1 Street", "addr:housenumber": "12A"}
     elements.append((999, "node", house, 31.0031, 30.0042, None))
     streets = {f"Row{r} Street": [100 * r + c for c in range(10)] for r in range(5)}
     streets |= {f"El-Column{c} Road": [100 * r + c for r in range(5)] for c in range(10)}
     ways = list(enumerate([*streets.items(), ("El Column2 Road", [900, 901, 902])]))
-    elements += [(n, "way", {"highway": "service", "name": w[0]}, None, None, None) for n, w in ways]
+    for number, (name, _) in ways:
+        elements.append((number, "way", {"highway": "service", "name": name}, None, None, None))
 
     listings = [
         ("East", f"row{r} st., off el column{c} rd. - by the school")
@@ -96,4 +100,4 @@ def test_an_address_without_any_clue_gets_no_position(geocoded):
 def test_every_odd_store_is_returned_once(spark, odd_folder):
     stores = directory.dedupe_pharmacy_listings(spark, odd_folder)
     found = directory.geocode_directory_listings(spark, odd_folder)
-    assert sorted(found.select("listing_id").collect()) == sorted(stores.select("listing_id").collect())
+    assert_same_rows(found.select("listing_id"), stores.select("listing_id"))

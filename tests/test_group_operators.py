@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same_rows, tuples
+from tests.support import assert_rows, assert_same_rows, physical_plan, tuples
 from zonescout.operators import groups, sequences, skew
 from zonescout.operators.names import match_names
 from zonescout.operators.parameters import pages
@@ -17,11 +17,6 @@ from zonescout.sources.tables import Tables
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_lookup_lets_a_hot_key_be_split_even_against_its_own_aggregate(spark, settings):
     settings(
         {
@@ -33,10 +28,11 @@ def test_lookup_lets_a_hot_key_be_split_even_against_its_own_aggregate(spark, se
     )
     rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
     totals = rows.groupBy("key").agg(F.max("id").alias("top"))
-    regrouped = skew.lookup(rows, totals, ["key"]).groupBy("key").agg(F.expr("sum(top - id) AS gap"))
+    joined = skew.lookup(rows, totals, ["key"])
+    regrouped = joined.groupBy("key").agg(F.expr("sum(top - id) AS gap"))
     hot = regrouped.filter("gap > 0")
-    assert "skew=true" in final_plan(hot)
     assert tuples(hot) == [(None, sum(89_997 - n for n in range(0, 90_000, 3)))]
+    assert "skew=true" in physical_plan(hot)
 
 
 def test_salting_slices_only_crowded_keys_and_keeps_every_pair(spark):
@@ -51,7 +47,7 @@ def test_salting_slices_only_crowded_keys_and_keeps_every_pair(spark):
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id")
     top = groups.top_per_group(rows, ["key"], ["id"], 2, "n")
-    assert "Partial" in final_plan(top)
+    assert "Partial" in physical_plan(top)
     assert_rows(top, [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)])
 
 
@@ -122,7 +118,8 @@ def test_runs(series, max_rows):
 
 def test_pages_cover_a_table_in_order(spark):
     table = spark.range(6).selectExpr("int(id % 2) AS a", "id AS b")
-    assert [[row.b for row in page] for page in pages(table, ["a", "b"], 2)] == [[0, 2], [4, 1], [3, 5]]
+    found = [[row.b for row in page] for page in pages(table, ["a", "b"], 2)]
+    assert found == [[0, 2], [4, 1], [3, 5]]
 
 
 def test_a_long_phrase_book_is_applied_in_passes(spark, odd_folder):
@@ -164,7 +161,7 @@ def test_name_matching_equals_trying_every_phrase_and_name(spark):
     expected = [(n, scope, *match(scope, text)) for n, (scope, text) in enumerate(texts)]
     assert {row[-1] for row in expected} == {"exact", "fuzzy", "none"}
     found = match_names(
-        spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "n int, s int, text string"),
+        spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], ["n", "s", "text"]),
         spark.createDataFrame(names, "s int, name string, target int"),
         scope="s",
     )

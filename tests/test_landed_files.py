@@ -94,7 +94,8 @@ def test_clean_rental_workbooks(spark, landed, output):
         4: [None, None, 0],
         6: ["x", None, None, "No rent"],
     }
-    folder = landed(("rent_workbook", workbook(rows)), ("rent_workbook", workbook({1: ["location"]})))
+    without_rents = workbook({1: ["location"]})
+    folder = landed(("rent_workbook", workbook(rows)), ("rent_workbook", without_rents))
     assert_rows(
         ingest.clean_rental_workbooks(spark, folder, output.folder),
         [("0", 2, 5000, "Street El - Souk / قريه", "Shop", None), ("0", 4, 0, None, None, None)],
@@ -123,7 +124,8 @@ def test_scrapes_with_differing_columns_are_stacked_from_a_real_raw_folder(spark
 
 
 def test_load_census_files(spark, landed, output):
-    lines = [' A ,"B, ""Outer""","14,300",very HIGH', "", "A,B,1", " ,B,5,Low", "A,B,9.5k,busy", " "]
+    good = ' A ,"B, ""Outer""","14,300",very HIGH'
+    lines = [good, "", "A,B,1", " ,B,5,Low", "A,B,9.5k,busy", " "]
     folder = landed(
         ("census_csv", "\r\n".join([MARK + CENSUS_HEADER, *lines])),
         ("census_csv", "District,Place,People,Activity\nA,B,1,Low\n"),
@@ -141,12 +143,14 @@ def test_load_census_files(spark, landed, output):
         ],
     )
     assert output["population"].current().rows == 1
-    assert tuples(output["quarantined_census_records"].read())[0] == ("0", 2, "malformed", ["A", "B", "1"])
+    quarantined = tuples(output["quarantined_census_records"].read())
+    assert quarantined[0] == ("0", 2, "malformed", ["A", "B", "1"])
     assert sorted(rejected(output, "rejected_census_files")) == ["1", "2", "3"]
 
 
 def test_tags_from_wide(spark, landed):
-    lines = ['"a,\r\n""b""",node/007,x,-4410', " ,way/2,x,", " ,way/2,x,", "c,node/,x,1", "d,node/3,x"]
+    quoted = '"a,\r\n""b""",node/007,x,-4410'
+    lines = [quoted, " ,way/2,x,", " ,way/2,x,", "c,node/,x,1", "d,node/3,x"]
     folder = landed(
         ("wide_csv", "\n".join([f"{MARK}name,@id,FID,phone", *lines, f"e,way/{'1' * 19},x,"])),
         ("wide_csv", "id,name\nnode/1,node/1\n"),

@@ -101,7 +101,8 @@ def test_geojson_holds_the_boundaries_and_scores(spark, odd_folder, tmp_path):
 
 def test_cleaned_ads_keep_all_columns_and_report_the_dropped(spark, odd_folder, tmp_path):
     cleaned = rents.clean_rent_ads(spark, odd_folder, tmp_path)
-    version, feed = OutputFolder(spark, tmp_path)["rent_ads"].current(), odd_town.tables()["rent_ads"]
+    version = OutputFolder(spark, tmp_path)["rent_ads"].current()
+    feed = odd_town.tables()["rent_ads"]
     assert "description" in version.schema.names
     assert version.notes["unpriced_ads"] == len({row[1] for row in feed}) - cleaned.count() > 0
 
@@ -187,13 +188,19 @@ def test_ranking_from_the_command_line_with_own_categories_and_weights(spark, od
     output = OutputFolder(spark, tmp_path)
     scaled = scoring.complete(scoring.normalize(output["indicators"].read()))
     scores = output["ranking"].read().select("zone_id", "category", "score").dropna()
-    assert_same_rows(scores, scaled.selectExpr("zone_id", "'Cafe' category", "0 - competitors score"))
+    expected = scaled.selectExpr("zone_id", "'Cafe' AS category", "0 - competitors AS score")
+    assert_same_rows(scores, expected)
     assert not scores.filter("score = -1").isEmpty()
 
 
-def test_the_command_line_publishes_the_result_of_a_plain_query(spark, odd_folder, tmp_path):
-    cli.main(["zone_measures", "--input-dir", odd_folder, "--output-dir", str(tmp_path)])
-    assert OutputFolder(spark, tmp_path)["zone_measures"].current().rows == 16
+def test_the_command_line_publishes_a_plain_query_and_shows_its_files(
+    spark, odd_folder, tmp_path, capsys
+):
+    for _ in range(2):
+        cli.main(["zone_measures", "--input-dir", odd_folder, "--output-dir", str(tmp_path)])
+    cli.main(["status", "--output-dir", str(tmp_path)])
+    second, first = OutputFolder(spark, tmp_path)["zone_measures"].history()
+    assert capsys.readouterr().out == f"current\t{second.path}\t16\nsuperseded\t{first.path}\n"
 
 
 def test_the_command_line_refuses_a_negative_weight(capsys):

@@ -20,7 +20,7 @@ def test_a_rerun_replaces_a_dataset_and_a_failed_one_does_not(spark, tmp_path):
         dataset.read()
     first = dataset.publish(spark.range(3), source="first")
     with pytest.raises(PySparkException, match="stopped midway"):
-        dataset.publish(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped midway')) id"))
+        dataset.publish(spark.range(9).filter("id < 8 OR raise_error('stopped midway')"))
     assert dataset.current() == first
     assert (first.rows, first.notes) == (3, {"source": "first"})
 
@@ -71,7 +71,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_all_faults_of_the_input_tables_are_reported_at_once(spark, tmp_path):
     one = spark.range(1)
     one.selectExpr("id AS way_id", "'1' AS seq").write.parquet(f"{tmp_path}/osm_way_nodes.parquet")
-    one.selectExpr("1 AS entry_no", "'a' AS arabic").write.parquet(f"{tmp_path}/phrase_book.parquet")
+    one.selectExpr("1 AS entry_no", "'' AS arabic").write.parquet(f"{tmp_path}/phrase_book.parquet")
     with pytest.raises(SourceError) as raised:
         Tables(spark, tmp_path).check("osm_way_nodes", "phrase_book")
     assert str(raised.value).splitlines() == [

@@ -23,7 +23,10 @@ class Feed:
         self.inbox.mkdir()
 
     def deliver(self, messages: list[dict | str]) -> None:
-        lines = (m if isinstance(m, str) else json.dumps(m, default=datetime.isoformat) for m in messages)
+        lines = (
+            message if isinstance(message, str) else json.dumps(message, default=datetime.isoformat)
+            for message in messages
+        )
         (self.inbox / f"{len(list(self.inbox.iterdir()))}.json").write_text("\n".join(lines))
 
 

@@ -75,9 +75,21 @@ def build_parser() -> argparse.ArgumentParser:
         for option, is_required in required.items():
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, required=is_required, **_OPTIONS[option])
+    status = commands.add_parser("status", help="Show the current files of an output folder.")
+    status.add_argument("--output-dir", required=True, **_OPTIONS["output_dir"])
+    status.set_defaults(job=print_status)
     return parser
 
 
+def print_status(spark: SparkSession, output_dir: str) -> None:
+    """One line per version folder: 'current' with its rows, or 'superseded' if it can go."""
+    for dataset in OutputFolder(spark, output_dir).datasets():
+        for version in dataset.in_use():
+            print("current", version.path, version.rows, sep="\t")
+        for path in dataset.superseded():
+            print("superseded", path, sep="\t")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))

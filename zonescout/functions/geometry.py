@@ -52,7 +52,7 @@ def signed_area(ring: Column) -> Column:
 
 
 def area_centre(shape: ColumnOrName) -> Column:
-    """``struct<weight, x, y>``: the shape's plane area without its holes, and that area's centre."""
+    """``struct<weight, x, y>``: the shape's plane area without its holes, and its centre."""
 
     def weighted_centre(ring: Column, position: Column) -> Column:
         def finish(sums: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonescout.functions.tags import CATEGORY_TAGS
-from zonescout.jobs.maps import map_tables
+from zonescout.jobs.inputs import business_positions, map_tables
 from zonescout.plans import businesses, census, clusters, features, pharmacies, pois
 from zonescout.plans.businesses import CATEGORIES
 from zonescout.sources.tables import Tables
@@ -16,19 +16,18 @@ def current_businesses(
     spark: SparkSession, input_dir: str, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """Reduce the listing service's sightings to the open, located businesses of some categories."""
-    sightings = Tables(spark, input_dir)["place_sightings"]
-    return businesses.current(sightings, "place_name", categories=categories)
+    return businesses.current(Tables(spark, input_dir)["place_sightings"], categories)
 
 
 def assign_zones(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assign every business to the zone whose boundary contains it."""
-    return located_businesses(Tables(spark, input_dir)).drop("latitude", "longitude")
+    return _located(Tables(spark, input_dir)).drop("latitude", "longitude")
 
 
 def competitor_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each zone's businesses by category, per square kilometre and per 10,000 residents."""
     tables = Tables(spark, input_dir)
-    counts = businesses.counts_per_zone(located_businesses(tables))
+    counts = businesses.counts_per_zone(_located(tables))
     return businesses.density(counts, census.density(tables["census_rows"], tables["zones"]))
 
 
@@ -36,34 +35,35 @@ def competitors_within_radius(
     spark: SparkSession, input_dir: str, metres: float = 500.0
 ) -> DataFrame:
     """Pair every business with its competitors within walking distance."""
-    return businesses.competitor_pairs(current_businesses(spark, input_dir), metres)
+    return businesses.competitor_pairs(business_positions(Tables(spark, input_dir)), metres)
 
 
 def nearest_competitors(
     spark: SparkSession, input_dir: str, count: int = 3, metres: float = 2000.0
 ) -> DataFrame:
     """Find the closest existing businesses of each category to the centre of every zone."""
-    zones = Tables(spark, input_dir)["zones"]
-    places = current_businesses(spark, input_dir)
-    return businesses.nearest_to_zone_centres(places, zones, count, metres)
+    tables = Tables(spark, input_dir)
+    places = business_positions(tables)
+    return businesses.nearest_to_zone_centres(places, tables["zones"], count, metres)
 
 
 def heatmap_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count businesses and their reviews per map cell at three zoom levels."""
     sightings = Tables(spark, input_dir)["place_sightings"]
-    return businesses.heatmap(businesses.current(sightings, "review_count"))
+    return businesses.heatmap(businesses.current(sightings, details=["review_count"]))
 
 
 def competitor_clusters(
     spark: SparkSession, input_dir: str, metres: float = 200.0, min_neighbours: int = 4
 ) -> DataFrame:
     """Find dense clusters of same-category businesses of any shape, such as cafe strips."""
-    return clusters.dense_clusters(current_businesses(spark, input_dir), metres, min_neighbours)
+    places = business_positions(Tables(spark, input_dir))
+    return clusters.dense_clusters(places, metres, min_neighbours)
 
 
 def cluster_hotspots(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
     """Detect each city's business hotspots with K-Means."""
-    return clusters.hotspots(located_businesses(Tables(spark, input_dir)), count)
+    return clusters.hotspots(_located(Tables(spark, input_dir)), count)
 
 
 def unify_pois(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,9 +80,8 @@ def merge_duplicate_pois(spark: SparkSession, input_dir: str, metres: float = 50
     return pois.same_business(_all_pois(Tables(spark, input_dir)), metres)
 
 
-def located_businesses(tables: Tables, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    places = businesses.current(tables["place_sightings"], categories=categories)
-    return businesses.in_zones(places, tables["zones"])
+def _located(tables: Tables) -> DataFrame:
+    return businesses.in_zones(business_positions(tables), tables["zones"])
 
 
 def _all_pois(tables: Tables) -> DataFrame:
@@ -90,5 +89,5 @@ def _all_pois(tables: Tables) -> DataFrame:
     return pois.unify(
         features.named_in_cities(*map_tables(tables), tables["cities"], mapped),
         pharmacies.stores(tables["pharmacy_scrapes"]),
-        businesses.current(tables["place_sightings"], "place_name"),
+        businesses.current(tables["place_sightings"]),
     )

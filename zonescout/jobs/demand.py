@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescout.jobs.competition import current_businesses
+from zonescout.jobs.inputs import business_positions
 from zonescout.plans import census, lights, population
 from zonescout.sources.tables import Tables
 
@@ -61,10 +61,10 @@ def population_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
 def catchment_population(spark: SparkSession, input_dir: str, metres: float = 1000.0) -> DataFrame:
     """Estimate how many people live near each business, and its share given its competitors."""
     residents = redistribute_population(spark, input_dir)
-    return population.catchments(residents, current_businesses(spark, input_dir), metres)
+    return population.catchments(residents, business_positions(Tables(spark, input_dir)), metres)
 
 
 def service_gaps(spark: SparkSession, input_dir: str, metres: float = 500.0) -> DataFrame:
     """Count each zone's residents who have no business of a category within walking distance."""
     residents = redistribute_population(spark, input_dir)
-    return population.service_gaps(residents, current_businesses(spark, input_dir), metres)
+    return population.service_gaps(residents, business_positions(Tables(spark, input_dir)), metres)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescout.jobs.maps import map_tables
+from zonescout.jobs.inputs import map_tables
 from zonescout.plans import geocoding, pharmacies
 from zonescout.plans.pharmacies import STORE_KEY
 from zonescout.sources.tables import Tables

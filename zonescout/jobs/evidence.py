@@ -1,13 +1,12 @@
 """Reducing each source to one figure per zone, and those to the indicator table."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from zonescout.concurrency import side_by_side
-from zonescout.jobs.maps import map_tables
-from zonescout.jobs.rents import stored_listings
+from zonescout.jobs.inputs import business_positions, map_tables, stored_listings
 from zonescout.plans import businesses, census, indicators, lights, market, roads
 from zonescout.plans.businesses import CATEGORIES
 from zonescout.sources.tables import Tables
@@ -29,8 +28,8 @@ class Evidence:
     """What the sources say about each zone.
 
     The sources have nothing to do with one another until they are one row per zone, so they are
-    reduced side by side. ``pixels``, ``places`` and ``listings`` come from the raw tables unless
-    the caller has them already and assigns them.
+    reduced side by side. ``pixels``, ``places`` and ``listings`` come from the raw tables; a
+    subclass that has them stored overrides them.
     """
 
     def __init__(self, tables: Tables, categories: Sequence[str] = CATEGORIES):
@@ -39,13 +38,13 @@ class Evidence:
         self.zones = tables["zones"]
         self.categories = categories
 
-    @cached_property
+    @property
     def pixels(self) -> DataFrame:
         return lights.composite(self.tables["light_strips"])
 
-    @cached_property
+    @property
     def places(self) -> DataFrame:
-        return businesses.current(self.tables["place_sightings"], categories=self.categories)
+        return business_positions(self.tables, self.categories)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -65,9 +64,11 @@ class Evidence:
         )
         return indicators.combine(surroundings, zone_rents, counts, self.categories)
 
-    def _reduce(self, *sources) -> list[DataFrame]:
-        actions = [lambda source=source: materialize(source()) for source in sources]
-        return side_by_side(self.tables.spark, *actions)
+    def _reduce(self, *sources: Callable[[], DataFrame]) -> list[DataFrame]:
+        def store(source: Callable[[], DataFrame]) -> DataFrame:
+            return materialize(source())
+
+        return side_by_side(self.tables.spark, *(partial(store, source) for source in sources))
 
     def _zone_density(self) -> DataFrame:
         return census.density(self.tables["census_rows"], self.zones)

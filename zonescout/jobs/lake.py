@@ -72,7 +72,7 @@ class RentLake:
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def summary(self) -> DataFrame:
-        """Per layer and month, the stored rows, their distinct ads and the last time one was sent."""
+        """Per layer and month: the stored rows, their distinct ads and when the last was sent."""
         columns = "layer string, scrape_month date, ad_id bigint, sent_at timestamp"
         rows = small_table(self._output.spark, [], columns)
         for layer in LAYERS:

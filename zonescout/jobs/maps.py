@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from zonescout.functions.tags import CATEGORY_TAGS, TagQuery
+from zonescout.jobs.inputs import business_positions, map_tables
 from zonescout.operators.skew import task_count
-from zonescout.plans import businesses, features, roads, zones
+from zonescout.plans import features, roads, zones
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import Dataset, OutputFolder
 from zonescout.storage.formats import CSV, SPREADSHEET_CSV
@@ -90,7 +91,7 @@ def road_components(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def nearest_road_node(spark: SparkSession, input_dir: str, metres: float = 250.0) -> DataFrame:
     """Attach every business to its closest road node within a short walk."""
-    places = businesses.current(Tables(spark, input_dir)["place_sightings"])
+    places = business_positions(Tables(spark, input_dir))
     attached = roads.nearest_nodes(places, road_segments(spark, input_dir), metres)
     return attached.select("place_id", "node_id", "distance_m")
 
@@ -99,15 +100,11 @@ def road_distance_to_business(
     spark: SparkSession, input_dir: str, metres: float = 3000.0
 ) -> DataFrame:
     """Measure the way along the roads from every node to the nearest business of each category."""
-    places = businesses.current(Tables(spark, input_dir)["place_sightings"])
+    places = business_positions(Tables(spark, input_dir))
     segments = materialize(road_segments(spark, input_dir))
     return roads.distances_to_businesses(places, segments, metres)
 
 
-def map_tables(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return tables["osm_elements"], tables["osm_way_nodes"]
-
-
 def publish_points_of_interest(tables: Tables, query: TagQuery, dataset: Dataset) -> DataFrame:
     """Publish and return each city's named features with any of the given tags.
 

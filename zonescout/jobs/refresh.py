@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonescout.concurrency import side_by_side
 from zonescout.functions.tags import CATEGORY_TAGS
 from zonescout.jobs.evidence import RANKING_SOURCES, Evidence
-from zonescout.jobs.maps import map_tables
 from zonescout.operators.parameters import small_table
 from zonescout.plans import businesses, features, lights, pharmacies, rents, scoring, zones
 from zonescout.plans.scoring import EQUAL_WEIGHTS, Weights
@@ -17,8 +17,25 @@ from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.scratch import materialize
 
-_SOURCES = (*RANKING_SOURCES, "cities", "pharmacy_scrapes")
-_MAP_SOURCES = ("cities", "osm_elements", "osm_way_nodes")
+
+class _Step(NamedTuple):
+    """A dataset that ``plan`` builds from source tables alone, given in this order."""
+
+    name: str
+    sources: Sequence[str]
+    plan: Callable[..., DataFrame]
+
+
+_MAP = ["osm_elements", "osm_way_nodes", "cities"]
+_FROM_SOURCES = [
+    _Step("extract_cafes", _MAP, partial(features.points_of_interest, query=CATEGORY_TAGS["cafe"])),
+    _Step("extract_gyms", _MAP, partial(features.points_of_interest, query=CATEGORY_TAGS["gym"])),
+    _Step("normalize_pharmacy_listings", ["pharmacy_scrapes"], pharmacies.normalized_listings),
+    _Step("clean_rent_ads", ["rent_ads", "phrase_book"], rents.cleaned_ads),
+    _Step("current_businesses", ["place_sightings"], businesses.current),
+    _Step("night_pixels", ["light_strips"], lights.composite),
+]
+_SOURCES = sorted({*RANKING_SOURCES, *(name for step in _FROM_SOURCES for name in step.sources)})
 
 
 def refresh_all_datasets(
@@ -45,45 +62,38 @@ def refresh_all_datasets(
             version = output[name].publish(build(), built_from=built_from)
         return name, version.read().count()
 
-    def points_of_interest(category: str) -> DataFrame:
-        query = CATEGORY_TAGS[category]
-        return features.points_of_interest(*map_tables(tables), tables["cities"], query)
-
-    def indicators() -> DataFrame:
-        ads = rents.per_square_metre(output["clean_rent_ads"].read())
-        zoned = zones.with_named_zone(
-            ads.select("city_id", "location", "rent_per_m2"), "location", tables["zones"]
-        )
-        evidence = Evidence(tables)
-        evidence.pixels = output["night_pixels"].read()
-        evidence.places = output["current_businesses"].read()
-        evidence.listings = materialize(zoned)
-        return evidence.indicators()
+    def run(step: _Step) -> tuple[str, int]:
+        sources = [tables[name] for name in step.sources]
+        return ensure(step.name, step.sources, partial(step.plan, *sources))
 
     def ranking() -> DataFrame:
         return scoring.ranking(output["zone_indicators"].read(), tables["zones"], weights)
 
-    from_sources = [
-        ("extract_cafes", _MAP_SOURCES, lambda: points_of_interest("cafe")),
-        ("extract_gyms", _MAP_SOURCES, lambda: points_of_interest("gym")),
-        (
-            "normalize_pharmacy_listings",
-            ["pharmacy_scrapes"],
-            lambda: pharmacies.normalized_listings(tables["pharmacy_scrapes"]),
-        ),
-        (
-            "clean_rent_ads",
-            ["rent_ads", "phrase_book"],
-            lambda: rents.cleaned_ads(tables["rent_ads"], tables["phrase_book"]),
-        ),
-        (
-            "current_businesses",
-            ["place_sightings"],
-            lambda: businesses.current(tables["place_sightings"], "place_name"),
-        ),
-        ("night_pixels", ["light_strips"], lambda: lights.composite(tables["light_strips"])),
+    counts = [
+        *side_by_side(spark, *(partial(run, step) for step in _FROM_SOURCES)),
+        ensure("zone_indicators", RANKING_SOURCES, _StoredEvidence(tables, output).indicators),
+        ensure("rank_locations", [*RANKING_SOURCES, "weights"], ranking),
     ]
-    counts = side_by_side(spark, *(partial(ensure, *step) for step in from_sources))
-    counts.append(ensure("zone_indicators", RANKING_SOURCES, indicators))
-    counts.append(ensure("rank_locations", [*RANKING_SOURCES, "weights"], ranking))
     return small_table(spark, counts, "dataset string, row_count bigint")
+
+
+class _StoredEvidence(Evidence):
+    """Evidence that builds on the pixels, businesses and ads that the refresh has published."""
+
+    def __init__(self, tables: Tables, output: OutputFolder):
+        super().__init__(tables)
+        self._output = output
+
+    @property
+    def pixels(self) -> DataFrame:
+        return self._output["night_pixels"].read()
+
+    @property
+    def places(self) -> DataFrame:
+        return self._output["current_businesses"].read()
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        ads = rents.per_square_metre(self._output["clean_rent_ads"].read())
+        zoned = zones.with_named_zone(ads, "location", self.zones)
+        return materialize(zoned.select("zone_id", "rent_per_m2"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zonescout.jobs.inputs import rent_tables, stored_listings
 from zonescout.plans import locations, market, profiles, rents
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
-from zonescout.storage.scratch import materialize, materialize_counting
+from zonescout.storage.scratch import materialize_counting
 
 
 def parse_rents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def preview_rentals(spark: SparkSession, input_dir: str, count: int = 5) -> Data
     """Show the first and last cleaned ads with their row numbers, for a look between steps."""
     tables = Tables(spark, input_dir)
     latest = rents.latest_sightings(tables["rent_ads"], "rent_text", "location_text")
-    ads, total = materialize_counting(rents.priced(latest).select("ad_id", "rent_egp", "location_text"))
+    priced = rents.priced(latest).select("ad_id", "rent_egp", "location_text")
+    ads, total = materialize_counting(priced)
     shown = profiles.first_and_last(ads, "ad_id", total, count)
     return locations.translate(shown, tables["phrase_book"]).drop("location_text")
 
@@ -98,12 +100,3 @@ def approx_rent_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_distinct_ads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many different ads were on the market per city and month, and overall."""
     return market.supply(Tables(spark, input_dir)["rent_ads"])
-
-
-def rent_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tables["rent_ads"], tables["zones"], tables["phrase_book"]
-
-
-def stored_listings(tables: Tables) -> DataFrame:
-    """The current listings, computed once for the several passes that medians take."""
-    return materialize(rents.listings(*rent_tables(tables)))

@@ -1,7 +1,8 @@
 -- The census rows with their text trimmed and lower-cased, and their figures as numbers.
 WITH trimmed AS (
     SELECT city_id, nullif(lower(regexp_replace(
-        COLUMNS(* EXCLUDE (city_id)), '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'
+        COLUMNS(* EXCLUDE (city_id)),
+        '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'
     )), '') AS '\0'
     FROM census_rows)
 SELECT city_id, district, neighborhood, replace(estimated_population, ',', '') AS digits,

@@ -1,7 +1,8 @@
 -- uses: phone_numbers
 WITH keyed AS (
     SELECT DISTINCT *,
-        lower(trim(regexp_replace(coalesce(pharmacy_name, ''), '[\t-\r\x1c-\x1f\x85\p{Z}]+', ' ', 'g')))
+        lower(trim(regexp_replace(
+            coalesce(pharmacy_name, ''), '[\t-\r\x1c-\x1f\x85\p{Z}]+', ' ', 'g')))
             AS name_key,
         lower(trim(regexp_replace(coalesce(address, ''), '[\t-\r\x1c-\x1f\x85\p{Z}]+', ' ', 'g')))
             AS address_key,

@@ -1,8 +1,10 @@
 -- uses: feature_shapes
 SELECT osm_type, osm_id, tags['name'] AS name,
-    CASE kind WHEN 'point' THEN 'POINT ' || rings[1][1] WHEN 'line' THEN 'LINESTRING ' || rings[1][1]
+    CASE kind WHEN 'point' THEN 'POINT ' || rings[1][1]
+        WHEN 'line' THEN 'LINESTRING ' || rings[1][1]
         ELSE 'MULTIPOLYGON (('
-            || array_to_string([array_to_string(polygon, ', ') FOR polygon IN rings], '), (') || '))'
+            || array_to_string([array_to_string(polygon, ', ') FOR polygon IN rings], '), (')
+            || '))'
     END AS wkt
 FROM (
     SELECT *, [

@@ -19,4 +19,5 @@ lines AS (
     WHERE span > 0 GROUP BY osm_type, osm_id)
 SELECT osm_type, osm_id, kind, coalesce(areas.y, lines.y, shape[1][1][1][2]) AS latitude,
     coalesce(areas.x, lines.x, shape[1][1][1][1]) AS longitude
-FROM feature_shapes LEFT JOIN areas USING (osm_type, osm_id) LEFT JOIN lines USING (osm_type, osm_id)
+FROM feature_shapes
+LEFT JOIN areas USING (osm_type, osm_id) LEFT JOIN lines USING (osm_type, osm_id)

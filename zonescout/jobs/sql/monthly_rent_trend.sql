@@ -12,4 +12,5 @@ months AS (
     GROUP BY zone_id, scrape_month)
 SELECT this.*, this.median_rent_per_m2 / nullif(earlier.median_rent_per_m2, 0) AS ratio_to_previous
 FROM months this LEFT JOIN months earlier
-    ON this.zone_id = earlier.zone_id AND this.scrape_month = earlier.scrape_month + INTERVAL 1 MONTH
+    ON this.zone_id = earlier.zone_id
+    AND this.scrape_month = earlier.scrape_month + INTERVAL 1 MONTH

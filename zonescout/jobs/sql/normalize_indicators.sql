@@ -5,7 +5,8 @@ SELECT zone_id, category, city_id,
     (nightlight - min(nightlight) OVER peers) / coalesce(
         nullif(max(nightlight) OVER peers - min(nightlight) OVER peers, 0), 1) AS nightlight,
     (accessibility - min(accessibility) OVER peers) / coalesce(
-        nullif(max(accessibility) OVER peers - min(accessibility) OVER peers, 0), 1) AS accessibility,
+        nullif(max(accessibility) OVER peers - min(accessibility) OVER peers, 0), 1)
+        AS accessibility,
     (rent - min(rent) OVER peers) / coalesce(
         nullif(max(rent) OVER peers - min(rent) OVER peers, 0), 1) AS rent,
     (competitors - min(competitors) OVER peers) / coalesce(

@@ -4,5 +4,6 @@ SELECT phone, IF(starts_with(trimmed, '-'), NULL, nullif(regexp_replace(
     '[^0-9]', '', 'g'), '')) AS digits
 FROM (
     SELECT DISTINCT phone,
-        regexp_replace(phone, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS trimmed
+        regexp_replace(phone, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g')
+            AS trimmed
     FROM pharmacy_scrapes)

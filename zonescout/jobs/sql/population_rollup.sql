@@ -1,6 +1,8 @@
 -- uses: census_entries
-SELECT city_id, ['neighborhood', 'district', NULL, 'city'][grouping(district, neighborhood) + 1] AS tier,
-    district, neighborhood, sum(figure / districts) AS population, bool_or(districts > 1) AS has_split
+SELECT city_id,
+    ['neighborhood', 'district', NULL, 'city'][grouping(district, neighborhood) + 1] AS tier,
+    district, neighborhood, sum(figure / districts) AS population,
+    bool_or(districts > 1) AS has_split
 FROM (
     SELECT DISTINCT city_id, district, neighborhood,
         max(figure) OVER place AS figure, count(DISTINCT district) OVER place AS districts

@@ -7,6 +7,8 @@ WITH members AS (
     WHERE tags['leisure'] IN ('fitness_centre', 'sports_centre') OR tags['sport'] = 'fitness')
 SELECT category, tag_key, elements, count(*) AS filled, count(DISTINCT value) AS distinct_values,
     count(*) / elements AS fill_share
-FROM (SELECT category, unnest(map_keys(tags)) tag_key, unnest(map_values(tags)) AS value FROM members)
+FROM (
+    SELECT category, unnest(map_keys(tags)) AS tag_key, unnest(map_values(tags)) AS value
+    FROM members)
 JOIN (SELECT category, count(*) AS elements FROM members GROUP BY category) USING (category)
 GROUP BY category, tag_key, elements

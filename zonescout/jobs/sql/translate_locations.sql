@@ -11,7 +11,8 @@ book AS (
 steps AS (
     SELECT text, folded, s,
         list_reduce(
-            list_prepend([folded], entries), lambda done, entry: [replace(done[1], entry[1], entry[2])]
+            list_prepend([folded], entries),
+            lambda done, entry: [replace(done[1], entry[1], entry[2])]
         )[1] AS replaced,
         regexp_replace(replaced, s || '*/' || s || '*', ' / ', 'g') AS slashed,
         regexp_replace(slashed, s || '*-' || s || '*', ' - ', 'g') AS dashed,

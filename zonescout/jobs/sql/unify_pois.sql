@@ -1,5 +1,6 @@
 -- uses: named_city_features, dedupe_pharmacy_listings, current_businesses
-SELECT 'map' AS source, category, min(osm_type || '/' || osm_id) AS poi_id, name, latitude, longitude
+SELECT 'map' AS source, category, min(osm_type || '/' || osm_id) AS poi_id,
+    name, latitude, longitude
 FROM (
     SELECT *, 'cafe' AS category FROM named_city_features WHERE is_cafe
     UNION ALL SELECT *, 'gym' FROM named_city_features WHERE is_gym)

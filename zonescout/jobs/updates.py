@@ -79,9 +79,11 @@ class StoredRanking:
         return self._publish()
 
     def _ad_states(self, sightings: DataFrame) -> DataFrame:
-        latest = rents.latest_sightings(sightings, "city_id", "location_text", "rent_text", "area_m2")
+        zones, phrase_book = self._tables["zones"], self._tables["phrase_book"]
+        needed = ("city_id", "location_text", "rent_text", "area_m2")
+        latest = rents.latest_sightings(sightings, *needed)
         valued = latest.withColumn("rent_per_m2", rent_per_m2(parse_rent("rent_text"), "area_m2"))
-        matches = locations.match_zones(sightings, self._tables["zones"], self._tables["phrase_book"])
+        matches = locations.match_zones(sightings, zones, phrase_book)
         return rents.in_zones(valued.drop("rent_text", "area_m2"), matches)
 
     def _publish(self) -> DataFrame:

@@ -68,7 +68,10 @@ def _contract(edges: DataFrame, edges_per_stretch: int) -> DataFrame:
             f"node {node_type}, root {node_type}, latitude double, longitude double",
         )
         .withColumns(
-            {"component": F.min("root").over(by_node), "is_first": F.row_number().over(by_node) == 1}
+            {
+                "component": F.min("root").over(by_node),
+                "is_first": F.row_number().over(by_node) == 1,
+            }
         )
     )
 

@@ -92,11 +92,14 @@ def touching(shapes: DataFrame, areas: DataFrame) -> DataFrame:
 def _crossing_counts(points: DataFrame, areas: DataFrame, grid: Grid, how: str) -> DataFrame:
     """How many edges of each nearby area a point's ray crosses; an odd number means inside."""
     cell = _cell(f"floor(latitude * {grid.rows})", f"floor(longitude * {grid.columns})")
+    # A sum of floats can differ in its last bit when a lost task is redone, so no such column
+    # may decide where a row goes.
+    labels = [name for name, data_type in points.dtypes if data_type not in ("float", "double")]
     return (
         points.selectExpr("*", f"{cell} AS ray_cell")
         .join(_edges_by_ray_cells(areas, grid), F.expr(_RAY_CROSSES_EDGE), how)
         # One shuffle by point serves this grouping and the callers' grouping by point alone.
-        .repartition(*points.columns)
+        .repartition("latitude", "longitude", *labels)
         .groupBy(*points.columns, *_keys(areas))
         .agg(F.count("cell").alias("crossings"))
     )

@@ -67,8 +67,9 @@ def _search_in_blocks(
             .unionByName(reached)
             .groupBy("node", "label")
             .agg(F.min(F.struct("distance_m", "is_new")).alias("best"))
+            .select("node", "label", "best.*")
         )
-        known, improved = materialize_counting(best.select("node", "label", "best.*"), F.col("is_new"))
+        known, improved = materialize_counting(best, F.col("is_new"))
     return known.drop("is_new")
 
 
@@ -83,28 +84,44 @@ def _search_cells(edges: DataFrame, starts: DataFrame, limit_m: float) -> DataFr
 
 
 def _search(limit_m: float, edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """Bellman-Ford over one task's edges, relaxing only those next to nodes that just improved."""
+    """The distances from each label's starts over one task's edges."""
     ids = [column.to_numpy() for column in (edges["source"], edges["target"], starts["node"])]
     nodes, numbers = np.unique(np.concatenate(ids), return_inverse=True)
     source, target, start = np.split(numbers, [len(edges), 2 * len(edges)])
+
+    # Each edge becomes two arcs; those that leave node n are first_arc[n] to first_arc[n + 1].
     tails = np.concatenate([source, target])
     by_tail = np.argsort(tails)
+    first_arc = np.searchsorted(tails[by_tail], np.arange(len(nodes) + 1))
     heads = np.concatenate([target, source])[by_tail]
     lengths = np.tile(edges["length_m"].to_numpy(), 2)[by_tail]
-    degree = np.bincount(tails, minlength=len(nodes))
-    first_arc = np.cumsum(degree) - degree
 
     labels = pc.unique(starts["label"])
     best = np.full((len(labels), len(nodes)), np.inf)
     best[pc.index_in(starts["label"], labels).to_numpy(), start] = starts["distance_m"].to_numpy()
     for distance in best:
-        frontier = np.flatnonzero(np.isfinite(distance))
-        while len(frontier):
-            fan = degree[frontier]
-            arcs = np.repeat(first_arc[frontier] - (np.cumsum(fan) - fan), fan) + np.arange(fan.sum())
-            offered, to = np.repeat(distance[frontier], fan) + lengths[arcs], heads[arcs]
-            better = (offered <= limit_m) & (offered < distance[to])
-            np.minimum.at(distance, to[better], offered[better])
-            frontier = np.unique(to[better])
+        _relax(distance, first_arc, heads, lengths, limit_m)
     label, node = np.nonzero(np.isfinite(best))
-    return pa.table({"node": nodes[node], "label": labels.take(label), "distance_m": best[label, node]})
+    return pa.table(
+        {"node": nodes[node], "label": labels.take(label), "distance_m": best[label, node]}
+    )
+
+
+def _relax(
+    distance: np.ndarray,
+    first_arc: np.ndarray,
+    heads: np.ndarray,
+    lengths: np.ndarray,
+    limit_m: float,
+) -> None:
+    """Bellman-Ford in place, following only the arcs of nodes that have just improved."""
+    frontier = np.flatnonzero(np.isfinite(distance))
+    while len(frontier):
+        degree = first_arc[frontier + 1] - first_arc[frontier]
+        tails = np.repeat(frontier, degree)
+        nth_arc = np.arange(len(tails)) - np.repeat(np.cumsum(degree) - degree, degree)
+        arcs = first_arc[tails] + nth_arc
+        offered, reached = distance[tails] + lengths[arcs], heads[arcs]
+        better = (offered <= limit_m) & (offered < distance[reached])
+        np.minimum.at(distance, reached[better], offered[better])
+        frontier = np.unique(reached[better])

@@ -45,7 +45,8 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], long_keys: Sequen
         return paired
     numbered = number_rows(long, key, order, "_position")
     following = _shifted(numbered, key, "_position", -1, whole_row.alias("next"))
-    return paired.unionByName(numbered.join(following, [key, "_position"], "left").drop("_position"))
+    joined = numbered.join(following, [key, "_position"], "left")
+    return paired.unionByName(joined.drop("_position"))
 
 
 def runs(

@@ -25,10 +25,12 @@ def spread_if_few_files(table: DataFrame) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, but at least one per core."""
+    """One per core; on a cluster, which may yet grow, at least one per shuffle partition."""
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

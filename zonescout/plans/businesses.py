@@ -30,8 +30,12 @@ def is_trading(categories: Sequence[str] = CATEGORIES) -> Column:
     )
 
 
-def current(sightings: DataFrame, *details: str, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The places whose newest sighting shows them trading, with any further columns of it."""
+def current(
+    sightings: DataFrame,
+    categories: Sequence[str] = CATEGORIES,
+    details: Sequence[str] = ("place_name",),
+) -> DataFrame:
+    """The places whose newest sighting shows them trading, with its position and ``details``."""
     returned = ["place_id", "category", *details, "latitude", "longitude"]
     latest = latest_sightings(sightings.select(*returned, "business_status", "fetched_at"))
     return latest.filter(is_trading(categories)).drop("business_status")

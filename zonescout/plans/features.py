@@ -15,6 +15,7 @@ _ENCLOSES_AREA = """
     tags['area'] <=> 'yes'
     OR NOT tags['area'] <=> 'no' AND tags['highway'] IS NULL AND tags['barrier'] IS NULL
 """
+_POINT_SHAPE = "array(array(array(array(longitude, latitude))))"
 
 
 def node_positions(elements: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def shapes(
             "osm_type",
             "osm_id",
             "IF(osm_type = 'node', 'point', 'polygon') AS kind",
-            "IF(osm_type = 'node', array(array(array(array(longitude, latitude)))), boundary) shape",
+            f"IF(osm_type = 'node', {_POINT_SHAPE}, boundary) AS shape",
             *labels,
         )
     )
@@ -116,7 +117,7 @@ def within_cities(features: DataFrame, cities: DataFrame) -> DataFrame:
         "kind AS feature_kind",
         "inline(slice(array("
         "  struct(kind, shape),"
-        "  struct('point' AS kind, array(array(array(array(longitude, latitude)))) AS shape)"
+        f"  struct('point' AS kind, {_POINT_SHAPE} AS shape)"
         "), 1, IF(kind = 'point', 1, 2)))",
     )
     return (
@@ -176,9 +177,8 @@ def named_as_wkt(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
 def tag_fill(elements: DataFrame) -> DataFrame:
     """Per business category and tag key, how many of the category's elements have the key."""
     members = (
-        elements.select(
-            "osm_id", "osm_type", "tags", F.explode(F.array(*_categories(CATEGORY_TAGS))).alias("category")
-        )
+        elements.select("osm_id", "osm_type", "tags")
+        .withColumn("category", F.explode(F.array(*_categories(CATEGORY_TAGS))))
         .filter("category IS NOT NULL")
         .dropDuplicates(["osm_id", "osm_type", "category"])
     )
@@ -193,8 +193,10 @@ def tag_fill(elements: DataFrame) -> DataFrame:
     )
     # Every member has exactly one first tag, so these add up to the number of members.
     sizes = keys.groupBy("category").agg(F.sum("listed_first").alias("elements"))
-    return lookup(keys, sizes, ["category"]).selectExpr(
-        "category", "tag_key", "elements", "filled", "distinct_values", "filled / elements fill_share"
+    return (
+        lookup(keys, sizes, ["category"])
+        .select("category", "tag_key", "elements", "filled", "distinct_values")
+        .withColumn("fill_share", F.col("filled") / F.col("elements"))
     )
 
 

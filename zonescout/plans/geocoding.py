@@ -4,42 +4,34 @@ The map is turned into a gazetteer of house numbers, junctions and streets per z
 An address asks it for everything that it could mean and takes the most precise answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.functions.columns import ColumnOrName
+from zonescout.concurrency import side_by_side
+from zonescout.functions.addresses import parse_address, street_key
 from zonescout.functions.geometry import distance_m
 from zonescout.functions.tags import tag
-from zonescout.functions.text import null_if_empty, single_spaced, word_phrase
+from zonescout.functions.text import word_phrase
 from zonescout.operators.proximity import within_distance
 from zonescout.operators.skew import lookup
 from zonescout.plans import zones as zoning
 from zonescout.plans.features import node_positions, nodes_of
 from zonescout.storage.scratch import materialize
 
-# From the most precise to the least.
-PRECISIONS = ["house", "junction", "street", "street_near_zone", "zone"]
-
-# Words for a kind of street. Directories mix them up, so they are no part of a street's name.
-_STREET_KINDS = "st|street|rd|road|ave|avenue|sq|square|ln|lane"
-
-_QUESTION = ["city_id", "zone_id", "precision", "street", "detail"]
-
+# What an address can be looked up as, from the most precise reading to the least.
+_READINGS = """stack(5,
+    1, 'house',            street, house,
+    2, 'junction',         street, side_street,
+    3, 'street',           street, NULL,
+    4, 'street_near_zone', street, NULL,
+    5, 'zone',             NULL,   NULL
+) AS (preference, precision, street, detail)"""
 
-def street_key(name: ColumnOrName) -> Column:
-    """'gemdas' for both 'Gemdas Street' and 'gemdas rd.'."""
-    return null_if_empty(F.regexp_replace(word_phrase(name), rf" ({_STREET_KINDS})( .*)?\z", ""))
-
-
-def parse_address(address: ColumnOrName) -> dict[str, Column]:
-    """The parts of '<number or km mark> <street>, off <side street> - <landmark>'."""
-    place = F.regexp_replace(F.lower(single_spaced(address)), r" -( .*)?\z", "")
-    street = F.regexp_extract(place, r"\A(?:km ?[0-9.]+,? |[0-9]+[a-z]?,? )?([^,]*?)(,| off |\z)", 1)
-    return {
-        "house": null_if_empty(F.regexp_extract(place, r"\A([0-9]+[a-z]?),? ", 1)),
-        "street": street_key(street),
-        "side_street": street_key(F.regexp_extract(place, r"[ ,]off ([^,]*)", 1)),
-    }
+# The key of a gazetteer entry. A null zone stands for the whole city.
+_ENTRY = ["city_id", "zone_id", "precision", "street", "detail"]
+_POSITION = ["latitude", "longitude"]
 
 
 def geocode(
@@ -53,113 +45,127 @@ def geocode(
 
     ``addresses`` has distinct rows with ``city_id``, ``address`` and, where it is known,
     ``zone_id``. An address is sought in its zone if that has a boundary, and otherwise anywhere
-    in its city. ``precision`` is one of ``PRECISIONS``, or 'none' with null coordinates.
+    in its city. ``precision`` is the first of these that succeeds:
+
+    - 'house': a mapped node with that street and number;
+    - 'junction': a node that the street shares with the side street;
+    - 'street': the street's most central node;
+    - 'street_near_zone': its node closest to the zone's centre, if it misses the zone itself;
+    - 'zone': the zone's centre;
+    - 'none': the coordinates are null.
+
     ``radius_m`` tells how far off the position may be: it reaches the farthest equally good
-    candidate, or the centre or typical edge of the zone.
+    candidate, or else the centre or the typical edge of the zone.
     """
     centres = materialize(
         zoning.with_centre_and_area(zones.filter("boundary IS NOT NULL")).selectExpr(
-            "city_id", "zone_id", "latitude", "longitude", "1000 * sqrt(area_km2 / pi()) AS radius_m"
+            "city_id", "zone_id", *_POSITION, "1000 * sqrt(area_km2 / pi()) AS radius_m"
         )
     )
-    outlined = centres.selectExpr("zone_id", "zone_id AS search_zone")
-    parsed = materialize(
-        lookup(addresses, outlined, ["zone_id"], "left").withColumns(parse_address("address"))
-    )
-    sought = parsed.selectExpr("city_id", "search_zone AS zone_id", "street")
-    points = materialize(zoning.locate(_named_points(elements, way_nodes), zones, "city_id"))
-    answers = (
-        _central_points(points)
-        .unionByName(_streets_near_zones(sought, centres, points, near_zone_m), True)
-        .unionByName(centres.withColumn("precision", F.lit("zone")), True)
+    parsed, points = side_by_side(
+        addresses.sparkSession,
+        lambda: materialize(_parsed(addresses, centres)),
+        lambda: materialize(_named_points(elements, way_nodes, zones)),
     )
-    questions = parsed.selectExpr(
-        f"struct({', '.join(addresses.columns)}) AS asked_by",
-        "city_id",
-        "search_zone AS zone_id",
-        """stack(5,
-            'house', street, house,
-            'junction', street, side_street,
-            'street', street, NULL,
-            'street_near_zone', street, NULL,
-            'zone', NULL, NULL
-        ) AS (precision, street, detail)""",
+    street_nodes = points.filter("precision = 'street'").drop("precision", "detail")
+    entries = [
+        _central_points(_also_city_wide(points).unionByName(_junctions(parsed, street_nodes))),
+        _streets_near_zones(parsed, street_nodes, centres, near_zone_m),
+        centres.withColumn("precision", F.lit("zone")),
+    ]
+    gazetteer = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    readings = parsed.selectExpr("given", "city_id", "zone_id", _READINGS)
+    best = F.min_by(
+        F.struct(*_POSITION, "precision", "radius_m"),
+        F.when(F.isnotnull("latitude"), F.col("preference")),
     )
-    preference = F.when(F.isnotnull("latitude"), F.array_position(F.lit(PRECISIONS), F.col("precision")))
-    best = F.min_by(F.struct("latitude", "longitude", "precision", "radius_m"), preference)
     return (
-        lookup(questions, answers, _QUESTION, "left")
-        .groupBy("asked_by")
+        lookup(readings, gazetteer, _ENTRY, "left")
+        .groupBy("given")
         .agg(best.alias("best"))
-        .select("asked_by.*", "best.*")
+        .select("given.*", "best.*")
         .fillna("none", "precision")
     )
 
 
-def _named_points(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
-    """Positions of addressed nodes, of the nodes of named roads, and of where two of those meet."""
+def _parsed(addresses: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each row as ``given``, the parts of its address, and its zone if that can be searched."""
+    outlined = centres.selectExpr("zone_id", "zone_id AS outlined_zone")
+    return lookup(addresses, outlined, ["zone_id"], "left").select(
+        F.struct(*addresses.columns).alias("given"),
+        "city_id",
+        F.col("outlined_zone").alias("zone_id"),
+        *(part.alias(name) for name, part in parse_address("address").items()),
+    )
+
+
+def _named_points(elements: DataFrame, way_nodes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The nodes of named roads and the nodes with an address, as far as they lie in a zone."""
     roads = elements.filter("osm_type = 'way' AND tags['highway'] IS NOT NULL").select(
         F.col("osm_id").alias("way_id"), street_key(tag("name")).alias("street")
     )
-    # A node's streets are few: as many as can meet in one junction.
-    streets_at = (
-        nodes_of(roads.dropna(), way_nodes)
-        .groupBy("node_id")
-        .agg(F.collect_set("street").alias("streets"))
-        .join(node_positions(elements), "node_id")
-    )
-    on_roads = (
-        streets_at.withColumn("street", F.explode("streets"))
-        .withColumn("other", F.explode("streets"))
-        .selectExpr(
-            "IF(street = other, 'street', 'junction') AS precision",
-            "street",
-            "nullif(other, street) AS detail",
-            "latitude",
-            "longitude",
-        )
-    )
+    on_roads = lookup(nodes_of(roads.dropna(), way_nodes), node_positions(elements), ["node_id"])
     houses = elements.filter("osm_type = 'node'").select(
-        F.lit("house"),
         street_key(tag("addr:street")).alias("street"),
         word_phrase(tag("addr:housenumber")).alias("detail"),
-        "latitude",
-        "longitude",
+        *_POSITION,
     )
-    return on_roads.union(houses.dropna()).distinct()
+    named = houses.dropna().union(on_roads.selectExpr("street", "NULL", *_POSITION)).distinct()
+    return (
+        zoning.locate(named, zones, "city_id")
+        .filter("zone_id IS NOT NULL")
+        .withColumn("precision", F.expr("IF(detail IS NULL, 'street', 'house')"))
+        .select(*_ENTRY, *_POSITION)
+    )
+
+
+def _junctions(parsed: DataFrame, street_nodes: DataFrame) -> DataFrame:
+    """The nodes where two streets meet, for just those pairs that some address names."""
+    corners = parsed.filter("street != side_street")
+    pairs = corners.selectExpr("city_id", "zone_id", "street", "side_street AS detail").distinct()
+    on_first = lookup(_also_city_wide(street_nodes), pairs, ["city_id", "zone_id", "street"])
+    second = street_nodes.withColumnRenamed("street", "detail")
+    on_both = on_first.join(second, ["detail", *_POSITION], "semi")
+    return on_both.withColumn("precision", F.lit("junction"))
+
+
+def _also_city_wide(points: DataFrame) -> DataFrame:
+    return points.withColumn("zone_id", F.explode(F.array("zone_id", F.lit(None))))
 
 
 def _central_points(points: DataFrame) -> DataFrame:
-    """Per zone and per whole city, the one of a name's points that is closest to their mean."""
-    scoped = points.filter("zone_id IS NOT NULL").withColumn(
-        "zone_id", F.explode(F.array("zone_id", F.lit(None)))
-    )
-    means = scoped.groupBy(*_QUESTION).agg(
+    """For each entry, the one of its points that is closest to their mean."""
+    means = points.groupBy(*_ENTRY).agg(
         F.avg("latitude").alias("mean_latitude"), F.avg("longitude").alias("mean_longitude")
     )
-    offset = distance_m("latitude", "longitude", "mean_latitude", "mean_longitude")
+    offset = distance_m(*_POSITION, "mean_latitude", "mean_longitude")
     return (
-        lookup(scoped, means, _QUESTION)
+        lookup(points, means, _ENTRY)
         .withColumn("offset_m", F.round(offset, 2))
-        .groupBy(*_QUESTION)
+        .groupBy(*_ENTRY)
         .agg(
-            F.min(F.struct("offset_m", "latitude", "longitude")).alias("central"),
+            F.min(F.struct("offset_m", *_POSITION)).alias("central"),
             F.expr("min(offset_m) + max(offset_m) AS radius_m"),
         )
-        .select(*_QUESTION, "central.latitude", "central.longitude", "radius_m")
+        .select(*_ENTRY, "central.latitude", "central.longitude", "radius_m")
     )
 
 
 def _streets_near_zones(
-    sought: DataFrame, centres: DataFrame, points: DataFrame, metres: float
+    parsed: DataFrame, street_nodes: DataFrame, centres: DataFrame, metres: float
 ) -> DataFrame:
-    """Where a sought street comes closest to the zone; branches are often named after a neighbour."""
-    origins = lookup(sought.dropna().distinct(), centres.drop("radius_m"), ["city_id", "zone_id"])
-    nodes = points.filter("precision = 'street'").select("city_id", "street", "latitude", "longitude")
-    closest = "min(struct(distance_m radius_m, target_latitude latitude, target_longitude longitude))"
+    """Where a sought street comes closest to the zone; a branch may bear a neighbour's name."""
+    sought = parsed.select("city_id", "zone_id", "street").dropna().distinct()
+    origins = lookup(sought, centres.drop("radius_m"), ["city_id", "zone_id"])
     return (
-        within_distance(origins, nodes, metres, same=["city_id", "street"])
-        .groupBy("city_id", "zone_id", "street")
-        .agg(F.expr(closest).alias("closest"))
-        .selectExpr("city_id", "zone_id", "'street_near_zone' AS precision", "street", "closest.*")
+        within_distance(origins, street_nodes.drop("zone_id"), metres, same=["city_id", "street"])
+        .groupBy(*sought.columns)
+        .agg(F.min(F.struct("distance_m", "target_latitude", "target_longitude")).alias("closest"))
+        .selectExpr(
+            *sought.columns,
+            "'street_near_zone' AS precision",
+            "closest.target_latitude AS latitude",
+            "closest.target_longitude AS longitude",
+            "closest.distance_m AS radius_m",
+        )
     )

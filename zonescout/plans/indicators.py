@@ -11,7 +11,9 @@ from zonescout.plans.businesses import CATEGORIES, for_each_category
 INDICATORS = {"pop_density": 1, "nightlight": 1, "accessibility": 1, "rent": -1, "competitors": -1}
 
 
-def surroundings(zone_density: DataFrame, zone_light: DataFrame, zone_roads: DataFrame) -> DataFrame:
+def surroundings(
+    zone_density: DataFrame, zone_light: DataFrame, zone_roads: DataFrame
+) -> DataFrame:
     """Every zone's area and the three indicators that change slowly: people, light and roads."""
     return (
         zone_density.join(zone_light, "zone_id", "left")
@@ -58,7 +60,7 @@ def combine(
 
 
 def coverage(zone_indicators: DataFrame) -> DataFrame:
-    """Per city and category: its zones, how many lack each indicator, and how many can be scored."""
+    """Per city and category: its zones, how many lack each indicator, and how many lack none."""
     return zone_indicators.groupBy("city_id", "category").agg(
         F.count("*").alias("zones"),
         *(F.count_if(F.isnull(name)).alias(f"without_{name}") for name in INDICATORS),

@@ -24,6 +24,8 @@ from zonescout.plans.scoring import EQUAL_WEIGHTS, WEIGHT_COLUMNS
 
 # Indicators lie in [0, 1]; a direction in which they vary less than this is rounding noise.
 _LEAST_VARIANCE = 1e-13
+# So is an effect below this share of the largest outcome.
+_LEAST_EFFECT = 1e-12
 # Just enough of a penalty to keep coefficients finite where the labels can be told apart exactly.
 _RIDGE = 1e-5
 _TEST_EVERY = 5
@@ -46,6 +48,7 @@ def fit_weights(
         .groupBy("category")
         .agg(
             F.count("*").alias("examples"),
+            F.max(F.abs("revenue_index")).alias("largest"),
             F.array(*itertools.starmap(F.covar_pop, pairs)).alias("covariances"),
         )
     )
@@ -93,7 +96,7 @@ def fit_potential(folds: DataFrame, categories: Sequence[str] = CATEGORIES) -> D
 
 
 def with_potential(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``high_potential``; a category that the model lacks gets even odds."""
+    """Add ``probability`` and ``high_potential``; a category without a model gets even odds."""
     log_odds = " + ".join(["intercept", *(f"b_{name} * {name}" for name in INDICATORS)])
     return (
         lookup(rows, model, ["category"], "left")
@@ -148,7 +151,8 @@ def _solve(sums: Row | None) -> tuple:
         among_indicators, with_revenue = covariance[:size, :size], covariance[:size, size]
         if np.linalg.eigvalsh(among_indicators)[0] > _LEAST_VARIANCE:
             signs = np.array(list(INDICATORS.values()))
-            effects = np.maximum(signs * np.linalg.solve(among_indicators, with_revenue), 0)
+            effects = signs * np.linalg.solve(among_indicators, with_revenue)
+            effects[effects <= _LEAST_EFFECT * sums.largest] = 0
             if effects.any():
                 return (examples, *(effects / effects.sum()).tolist(), True)
     return (examples, *astuple(EQUAL_WEIGHTS), False)

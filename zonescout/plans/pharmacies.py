@@ -93,5 +93,5 @@ def chain_footprint(all_stores: DataFrame) -> DataFrame:
 def in_zones(all_stores: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each store's branch ``locality``, the ``zone_id`` that it names, and the ``method``."""
     _, locality = split_branch("name_key")
-    matched = zoning.with_named_zone(all_stores.select("*", locality), "locality", zones)
-    return matched.fillna("no_locality", "method")
+    branches = materialize(all_stores.select("*", locality))
+    return zoning.with_named_zone(branches, "locality", zones).fillna("no_locality", "method")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.geometry import EARTH_RADIUS_M, distance_m, square_km
@@ -113,17 +113,19 @@ def _allocated(residents: DataFrame) -> DataFrame:
 def _pixels_in_reach(businesses: DataFrame, metres: float) -> DataFrame:
     """Each business with the raster positions around it, which arithmetic finds without a join."""
     reach = math.degrees(metres / EARTH_RADIUS_M)
-    east_reach = f"least({reach!r}D / cos(radians(least(abs(place_lat) + {reach!r}D, 90))), 180)"
+    latitude, longitude = F.col("place_lat"), F.col("place_lon")
+    narrowest = F.cos(F.radians(F.least(F.abs(latitude) + reach, F.lit(90))))
 
-    def indexes(middle: str, half_width: str) -> str:
-        ends = (f"int(floor(({middle} {sign} {half_width}) * {PIXELS_PER_DEGREE}))" for sign in "-+")
-        return f"explode(sequence({', '.join(ends)}))"
+    def indexes(degrees_in: Column, half_width: Column | float) -> Column:
+        ends = (degrees_in - half_width, degrees_in + half_width)
+        first, last = (F.floor(end * PIXELS_PER_DEGREE).cast("int") for end in ends)
+        return F.explode(F.sequence(first, last))
 
     around = (
         spread(businesses)
         .selectExpr("place_id", "category", "latitude AS place_lat", "longitude AS place_lon")
-        .selectExpr("*", f"{indexes(f'{NORTH} - place_lat', f'{reach!r}D')} AS grid_row")
-        .selectExpr("*", f"{indexes(f'place_lon - ({WEST})', east_reach)} AS grid_col")
+        .withColumn("grid_row", indexes(NORTH - latitude, reach))
+        .withColumn("grid_col", indexes(longitude - WEST, F.least(reach / narrowest, F.lit(180))))
     )
     return (
         lights.with_centre(around)

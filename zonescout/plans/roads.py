@@ -88,7 +88,8 @@ def accessibility(road_segments: DataFrame, zones: DataFrame) -> DataFrame:
         .count()
         .filter(F.col("count") >= _JUNCTION_DEGREE)
     )
-    per_zone = zoning.locate(junctions, zones).groupBy("zone_id").agg(F.count("*").alias("junctions"))
+    located = zoning.locate(junctions, zones)
+    per_zone = located.groupBy("zone_id").agg(F.count("*").alias("junctions"))
     return (
         zoning.with_centre_and_area(zones)
         .join(length_per_zone(road_segments, zones), "zone_id", "left")
@@ -117,7 +118,9 @@ def components(road_segments: DataFrame) -> DataFrame:
     return lookup(labels, sizes, ["component_id"])
 
 
-def nearest_nodes(businesses: DataFrame, road_segments: DataFrame, metres: float = 250) -> DataFrame:
+def nearest_nodes(
+    businesses: DataFrame, road_segments: DataFrame, metres: float = 250
+) -> DataFrame:
     """Every business with its closest road node within reach, or with nulls.
 
     Distances are compared to the millimetre, and ties go to the lowest node. ``latitude`` and

@@ -75,7 +75,8 @@ def complete(normalized: DataFrame) -> DataFrame:
 def with_score(normalized: DataFrame, weights: Weights | None = None) -> DataFrame:
     """Add ``score``, by the given weights or else by each row's own ``WEIGHT_COLUMNS``."""
     if weights is not None:
-        normalized = normalized.withColumns({w: F.lit(float(v)) for w, v in asdict(weights).items()})
+        constants = {name: F.lit(float(weight)) for name, weight in asdict(weights).items()}
+        normalized = normalized.withColumns(constants)
     return normalized.withColumn("score", F.expr(" + ".join(_TERMS)))
 
 
@@ -200,7 +201,8 @@ def movements(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def report(ranked: DataFrame, zones: DataFrame) -> DataFrame:
     """Each city's scores summed up by district and category, by either, and as a whole."""
-    tiers = [["city_id", *more] for more in (["district", "category"], ["district"], ["category"], [])]
+    subtotals = (["district", "category"], ["district"], ["category"], [])
+    tiers = [["city_id", *columns] for columns in subtotals]
     tier = """CASE grouping_id() WHEN 0 THEN 'district_category' WHEN 1 THEN 'district'
         WHEN 2 THEN 'category' ELSE 'city' END AS tier"""
     summary = (

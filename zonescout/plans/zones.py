@@ -8,7 +8,6 @@ from zonescout.functions.geometry import area_centre, perimeter_m, square_km
 from zonescout.operators.containment import first_containing
 from zonescout.operators.names import match_names
 from zonescout.operators.skew import lookup, spread, spread_if_few_files
-from zonescout.storage.scratch import materialize
 
 
 def with_centre_and_area(zones: DataFrame) -> DataFrame:
@@ -54,8 +53,10 @@ def match_by_name(texts: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def with_named_zone(rows: DataFrame, column: str, zones: DataFrame) -> DataFrame:
-    """Add ``zone_id`` and ``method`` for the place named in a column; both are null if it is."""
-    rows = materialize(rows)
+    """Add ``zone_id`` and ``method`` for the place named in a column; both are null if it is.
+
+    Each distinct name is matched once. ``rows`` is read twice and should be a stored table.
+    """
     texts = spread(rows.select("city_id", column).dropna().distinct())
     matches = match_by_name(texts.withColumn("text", F.col(column)), zones)
     return lookup(rows, matches, ["city_id", column], "left")

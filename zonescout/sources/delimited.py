@@ -29,15 +29,15 @@ _ELEMENT_ID = r"\A(node|way|relation)/([0-9]{1,18})\z"
 
 def open_csv_files(files: DataFrame) -> DataFrame:
     """The files with their ``header`` and ``records`` as ``content``, or with a ``problem``."""
-    return decode_bodies(files, _table, "struct<header:array<string>, records:array<array<string>>>")
+    content = "struct<header: array<string>, records: array<array<string>>>"
+    return decode_bodies(files, _table, content)
 
 
 def open_census_files(files: DataFrame) -> DataFrame:
     """Like ``open_csv_files``, with any header but the census header as a ``problem``."""
     header = F.col("content.header")
-    complaint = F.when(header.isNull(), "empty file").when(
-        header != F.lit(CENSUS_HEADER), F.concat(F.lit("foreign header: "), F.array_join(header, ","))
-    )
+    foreign = F.concat(F.lit("foreign header: "), F.array_join(header, ","))
+    complaint = F.when(header.isNull(), "empty file").when(header != F.lit(CENSUS_HEADER), foreign)
     return open_csv_files(files).withColumn("problem", F.coalesce("problem", complaint))
 
 

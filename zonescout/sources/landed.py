@@ -73,5 +73,6 @@ def _decode_batches(
             contents.append(pa.array([content], content_type))
             problems.append(problem)
         if contents:
-            decoded = batch.drop_columns("body").append_column("content", pa.concat_arrays(contents))
+            decoded = batch.drop_columns("body")
+            decoded = decoded.append_column("content", pa.concat_arrays(contents))
             yield decoded.append_column("problem", pa.array(problems, pa.string()))

@@ -95,7 +95,8 @@ class Tables:
         """A value that changes when a file of the table is added, removed or rewritten."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         identity = F.xxhash64("path", "length", "modificationTime")
-        count, digest = listing.load(self._path(name)).agg(F.count("*"), F.bit_xor(identity)).first()
+        stored = listing.load(self._path(name))
+        count, digest = stored.agg(F.count("*"), F.bit_xor(identity)).first()
         return f"{count}:{digest}"
 
     def _read(self, name: str) -> DataFrame:

@@ -19,7 +19,9 @@ ship_with_tasks(__name__)
 
 WORKBOOK_KINDS = ("rent_workbook", "scrape_workbook")
 
-_SHEET = "struct<headers: array<string>, rows: array<struct<row_no: int, cells: map<string,string>>>>"
+_SHEET = """struct<
+    headers: array<string>,
+    rows: array<struct<row_no: int, cells: map<string, string>>>>"""
 
 # What reading a cut-off, garbled or incomplete archive raises.
 _DAMAGE = (

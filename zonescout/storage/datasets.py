@@ -52,6 +52,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._written_here: list[Version] = []
 
     def publish(
         self,
@@ -72,7 +73,9 @@ class Dataset:
         path = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         written = Observation()
         file_format.write(rows.observe(written, F.count("*").alias("rows")), path, partition_by)
-        return Version(self.spark, path, file_format, rows.schema, written.get["rows"])
+        version = Version(self.spark, path, file_format, rows.schema, written.get["rows"])
+        self._written_here.append(version)
+        return version
 
     def commit(self, version: Version, **notes: Any) -> Version:
         """Make a written version current. Notes are kept with it and must be JSON values."""
@@ -103,14 +106,20 @@ class Dataset:
         return next(self.history(), None)
 
     def in_use(self) -> list[Version]:
-        """The versions that make up the dataset's content."""
-        current = self.current()
-        return [current] if current else []
+        """The versions that make up the content: the newest full one, and partial ones since."""
+        versions = []
+        for version in self.history():
+            versions.append(version)
+            if not version.notes.get("partial"):
+                break
+        return versions
 
     def read(self) -> DataFrame:
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"nothing has been published to {self.folder}")
+        if current.notes.get("partial"):
+            raise ValueError(f"{self.folder} is stored in parts; open it as a MergedTable")
         return current.read()
 
     def superseded(self) -> list[str]:
@@ -119,6 +128,14 @@ class Dataset:
         names = [name for name in files.list_names(self.spark, self.folder) if name[0] == "v"]
         return [f"{self.folder}/{name}" for name in names if _number(name) < oldest]
 
+    def prune(self) -> None:
+        """Remove the superseded versions that this very object wrote, as a long stream must."""
+        superseded = set(self.superseded()) if self._written_here else set()
+        for version in [own for own in self._written_here if own.path in superseded]:
+            files.remove(self.spark, self._record_path(version.name))
+            files.remove(self.spark, version.path)
+            self._written_here.remove(version)
+
     def _committed_names(self) -> list[str]:
         records = files.list_names(self.spark, f"{self.folder}/_commits")
         names = [name.removesuffix(".json") for name in records if name.endswith(".json")]
@@ -141,6 +158,14 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def datasets(self, depth: int = 2) -> Iterator[Dataset]:
+        """All datasets that have been published here, also those grouped in a subfolder."""
+        for name in files.list_names(self.spark, self.folder):
+            if files.exists(self.spark, self.path(f"{name}/_commits")):
+                yield self[name]
+            elif depth > 1:
+                yield from OutputFolder(self.spark, self.path(name)).datasets(depth - 1)
+
 
 def _number(version_name: str) -> int:
     return int(version_name[1:].partition("-")[0])

@@ -44,3 +44,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for paths that the caller itself created in this run."""
+    system, location = resolve(spark, path)
+    system.delete(location, True)

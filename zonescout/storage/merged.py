@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescout.storage import files
 from zonescout.storage.datasets import Dataset, Version
 
 
@@ -26,27 +25,17 @@ class MergedTable(Dataset):
         super().__init__(spark, folder)
         self._combine = combine
         self._max_parts = max_parts
-        self._written_here: list[Version] = []
 
     def reset(self, rows: DataFrame) -> Version:
         """Replace the table's content by the combined rows."""
         return self.publish(self._combine(rows))
 
     def merge(self, rows: DataFrame) -> None:
+        self.prune()
         if len(self.in_use()) < self._max_parts:
-            version = self.publish(self._combine(rows), partial=True)
+            self.publish(self._combine(rows), partial=True)
         else:
-            version = self.reset(self.parts().unionByName(rows))
-            self._remove_own_versions()
-        self._written_here.append(version)
-
-    def in_use(self) -> list[Version]:
-        versions = []
-        for version in self.history():
-            versions.append(version)
-            if not version.notes.get("partial"):
-                break
-        return versions
+            self.reset(self.parts().unionByName(rows))
 
     def parts(self) -> DataFrame:
         """The stored rows before they are combined, for readers that want only some keys."""
@@ -57,11 +46,3 @@ class MergedTable(Dataset):
 
     def read(self) -> DataFrame:
         return self._combine(self.parts()) if len(self.in_use()) > 1 else self.parts()
-
-    def _remove_own_versions(self) -> None:
-        """Keep a long-running stream from filling the disk with what it has folded in."""
-        for version in self._written_here:
-            for path in (self._record_path(version.name), version.path):
-                system, location = files.resolve(self.spark, path)
-                system.delete(location, True)
-        self._written_here.clear()

@@ -7,6 +7,8 @@ its true size and lets each later step read only the columns it needs.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them with their lineage cut."""
+    return _write(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows only for the duration of a block, for applications that never end."""
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield _write(rows, path)
+    finally:
+        files.remove(rows.sparkSession, path)
 
 
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -36,6 +46,11 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return materialize(rows.observe(seen, counted)), seen.get["rows"]
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This application's own folder, which it creates here and removes when it exits."""
     with _lock:

@@ -14,7 +14,7 @@ _REQUIRED = {
 
 
 def parse_messages(messages: DataFrame, table: str) -> DataFrame:
-    """The columns of an input table, and in ``unreadable`` the text of a message that lacks them."""
+    """The columns of an input table, and in ``unreadable`` the text of a message without them."""
     text = F.col("value").cast("string")
     schema, options = f"{SCHEMAS[table]}, broken string", {"columnNameOfCorruptRecord": "broken"}
     is_unusable = " OR ".join(["broken IS NOT NULL", *(f"{c} IS NULL" for c in _REQUIRED[table])])

@@ -7,13 +7,15 @@ from zonescout.operators.parameters import small_table
 from zonescout.plans import businesses
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
-from zonescout.storage.scratch import materialize
+from zonescout.storage.scratch import materialized
 from zonescout.streaming import runner
 
 _DETAILS = ["fetched_at", "place_name", "category", "latitude", "longitude", "business_status"]
 
 
-def upsert_places(sightings: DataFrame, output: OutputFolder, every: str | None = None) -> DataFrame:
+def upsert_places(
+    sightings: DataFrame, output: OutputFolder, every: str | None = None
+) -> DataFrame:
     """Keep every place's newest sighting, and when it was ``first_seen``, in ``latest_places``."""
     rows = sightings.selectExpr("place_id", "fetched_at AS first_seen", *_DETAILS)
     table = MergedTable(output.spark, output.path("latest_places"), _first_and_latest)
@@ -49,17 +51,18 @@ class CompetitorCounts:
         The counts are published first, with the batch's id, and the places after them. If the
         batch comes again after a stop between the two, only the second step is repeated.
         """
-        arrived = materialize(businesses.states(sightings, self._zones))
+        self._counts.prune()
         current = self._counts.current()
-        if current is None or current.notes["batch_id"] != batch_id:
-            counts = (
-                self.read()
-                .union(self._changes(arrived).filter("zone_id IS NOT NULL"))
-                .groupBy("zone_id", "category")
-                .agg(F.sum("businesses").alias("businesses"))
-            )
-            self._counts.publish(counts.filter("businesses > 0"), batch_id=batch_id)
-        self._places.merge(arrived)
+        with materialized(businesses.states(sightings, self._zones)) as arrived:
+            if current is None or current.notes["batch_id"] != batch_id:
+                counts = (
+                    self.read()
+                    .union(self._changes(arrived).filter("zone_id IS NOT NULL"))
+                    .groupBy("zone_id", "category")
+                    .agg(F.sum("businesses").alias("businesses"))
+                )
+                self._counts.publish(counts.filter("businesses > 0"), batch_id=batch_id)
+            self._places.merge(arrived)
 
     def read(self) -> DataFrame:
         if self._counts.current() is None:

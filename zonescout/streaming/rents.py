@@ -62,7 +62,8 @@ def monitor_daily_rents(
     Sightings come in the order in which they were sent. One sent more than ``patience`` after it
     was scraped goes to ``late_rents`` instead, so older days cannot change and are forgotten.
     """
-    is_late = F.unix_micros("sent_at") - F.unix_micros("scraped_at") > patience // timedelta.resolution
+    delay = F.unix_micros("sent_at") - F.unix_micros("scraped_at")
+    is_late = delay > patience // timedelta(microseconds=1)
     late = _once(sightings.filter(is_late), "sent_at", patience)
     # A crawler whose clock runs ahead must not push the watermark past the rows of the others.
     on_time = rents.with_rent(sightings.filter(~is_late)).select(
