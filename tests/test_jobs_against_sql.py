@@ -1,30 +1,45 @@
 """Every job that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from importlib import resources
 
 import pytest
 
 from tests import odd_town
-from tests.support import assert_same_rows, duck, sample_folder
-from zonescout.cli import all_jobs
+from tests.support import BATCH_JOBS, assert_same_rows, duck, sample_folder
 from zonescout.concurrency import side_by_side
 from zonescout.jobs import sql
 from zonescout.sources.tables import SCHEMAS
 
-BATCH_JOBS = {name: job for name, job in all_jobs().items() if not name.startswith("stream_")}
 STATED = [name for name in BATCH_JOBS if resources.files(sql).joinpath(f"{name}.sql").is_file()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_folder, name):
-    assert_same_rows(BATCH_JOBS[name](spark, odd_folder), duck(odd_folder).sql(sql.statement(name)))
+@pytest.fixture(scope="module")
+def folders(odd_folder) -> dict[str, str]:
+    return {"odd": odd_folder, "sample": sample_folder("sf0.01")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> dict[tuple[str, str], Future]:
+    """The selected cases' results. On tables this small, jobs mostly wait, so they run together."""
+
+    def run(tables: str, name: str):
+        return BATCH_JOBS[name](spark, folders[tables]).toArrow()
+
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_job_equals_its_statement
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
+@pytest.mark.parametrize("tables", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name):
-    folder = sample_folder("sf0.01")
-    assert_same_rows(BATCH_JOBS[name](spark, folder), duck(folder).sql(sql.statement(name)))
+def test_job_equals_its_statement(results, folders, tables, name):
+    assert_same_rows(results[tables, name].result(), duck(folders[tables]).sql(sql.statement(name)))
 
 
 def test_all_jobs_cope_with_empty_tables(spark, tmp_path):

@@ -6,8 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import physical_plan
-from tests.test_jobs_against_sql import BATCH_JOBS
+from tests.support import BATCH_JOBS, physical_plan
 from zonescout.concurrency import side_by_side
 from zonescout.jobs import competition, ingest, maps, rents
 from zonescout.plans import locations, pharmacies
