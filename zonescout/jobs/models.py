@@ -1,4 +1,4 @@
-"""Jobs that learn from the indicators and from surveyed outcomes."""
+"""Jobs that learn from the indicators and from observed outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from zonescout.storage.scratch import materialize
 
 
 def fit_weights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn each category's five scoring weights from surveyed takings.
+    """Learn each category's five scoring weights from observed takings.
 
     Publishes ``weights``.
     """

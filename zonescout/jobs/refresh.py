@@ -48,7 +48,8 @@ def refresh_all_datasets(
 
     Each is published under the name of the job that returns the same rows. Its commit record
     notes its row count and a fingerprint of the source files it was built from. A restart skips
-    the datasets whose record fits the present input and builds the others.
+    the datasets whose record fits the present input and builds the others. The row counts are
+    published last, as ``run_record``.
     """
     tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
     tables.check(*_SOURCES)
@@ -74,7 +75,8 @@ def refresh_all_datasets(
         ensure("zone_indicators", RANKING_SOURCES, _StoredEvidence(tables, output).indicators),
         ensure("rank_locations", [*RANKING_SOURCES, "weights"], ranking),
     ]
-    return small_table(spark, counts, "dataset string, row_count bigint")
+    summary = small_table(spark, counts, "dataset string, row_count bigint")
+    return output["run_record"].publish(summary, built_from=inputs).read()
 
 
 class _StoredEvidence(Evidence):

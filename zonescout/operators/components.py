@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, edges_per_stretch: int = EDGES_PER_ST
     labels = passes.pop()
     for finer in reversed(passes):
         merged = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = lookup(finer, merged, ["component"], "left").selectExpr(
+        labels = lookup(finer, merged, ["component"]).selectExpr(
             "node", "coalesce(merged_into, component) AS component"
         )
     return labels

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.operators.skew import never_broadcast
+
 
 class Grid(NamedTuple):
     """Cells per degree, which affect only speed. Powers of two keep the borders exact."""
@@ -132,8 +134,7 @@ def _filed(edges: DataFrame, grid: Grid, west: str, east: str, kept: Sequence[st
     return (
         edges.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_column")
         .selectExpr(*kept, f"{_cell('cell_row', 'cell_column')} AS cell", "x1", "y1", "x2", "y2")
-        # Size estimates ignore explode, so the planner would take this table for a small one.
-        .hint("merge")
+        .transform(never_broadcast)
     )
 
 

@@ -70,7 +70,7 @@ def rank_by_counts(rows: DataFrame, keys: Sequence[str], level: str, name: str)
             F.sum("count").over(whole).alias("ranked_rows"),
         )
     )
-    return lookup(rows, ranks, [*keys, level], "left")
+    return lookup(rows, ranks, [*keys, level])
 
 
 def exact_median(

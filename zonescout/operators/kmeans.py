@@ -84,7 +84,7 @@ def _lloyd_step(
     """
     stayed = F.equal_null("cluster", _nearest("previous", axes, k))
     means = (
-        lookup(rows, fits.filter("NOT settled"), [group])
+        lookup(rows, fits.filter("NOT settled"), [group], "inner")
         .withColumn("cluster", _nearest("centres", axes, k))
         .groupBy(group, "cluster")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.text import word_phrase
+from zonescout.operators.skew import never_broadcast
 
 # How many neighbouring characters a near-match key leaves out.
 _GAP = 4
@@ -20,7 +21,6 @@ def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
     - 'fuzzy': failing that, the only target with a name one character edit away;
     - 'none': the target is null.
     """
-    keys = [column for column in texts.columns if column != "text"]
     names = names.withColumn("name", word_phrase("name")).filter("name != ''")
     most_words, longest = names.selectExpr(
         "coalesce(max(size(split(name, ' '))), 1)", "coalesce(max(length(name)), 0)"
@@ -29,37 +29,46 @@ def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
         F.min("target").alias("least"), F.max("target").alias("greatest")
     )
 
+    worded = texts.withColumn("words", word_phrase("text")).drop("text")
+    exact = _with_exact_match(_phrases(worded, most_words, longest), known, scope)
+    # Texts that are matched go on without their words, which keeps the plan a single chain.
+    pending = exact.withColumn("words", F.expr("IF(exact IS NULL, words, '')"))
+    # One edit can add a character, and if that is a space it adds a word.
+    near = _with_near_match(_phrases(pending, most_words + 1, longest + 1), known, scope)
+    return near.selectExpr(
+        *texts.drop("text").columns,
+        "coalesce(exact, near) AS target",
+        "CASE WHEN exact IS NOT NULL THEN 'exact' WHEN near IS NOT NULL THEN 'fuzzy'"
+        " ELSE 'none' END AS method",
+    )
+
+
+def _with_exact_match(phrases: DataFrame, known: DataFrame, scope: str) -> DataFrame:
+    """Each text with ``exact``, the target of the longest name among its phrases."""
     # The hash among the join keys gives the names a shuffle of their own, so that adaptive
     # execution can split a phrase as common as the name of the city itself.
     is_name = f"{scope} = name_scope AND xxhash64(phrase) = xxhash64(name) AND phrase = name"
-    exact = (
-        _phrases(texts.select(*keys, word_phrase("text").alias("words")), most_words, longest)
-        .join(known, F.expr(is_name), "left")
-        .groupBy(*keys, "words")
-        .agg(F.expr("max_by(least, struct(length(name), -least)) AS target"))
+    return (
+        phrases.join(known, F.expr(is_name), "left")
+        .groupBy(*phrases.drop("phrase").columns)
+        .agg(F.expr("max_by(least, struct(length(name), -least)) AS exact"))
     )
 
-    # A text that is matched already goes on as one row without words, under a key of its own.
-    pending = exact.withColumn("words", F.expr("IF(target IS NULL, words, '')"))
-    own_key = F.when(F.col("phrase") == "", F.xxhash64(*keys)).otherwise(F.col("phrase_key"))
-    # One edit can add a character, and if that is a space it adds a word.
-    phrases = _phrases(pending, most_words + 1, longest + 1)
-    sized = known.selectExpr(
-        "*", "explode(sequence(greatest(length(name) - 1, 1), length(name) + 1)) AS size"
-    )
+
+def _with_near_match(phrases: DataFrame, known: DataFrame, scope: str) -> DataFrame:
+    """Each text with ``near``, the only target that has a name one edit from one of its phrases."""
+    text_columns = phrases.drop("words", "phrase").columns
+    sizes = "sequence(greatest(length(name) - 1, 1), length(name) + 1)"
+    names = _with_gap_keys(known.selectExpr("*", f"explode({sizes}) AS size"), "name", "size")
+    # An empty phrase matches nothing, and must not share its key with all other empty ones.
+    key = F.when(F.col("phrase") == "", F.xxhash64(*text_columns)).otherwise(F.col("phrase_key"))
     is_near = f"{scope} = name_scope AND phrase_key = name_key AND levenshtein(phrase, name) = 1"
     return (
         _with_gap_keys(phrases, "phrase", "length(phrase)")
-        .withColumn("phrase_key", own_key)
-        .join(_with_gap_keys(sized, "name", "size").hint("merge"), F.expr(is_near), "left")
-        .groupBy(*keys, "target")
+        .withColumn("phrase_key", key)
+        .join(never_broadcast(names), F.expr(is_near), "left")
+        .groupBy(*text_columns)
         .agg(F.expr("IF(min(least) = max(greatest), min(least), NULL) AS near"))
-        .selectExpr(
-            *keys,
-            "coalesce(target, near) AS target",
-            "CASE WHEN target IS NOT NULL THEN 'exact' WHEN near IS NOT NULL THEN 'fuzzy'"
-            " ELSE 'none' END AS method",
-        )
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonescout.functions.geometry import KM_PER_DEGREE, distance_m
 from zonescout.operators.components import connected_components
 from zonescout.operators.proximity import within_distance
-from zonescout.operators.skew import crowded_keys, lookup
+from zonescout.operators.skew import crowded_keys, lookup, never_broadcast
 
 MAX_SITES_PER_BOX = 128
 
@@ -54,7 +54,7 @@ def with_linked_group(
         .groupBy(F.col("site").alias("source"), F.col("other").alias("target"))
         .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
     )
-    labelled = lookup(points.withColumn("node", box), connected_components(links), ["node"], "left")
+    labelled = lookup(points.withColumn("node", box), connected_components(links), ["node"])
     return labelled.selectExpr(*points.columns, "coalesce(component, node) AS group")
 
 
@@ -86,7 +86,7 @@ def neighbourhoods(
         )
         return (
             astride.select(*origins.columns, F.col("box").alias("parent"))
-            .hint("merge")
+            .transform(never_broadcast)
             .join(contents.withColumnsRenamed(target_names), [*same, "parent"])
             .withColumn("distance_m", distance)
         )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.geometry import EARTH_RADIUS_M, distance_m
-from zonescout.operators.skew import salt_crowded
+from zonescout.operators.skew import never_broadcast, salt_crowded
 
 
 def within_distance(
@@ -46,8 +46,7 @@ def within_distance(
     distance = distance_m("latitude", "longitude", "target_latitude", "target_longitude")
     in_reach = F.expr(" AND ".join(nearby)) & (distance <= metres)
     return (
-        # Size estimates ignore explode, so the planner would take the probes for a small table.
-        probes.hint("merge")
+        never_broadcast(probes)
         .join(filed.withColumnsRenamed(theirs), in_reach, how)
         .withColumn("distance_m", distance)
         .drop("cell", "salt", *theirs.values())

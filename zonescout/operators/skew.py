@@ -20,8 +20,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def spread_if_few_files(table: DataFrame) -> DataFrame:
     """``spread`` a stored table, unless it has enough files to keep every core busy anyway."""
+    if table.isStreaming:
+        return table
+    # Counted in the JVM; DataFrame.inputFiles would fetch the name of every file.
+    file_count = len(table._jdf.inputFiles())
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.isStreaming or len(table.inputFiles()) >= cores else spread(table)
+    return table if file_count >= cores else spread(table)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -33,13 +37,25 @@ def task_count(rows: DataFrame) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, whatever the planner takes their size to be.
+
+    Its estimate goes by compressed bytes on disk and ignores ``explode``, so it can be too low by
+    orders of magnitude.
+    """
+    return rows.hint("merge")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of its key's row in ``table``; null keys match each other.
 
+    Rows without a match get nulls, or are dropped if ``how`` is 'inner'.
+
     Adaptive execution broadcasts ``table`` if it proves small and otherwise splits a hot key
     among tasks, but only if both sides arrive straight from a shuffle and no later step relies
     on the join's partitioning. A plain join to a ``groupBy`` of the same keys meets neither
-    condition. Null-safe keys hash differently from the grouping keys, so this join meets both.
+    condition. Null-safe keys hash differently from the grouping keys, so this join meets both,
+    unless another lookup by the very same keys follows it directly.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))

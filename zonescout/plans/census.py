@@ -68,7 +68,7 @@ def per_zone(census_rows: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.min("zone_id").alias("zone_id"))
     )
     return (
-        lookup(_typed(census_rows).filter("neighborhood IS NOT NULL"), owners, _PLACE)
+        lookup(_typed(census_rows).filter("neighborhood IS NOT NULL"), owners, _PLACE, "inner")
         .groupBy("zone_id")
         .agg(F.max("figure").alias("population"), F.max("activity_level").alias("activity_level"))
     )

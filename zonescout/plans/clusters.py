@@ -64,7 +64,7 @@ def hotspots(located: DataFrame, count: int = 5) -> DataFrame:
             "y": F.col("latitude") * metres_per_degree,
         }
     )
-    assigned = kmeans_per_group(plane, "city_id", "place_id", ["x", "y"], count)
+    assigned = kmeans_per_group(materialize(plane), "city_id", "place_id", ["x", "y"], count)
     centres = assigned.groupBy("city_id", "cluster").agg(
         F.avg("latitude").alias("centre_latitude"),
         F.avg("longitude").alias("centre_longitude"),

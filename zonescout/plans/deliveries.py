@@ -52,7 +52,7 @@ def audit(files: DataFrame) -> DataFrame:
         .groupBy("file_kind", "digest")
         .agg(F.expr("min_by(file_path, struct(landed_at, file_path)) AS original"))
     )
-    return lookup(checked, originals, ["file_kind", "digest"], "left").selectExpr(
+    return lookup(checked, originals, ["file_kind", "digest"]).selectExpr(
         "file_path",
         "file_kind",
         "size_bytes",

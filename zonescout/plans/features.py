@@ -7,7 +7,7 @@ from zonescout.functions.geometry import centroid
 from zonescout.functions.notation import to_wkt
 from zonescout.functions.tags import CATEGORY_TAGS, TagQuery, has_any_tag, tag
 from zonescout.operators.containment import touching
-from zonescout.operators.skew import lookup
+from zonescout.operators.skew import lookup, never_broadcast
 from zonescout.storage.scratch import materialize
 
 # A closed way encloses an area unless it is a ring road or a fence; an area tag overrides that.
@@ -18,17 +18,15 @@ _ENCLOSES_AREA = """
 _POINT_SHAPE = "array(array(array(array(longitude, latitude))))"
 
 
-def node_positions(elements: DataFrame) -> DataFrame:
-    """``(node_id, latitude, longitude)``, once for each node that has both coordinates."""
-    nodes = elements.filter("osm_type = 'node'")
-    return nodes.selectExpr("osm_id AS node_id", "latitude", "longitude").dropna().distinct()
-
+def vertices(ways: DataFrame, elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
+    """One row per way and ``seq``, with the columns of ``ways``, the ``node_id`` and its position.
 
-def nodes_of(ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
-    """The rows of ``way_nodes`` that belong to these ways, with the ways' columns."""
-    # Node lists compress so well that the planner would broadcast them and run the join, and all
-    # that follows it, in as few tasks as the much shorter list of ways fills.
-    return lookup(way_nodes.hint("merge"), ways.distinct(), ["way_id"])
+    ``latitude`` and ``longitude`` are both null if the node is absent or lacks either.
+    """
+    nodes = elements.filter("osm_type = 'node'")
+    positions = nodes.selectExpr("osm_id AS node_id", "latitude", "longitude").dropna().distinct()
+    listed = lookup(never_broadcast(way_nodes), ways.distinct(), ["way_id"], "inner").distinct()
+    return lookup(listed, never_broadcast(positions), ["node_id"])
 
 
 def assemble_ways(elements: DataFrame, way_nodes: DataFrame, *kept: str) -> DataFrame:
@@ -40,10 +38,11 @@ def assemble_ways(elements: DataFrame, way_nodes: DataFrame, *kept: str) -> Data
     ways = elements.filter("osm_type = 'way'").selectExpr(
         "osm_id AS way_id", f"{_ENCLOSES_AREA} AS encloses_area", *kept
     )
-    placed = lookup(nodes_of(ways, way_nodes), node_positions(elements), ["node_id"], "left")
+    # Each way also enters once by itself, so that one without any node still gets its row.
     vertex = "IF(seq IS NULL, NULL, struct(seq, node_id, longitude, latitude))"
     paths = (
-        placed.unionByName(ways, allowMissingColumns=True)
+        vertices(ways, elements, way_nodes)
+        .unionByName(ways, allowMissingColumns=True)
         .groupBy(*ways.columns)
         .agg(
             F.expr(f"sort_array(collect_set({vertex})) AS path"),

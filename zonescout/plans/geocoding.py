@@ -17,7 +17,7 @@ from zonescout.functions.text import word_phrase
 from zonescout.operators.proximity import within_distance
 from zonescout.operators.skew import lookup
 from zonescout.plans import zones as zoning
-from zonescout.plans.features import node_positions, nodes_of
+from zonescout.plans.features import vertices
 from zonescout.storage.scratch import materialize
 
 # What an address can be looked up as, from the most precise reading to the least.
@@ -80,7 +80,7 @@ def geocode(
         F.when(F.isnotnull("latitude"), F.col("preference")),
     )
     return (
-        lookup(readings, gazetteer, _ENTRY, "left")
+        lookup(readings, gazetteer, _ENTRY)
         .groupBy("given")
         .agg(best.alias("best"))
         .select("given.*", "best.*")
@@ -91,7 +91,7 @@ def geocode(
 def _parsed(addresses: DataFrame, centres: DataFrame) -> DataFrame:
     """Each row as ``given``, the parts of its address, and its zone if that can be searched."""
     outlined = centres.selectExpr("zone_id", "zone_id AS outlined_zone")
-    return lookup(addresses, outlined, ["zone_id"], "left").select(
+    return lookup(addresses, outlined, ["zone_id"]).select(
         F.struct(*addresses.columns).alias("given"),
         "city_id",
         F.col("outlined_zone").alias("zone_id"),
@@ -104,7 +104,7 @@ def _named_points(elements: DataFrame, way_nodes: DataFrame, zones: DataFrame) -
     roads = elements.filter("osm_type = 'way' AND tags['highway'] IS NOT NULL").select(
         F.col("osm_id").alias("way_id"), street_key(tag("name")).alias("street")
     )
-    on_roads = lookup(nodes_of(roads.dropna(), way_nodes), node_positions(elements), ["node_id"])
+    on_roads = vertices(roads.dropna(), elements, way_nodes).dropna()
     houses = elements.filter("osm_type = 'node'").select(
         street_key(tag("addr:street")).alias("street"),
         word_phrase(tag("addr:housenumber")).alias("detail"),
@@ -123,7 +123,8 @@ def _junctions(parsed: DataFrame, street_nodes: DataFrame) -> DataFrame:
     """The nodes where two streets meet, for just those pairs that some address names."""
     corners = parsed.filter("street != side_street")
     pairs = corners.selectExpr("city_id", "zone_id", "street", "side_street AS detail").distinct()
-    on_first = lookup(_also_city_wide(street_nodes), pairs, ["city_id", "zone_id", "street"])
+    scoped = _also_city_wide(street_nodes)
+    on_first = lookup(scoped, pairs, ["city_id", "zone_id", "street"], "inner")
     second = street_nodes.withColumnRenamed("street", "detail")
     on_both = on_first.join(second, ["detail", *_POSITION], "semi")
     return on_both.withColumn("precision", F.lit("junction"))

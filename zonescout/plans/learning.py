@@ -1,4 +1,4 @@
-"""Learning from surveyed outcomes: scoring weights, the chance to thrive, and types of zone.
+"""Learning from observed outcomes: scoring weights, the chance to thrive, and types of zone.
 
 All functions take the complete rows of the normalized indicators. Models are small tables with
 one row per category, so they are stored like any dataset and applied by a join.
@@ -99,7 +99,7 @@ def with_potential(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``probability`` and ``high_potential``; a category without a model gets even odds."""
     log_odds = " + ".join(["intercept", *(f"b_{name} * {name}" for name in INDICATORS)])
     return (
-        lookup(rows, model, ["category"], "left")
+        lookup(rows, model, ["category"])
         .selectExpr(*rows.columns, f"1 / (1 + exp(-coalesce({log_odds}, 0))) AS probability")
         .withColumn("high_potential", F.col("probability") >= 0.5)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import is_finite
-from zonescout.operators.skew import lookup, spread_if_few_files
+from zonescout.operators.skew import lookup, never_broadcast, spread_if_few_files
 from zonescout.plans import zones as zoning
 
 # The raster: its north-western corner, its resolution, and its mark for a missing value.
@@ -100,7 +100,8 @@ def trend(strips: DataFrame, zones: DataFrame) -> DataFrame:
     owners = pixels_in_zones(with_centre(monthly.select(*PIXEL).distinct()), zones)
     month_no = F.expr("12 * year(light_month) + month(light_month)")
     trends = (
-        monthly.join(owners, PIXEL)
+        never_broadcast(monthly)
+        .join(owners, PIXEL)
         .groupBy("zone_id", "light_month")
         .agg(F.avg("radiance").alias("light"))
         .groupBy("zone_id")

@@ -30,7 +30,7 @@ def city_medians(listings: DataFrame) -> DataFrame:
 def affordability(listings: DataFrame, zones: DataFrame) -> DataFrame:
     """Every zone's city median divided by its own, so that higher means cheaper."""
     per_zone = zones.select("zone_id", "city_id").join(zone_medians(listings), "zone_id", "left")
-    both = lookup(per_zone.fillna(0, "ads"), city_medians(listings), ["city_id"], "left")
+    both = lookup(per_zone.fillna(0, "ads"), city_medians(listings), ["city_id"])
     return both.withColumn("affordability", F.try_divide("city_median", "zone_median"))
 
 
@@ -40,8 +40,8 @@ def judged(listings: DataFrame, factor: float = 8, min_zone_ads: int = 10) -> Da
     The zone's median is typical if the zone has enough ads, and otherwise the city's.
     """
     busy_zones = zone_medians(listings).filter(F.col("ads") >= min_zone_ads)
-    with_zone = lookup(listings, busy_zones, ["zone_id"], "left")
-    compared = lookup(with_zone, city_medians(listings), ["city_id"], "left").selectExpr(
+    with_zone = lookup(listings, busy_zones, ["zone_id"])
+    compared = lookup(with_zone, city_medians(listings), ["city_id"]).selectExpr(
         *listings.columns,
         "coalesce(zone_median, city_median) AS typical",
         "IF(zone_median IS NULL, 'city', 'zone') AS basis",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.geometry import EARTH_RADIUS_M, distance_m, square_km
-from zonescout.operators.skew import lookup, spread
+from zonescout.operators.skew import lookup, never_broadcast, spread
 from zonescout.plans import lights
 from zonescout.plans.businesses import CATEGORIES, for_each_category
 from zonescout.plans.lights import NORTH, PIXEL, PIXELS_PER_DEGREE, WEST
@@ -24,14 +24,14 @@ def redistribute(zone_census: DataFrame, pixels: DataFrame, zones: DataFrame) ->
     lit = materialize(located.selectExpr("zone_id", *PIXEL, "greatest(radiance, 0D) AS light"))
     totals = lit.groupBy("zone_id").agg(F.sum("light").alias("total"), F.count("*").alias("pixels"))
     counted = zone_census.filter("population IS NOT NULL").select("zone_id", "population")
-    spread = lookup(lit, counted.join(totals, "zone_id"), ["zone_id"]).selectExpr(
+    allocated = lookup(lit, counted.join(totals, "zone_id"), ["zone_id"], "inner").selectExpr(
         "zone_id",
         *PIXEL,
         "IF(total > 0, population * light / total, population / pixels) AS population",
         "IF(total > 0, 'light', 'even') AS basis",
     )
     unallocated = counted.join(totals, "zone_id", "anti").withColumn("basis", F.lit("unallocated"))
-    return spread.unionByName(unallocated, allowMissingColumns=True)
+    return allocated.unionByName(unallocated, allowMissingColumns=True)
 
 
 def heatmap(residents: DataFrame, side: int = 2) -> DataFrame:
@@ -74,7 +74,7 @@ def catchments(residents: DataFrame, businesses: DataFrame, metres: float = 1000
         .selectExpr(*PIXEL, "category", "population", "population / rivals AS share")
     )
     totals = (
-        lookup(reached, contested, [*PIXEL, "category"])
+        lookup(reached, contested, [*PIXEL, "category"], "inner")
         .groupBy("place_id")
         .agg(
             F.count("*").alias("pixels"),
@@ -131,4 +131,5 @@ def _pixels_in_reach(businesses: DataFrame, metres: float) -> DataFrame:
         lights.with_centre(around)
         .filter(distance_m("place_lat", "place_lon", "latitude", "longitude") <= metres)
         .select("place_id", "category", *PIXEL)
+        .transform(never_broadcast)
     )

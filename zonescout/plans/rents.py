@@ -54,7 +54,7 @@ def per_square_metre(rows: DataFrame) -> DataFrame:
 def in_zones(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Replace ``location_text`` by the ``zone_id`` that ``locations.match_zones`` found for it."""
     zoned = matches.filter("zone_id IS NOT NULL").drop("method")
-    return lookup(rows, zoned, ["city_id", "location_text"], "left").drop("location_text")
+    return lookup(rows, zoned, ["city_id", "location_text"]).drop("location_text")
 
 
 def listings(sightings: DataFrame, zones: DataFrame, phrase_book: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from zonescout.operators.proximity import within_distance
 from zonescout.operators.sequences import with_next
 from zonescout.operators.skew import large_groups, lookup
 from zonescout.plans import zones as zoning
-from zonescout.plans.features import node_positions, nodes_of
+from zonescout.plans.features import vertices
 
 # How often a kilometre of each road class counts towards accessibility; other classes count once.
 CLASS_WEIGHTS = {"motorway": 2.0, "trunk": 2.0, "primary": 2.0}
@@ -29,8 +29,7 @@ def segments(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
         .select(F.col("osm_id").alias("way_id"), tag("highway").alias("highway"))
         .dropna()
     )
-    stops = nodes_of(roads, way_nodes).distinct()
-    placed = lookup(stops, node_positions(elements), ["node_id"], "left")
+    placed = vertices(roads, elements, way_nodes)
     return (
         with_next(placed, "way_id", ["seq"], large_groups(way_nodes, "way_id"))
         .filter("node_id != next.node_id AND latitude IS NOT NULL AND next.latitude IS NOT NULL")

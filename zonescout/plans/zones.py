@@ -59,4 +59,4 @@ def with_named_zone(rows: DataFrame, column: str, zones: DataFrame) -> DataFrame
     """
     texts = spread(rows.select("city_id", column).dropna().distinct())
     matches = match_by_name(texts.withColumn("text", F.col(column)), zones)
-    return lookup(rows, matches, ["city_id", column], "left")
+    return lookup(rows, matches, ["city_id", column])
