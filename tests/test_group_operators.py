@@ -166,3 +166,14 @@ def test_name_matching_equals_trying_every_phrase_and_name(spark):
         scope="s",
     )
     assert_rows(found, expected)
+
+
+def test_a_name_is_found_at_the_end_of_a_very_long_text(spark):
+    filler = " ".join(f"word{n}" for n in range(50_000))
+    texts = [(1, f"{filler} Old Town"), (1, f"{filler} Old Towne")]
+    found = match_names(
+        spark.createDataFrame(texts, ["s", "whole"]).withColumn("text", F.col("whole")),
+        spark.createDataFrame([(1, "Old Town", 7)], ["s", "name", "target"]),
+        scope="s",
+    )
+    assert_rows(found.select("target", "method"), [(7, "exact"), (7, "fuzzy")])

@@ -1,4 +1,8 @@
-"""Finding known names inside free text, exactly or with one mistyped character."""
+"""Finding known names inside free text, exactly or with one mistyped character.
+
+A text is cut into one row per phrase. These rows share the text's digest, and only the first
+carries the text itself, so a long text costs in proportion to its length and not to its square.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,71 +33,86 @@ def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
         F.min("target").alias("least"), F.max("target").alias("greatest")
     )
 
-    worded = texts.withColumn("words", word_phrase("text")).drop("text")
-    exact = _with_exact_match(_phrases(worded, most_words, longest), known, scope)
+    given = F.struct(*texts.drop("text").columns)
+    worded = texts.select(
+        F.unhex(F.sha2(F.to_json(given), 256)).alias("digest"),
+        F.col(scope).alias("scope"),
+        given.alias("given"),
+        word_phrase("text").alias("words"),
+    )
+    exact = _with_exact_match(_phrases(worded, most_words, longest), known)
     # Texts that are matched go on without their words, which keeps the plan a single chain.
     pending = exact.withColumn("words", F.expr("IF(exact IS NULL, words, '')"))
     # One edit can add a character, and if that is a space it adds a word.
-    near = _with_near_match(_phrases(pending, most_words + 1, longest + 1), known, scope)
-    return near.selectExpr(
-        *texts.drop("text").columns,
+    return _with_near_match(_phrases(pending, most_words + 1, longest + 1), known).selectExpr(
+        "given.*",
         "coalesce(exact, near) AS target",
         "CASE WHEN exact IS NOT NULL THEN 'exact' WHEN near IS NOT NULL THEN 'fuzzy'"
         " ELSE 'none' END AS method",
     )
 
 
-def _with_exact_match(phrases: DataFrame, known: DataFrame, scope: str) -> DataFrame:
+def _phrases(texts: DataFrame, most_words: int, longest: int) -> DataFrame:
+    """One row per ``phrase`` of ``words`` that is short enough to be a name.
+
+    The first word's row stays in any case, and has the text's other columns in ``carried``.
+    """
+    counts = f"sequence(1, least({most_words}, size(list) - start + 1))"
+    is_first = "start = 1 AND count = 1"
+    carried = f"IF({is_first}, struct({', '.join(texts.drop('digest', 'scope').columns)}), NULL)"
+    return (
+        texts.selectExpr("*", "split(words, ' ') AS list")
+        .selectExpr("*", "explode(sequence(1, size(list))) AS start")
+        .selectExpr("*", f"explode({counts}) AS count")
+        .selectExpr("*", "array_join(slice(list, start, count), ' ') AS phrase")
+        .filter(f"{is_first} OR length(phrase) <= {longest}")
+        .selectExpr("digest", "scope", "phrase", f"{carried} AS carried")
+    )
+
+
+def _with_exact_match(phrases: DataFrame, known: DataFrame) -> DataFrame:
     """Each text with ``exact``, the target of the longest name among its phrases."""
     # The hash among the join keys gives the names a shuffle of their own, so that adaptive
     # execution can split a phrase as common as the name of the city itself.
-    is_name = f"{scope} = name_scope AND xxhash64(phrase) = xxhash64(name) AND phrase = name"
-    return (
-        phrases.join(known, F.expr(is_name), "left")
-        .groupBy(*phrases.drop("phrase").columns)
-        .agg(F.expr("max_by(least, struct(length(name), -least)) AS exact"))
-    )
+    is_name = "scope = name_scope AND xxhash64(phrase) = xxhash64(name) AND phrase = name"
+    found = phrases.join(known, F.expr(is_name), "left")
+    return _per_text(found, "max_by(least, struct(length(name), -least))", "exact")
 
 
-def _with_near_match(phrases: DataFrame, known: DataFrame, scope: str) -> DataFrame:
+def _with_near_match(phrases: DataFrame, known: DataFrame) -> DataFrame:
     """Each text with ``near``, the only target that has a name one edit from one of its phrases."""
-    text_columns = phrases.drop("words", "phrase").columns
     sizes = "sequence(greatest(length(name) - 1, 1), length(name) + 1)"
     names = _with_gap_keys(known.selectExpr("*", f"explode({sizes}) AS size"), "name", "size")
-    # An empty phrase matches nothing, and must not share its key with all other empty ones.
-    key = F.when(F.col("phrase") == "", F.xxhash64(*text_columns)).otherwise(F.col("phrase_key"))
-    is_near = f"{scope} = name_scope AND phrase_key = name_key AND levenshtein(phrase, name) = 1"
-    return (
-        _with_gap_keys(phrases, "phrase", "length(phrase)")
-        .withColumn("phrase_key", key)
-        .join(never_broadcast(names), F.expr(is_near), "left")
-        .groupBy(*text_columns)
-        .agg(F.expr("IF(min(least) = max(greatest), min(least), NULL) AS near"))
-    )
-
-
-def _phrases(texts: DataFrame, most_words: int, longest: int) -> DataFrame:
-    """One row per ``phrase`` of ``words`` that is short enough to be a name.
-
-    The first word stays in any case, so that no text is left without a row.
-    """
-    counts = f"sequence(1, least({most_words}, size(_list) - _start + 1))"
-    return (
-        texts.selectExpr("*", "split(words, ' ') AS _list")
-        .selectExpr("*", "explode(sequence(1, size(_list))) AS _start")
-        .selectExpr("*", f"explode({counts}) AS _count")
-        .selectExpr("*", "array_join(slice(_list, _start, _count), ' ') AS phrase")
-        .filter(f"length(phrase) <= {longest} OR (_start = 1 AND _count = 1)")
-        .select(*texts.columns, "phrase")
+    keyed = _with_gap_keys(phrases, "phrase", "length(phrase)").selectExpr(
+        "digest",
+        "scope",
+        "phrase",
+        "IF(gap_at = 0, carried, NULL) AS carried",
+        # An empty phrase matches nothing, and must not share its key with all other empty ones.
+        "IF(phrase = '', xxhash64(digest), gap_key) AS phrase_key",
     )
+    is_near = "scope = name_scope AND phrase_key = gap_key AND levenshtein(phrase, name) = 1"
+    found = keyed.join(never_broadcast(names), F.expr(is_near), "left")
+    return _per_text(found, "IF(min(least) = max(greatest), min(least), NULL)", "near")
 
 
 def _with_gap_keys(rows: DataFrame, text: str, size: str) -> DataFrame:
-    """Add keys of which two strings one edit apart share at least one, and few others do.
+    """One row per ``gap_key``, of which strings one edit apart share some, and few others do.
 
     A phrase of ``size`` characters is cut into stretches of ``_GAP``. The edit falls into one of
     them and leaves everything before and after that stretch as it is.
     """
-    before, after = f"left({text}, _at)", f"right({text}, {size} - _at - {_GAP})"
-    stretches = rows.selectExpr("*", f"explode(sequence(0, greatest({size} - 1, 0), {_GAP})) _at")
-    return stretches.selectExpr(*rows.columns, f"xxhash64({size}, {before}, {after}) {text}_key")
+    before, after = f"left({text}, gap_at)", f"right({text}, {size} - gap_at - {_GAP})"
+    gaps = f"explode(sequence(0, greatest({size} - 1, 0), {_GAP})) AS gap_at"
+    key = f"xxhash64({size}, {before}, {after}) AS gap_key"
+    return rows.selectExpr("*", gaps).selectExpr("*", key)
+
+
+def _per_text(found: DataFrame, verdict: str, name: str) -> DataFrame:
+    """Put each text's row together again, with an aggregate over the names found for it."""
+    return (
+        found.filter("carried IS NOT NULL OR name IS NOT NULL")
+        .groupBy("digest", "scope")
+        .agg(F.first("carried", ignorenulls=True).alias("carried"), F.expr(verdict).alias(name))
+        .select("digest", "scope", "carried.*", name)
+    )
