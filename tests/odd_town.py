@@ -19,8 +19,8 @@ ZONE_NAMES = ["Mira", "Miro", "Old Mira", "Tamar", "El Dobra", "Kesh", "Lunat",
 ARABIC_NAMES = ["ميرا", "ميرو", "ميرا القديمة", "تمار", "الدبرة", "كيش", "لونات", "صافى", "أربل"]
 
 
-def tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     elements, way_nodes = _map(rng)
     return {
         "cities": _cities(),

@@ -179,7 +179,10 @@ def test_an_update_equals_ranking_from_scratch_and_can_be_repeated(
         patched.setattr(scoring, "ranking", stop)
         stored.update(tables["rent_ads"], tables["place_sightings"])
     assert output["ranking"].current() == after
-    assert_same_rows(stored.update(tables["rent_ads"], tables["place_sightings"]), after.read())
+    again = updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff)
+    assert_same_rows(stored.current(), after.read())
+    assert again.filter("rank_gain != 0").isEmpty()
+    assert not output["surroundings"].superseded()
 
 
 def test_ranking_from_the_command_line_with_own_categories_and_weights(spark, odd_folder, tmp_path):

@@ -1,6 +1,7 @@
 """Spatial joins and graph steps against brute force."""
 
 import heapq
+import itertools
 import math
 import random
 from collections import defaultdict
@@ -61,6 +62,41 @@ def test_containment_in_a_ring_of_many_cells_and_vertices(spark):
     assert_rows(found, [(*point, 7) for point in points if 0.1 < math.hypot(*point) < 0.25])
 
 
+def test_touching_on_a_lattice_where_most_contacts_are_at_corners_and_edges(spark):
+    rng, step = random.Random(7), 1 / 128
+
+    def span() -> list[int]:
+        start = rng.randrange(-9, 9)
+        return [start, start + rng.choice([0, 0, 1, 2, 9])]
+
+    def rings(*boxes: tuple) -> list:
+        return [[box(*(side * step for side in sides)) for sides in boxes]]
+
+    def covered(west: int, south: int, east: int, north: int, inset: int = 0) -> set:
+        """The points of a box on a lattice twice as fine; without its rim if ``inset`` is 1."""
+        xs = range(2 * west + inset, 2 * east + 1 - inset)
+        ys = range(2 * south + inset, 2 * north + 1 - inset)
+        return set(itertools.product(xs, ys))
+
+    shell, hole, speck = (-5, -5, 5, 5), (-3, -3, 3, 3), (6, 6, 7, 7)
+    areas = [(0, rings(shell, hole)), (1, rings(speck))]
+    area_points = [covered(*shell) - covered(*hole, inset=1), covered(*speck)]
+    shapes, expected = [], []
+    for number in range(1500):
+        (west, east), (south, north) = span(), span()
+        kind = ["point", "line", "polygon"][(west < east) + (south < north)]
+        ((ring,),) = rings((west, south, east, north))
+        vertices = {"point": ring[:1], "line": ring[2::-2], "polygon": ring}[kind]
+        shapes.append((number, kind, [[vertices]]))
+        points = covered(west, south, east, north)
+        expected += [(area, number, kind) for area in (0, 1) if points & area_points[area]]
+    found = containment.touching(
+        spark.createDataFrame(shapes, f"number int, kind string, {SHAPE}"),
+        spark.createDataFrame(areas, f"area int, {SHAPE}"),
+    )
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("targets_per_task", [None, 3])
 def test_distance_join_at_every_latitude_and_across_the_date_line(spark, targets_per_task):
     rng = random.Random(2)

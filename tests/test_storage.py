@@ -35,6 +35,12 @@ def test_an_empty_dataset_divided_into_folders_can_be_read(spark, tmp_path):
     assert_rows(Dataset(spark, str(tmp_path)).publish(rows, partition_by=["part"]).read(), [])
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    dataset = Dataset(spark, f"{tmp_path}/results [a] {{b}}")
+    rows = spark.range(1).selectExpr("id AS part", "id")
+    assert_rows(dataset.publish(rows, partition_by=["part"]).read(), [(0, 0)])
+
+
 def test_a_merged_table_folds_its_parts_and_removes_only_its_own(spark, tmp_path):
     def open_table() -> MergedTable:
         def greatest(rows):

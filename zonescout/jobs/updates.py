@@ -24,15 +24,19 @@ def refresh_zone_scores(
     cutoff: datetime = DEFAULT_CUTOFF,
     weights: Weights = EQUAL_WEIGHTS,
 ) -> DataFrame:
-    """Store the ranking as of a cutoff, fold in the sightings since, and show how zones moved.
+    """Fold the sightings since a cutoff into the stored ranking, and show how zones moved.
 
-    Publishes the datasets of a ``StoredRanking``, and ``rank_movements``.
+    If the output folder has no ``StoredRanking`` yet, one is first built as of the cutoff. If it
+    has, the cutoff must not be later than its last update; an earlier one does no harm. Also
+    publishes ``rank_movements``.
     """
     tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
     stored = StoredRanking(tables, output, weights)
     ads, places = tables["rent_ads"], tables["place_sightings"]
     sent_before, fetched_before = F.col("sent_at") < cutoff, F.col("fetched_at") < cutoff
-    before = stored.build(ads.filter(sent_before), places.filter(fetched_before))
+    before = stored.current()
+    if before is None:
+        before = stored.build(ads.filter(sent_before), places.filter(fetched_before))
     after = stored.update(ads.filter(~sent_before), places.filter(~fetched_before))
     return output["rank_movements"].publish(scoring.movements(before, after)).read()
 
@@ -55,6 +59,13 @@ class StoredRanking:
             tables.spark, output.path("businesses"), businesses.latest_sightings
         )
 
+    def current(self) -> DataFrame | None:
+        """The ranking, or None unless it has been stored with all of its state."""
+        datasets = ("surroundings", "ads", "businesses", "ranking")
+        if all(self._output[name].current() for name in datasets):
+            return self._output["ranking"].read()
+        return None
+
     def build(self, ad_sightings: DataFrame, place_sightings: DataFrame) -> DataFrame:
         """Start afresh from these sightings and the other source tables; returns the ranking."""
         evidence = Evidence(self._tables)

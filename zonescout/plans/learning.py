@@ -72,27 +72,16 @@ def with_folds(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 def fit_potential(folds: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """A logistic regression of ``thrived`` for each category whose training rows have both labels.
 
-    The result has an ``intercept`` and a coefficient ``b_<indicator>`` each. All categories are
-    fitted in one run, in which each has its own block of features.
+    The result has an ``intercept`` and a coefficient ``b_<indicator>`` each.
     """
     train = folds.filter("fold = 'train'").filter(F.col("category").isin(*categories))
-    mixed = train.groupBy("category").agg(F.expr("min(thrived) != max(thrived) AS mixed"))
-    learnable = sorted(row.category for row in mixed.filter("mixed").collect())
-    blocks = []
-    if learnable:
-        features = [
-            F.when(F.col("category") == category, value).otherwise(0.0)
-            for category in learnable
-            for value in (F.lit(1.0), *map(F.col, INDICATORS))
-        ]
-        examples = train.filter(F.col("category").isin(learnable)).select(
-            array_to_vector(F.array(*features)).alias("features"), F.expr("double(thrived) label")
-        )
-        model = LogisticRegression(fitIntercept=False, regParam=_RIDGE).fit(examples)
-        blocks = model.coefficients.toArray().reshape(len(learnable), -1).tolist()
+    summaries = train.groupBy("category").agg(
+        F.array(*map(F.avg, INDICATORS)).alias("means"),
+        F.expr("min(thrived) != max(thrived) AS has_both"),
+    )
+    means = {row.category: row.means for row in sorted(summaries.filter("has_both").collect())}
     schema = f"category string, {_doubles(['intercept', *(f'b_{name}' for name in INDICATORS)])}"
-    fits = [(category, *block) for category, block in zip(learnable, blocks, strict=True)]
-    return small_table(folds.sparkSession, fits, schema)
+    return small_table(folds.sparkSession, _logistic_fits(train, means) if means else [], schema)
 
 
 def with_potential(rows: DataFrame, model: DataFrame) -> DataFrame:
@@ -141,6 +130,27 @@ def zone_profiles(rows: DataFrame, count: int = 6) -> DataFrame:
     )
 
 
+def _logistic_fits(train: DataFrame, means: dict[str, list[float]]) -> list[tuple]:
+    """Fit all categories in one run, in which each has its own block of features.
+
+    Centring each block on its category's means lets the fit converge in far fewer passes.
+    """
+    features = []
+    for category, centre in means.items():
+        centred = (F.col(name) - mean for name, mean in zip(INDICATORS, centre, strict=True))
+        is_own = F.col("category") == category
+        features += [F.when(is_own, value).otherwise(0.0) for value in (1.0, *centred)]
+    examples = train.filter(F.col("category").isin(list(means))).select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr("double(thrived) AS label")
+    )
+    model = LogisticRegression(regParam=_RIDGE).fit(examples)
+    blocks = model.coefficients.toArray().reshape(len(means), -1).tolist()
+    return [
+        (category, float(model.intercept + offset - np.dot(slopes, centre)), *slopes)
+        for (category, centre), (offset, *slopes) in zip(means.items(), blocks, strict=True)
+    ]
+
+
 def _solve(sums: Row | None) -> tuple:
     """The number of examples, five weights, and whether those were fitted."""
     examples, size = sums.examples if sums else 0, len(INDICATORS)

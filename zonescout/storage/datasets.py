@@ -12,6 +12,7 @@ earlier runs are never deleted here; ``Dataset.superseded`` lists them for a ret
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
@@ -26,6 +27,8 @@ from zonescout.storage.formats import FORMATS, PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
+_VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -125,7 +128,7 @@ class Dataset:
     def superseded(self) -> list[str]:
         """The version folders older than those in use, whether or not they were finished."""
         oldest = min((_number(version.name) for version in self.in_use()), default=0)
-        names = [name for name in files.list_names(self.spark, self.folder) if name[0] == "v"]
+        names = filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.folder))
         return [f"{self.folder}/{name}" for name in names if _number(name) < oldest]
 
     def prune(self) -> None:
@@ -168,4 +171,4 @@ class OutputFolder:
 
 
 def _number(version_name: str) -> int:
-    return int(version_name[1:].partition("-")[0])
+    return int(_VERSION_NAME.fullmatch(version_name)["number"])

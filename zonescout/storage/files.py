@@ -1,5 +1,6 @@
 """Small files and folder listings on whichever file system a path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,11 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The path for Spark's readers, which would take brackets and the like for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from zonescout.storage import files
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # RFC 4180. Left to its defaults, Spark trims values and escapes quotes with a backslash.
@@ -33,8 +35,8 @@ class FileFormat:
         rows.write.format(self.source).options(**self.options).partitionBy(*partition_by).save(path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        rows = spark.read.format(self.source).options(**self.options).schema(schema).load(path)
-        return rows.select(*schema.names)
+        reader = spark.read.format(self.source).options(**self.options).schema(schema)
+        return reader.load(files.literal(path)).select(*schema.names)
 
 
 PARQUET = FileFormat("parquet", "parquet")

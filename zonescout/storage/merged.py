@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonescout.storage import files
 from zonescout.storage.datasets import Dataset, Version
 
 
@@ -42,7 +43,8 @@ class MergedTable(Dataset):
         versions = self.in_use()
         if not versions:
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
-        return self.spark.read.schema(versions[0].schema).parquet(*(v.path for v in versions))
+        paths = (files.literal(version.path) for version in versions)
+        return self.spark.read.schema(versions[0].schema).parquet(*paths)
 
     def read(self) -> DataFrame:
         return self._combine(self.parts()) if len(self.in_use()) > 1 else self.parts()

@@ -48,7 +48,7 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 def _run_folder(spark: SparkSession) -> str:
