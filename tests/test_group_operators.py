@@ -44,6 +44,13 @@ def test_salting_slices_only_crowded_keys_and_keeps_every_pair(spark):
     assert_same_rows(salted.join(repeated, ["key", "salt"]).drop("salt"), split.join(copied, "key"))
 
 
+def test_thinning_keeps_every_key_and_few_of_its_copies(spark):
+    rows = spark.range(900, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    thinned = skew.thin_out_copies(rows, "key")
+    assert_same_rows(thinned.distinct(), rows.distinct())
+    assert thinned.filter("key = -1").count() == 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id")
     top = groups.top_per_group(rows, ["key"], ["id"], 2, "n")

@@ -35,3 +35,9 @@ def evaluated_once(value: Column) -> Column:
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
     return F.abs(number) < float("inf")
+
+
+def tier(names: dict[int, str]) -> Column:
+    """The name of a subtotal row, by the bits that tell which grouping columns it sums over."""
+    cases = " ".join(f"WHEN {bits} THEN '{name}'" for bits, name in names.items())
+    return F.expr(f"CASE grouping_id() {cases} END AS tier")

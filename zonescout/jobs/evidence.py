@@ -57,10 +57,10 @@ class Evidence:
 
     def indicators(self) -> DataFrame:
         """The five indicators for every zone and category."""
-        surroundings, (zone_rents, counts) = side_by_side(
+        (zone_rents, counts), surroundings = side_by_side(
             self.tables.spark,
-            self.surroundings,
             lambda: self._reduce(self._zone_rents, self._business_counts),
+            self.surroundings,
         )
         return indicators.combine(surroundings, zone_rents, counts, self.categories)
 

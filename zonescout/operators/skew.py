@@ -1,7 +1,9 @@
 """Keeping work spread over many tasks, also when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of a non-null ``key`` that lie close together, without a shuffle.
+
+    Unlike a batch ``distinct``, deduplicating a stream has no such first step of its own, and
+    would send every copy of a much-repeated row to the same task.
+    """
+
+    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_per_key, rows.schema)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """The largest of the keys that have more than ``max_rows`` rows, with their ``count``."""
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.census import activity_level, census_name, parse_grouped_int
+from zonescout.functions.columns import tier
 from zonescout.operators.skew import lookup
 from zonescout.plans import zones as zoning
 
@@ -26,13 +27,15 @@ def rollup(census_rows: DataFrame) -> DataFrame:
         F.expr("max(figure) / count(*) AS share"), F.expr("count(*) > 1 AS is_split")
     )
     levels = ["city_id", "district", "neighborhood"]
-    tier = """CASE WHEN district IS NULL THEN 'city' WHEN neighborhood IS NULL THEN 'district'
-        ELSE 'neighborhood' END AS tier"""
     return (
         lookup(entries, shares, _PLACE)
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(F.sum("share").alias("population"), F.bool_or("is_split").alias("has_split"))
-        .selectExpr("city_id", tier, "district", "neighborhood", "population", "has_split")
+        .agg(
+            tier({0b00: "neighborhood", 0b01: "district", 0b11: "city"}),
+            F.sum("share").alias("population"),
+            F.bool_or("is_split").alias("has_split"),
+        )
+        .select("city_id", "tier", "district", "neighborhood", "population", "has_split")
     )
 
 

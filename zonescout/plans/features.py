@@ -25,7 +25,7 @@ def vertices(ways: DataFrame, elements: DataFrame, way_nodes: DataFrame) -> Data
     """
     nodes = elements.filter("osm_type = 'node'")
     positions = nodes.selectExpr("osm_id AS node_id", "latitude", "longitude").dropna().distinct()
-    listed = lookup(never_broadcast(way_nodes), ways.distinct(), ["way_id"], "inner").distinct()
+    listed = lookup(never_broadcast(way_nodes.distinct()), ways.distinct(), ["way_id"], "inner")
     return lookup(listed, never_broadcast(positions), ["node_id"])
 
 
@@ -90,6 +90,7 @@ def shapes(
             *labels,
         )
     )
+    # All nodes stay, since any of them may be a vertex of a wanted way.
     ways_and_nodes = labelled.filter(wanted | (F.col("osm_type") == "node"))
     assembled = (
         assemble_ways(ways_and_nodes, way_nodes, *labels)

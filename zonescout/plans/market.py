@@ -1,8 +1,9 @@
 """The market for premises: typical rents, outliers, trends and supply."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonescout.functions.columns import tier
 from zonescout.functions.dates import utc_month
 from zonescout.operators.groups import exact_median, latest_per_key, top_per_group
 from zonescout.operators.skew import lookup
@@ -106,7 +107,7 @@ def rent_bands(sightings: DataFrame) -> DataFrame:
         rents.per_square_metre(rents.with_rent(latest))
         .rollup("city_id", "unit_type")
         .agg(
-            _tier({0b00: "unit_type", 0b01: "city", 0b11: "all"}),
+            tier({0b00: "unit_type", 0b01: "city", 0b11: "all"}),
             F.count("*").alias("ads"),
             F.percentile_approx("rent_per_m2", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("at"),
         )
@@ -123,16 +124,10 @@ def supply(sightings: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.hll_sketch_agg("ad_id", _SKETCH_BITS).alias("sketch")
     )
     merged = sketches.cube("city_id", "scrape_month").agg(
-        _tier({0b00: "city_month", 0b01: "city", 0b10: "month", 0b11: "all"}),
+        tier({0b00: "city_month", 0b01: "city", 0b10: "month", 0b11: "all"}),
         F.sum("row_count").alias("row_count"),
         F.hll_union_agg("sketch").alias("sketch"),
     )
     # Until a sketch has been merged, its estimate depends on the order in which it saw the ads.
     ads = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return merged.select("tier", "city_id", "scrape_month", "row_count", ads.alias("ads"))
-
-
-def _tier(names: dict[int, str]) -> Column:
-    """The name of a subtotal row, from the bits that tell which grouping columns it sums over."""
-    cases = " ".join(f"WHEN {bits} THEN '{name}'" for bits, name in names.items())
-    return F.expr(f"CASE grouping_id() {cases} END AS tier")

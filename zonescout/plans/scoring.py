@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonescout.functions.columns import tier
 from zonescout.functions.notation import right_hand_rule, to_geojson
 from zonescout.operators.groups import rank_by_counts, rank_within, top_per_group
 from zonescout.operators.parameters import each_of, pages, small_table
@@ -52,6 +53,7 @@ _TERMS = [
     f"{sign} * {weight} * {indicator}"
     for weight, (indicator, sign) in zip(WEIGHT_COLUMNS, INDICATORS.items(), strict=True)
 ]
+# The score in millionths.
 _LEVEL = "floor(score * 1e6 + 0.5D)"
 
 
@@ -104,6 +106,7 @@ def recommendations(
     """The best zones per city and category, with what each indicator adds to their score."""
     scored = with_score(complete(normalized), weights)
     best = top_per_group(scored, _MARKET, [F.expr(_LEVEL).desc(), "zone_id"], count, "choice")
+    # Adding 0 turns a negative zero into a plain one.
     terms = (f"{term} + 0 AS {name}" for term, name in zip(_TERMS, _TERM_NAMES, strict=True))
     return best.selectExpr(*_MARKET, "choice", "zone_id", "score", *terms)
 
@@ -203,21 +206,18 @@ def report(ranked: DataFrame, zones: DataFrame) -> DataFrame:
     """Each city's scores summed up by district and category, by either, and as a whole."""
     subtotals = (["district", "category"], ["district"], ["category"], [])
     tiers = [["city_id", *columns] for columns in subtotals]
-    tier = """CASE grouping_id() WHEN 0 THEN 'district_category' WHEN 1 THEN 'district'
-        WHEN 2 THEN 'category' ELSE 'city' END AS tier"""
+    best_first = F.expr(f"IF(score IS NULL, NULL, struct(-{_LEVEL}, zone_id))")
     summary = (
         ranked.join(zones.select("zone_id", "district"), "zone_id")
         .groupingSets(tiers, *tiers[0])
         .agg(
-            F.expr(tier),
+            tier({0b00: "district_category", 0b01: "district", 0b10: "category", 0b11: "city"}),
             F.count_distinct("zone_id").alias("zone_count"),
             F.count("score").alias("scored_rows"),
             F.avg("score").alias("mean_score"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
-            F.expr(
-                f"min_by(zone_id, IF(score IS NULL, NULL, struct(-{_LEVEL}, zone_id))) best_zone_id"
-            ),
+            F.min_by("zone_id", best_first).alias("best_zone_id"),
         )
     )
     return summary.select("city_id", "tier", *summary.drop("city_id", "tier").columns)

@@ -28,5 +28,5 @@ def parse_messages(messages: DataFrame, table: str) -> DataFrame:
 
 
 def readable_messages(messages: DataFrame, table: str) -> DataFrame:
-    """The messages that can be read, in the columns of an input table."""
+    """The messages that can be read, in the columns of an input table; the rest are left out."""
     return parse_messages(messages, table).filter("unreadable IS NULL").drop("unreadable")

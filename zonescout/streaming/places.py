@@ -18,7 +18,7 @@ def upsert_places(
 ) -> DataFrame:
     """Keep every place's newest sighting, and when it was ``first_seen``, in ``latest_places``."""
     rows = sightings.selectExpr("place_id", "fetched_at AS first_seen", *_DETAILS)
-    table = MergedTable(output.spark, output.path("latest_places"), _first_and_latest)
+    table = latest_places(output)
     if table.current() is None:
         table.reset(runner.none_of(rows))
     writer = rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
@@ -26,6 +26,11 @@ def upsert_places(
     return table.read()
 
 
+def latest_places(output: OutputFolder) -> MergedTable:
+    """The table that ``upsert_places`` maintains; other applications may read it meanwhile."""
+    return MergedTable(output.spark, output.path("latest_places"), _first_and_latest)
+
+
 def count_competitors(
     sightings: DataFrame, zones: DataFrame, output: OutputFolder, every: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """The rent feed as a stream: cleaning it, removing repeats and monitoring it by day."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.dates import utc_day
 from zonescout.operators.groups import latest_per_key
+from zonescout.operators.skew import thin_out_copies
 from zonescout.plans import locations, rents
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
@@ -84,7 +86,7 @@ def monitor_daily_rents(
             F.expr("sum(double(rent_egp)) AS total_rent"),
         )
     )
-    table = MergedTable(output.spark, output.path("daily_rents"), _fullest_figures)
+    table = _daily_table(output)
     if table.current() is None:
         table.reset(runner.none_of(figures))
     runner.run(
@@ -95,8 +97,14 @@ def monitor_daily_rents(
         ),
         late_rents=runner.appending(late, output.path("late_rents")),
     )
+    return daily_rents(output)
+
+
+def daily_rents(output: OutputFolder) -> DataFrame:
+    """The figures per city and day that ``monitor_daily_rents`` has stored so far."""
     return (
-        table.read()
+        _daily_table(output)
+        .read()
         .groupBy("city_id", "scrape_day")
         .agg(
             F.sum("sightings").alias("sightings"),
@@ -111,8 +119,11 @@ def monitor_daily_rents(
 def _once(sightings: DataFrame, event_time: str, patience: timedelta) -> DataFrame:
     # Spark drops a row that is exactly on the watermark, hence the extra second.
     delay = f"{int(patience.total_seconds()) + 1} seconds"
-    return sightings.withWatermark(event_time, delay).dropDuplicates(["sighting_id", event_time])
+    thinned = thin_out_copies(sightings, "sighting_id")
+    return thinned.withWatermark(event_time, delay).dropDuplicates(["sighting_id", event_time])
 
 
-def _fullest_figures(figures: DataFrame) -> DataFrame:
-    return latest_per_key(figures, ["city_id", "scrape_day", "window"], ["sightings"])
+def _daily_table(output: OutputFolder) -> MergedTable:
+    """A day's figures only ever grow, so of several stored states the fullest is the newest."""
+    fullest = partial(latest_per_key, keys=["city_id", "scrape_day", "window"], order=["sightings"])
+    return MergedTable(output.spark, output.path("daily_rents"), fullest)
