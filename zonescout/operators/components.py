@@ -1,8 +1,9 @@
-"""Connected components of a graph that lies on the map.
+"""Connected components of a graph.
 
 Passing labels from neighbour to neighbour takes as many shuffles as the longest street has
-nodes. Instead, each task joins up the edges of one stretch of the map. Only the nodes that
-several stretches share are left to link, and they form a far smaller graph for the next pass.
+nodes. Instead, the edges are put in an order that keeps neighbours close, and each task joins up
+one stretch of them. Only the nodes that several stretches share are left to link, and they form a
+far smaller graph for the next pass.
 """
 
 from collections.abc import Iterator
@@ -22,15 +23,21 @@ ship_with_tasks(__name__)
 
 EDGES_PER_STRETCH = 1_000_000
 
-_BANDS_PER_DEGREE = 4
+# From west to east within bands of a quarter degree of latitude.
+ALONG_THE_MAP = "floor(latitude * 4) * 360 + longitude"
 
 
-def connected_components(edges: DataFrame, edges_per_stretch: int = EDGES_PER_STRETCH) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_stretch: int = EDGES_PER_STRETCH, place: str = ALONG_THE_MAP
+) -> DataFrame:
     """``(node, component)`` for both ends of all edges; a component is named by its least node.
 
-    ``edges`` has ``source`` and ``target``, numbers or strings, and a ``latitude`` and
-    ``longitude`` near them. Positions decide only which edges share a task, never the result.
+    ``edges`` has ``source`` and ``target``, numbers or strings. ``place`` is a numeric SQL
+    expression that is alike for edges near each other; by default it reads ``latitude`` and
+    ``longitude``. It decides only which edges share a task, never the result.
     """
+    edges = edges.select("source", "target", F.expr(place).cast("double").alias("place"))
+    edges = _in_order(edges)
     passes = []
     while True:
         is_link = F.expr("root != component")
@@ -41,8 +48,9 @@ def connected_components(edges: DataFrame, edges_per_stretch: int = EDGES_PER_ST
         edges = (
             members.filter(is_link)
             .groupBy(F.col("root").alias("source"), F.col("component").alias("target"))
-            .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
+            .agg(F.min("place").alias("place"))
         )
+        edges = edges.repartition(1) if links <= edges_per_stretch else _in_order(edges)
 
     labels = passes.pop()
     for finer in reversed(passes):
@@ -53,26 +61,22 @@ def connected_components(edges: DataFrame, edges_per_stretch: int = EDGES_PER_ST
     return labels
 
 
+def _in_order(edges: DataFrame) -> DataFrame:
+    order = ["place", "source", "target"]
+    return edges.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _contract(edges: DataFrame, edges_per_stretch: int) -> DataFrame:
     """One row per node and stretch: its ``root`` there, and ``component``, its least root."""
     node_type = edges.schema["source"].dataType.simpleString()
-    map_order = [F.floor(F.col("latitude") * _BANDS_PER_DEGREE), "longitude", "source", "target"]
     # A node has at most one row per stretch, so even a hub's window is small.
     by_node = Window.partitionBy("node").orderBy("root")
-    return (
-        edges.select("source", "target", "latitude", "longitude")
-        .repartitionByRange(*map_order)
-        .sortWithinPartitions(*map_order)
-        .mapInArrow(
-            partial(_join_up_stretches, edges_per_stretch=edges_per_stretch),
-            f"node {node_type}, root {node_type}, latitude double, longitude double",
-        )
-        .withColumns(
-            {
-                "component": F.min("root").over(by_node),
-                "is_first": F.row_number().over(by_node) == 1,
-            }
-        )
+    members = edges.mapInArrow(
+        partial(_join_up_stretches, edges_per_stretch=edges_per_stretch),
+        f"node {node_type}, root {node_type}, place double",
+    )
+    return members.withColumns(
+        {"component": F.min("root").over(by_node), "is_first": F.row_number().over(by_node) == 1}
     )
 
 
@@ -102,12 +106,5 @@ def _join_up(edges: pa.Table) -> pa.Table:
         while not np.array_equal(above := root[root], root):
             root = above
         one, other = root[one], root[other]
-    nodes, positions = ends.take(seen_at), edges.take(seen_at % len(edges))
-    return pa.table(
-        {
-            "node": nodes,
-            "root": nodes.take(root),
-            "latitude": positions["latitude"],
-            "longitude": positions["longitude"],
-        }
-    )
+    nodes, places = ends.take(seen_at), edges["place"].take(seen_at % len(edges))
+    return pa.table({"node": nodes, "root": nodes.take(root), "place": places})

@@ -6,32 +6,40 @@ numbered across them, and joined to itself by position.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.operators.skew import lookup, split_off
 from zonescout.storage.scratch import materialize
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1 without sorting all of them in one task."""
+def running_total(
+    rows: DataFrame, key: str, order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Sum ``amount`` along each key's rows, own row included, without sorting them in one task."""
     ranges = materialize(
         rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
     )
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(key, "_range")
-        .count()
-        .select(key, "_range", F.zeroifnull(F.sum("count").over(earlier)).alias("_offset"))
+        .agg(F.sum(amount).alias("_amount"))
+        .select(key, "_range", F.zeroifnull(F.sum("_amount").over(earlier)).alias("_offset"))
     )
-    within_range = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order))
+    within_range = Window.partitionBy(key, "_range").orderBy(*order)
+    so_far = F.sum(amount).over(within_range.rowsBetween(Window.unboundedPreceding, 0))
     return (
         lookup(ranges, offsets, [key, "_range"])
-        .withColumn(name, F.col("_offset") + within_range)
+        .withColumn(name, F.col("_offset") + so_far)
         .drop("_range", "_offset")
     )
 
 
+def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1 without sorting all of them in one task."""
+    return running_total(rows, key, order, F.lit(1), name)
+
+
 def with_next(rows: DataFrame, key: str, order: Sequence[str], long_keys: Sequence) -> DataFrame:
     """Add ``next``, the key's following row as a struct, or null for its last row.
 

@@ -38,7 +38,13 @@ SCHEMAS = {
 }
 
 # Stored types that can be read as the expected type without loss.
-_WIDENINGS = {("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
+_WIDENINGS = {
+    ("smallint", "int"),
+    ("smallint", "bigint"),
+    ("int", "bigint"),
+    ("float", "double"),
+    ("array<float>", "array<double>"),
+}
 
 
 class SourceError(ValueError):

@@ -46,6 +46,21 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return materialize(rows.observe(seen, counted)), seen.get["rows"]
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, not at some later garbage collection.
+
+    For steps that shuffle much and end in a materialized table, after which nothing reads them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
