@@ -11,4 +11,12 @@ Each layer builds on those listed before it:
 - ``jobs``: entry points that read a folder of tables and publish their results.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The functions that run in Python workers travel with their tasks, so executors need only the
+# libraries that they call, and not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
