@@ -7,7 +7,3 @@
 
 ``jobs`` applies each of them to a folder of tables. Nothing else in the library uses this package.
 """
-
-from zonescout.shipping import ship_with_tasks
-
-ship_with_tasks("zonescout")

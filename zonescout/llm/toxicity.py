@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
@@ -30,22 +30,25 @@ from zonescout.llm.regression import fit_logistic
 from zonescout.llm.sampling import sample_texts
 from zonescout.storage.scratch import materialize
 
-ORDINARY_DICTIONARY_BYTES = 65_536
-TOXIC_DICTIONARY_BYTES = 32_768
+ORDINARY_DICTIONARY_BYTES = 524_288
+TOXIC_DICTIONARY_BYTES = 65_536
 
 # (least bytes saved, most bytes left): the thresholds that calibration chooses from.
-THRESHOLDS = tuple(product((1, 2, 3, 4, 5, 6), (3, 4, 5, 6, 7, 9, 2**31 - 1)))
+THRESHOLDS = tuple(product((1, 2, 3, 4, 5, 6), (3, 4, 5, 6, 9, 2**31 - 1)))
 
 # A word is telling if toxic documents use it so many times as often, and the evidence for a
 # difference, as a log-likelihood ratio, is at least this.
 _LEAST_RATIO = 8
 _LEAST_EVIDENCE = 6.0
 
+# Rare words that occur in the very same documents show that those are copies, not what is toxic.
+_MOST_WORDS_ALIKE = 2
+
 _TRAINING_WORDS = 300
 _TRAINING_CHARACTERS = 4_000
 
 # The compressor stores tiny inputs as they are and seeks no match in the last bytes of any.
-_FILLER = bytes(24)
+_FILLER = b"\xff" * 24
 _SLICE_BYTES = 16_000_000
 
 
@@ -121,10 +124,16 @@ class ToxicityClassifier:
 def compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     """The bytes that each window, with a space on either side, adds to a compressed frame."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=128, dict_size=len(dictionary), min_match=4, write_content_size=False
+        6,
+        source_size=128,
+        dict_size=len(dictionary),
+        strategy=zstandard.STRATEGY_LAZY,
+        search_log=6,
+        min_match=4,
+        write_content_size=False,
     )
     # Read as plain content, without its entropy tables, so that only shared phrases save bytes.
-    content = zstandard.ZstdCompressionDict(dictionary.rjust(8), zstandard.DICT_TYPE_RAWCONTENT)
+    content = zstandard.ZstdCompressionDict(dictionary + bytes(16), zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
     lengths = [len(compress(b" %b %b" % (window, _FILLER))) for window in windows]
@@ -153,7 +162,15 @@ def _telling_words(sample: DataFrame) -> DataFrame:
 
     is_sure = surprise(toxic, expected) + surprise(ordinary, 1 - expected) >= _LEAST_EVIDENCE
     is_strong = toxic / expected >= _LEAST_RATIO * ordinary / (1 - expected)
-    telling = held.groupBy("word").agg((is_sure & is_strong).alias("tells")).filter("tells")
+    toxic_holders = F.bit_xor(F.xxhash64("doc_id") * F.col("label")).alias("toxic_holders")
+    strong = held.groupBy("word").agg((is_sure & is_strong).alias("tells"), toxic_holders, toxic)
+    alike = F.count("*").over(Window.partitionBy("toxic_holders"))
+    telling = (
+        strong.toDF("word", "tells", "toxic_holders", "toxic")
+        .filter("tells")
+        .withColumn("alike", alike)
+        .filter(f"alike <= {_MOST_WORDS_ALIKE} OR 2 * toxic > {sample.filter('label = 1').count()}")
+    )
     return (
         held.filter("label = 1")
         .join(telling, "word", "left_semi")
@@ -170,10 +187,11 @@ def _trained(texts: DataFrame, size: int) -> bytes:
     excerpts = texts.select(F.left(excerpt, F.lit(_TRAINING_CHARACTERS)).alias("text"))
     shuffled = sorted(excerpts.select(F.xxhash64("text"), "text").collect())
     samples = [f" {row['text']} ".encode() for row in shuffled]
-    # The trainer refuses so little text, and all of it fits anyway.
-    if sum(map(len, samples)) <= size or len(samples) < 8:
-        return b"".join(samples)
-    return zstandard.train_dictionary(size, samples, k=64, d=8, f=18).as_bytes()
+    try:
+        return zstandard.train_dictionary(size, samples, k=48, d=6, f=18, split_point=1).as_bytes()
+    except zstandard.ZstdError:
+        # The trainer refuses a handful of samples, which can serve as they are.
+        return b"".join(samples)[-size:]
 
 
 def _calibrated(
