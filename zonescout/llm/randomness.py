@@ -144,11 +144,16 @@ def _transitions(token: Column) -> Column:
 
 
 def _chain(counts: Counter) -> list[float]:
-    """Smoothed towards chance, so that no single odd transition outweighs all the others."""
+    """After a character that the family seldom has, others are as likely as they are anywhere in it.
+
+    All is smoothed towards chance, so that no single odd transition outweighs the others.
+    """
     size = len(ALPHABET)
-    logarithms = []
-    for start in range(0, size * size, size):
-        row = [counts[cell] for cell in range(start, start + size)]
-        shares = [(count + 1 / size) / (sum(row) + 1) for count in row]
-        logarithms += [round(math.log2(s + _SMOOTHING * (1 / size - s)), 3) for s in shares]
-    return logarithms
+    rows = [[counts[first * size + second] for second in range(size)] for first in range(size)]
+    anywhere = [(sum(column) + 1 / size) / (counts.total() + 1) for column in zip(*rows, strict=True)]
+    shares = (
+        (count + usual) / (sum(row) + 1)
+        for row in rows
+        for count, usual in zip(row, anywhere, strict=True)
+    )
+    return [round(math.log2(share + _SMOOTHING * (1 / size - share)), 3) for share in shares]
