@@ -1,23 +1,23 @@
 """Byte-level byte-pair encoding and decoding with a published vocabulary."""
 
-import heapq
 import json
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
-from zonescout.llm.arrays import as_lists, flat_bytes, offsets_of
+from zonescout.llm.arrays import as_binaries, as_lists, bounded_slices, flat_bytes, offsets_of
 from zonescout.llm.expressions import or_empty
 
 # How byte-level tokenizers split a text into the pieces within which symbols may merge.
@@ -32,8 +32,6 @@ _CACHED_LENGTH = 32
 
 _REMOVED = -1
 
-Merges = dict[tuple[int, int], tuple[int, int]]
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -51,17 +49,7 @@ class Tokenizer:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of a whole text; none for null. A special token's string gives its id."""
-        tables = self.tables
-
-        @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(tables.value)
-            for texts in batches:
-                packed = pa.array((encoder.packed_ids(t.as_py()) for t in texts), pa.large_binary())
-                data, offsets = flat_bytes(packed)
-                yield as_lists(data.view(np.int32), np.diff(offsets) // 4)
-
-        return encode(F.make_valid_utf8(or_empty(text)))
+        return self.map_texts(Codec.encode, "array<int>", text)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The ids' strings joined. Null and unknown ids give nothing, and broken UTF-8 U+FFFD."""
@@ -69,79 +57,118 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            strings = pa.array([*tables.value["strings"], b""], pa.binary())
-            for rows in batches:
-                flat = rows.flatten().fill_null(-1).to_numpy()
-                offsets = offsets_of(pc.list_value_length(rows).fill_null(0).to_numpy())
-                spans = zip(offsets[:-1], offsets[1:], strict=True)
-                yield pa.array((_decoded(flat[a:b], strings) for a, b in spans), pa.string())
+            return map(Codec(tables.value).decode, batches)
 
         return decode(ids)
 
+    def map_texts(
+        self, function: Callable[["Codec", pa.Array], pa.Array], result_type: str, text: ColumnOrName
+    ) -> Column:
+        """What ``function`` makes of a codec and some texts, for several steps in one Python worker."""
+        tables = self.tables
+
+        @F.arrow_udf(result_type)
+        def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(tables.value)
+            for texts in batches:
+                yield pa.concat_arrays([function(codec, some) for some in bounded_slices(texts)])
+
+        return tokenize(F.make_valid_utf8(or_empty(text)))
 
-def merge(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply the merges, given as ``(left, right): (rank, merged)``, lowest rank and leftmost first.
+
+def merge(piece: Iterable[int], ranks: list[dict[int, int]], results: list[int]) -> list[int]:
+    """Merge neighbouring symbols, lowest rank and then leftmost first.
+
+    ``ranks[left][right]`` counts from 1, and ends with an empty entry; ``results`` goes by rank.
 
     The symbols form a doubly linked list, and a heap holds the merges that neighbours allow.
     Entries are never taken out early: one whose symbols have since changed is skipped when it
     comes up. So even a piece of a million bytes takes only ``n log n`` steps.
     """
-    symbols = [*symbols, _REMOVED]
-    following = list(range(1, len(symbols) + 1))
-    preceding = list(range(-1, len(symbols) - 1))
-    allowed = merges.get
-    pairs = enumerate(map(allowed, zip(symbols, symbols[1:], strict=False)))
-    heap = [(rule, left) for left, rule in pairs if rule]
-    heapq.heapify(heap)
+    symbols = [*piece, _REMOVED]
+    size = len(symbols)
+    following, preceding = [*range(1, size + 1)], [*range(-1, size - 1)]
+    heap = [
+        rank * size + left
+        for left in range(size - 2)
+        if (rank := ranks[symbols[left]].get(symbols[left + 1]))
+    ]
+    heapify(heap)
     while heap:
-        rule, left = heapq.heappop(heap)
+        rank, left = divmod(heappop(heap), size)
         right = following[left]
-        if allowed((symbols[left], symbols[right])) is not rule:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        merged = symbols[left] = rule[1]
+        merged = symbols[left] = results[rank]
         symbols[right] = _REMOVED
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
-        if rule := allowed((symbols[before], merged)):
-            heapq.heappush(heap, (rule, before))
-        if rule := allowed((merged, symbols[after])):
-            heapq.heappush(heap, (rule, left))
+        if rank := ranks[symbols[before]].get(merged):
+            heappush(heap, rank * size + before)
+        if rank := ranks[merged].get(symbols[after]):
+            heappush(heap, rank * size + left)
     return [symbol for symbol in symbols if symbol != _REMOVED]
 
 
-class _Encoder:
+class Codec:
+    """A tokenizer within one task, working on Arrow arrays."""
+
     def __init__(self, tables: dict):
-        self._merges, self._byte_ids = tables["merges"], tables["byte_ids"]
+        self._ranks, self._results = tables["ranks"], tables["results"]
+        self._byte_id = tables["byte_ids"].__getitem__
+        self._strings = pa.array([*tables["strings"], b""], pa.large_binary())
         self._added = {text: array("i", [id_]).tobytes() for text, id_ in tables["added"].items()}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
+        longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
+        self._around_added = re.compile(f"({longest_first or '(?!)'})")
         self._pieces = regex.compile(PIECE_PATTERN)
         # A worker keeps its copy of a broadcast between tasks, and this cache with it.
-        self._known: dict[str, bytes] = tables.setdefault("known", {})
-
-    def packed_ids(self, text: str) -> bytes:
+        self._known: dict[bytes, bytes] = tables.setdefault("known", {})
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """A space next to a visible character always begins a piece. So the texts are first cut
+        there, and each distinct word is encoded only once."""
+        data, offsets = flat_bytes(texts)
+        is_visible = (data > ord(" ")) & (data <= ord("~"))
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+
+        words, known = as_binaries(data, cuts).dictionary_encode(), self._known.get
+        packed = [known(word) or self._of_word(word) for word in words.dictionary.to_numpy(False)]
+        self._make_room()
+        ids, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        return as_lists(ids.view(np.int32), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4)
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        ids, unknown = rows.flatten().fill_null(-1).to_numpy(), len(self._strings) - 1
+        strings = self._strings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, ends = flat_bytes(strings)
+        texts = as_binaries(data, ends[offsets_of(rows.value_lengths().fill_null(0).to_numpy())])
+        return pa.array((text.as_py().decode(errors="replace") for text in texts), pa.string())
+
+    def _of_word(self, word: bytes) -> bytes:
         """The ids as 32-bit integers."""
-        parts = self._around_added.split(text) if self._added else [text]
-        return b"".join(self._added.get(part) or self._ordinary(part) for part in parts)
-
-    def _ordinary(self, text: str) -> bytes:
-        known = self._known.get
-        return b"".join([known(piece) or self._merged(piece) for piece in self._pieces.findall(text)])
-
-    def _merged(self, piece: str) -> bytes:
-        symbols = [self._byte_ids[byte] for byte in piece.encode()]
-        packed = array("i", merge(symbols, self._merges)).tobytes()
-        if len(piece) <= _CACHED_LENGTH:
-            if len(self._known) >= _CACHED_PIECES:
-                self._known.clear()
-            self._known[piece] = packed
-        return packed
-
-
-def _decoded(ids: np.ndarray, strings: pa.Array) -> str:
-    unknown = len(strings) - 1
-    data, _ = flat_bytes(strings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-    return data.tobytes().decode(errors="replace")
+        text = word.decode()
+        if text in self._added:
+            return self._added[text]
+        parts = [text] if text.removeprefix(" ").isalpha() else self._parts(text)
+        if len(parts) == 1:
+            ids = array("i", merge(map(self._byte_id, word), self._ranks, self._results)).tobytes()
+        else:
+            ids = b"".join([self._known.get(one) or self._of_word(one) for one in map(str.encode, parts)])
+        if len(word) <= _CACHED_LENGTH:
+            self._known[word] = ids
+        return ids
+
+    def _parts(self, text: str) -> list[str]:
+        parts = self._around_added.split(text)
+        return self._pieces.findall(text) if len(parts) == 1 else parts
+
+    def _make_room(self) -> None:
+        """Frequent words are met early, so those that came last are the first to be forgotten."""
+        for _ in range(len(self._known) - _CACHED_PIECES):
+            self._known.popitem()
 
 
 def _tables(description: dict) -> dict:
@@ -156,12 +183,13 @@ def _tables(description: dict) -> dict:
     for token, id_ in (ids | added).items():
         is_spelt_in_bytes = all(character in byte_of for character in token)
         strings[id_] = bytes(map(byte_of.get, token)) if is_spelt_in_bytes else token.encode()
-    merges: Merges = {}
-    for rank, pair in enumerate(description["model"]["merges"]):
+    ranks, results = [{} for _ in range(len(strings) + 1)], [_REMOVED]
+    for rank, pair in enumerate(description["model"]["merges"], start=1):
         left, right = pair.split(" ") if isinstance(pair, str) else pair
-        merges[ids[left], ids[right]] = rank, ids[left + right]
+        ranks[ids[left]][ids[right]] = rank
+        results.append(ids[left + right])
     byte_ids = [ids[character] for character in characters]
-    return {"strings": strings, "merges": merges, "byte_ids": byte_ids, "added": added}
+    return dict(strings=strings, ranks=ranks, results=results, byte_ids=byte_ids, added=added)
 
 
 def _refuse_other_kinds(description: dict) -> None:
@@ -175,8 +203,9 @@ def _refuse_other_kinds(description: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(token.get(name) for token in description["added_tokens"] for name in token_options)
+        or not all(re.fullmatch(r"<\S+>", token["content"]) for token in description["added_tokens"])
     ):
-        raise ValueError("only plain byte-level BPE, without a normalizer, is supported")
+        raise ValueError("only plain byte-level BPE is supported, with added tokens such as <|end|>")
 
 
 def _byte_characters() -> list[str]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.columns import evaluated_once
 from zonescout.llm import corpus, secret_scan
-from zonescout.llm.bpe import Tokenizer
+from zonescout.llm.bpe import Codec, Tokenizer
 from zonescout.llm.corpus import Fold
 from zonescout.llm.forest import ForestSearch
 from zonescout.llm.jaccard import JaccardJoin
@@ -66,14 +67,8 @@ def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bpe_tokens(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of both."""
-    encoded = tokenized(_documents(spark, input_dir), tokenizer_dir)
-
-    @F.arrow_udf("string")
-    def sha256(rows: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in rows)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return encoded.select("doc_id", "n_tokens", sha256("ids").alias("ids_sha256"), "decoded_sha256")
+    docs = _documents(spark, input_dir).select("doc_id", "text")
+    return tokenized(docs, tokenizer_dir, keep_ids=False)
 
 
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -120,21 +115,36 @@ def secret_scanner(docs: DataFrame) -> secret_scan.SecretScanner:
     return secret_scan.SecretScanner(RandomnessModel.fit(labelled_samples(docs)))
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add or replace ``ids``, ``n_tokens`` and ``decoded_sha256``, to audit the round trip by.
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """Replace ``text`` by its ``ids``, their number, and digests of them and of what they decode to.
 
-    The tokenizer's folder defaults to the one that the variable TOKENIZER_DIR names.
+    The tokenizer's folder defaults to the one that the variable TOKENIZER_DIR names. Columns that
+    have the names of the new ones are replaced.
     """
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}")
     tokenizer = Tokenizer.load(docs.sparkSession, Path(folder) / TOKENIZER_FILE)
-    return docs.withColumn("ids", evaluated_once(tokenizer.encode("text"))).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "decoded_sha256": F.sha2(tokenizer.decode("ids"), 256),
+    types = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    types |= {"ids": "array<int>"} if keep_ids else {}
+
+    def round_trip(codec: Codec, texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(own.values.to_numpy().astype("<u4") for own in ids),
+            "decoded_sha256": _digests(text.as_buffer() for text in codec.decode(ids)),
+            "ids": ids,
         }
-    )
+        return pa.StructArray.from_arrays([fields[name] for name in types], list(types))
+
+    result = tokenizer.map_texts(round_trip, ", ".join(map(" ".join, types.items())), "text")
+    encoded = docs.withColumn("text", result)
+    return encoded.withColumns({name: F.col("text")[name] for name in types}).drop("text")
+
+
+def _digests(contents: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
