@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, their number, and a digest of what they decode to."""
-    return jobs.tokenized(spread_if_few_files(docs)).drop("text")
+    """Replace each text by its token ids, their number, and digests to audit the round trip by."""
+    return jobs.tokenized(spread_if_few_files(docs))
 
 
 STAGES = [
