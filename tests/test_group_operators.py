@@ -35,6 +35,13 @@ def test_lookup_lets_a_hot_key_be_split_even_against_its_own_aggregate(spark, se
     assert "skew=true" in physical_plan(hot)
 
 
+def test_every_crowded_key_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).selectExpr("id % 20000 AS key", "id")
+    assert skew.large_groups(rows, "key", max_rows=2).count() == 20_000
+    _, repeated = skew.salt_crowded(rows, rows, ["key"], rows_per_salt=2)
+    assert repeated.count() == 2 * 60_000
+
+
 def test_salting_slices_only_crowded_keys_and_keeps_every_pair(spark):
     split = spark.range(300).selectExpr("IF(id < 200, -1, id) AS key", "id AS a")
     copied = spark.range(300).selectExpr("IF(id < 3, -1, id) AS key", "id AS b")
@@ -46,7 +53,7 @@ def test_salting_slices_only_crowded_keys_and_keeps_every_pair(spark):
 
 def test_thinning_keeps_every_key_and_few_of_its_copies(spark):
     rows = spark.range(900, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    thinned = skew.thin_out_copies(rows, "key")
+    thinned = skew.thin_out(rows, "key")
     assert_same_rows(thinned.distinct(), rows.distinct())
     assert thinned.filter("key = -1").count() == 3
 
@@ -82,7 +89,8 @@ def test_ranks_share_ties_and_skip_nulls(spark, large):
         return None if level is None else 1 + sum(other > level for other in rivals)
 
     table = spark.createDataFrame(rows, "key int, level int")
-    ranked = groups.rank_within(table, ["key"], "level", "rank", large)
+    large_keys = table.select("key").filter(F.col("key").isin(large)).distinct() if large else None
+    ranked = groups.rank_within(table, ["key"], "level", "rank", large_keys)
     assert_rows(ranked, [(*row, rank(*row)) for row in rows])
 
 

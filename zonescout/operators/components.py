@@ -16,11 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.operators.skew import lookup
-from zonescout.shipping import ship_with_tasks
 from zonescout.storage.scratch import materialize_counting
 
-ship_with_tasks(__name__)
-
 EDGES_PER_STRETCH = 1_000_000
 
 # From west to east within bands of a quarter degree of latitude.

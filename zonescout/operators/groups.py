@@ -35,14 +35,14 @@ def top_per_group(
 
 
 def rank_within(
-    rows: DataFrame, keys: Sequence[str], level: str, name: str, large_groups: Sequence
+    rows: DataFrame, keys: Sequence[str], level: str, name: str, large_groups: DataFrame | None
 ) -> DataFrame:
     """Add ``name``, 1 plus the number of the group's rows with a higher ``level``, if it has one.
 
     ``large_groups`` are the values of the first key that ``skew.large_groups`` found too large
     for a window. They are ranked by ``rank_by_counts``.
     """
-    ordinary, large = split_off(rows, keys[0], large_groups)
+    ordinary, large = split_off(rows, large_groups)
     rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(level)))
     ranked = ordinary.withColumn(name, F.when(F.isnotnull(level), rank.cast("bigint")))
     if large is None:

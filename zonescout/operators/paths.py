@@ -6,6 +6,7 @@ paths in a single pass, however many segments they have.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,35 +17,43 @@ from pyspark.sql import functions as F
 from zonescout.operators.proximity import with_cell, with_cells_in_reach
 from zonescout.operators.sequences import number_rows
 from zonescout.operators.skew import large_groups, split_off
-from zonescout.shipping import ship_with_tasks
-from zonescout.storage.scratch import materialize, materialize_counting
-
-ship_with_tasks(__name__)
+from zonescout.storage.scratch import LoopState, materialize
 
 MAX_EDGES_PER_TASK = 2_000_000
 
 # With tiles eight times as wide as the limit, an edge goes to 1.6 tiles on average.
 _TILE_SIDE_IN_LIMITS = 8
 
+_EDGE = ["source", "target", "length_m", "forward", "backward"]
+
 
 def distances_within(
-    edges: DataFrame, starts: DataFrame, limit_m: float, max_edges: int = MAX_EDGES_PER_TASK
+    edges: DataFrame,
+    starts: DataFrame,
+    limit_m: float,
+    max_edges: int = MAX_EDGES_PER_TASK,
+    ends: DataFrame | None = None,
 ) -> DataFrame:
     """``(node, label, distance_m)`` for each node within ``limit_m`` of a start with that label.
 
-    ``edges`` is a stored table of two-way ``(source, target, length_m)`` with the ``latitude``
-    and ``longitude`` of ``source``; no edge may be shorter than the straight way between its
-    ends. ``starts`` has distinct ``(node, label)`` with the node's position.
+    ``edges`` is a stored table of ``(source, target, length_m)``, whether they may be followed
+    ``forward`` and ``backward``, and the ``latitude`` and ``longitude`` of ``source``; no edge may
+    be shorter than the straight way between its ends. ``starts`` has distinct ``(node, label)``
+    with the node's position. ``ends``, nodes with their positions, limits the result to them.
     """
     tile_m = _TILE_SIDE_IN_LIMITS * limit_m
     edges = with_cells_in_reach(edges.filter(F.col("length_m") <= limit_m), limit_m, tile_m)
     starts = with_cell(starts, tile_m).selectExpr("cell", "node", "label", "0D AS distance_m")
     crowded = large_groups(edges, "cell", max_edges)
-    edges, crowded_edges = split_off(edges, "cell", crowded)
-    starts, crowded_starts = split_off(starts, "cell", crowded)
-    found = _search_cells(edges, starts, limit_m)
-    if crowded:
-        found = found.union(_search_in_blocks(crowded_edges, crowded_starts, limit_m, max_edges))
+    edges, crowded_edges = split_off(edges, crowded)
+    starts, crowded_starts = split_off(starts, crowded)
+    if ends is not None:
+        wanted = with_cells_in_reach(ends, limit_m, tile_m).select("cell", "node")
+        starts = starts.unionByName(wanted, allowMissingColumns=True)
+    found = _search_cells(edges, starts, limit_m, everywhere=ends is None)
+    if crowded is not None:
+        in_blocks = _search_in_blocks(crowded_edges, crowded_starts, limit_m, max_edges)
+        found = found.union(in_blocks if ends is None else in_blocks.join(ends, "node", "semi"))
     return found.groupBy("node", "label").agg(F.min("distance_m").alias("distance_m"))
 
 
@@ -54,11 +63,12 @@ def _search_in_blocks(
     """For tiles too large for a task: search blocks of them in turn until nothing improves."""
     numbered = number_rows(edges, "cell", ["longitude", "source", "target"], "position")
     block = F.expr(f"xxhash64(cell, (position - 1) DIV {max_edges}) AS cell")
-    blocks = materialize(numbered.select(block, "source", "target", "length_m"))
+    blocks = materialize(numbered.select(block, *_EDGE))
     blocks_of_nodes = materialize(
         blocks.selectExpr("cell", "explode(array(source, target)) AS node").distinct()
     )
-    known, improved = materialize_counting(starts.drop("cell").withColumn("is_new", F.lit(True)))
+    state = LoopState()
+    known, improved = state.replace(starts.drop("cell").withColumn("is_new", F.lit(True)), "is_new")
     while improved:
         frontier = known.filter("is_new").join(blocks_of_nodes, "node")
         reached = _search_cells(blocks, frontier, limit_m).withColumn("is_new", F.lit(True))
@@ -69,59 +79,76 @@ def _search_in_blocks(
             .agg(F.min(F.struct("distance_m", "is_new")).alias("best"))
             .select("node", "label", "best.*")
         )
-        known, improved = materialize_counting(best, F.col("is_new"))
+        known, improved = state.replace(best, "is_new")
     return known.drop("is_new")
 
 
-def _search_cells(edges: DataFrame, starts: DataFrame, limit_m: float) -> DataFrame:
-    edges = edges.selectExpr("cell", "source", "target", "length_m")
+def _search_cells(
+    edges: DataFrame, starts: DataFrame, limit_m: float, everywhere: bool = True
+) -> DataFrame:
+    """Unless ``everywhere``, only the nodes that ``starts`` lists without a label are returned."""
+    schema = f"node bigint, label {dict(starts.dtypes)['label']}, distance_m double"
     starts = starts.selectExpr("cell AS start_cell", "node", "label", "distance_m")
     return (
-        edges.groupBy("cell")
+        edges.select("cell", *_EDGE)
+        .groupBy("cell")
         .cogroup(starts.groupBy("start_cell"))
-        .applyInArrow(partial(_search, limit_m), "node bigint, label string, distance_m double")
+        .applyInArrow(partial(_search, limit_m, everywhere), schema)
     )
 
 
-def _search(limit_m: float, edges: pa.Table, starts: pa.Table) -> pa.Table:
+def _search(limit_m: float, everywhere: bool, edges: pa.Table, listed: pa.Table) -> pa.Table:
     """The distances from each label's starts over one task's edges."""
-    ids = [column.to_numpy() for column in (edges["source"], edges["target"], starts["node"])]
+    listed = listed.sort_by("label")
+    starts = listed.drop_null()
+    ids = [column.to_numpy() for column in (edges["source"], edges["target"], listed["node"])]
     nodes, numbers = np.unique(np.concatenate(ids), return_inverse=True)
-    source, target, start = np.split(numbers, [len(edges), 2 * len(edges)])
-
-    # Each edge becomes two arcs; those that leave node n are first_arc[n] to first_arc[n + 1].
-    tails = np.concatenate([source, target])
-    by_tail = np.argsort(tails)
-    first_arc = np.searchsorted(tails[by_tail], np.arange(len(nodes) + 1))
-    heads = np.concatenate([target, source])[by_tail]
-    lengths = np.tile(edges["length_m"].to_numpy(), 2)[by_tail]
-
-    labels = pc.unique(starts["label"])
-    best = np.full((len(labels), len(nodes)), np.inf)
-    best[pc.index_in(starts["label"], labels).to_numpy(), start] = starts["distance_m"].to_numpy()
-    for distance in best:
-        _relax(distance, first_arc, heads, lengths, limit_m)
-    label, node = np.nonzero(np.isfinite(best))
+    source, target, start, end = np.split(numbers, np.cumsum([len(edges), len(edges), len(starts)]))
+    network = _Network(edges, source, target, len(nodes))
+    is_wanted = np.full(len(nodes), everywhere)
+    is_wanted[end] = True
+
+    firsts = pc.index_in(pc.unique(starts["label"]), starts["label"]).to_pylist()
+    head_starts = starts["distance_m"].to_numpy()
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for first, last in pairwise([*firsts, len(starts)]):
+        reached, distances = network.reach(start[first:last], head_starts[first:last], limit_m)
+        kept = is_wanted[reached]
+        found.append((reached[kept], np.full(kept.sum(), first), distances[kept]))
+    node, row, distance = map(np.concatenate, zip(*found, strict=True))
     return pa.table(
-        {"node": nodes[node], "label": labels.take(label), "distance_m": best[label, node]}
+        {"node": nodes[node], "label": starts["label"].take(row), "distance_m": distance}
     )
 
 
-def _relax(
-    distance: np.ndarray,
-    first_arc: np.ndarray,
-    heads: np.ndarray,
-    lengths: np.ndarray,
-    limit_m: float,
-) -> None:
-    """Bellman-Ford in place, following only the arcs of nodes that have just improved."""
-    frontier = np.flatnonzero(np.isfinite(distance))
-    while len(frontier):
-        degree = first_arc[frontier + 1] - first_arc[frontier]
-        tails = np.repeat(frontier, degree)
-        nth_arc = np.arange(len(tails)) - np.repeat(np.cumsum(degree) - degree, degree)
-        arcs = first_arc[tails] + nth_arc
-        offered, reached = distance[tails] + lengths[arcs], heads[arcs]
-        better = (offered <= limit_m) & (offered < distance[reached])
-        np.minimum.at(distance, reached[better], offered[better])
-        frontier = np.unique(reached[better])
+class _Network:
+    """Arcs between numbered nodes; those that leave node n are first_arc[n] to first_arc[n + 1]."""
+
+    def __init__(self, edges: pa.Table, source: np.ndarray, target: np.ndarray, nodes: int):
+        is_open = np.concatenate([edges["forward"].to_numpy(), edges["backward"].to_numpy()])
+        tails = np.concatenate([source, target])
+        by_tail = np.flatnonzero(is_open)[np.argsort(tails[is_open])]
+        self._first_arc = np.searchsorted(tails[by_tail], np.arange(nodes + 1))
+        self._heads = np.concatenate([target, source])[by_tail]
+        self._lengths = np.tile(edges["length_m"].to_numpy(), 2)[by_tail]
+        self._distance = np.full(nodes, np.inf)
+
+    def reach(
+        self, frontier: np.ndarray, head_starts: np.ndarray, limit_m: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Bellman-Ford along the arcs of nodes that have just improved; it touches no others."""
+        distance, visited = self._distance, [frontier]
+        distance[frontier] = head_starts
+        while len(frontier):
+            degree = self._first_arc[frontier + 1] - self._first_arc[frontier]
+            tails = np.repeat(frontier, degree)
+            nth_arc = np.arange(len(tails)) - np.repeat(np.cumsum(degree) - degree, degree)
+            arcs = self._first_arc[tails] + nth_arc
+            offered, heads = distance[tails] + self._lengths[arcs], self._heads[arcs]
+            better = (offered <= limit_m) & (offered < distance[heads])
+            np.minimum.at(distance, heads[better], offered[better])
+            frontier = np.unique(heads[better])
+            visited.append(frontier)
+        reached = np.unique(np.concatenate(visited))
+        found, distance[reached] = distance[reached], np.inf
+        return reached, found

@@ -40,13 +40,15 @@ def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> D
     return running_total(rows, key, order, F.lit(1), name)
 
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], long_keys: Sequence) -> DataFrame:
+def with_next(
+    rows: DataFrame, key: str, order: Sequence[str], long_keys: DataFrame | None
+) -> DataFrame:
     """Add ``next``, the key's following row as a struct, or null for its last row.
 
     ``order`` must be unique within a key, and ``long_keys`` comes from ``skew.large_groups``.
     """
     whole_row = F.struct(*(name for name in rows.columns if name != key))
-    short, long = split_off(rows, key, long_keys)
+    short, long = split_off(rows, long_keys)
     window = Window.partitionBy(key).orderBy(*order)
     paired = short.withColumn("next", F.lead(whole_row).over(window))
     if long is None:
@@ -58,7 +60,7 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], long_keys: Sequen
 
 
 def runs(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, long_keys: Sequence
+    rows: DataFrame, key: str, order: Sequence[str], value: str, long_keys: DataFrame | None
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with the same non-null ``value``.
 
@@ -66,7 +68,7 @@ def runs(
     ``next_start``, the first ``order`` column of the following run. ``order`` must be unique
     within a key, and ``long_keys`` comes from ``skew.large_groups``.
     """
-    short, long = split_off(rows, key, long_keys)
+    short, long = split_off(rows, long_keys)
     starts = _run_starts_by_window(short, key, order, value)
     if long is not None:
         starts = starts.unionByName(_run_starts_by_position(long, key, order, value))

@@ -7,9 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Only this many keys get special treatment, which bounds what is broadcast or collected.
-# Every other key then holds less than this fraction (one in so many) of the rows.
-MAX_CROWDED_KEYS = 10_000
+from zonescout.storage.scratch import materialize_counting
 
 # The most rows of one key that are left to a single task.
 MAX_GROUP_ROWS = 100_000
@@ -64,42 +62,39 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the repeats of a non-null ``key`` that lie close together, without a shuffle.
+def thin_out(rows: DataFrame, key: str, latest: str | None = None) -> DataFrame:
+    """Of the rows with one non-null ``key`` that lie close together, keep one, without a shuffle.
 
-    Unlike a batch ``distinct``, deduplicating a stream has no such first step of its own, and
-    would send every copy of a much-repeated row to the same task.
+    It is the one that is greatest in the column ``latest``, if that is given. Unlike a batch
+    aggregation, a stateful step of a stream has no such first step of its own, and would send every
+    row of a much-repeated key to the same task.
     """
 
     def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            ordered = batch.sort_by([(latest, "descending")]) if latest else batch
+            yield ordered.take(pc.index_in(pc.unique(ordered[key]), ordered[key]))
 
     return rows.mapInArrow(first_per_key, rows.schema)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The largest of the keys that have more than ``max_rows`` rows, with their ``count``."""
-    return (
-        rows.groupBy(*keys)
-        .count()
-        .filter(F.col("count") > max_rows)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-    )
+    """All keys that have more than ``max_rows`` rows, with their ``count``."""
+    return rows.groupBy(*keys).count().filter(F.col("count") > max_rows)
 
 
-def large_groups(rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> list:
-    """The values of a non-null ``key`` that have too many rows for one task; usually none."""
-    return [row[key] for row in crowded_keys(rows, [key], max_rows).collect()]
+def large_groups(rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
+    """A table of the values of a non-null ``key`` with too many rows for one task, if any has."""
+    keys, count = materialize_counting(crowded_keys(rows, [key], max_rows).select(key))
+    return keys if count else None
 
 
-def split_off(rows: DataFrame, key: str, values: Sequence) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose key is not among the values, and those whose key is, if there are values."""
-    if not values:
+def split_off(rows: DataFrame, large: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows outside the ``large_groups``, and those inside, if there are such groups."""
+    if large is None:
         return rows, None
-    is_listed = F.col(key).isin(list(values))
-    return rows.filter(~is_listed), rows.filter(is_listed)
+    outside, inside = (rows.join(large, large.columns, how) for how in ("anti", "semi"))
+    return outside.select(*rows.columns), inside.select(*rows.columns)
 
 
 def salt_crowded(
@@ -111,11 +106,12 @@ def salt_crowded(
     execution goes by. Rows of ``copied`` are repeated once per slice of their key. Salts come
     from the rows' content, so a retried task assigns the same ones.
     """
-    slices = F.broadcast(
-        crowded_keys(split, keys, rows_per_salt).select(
-            *keys, F.ceil(F.col("count") / rows_per_salt).alias("_slices")
-        )
+    slices = crowded_keys(split, keys, rows_per_salt).select(
+        *keys, F.ceil(F.col("count") / rows_per_salt).alias("_slices")
     )
+    slices, crowded = materialize_counting(slices)
+    if not crowded:
+        return split.withColumn("salt", F.lit(0)), copied.withColumn("salt", F.lit(0))
     count = F.coalesce("_slices", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*split.columns), count)
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))

@@ -12,7 +12,7 @@ from zonescout.operators.components import connected_components
 from zonescout.operators.paths import distances_within
 from zonescout.operators.proximity import within_distance
 from zonescout.operators.sequences import with_next
-from zonescout.operators.skew import large_groups, lookup
+from zonescout.operators.skew import MAX_GROUP_ROWS, large_groups, lookup
 from zonescout.plans import zones as zoning
 from zonescout.plans.features import vertices
 
@@ -22,21 +22,29 @@ CLASS_WEIGHTS = {"motorway": 2.0, "trunk": 2.0, "primary": 2.0}
 _JUNCTION_DEGREE = 3
 
 
-def segments(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
-    """The roads, cut at every node. A missing node removes only the two segments that touch it."""
+def segments(elements: DataFrame, way_nodes: DataFrame, *tags: str) -> DataFrame:
+    """The roads, cut at every node, with the values of any further ``tags``.
+
+    A missing node removes only the two segments that touch it.
+    """
     roads = (
         elements.filter("osm_type = 'way'")
-        .select(F.col("osm_id").alias("way_id"), tag("highway").alias("highway"))
-        .dropna()
+        .select(
+            F.col("osm_id").alias("way_id"), *(tag(key).alias(key) for key in ["highway", *tags])
+        )
+        .filter("highway IS NOT NULL")
     )
-    placed = vertices(roads, elements, way_nodes)
+    # A way too long for one task needs high numbers, so Parquet's statistics skip nearly all rows.
+    far_along = way_nodes.filter(~F.col("seq").between(-MAX_GROUP_ROWS // 4, MAX_GROUP_ROWS // 4))
+    long_ways = large_groups(far_along, "way_id", MAX_GROUP_ROWS // 2)
     return (
-        with_next(placed, "way_id", ["seq"], large_groups(way_nodes, "way_id"))
+        with_next(vertices(roads, elements, way_nodes), "way_id", ["seq"], long_ways)
         .filter("node_id != next.node_id AND latitude IS NOT NULL AND next.latitude IS NOT NULL")
         .selectExpr(
             "way_id",
             "seq",
             "highway",
+            *(f"`{key}`" for key in tags),
             "node_id AS from_node",
             "next.node_id AS to_node",
             "longitude AS lon1",
@@ -58,6 +66,25 @@ def segment_ends(road_segments: DataFrame) -> DataFrame:
     )
 
 
+def node_positions(road_segments: DataFrame) -> DataFrame:
+    """Every position at which a segment ends, with the lowest ``node_id`` there."""
+    ends = segment_ends(road_segments)
+    return ends.groupBy("latitude", "longitude").agg(F.min("node_id").alias("node_id"))
+
+
+def as_edges(road_segments: DataFrame, forward: str = "true", backward: str = "true") -> DataFrame:
+    """The segments for the graph operators; the SQL conditions say which ways each is open."""
+    return road_segments.selectExpr(
+        "from_node AS source",
+        "to_node AS target",
+        "length_m",
+        f"{forward} AS forward",
+        f"{backward} AS backward",
+        "lat1 AS latitude",
+        "lon1 AS longitude",
+    )
+
+
 def length_per_zone(
     road_segments: DataFrame, zones: DataFrame, class_weights: Mapping[str, float] = CLASS_WEIGHTS
 ) -> DataFrame:
@@ -106,7 +133,7 @@ def accessibility(road_segments: DataFrame, zones: DataFrame) -> DataFrame:
 
 def components(road_segments: DataFrame) -> DataFrame:
     """Each road node's connected piece of the network, named by its lowest node, with its size."""
-    edges = _edges(road_segments)
+    edges = as_edges(road_segments)
     labels = connected_components(edges).toDF("node_id", "component_id")
     leaving = edges.groupBy(F.col("source").alias("node_id")).agg(F.expr("sum(length_m) AS metres"))
     sizes = (
@@ -125,11 +152,7 @@ def nearest_nodes(
     Distances are compared to the millimetre, and ties go to the lowest node. ``latitude`` and
     ``longitude`` in the result are the node's.
     """
-    nodes = (
-        segment_ends(road_segments)
-        .groupBy("latitude", "longitude")
-        .agg(F.min("node_id").alias("node_id"))
-    )
+    nodes = node_positions(road_segments)
     places = businesses.select("place_id", "category", "latitude", "longitude")
     closest = """min_by(
         struct(node_id, distance_m, target_latitude AS latitude, target_longitude AS longitude),
@@ -153,11 +176,5 @@ def distances_to_businesses(
         .selectExpr("node_id AS node", "category AS label", "latitude", "longitude")
         .distinct()
     )
-    distances = distances_within(_edges(road_segments), destinations, limit_m)
+    distances = distances_within(as_edges(road_segments), destinations, limit_m)
     return distances.toDF("node_id", "category", "distance_m")
-
-
-def _edges(road_segments: DataFrame) -> DataFrame:
-    return road_segments.selectExpr(
-        "from_node AS source", "to_node AS target", "length_m", "lat1 latitude", "lon1 longitude"
-    )

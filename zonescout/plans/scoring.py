@@ -82,13 +82,17 @@ def with_score(normalized: DataFrame, weights: Weights | None = None) -> DataFra
     return normalized.withColumn("score", F.expr(" + ".join(_TERMS)))
 
 
-def ranking(indicators: DataFrame, zones: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
-    """Every zone's name, score and rank in its city, per category."""
+def with_rank(indicators: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
+    """``zone_id``, ``category``, ``city_id``, ``score`` and ``zone_rank`` of stored indicators."""
     scored = with_score(normalize(indicators), weights)
     ranked = _with_zone_rank(scored, large_groups(indicators, "city_id"))
-    return ranked.join(zones.select("zone_id", "zone_name"), "zone_id").select(
-        "zone_id", "category", "city_id", "zone_name", "score", "zone_rank"
-    )
+    return ranked.select(*_ROW, "score", "zone_rank")
+
+
+def ranking(indicators: DataFrame, zones: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
+    """Every zone's name, score and rank in its city, per category."""
+    named = with_rank(indicators, weights).join(zones.select("zone_id", "zone_name"), "zone_id")
+    return named.select(*_ROW, "zone_name", "score", "zone_rank")
 
 
 def national_ranking(indicators: DataFrame, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
@@ -180,6 +184,13 @@ def rank_stability(normalized: DataFrame, steps: int = 5) -> DataFrame:
     )
 
 
+def rank_by_category_weights(rows: DataFrame, category_weights: DataFrame) -> DataFrame:
+    """Add ``score`` and ``zone_rank`` to stored complete rows, by each category's own weights."""
+    scored = with_score(lookup(rows, category_weights, ["category"]))
+    ranked = _with_zone_rank(scored, large_groups(rows, "city_id"))
+    return ranked.select(*rows.columns, "score", "zone_rank")
+
+
 def compare_with_equal_weights(normalized: DataFrame, category_weights: DataFrame) -> DataFrame:
     """Scores and ranks under each category's own weights, and the places gained on equal ones."""
     rows = complete(normalized)
@@ -241,7 +252,7 @@ def as_geojson(ranked: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _with_zone_rank(scored: DataFrame, large_cities: Sequence[int], *within: str) -> DataFrame:
+def _with_zone_rank(scored: DataFrame, large_cities: DataFrame | None, *within: str) -> DataFrame:
     """Add ``zone_rank`` among the zones of the same city and category; null without a score."""
     levels = scored.withColumn("level", F.expr(_LEVEL))
     ranked = rank_within(levels, [*_MARKET, *within], "level", "zone_rank", large_cities)

@@ -41,9 +41,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize the rows and count them, or those that meet a condition, in the same pass."""
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
-    return materialize(rows.observe(seen, counted)), seen.get["rows"]
+    return _write_counting(rows, new_folder(rows.sparkSession, "table"), where)
+
+
+class LoopState:
+    """The table that a loop carries from step to step; each one removes the one before it."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame, where: str) -> tuple[DataFrame, int]:
+        """Like ``materialize_counting``. The rows may be computed from the present state."""
+        outdated, self._path = self._path, new_folder(rows.sparkSession, "state")
+        written = _write_counting(rows, self._path, F.expr(where))
+        if outdated:
+            files.remove(rows.sparkSession, outdated)
+        return written
 
 
 @contextmanager
@@ -66,6 +79,12 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
+def _write_counting(rows: DataFrame, path: str, where: Column | None) -> tuple[DataFrame, int]:
+    seen = Observation()
+    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
+    return _write(rows.observe(seen, counted), path), seen.get["rows"]
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This application's own folder, which it creates here and removes when it exits."""
     with _lock:
