@@ -72,6 +72,43 @@ def test_ingest_keeps_priced_messages_and_sets_the_others_aside(spark, odd_folde
     assert_rows(unreadable, [(text,) for text in damaged])
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streams.stream_dedup_rents, "distinct_rents"),
+        (streams.stream_daily_rents, "daily_rents"),
+        (streams.stream_upsert_places, "latest_places"),
+        (streams.stream_competitor_counts, "competitor_counts"),
+    ],
+)
+def test_unreadable_messages_go_to_quarantine_once(spark, odd_folder, feed, job, table):
+    day = utc("2025-05-01")
+    good = {
+        "place_id": "a",
+        "fetched_at": day,
+        "category": "gym",
+        "latitude": 31.01,
+        "longitude": 30.01,
+    }
+    number, key = "latitude", "place_id"
+    if "rents" in table:
+        good, number, key = sighting(1, day, day), "area_m2", "ad_id"
+    # The damaged messages are made up for the test.
+    damaged = {
+        json.dumps(
+            good | {number: "45 m"}, default=datetime.isoformat
+        ): "a value has the wrong type",
+        json.dumps(good | {key: None}, default=datetime.isoformat): f"no {key}",
+        '{"cut off": ': "not valid JSON",
+    }
+    tables = [odd_folder] if table == "competitor_counts" else []
+    for batch in [good, *damaged], [good]:
+        feed.deliver(batch)
+        stored = job(spark, *tables, *feed.folders)
+    assert stored.count() == 1
+    assert_rows(spark.read.parquet(f"{feed.output}/{table}_quarantine"), list(damaged.items()))
+
+
 def test_repeats_are_removed_up_to_exactly_seven_days_behind(spark, feed):
     start, long_ago = utc("2025-05-01"), utc("2024-01-01")
     first, newest = sighting(1, start, start), sighting(2, start, start + timedelta(days=7))
@@ -79,6 +116,7 @@ def test_repeats_are_removed_up_to_exactly_seven_days_behind(spark, feed):
         feed.deliver(batch)
         stored = streams.stream_dedup_rents(spark, *feed.folders)
     assert_rows(stored.select("sighting_id"), [(1,), (2,), (3,)])
+    assert stored.columns == [*first, "location_text"]
 
     feed.deliver([sighting(4, start, start + timedelta(days=8))])
     streams.stream_dedup_rents(spark, *feed.folders)
@@ -125,15 +163,15 @@ def test_places_end_in_their_latest_state_in_any_order(spark, feed, ask):
     assert_same_rows(stored, ask(expected))
 
 
-@pytest.mark.parametrize("places_were_stored", [False, True])
+@pytest.mark.parametrize("counts_were_stored", [False, True])
 def test_competitor_counts_survive_a_stop_within_a_batch(
-    spark, odd_folder, feed, ask, monkeypatch, places_were_stored
+    spark, odd_folder, feed, ask, monkeypatch, counts_were_stored
 ):
     merge = MergedTable.merge
 
-    def stop(table, rows):
-        if places_were_stored:
-            merge(table, rows)
+    def stop(table, rows, **notes):
+        if counts_were_stored:
+            merge(table, rows, **notes)
         raise RuntimeError("stopped")
 
     first, second, third = shuffled_sightings(ask)

@@ -2,6 +2,7 @@
 
 The inbox holds files with one JSON message per line or, for directory pages, is a raw folder.
 The output folder must be the same on every start for a job to resume where it stopped.
+Unreadable messages go to a folder named like the job's table, followed by ``_quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from zonescout.sources.landed import read_raw_folder
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
 from zonescout.streaming import directory, places, rents
-from zonescout.streaming.messages import readable_messages
+from zonescout.streaming.messages import Feed
 
 
 def stream_ingest_rents(
@@ -25,7 +26,7 @@ def stream_dedup_rents(
     spark: SparkSession, inbox: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Remove redelivered rent messages without remembering every message for ever."""
-    sightings = readable_messages(spark.readStream.text(inbox), "rent_ads")
+    sightings = Feed.of_messages(spark.readStream.text(inbox), "rent_ads")
     return rents.deduplicate_rents(sightings, OutputFolder(spark, output_dir), every)
 
 
@@ -33,7 +34,7 @@ def stream_daily_rents(
     spark: SparkSession, inbox: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Monitor the rent feed per city and day, setting very late messages aside."""
-    sightings = readable_messages(spark.readStream.text(inbox), "rent_ads")
+    sightings = Feed.of_messages(spark.readStream.text(inbox), "rent_ads")
     return rents.monitor_daily_rents(sightings, OutputFolder(spark, output_dir), every)
 
 
@@ -41,7 +42,7 @@ def stream_upsert_places(
     spark: SparkSession, inbox: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep a table of every business's latest state up to date from its sightings."""
-    sightings = readable_messages(spark.readStream.text(inbox), "place_sightings")
+    sightings = Feed.of_messages(spark.readStream.text(inbox), "place_sightings")
     return places.upsert_places(sightings, OutputFolder(spark, output_dir), every)
 
 
@@ -49,7 +50,7 @@ def stream_competitor_counts(
     spark: SparkSession, input_dir: str, inbox: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep counts per zone and category current as businesses open, move and close."""
-    sightings = readable_messages(spark.readStream.text(inbox), "place_sightings")
+    sightings = Feed.of_messages(spark.readStream.text(inbox), "place_sightings")
     zones = Tables(spark, input_dir)["zones"]
     return places.count_competitors(sightings, zones, OutputFolder(spark, output_dir), every)
 

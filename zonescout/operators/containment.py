@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.operators.skew import never_broadcast
+from zonescout.storage.scratch import materialize
 
 
 class Grid(NamedTuple):
@@ -70,6 +71,29 @@ def first_containing(points: DataFrame, areas: DataFrame, grid: Grid = FINE) ->
     )
 
 
+class AreaIndex:
+    """Areas whose edges are filed once, for the many small batches of points in a stream."""
+
+    def __init__(self, areas: DataFrame, grid: Grid = FINE):
+        (self._key,), self._grid = _keys(areas), grid
+        self._edges = materialize(_edges_by_ray_cells(areas, grid))
+
+    def first_containing(self, points: DataFrame) -> DataFrame:
+        """The distinct points that lie in an area, with the least such area's only key.
+
+        If ``points`` is a small stored table, it is broadcast and no edge is shuffled.
+        """
+        return (
+            _with_ray_cell(points, self._grid)
+            .join(self._edges, F.expr(_RAY_CROSSES_EDGE))
+            .groupBy(*points.columns, self._key)
+            .agg(F.count("*").alias("crossings"))
+            .filter("crossings % 2 = 1")
+            .groupBy(*points.columns)
+            .agg(F.min(self._key).alias(self._key))
+        )
+
+
 def touching(shapes: DataFrame, areas: DataFrame) -> DataFrame:
     """The distinct pairs of a shape and an area that share a point, borders included.
 
@@ -93,12 +117,11 @@ def touching(shapes: DataFrame, areas: DataFrame) -> DataFrame:
 
 def _crossing_counts(points: DataFrame, areas: DataFrame, grid: Grid, how: str) -> DataFrame:
     """How many edges of each nearby area a point's ray crosses; an odd number means inside."""
-    cell = _cell(f"floor(latitude * {grid.rows})", f"floor(longitude * {grid.columns})")
     # A sum of floats can differ in its last bit when a lost task is redone, so no such column
     # may decide where a row goes.
     labels = [name for name, data_type in points.dtypes if data_type not in ("float", "double")]
     return (
-        points.selectExpr("*", f"{cell} AS ray_cell")
+        _with_ray_cell(points, grid)
         .join(_edges_by_ray_cells(areas, grid), F.expr(_RAY_CROSSES_EDGE), how)
         # One shuffle by point serves this grouping and the callers' grouping by point alone.
         .repartition("latitude", "longitude", *labels)
@@ -107,6 +130,11 @@ def _crossing_counts(points: DataFrame, areas: DataFrame, grid: Grid, how: str)
     )
 
 
+def _with_ray_cell(points: DataFrame, grid: Grid) -> DataFrame:
+    cell = _cell(f"floor(latitude * {grid.rows})", f"floor(longitude * {grid.columns})")
+    return points.selectExpr("*", f"{cell} AS ray_cell")
+
+
 def _edges_by_ray_cells(areas: DataFrame, grid: Grid) -> DataFrame:
     """Each edge under the cells from which a ray can reach it.
 

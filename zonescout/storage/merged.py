@@ -1,6 +1,7 @@
 """A stored table that batches are merged into without rewriting all of it each time."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,9 @@ from zonescout.storage.datasets import Dataset, Version
 class MergedTable(Dataset):
     """A full version plus the batches stored since, which ``combine`` reduces to a row per key.
 
-    ``combine`` must not care how its input is ordered, split or repeated, as is true of "keep
-    each key's newest row". Merging a batch twice then changes nothing. Once ``max_parts``
-    versions are in use, the next merge folds them into a new full one.
+    ``combine`` must not care how its input is ordered or split. If it does not mind repeats either,
+    as "keep each key's newest row" does not, then merging a batch twice changes nothing. Once
+    ``max_parts`` versions are in use, the next merge folds them into a new full one.
     """
 
     def __init__(
@@ -27,16 +28,16 @@ class MergedTable(Dataset):
         self._combine = combine
         self._max_parts = max_parts
 
-    def reset(self, rows: DataFrame) -> Version:
+    def reset(self, rows: DataFrame, **notes: Any) -> Version:
         """Replace the table's content by the combined rows."""
-        return self.publish(self._combine(rows))
+        return self.publish(self._combine(rows), **notes)
 
-    def merge(self, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, **notes: Any) -> None:
         self.prune()
         if len(self.in_use()) < self._max_parts:
-            self.publish(self._combine(rows), partial=True)
+            self.publish(self._combine(rows), partial=True, **notes)
         else:
-            self.reset(self.parts().unionByName(rows))
+            self.reset(self.parts().unionByName(rows), **notes)
 
     def parts(self) -> DataFrame:
         """The stored rows before they are combined, for readers that want only some keys."""

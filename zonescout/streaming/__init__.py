@@ -1,7 +1,7 @@
 """The cleaning and counting steps on Structured Streaming.
 
-Each function takes a streaming DataFrame from any source and an output folder, which also holds
+Each function takes a stream from any source and an output folder, which also holds
 its checkpoints: started again on that folder, it resumes without losing or doubling a row. With
 ``every``, such as '1 minute', it runs until it is stopped. Without, it works off what has
-arrived and returns the stored result.
+arrived and returns the stored result. Messages that cannot be read are kept, with a reason.
 """

@@ -1,10 +1,16 @@
 """JSON messages in a ``value`` column, as the Kafka and the text source deliver them."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from zonescout.functions.columns import evaluated_once
+from zonescout.sources.responses import is_json
 from zonescout.sources.tables import SCHEMAS
+from zonescout.storage.datasets import OutputFolder
+from zonescout.streaming import runner
 
 # The fields without which a message of each feed cannot be used.
 _REQUIRED = {
@@ -13,20 +19,41 @@ _REQUIRED = {
 }
 
 
+class Feed(NamedTuple):
+    """A stream of an input table's ``rows``, and of the messages that did not give one."""
+
+    rows: DataFrame
+    rejected: DataFrame | None = None
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame, table: str) -> Self:
+        parsed = parse_messages(messages, table)
+        return cls(
+            parsed.filter("unreadable IS NULL").drop("unreadable", "reason"),
+            parsed.filter("unreadable IS NOT NULL").selectExpr("unreadable AS message", "reason"),
+        )
+
+    def quarantine(self, output: OutputFolder, stream: str) -> dict[str, DataStreamWriter]:
+        """For ``runner.run``: what appends the rejected messages to ``<stream>_quarantine``."""
+        name = f"{stream}_quarantine"
+        if self.rejected is None:
+            return {}
+        return {name: runner.appending(self.rejected, output.path(name))}
+
+
 def parse_messages(messages: DataFrame, table: str) -> DataFrame:
-    """The columns of an input table, and in ``unreadable`` the text of a message without them."""
+    """The columns of an input table, or else the text in ``unreadable``, with a ``reason``."""
     text = F.col("value").cast("string")
     schema, options = f"{SCHEMAS[table]}, broken string", {"columnNameOfCorruptRecord": "broken"}
-    is_unusable = " OR ".join(["broken IS NOT NULL", *(f"{c} IS NULL" for c in _REQUIRED[table])])
+    missing = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in _REQUIRED[table]))
+    fault = F.when(is_json("text"), "a value has the wrong type").otherwise("not valid JSON")
+    lack = F.when(missing != "", F.concat(F.lit("no "), missing))
+    reason = F.when(F.isnotnull("broken"), fault).otherwise(lack)
     return (
         messages.select(text.alias("text"))
         .withColumn("message", evaluated_once(F.from_json("text", schema, options)))
         .select("text", "message.*")
-        .withColumn("unreadable", F.expr(f"IF({is_unusable}, coalesce(text, ''), NULL)"))
+        .withColumn("reason", reason)
+        .withColumn("unreadable", F.expr("nvl2(reason, coalesce(text, ''), NULL)"))
         .drop("text", "broken")
     )
-
-
-def readable_messages(messages: DataFrame, table: str) -> DataFrame:
-    """The messages that can be read, in the columns of an input table; the rest are left out."""
-    return parse_messages(messages, table).filter("unreadable IS NULL").drop("unreadable")

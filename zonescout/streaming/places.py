@@ -1,28 +1,35 @@
 """Business sightings as a stream, in any order: the latest state of each, and counts per zone."""
 
+from collections.abc import Iterator
+from functools import cached_property
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from zonescout.operators.containment import AreaIndex
 from zonescout.operators.parameters import small_table
-from zonescout.plans import businesses
+from zonescout.operators.skew import thin_out
+from zonescout.plans.businesses import is_trading
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
 from zonescout.storage.scratch import materialized
 from zonescout.streaming import runner
+from zonescout.streaming.messages import Feed
 
 _DETAILS = ["fetched_at", "place_name", "category", "latitude", "longitude", "business_status"]
+_STANDING = "category string, latitude double, longitude double"
 
 
-def upsert_places(
-    sightings: DataFrame, output: OutputFolder, every: str | None = None
-) -> DataFrame:
+def upsert_places(sightings: Feed, output: OutputFolder, every: str | None = None) -> DataFrame:
     """Keep every place's newest sighting, and when it was ``first_seen``, in ``latest_places``."""
-    rows = sightings.selectExpr("place_id", "fetched_at AS first_seen", *_DETAILS)
+    rows = sightings.rows.selectExpr("place_id", "fetched_at AS first_seen", *_DETAILS)
     table = latest_places(output)
     if table.current() is None:
         table.reset(runner.none_of(rows))
     writer = rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
-    runner.run(output, every, latest_places=writer)
+    runner.run(output, every, latest_places=writer, **sightings.quarantine(output, "latest_places"))
     return table.read()
 
 
@@ -32,60 +39,83 @@ def latest_places(output: OutputFolder) -> MergedTable:
 
 
 def count_competitors(
-    sightings: DataFrame, zones: DataFrame, output: OutputFolder, every: str | None = None
+    sightings: Feed, zones: DataFrame, output: OutputFolder, every: str | None = None
 ) -> DataFrame:
-    """Keep the number of businesses per zone and category current in ``competitor_counts``."""
-    counts = CompetitorCounts(zones, output)
-    runner.run(output, every, competitor_counts=sightings.writeStream.foreachBatch(counts.apply))
-    return counts.read()
+    """Keep the number of businesses per zone and category current in ``competitor_counts``.
 
+    The work of a batch follows its own size. The state store knows where each place counts, the
+    zones' edges are prepared once, and only the changes to the counts are written.
+    """
+    counter = _Counter(zones, output)
+    writer = _moves(sightings.rows).writeStream.foreachBatch(counter.add)
+    quarantine = sightings.quarantine(output, "competitor_counts")
+    runner.run(output, every, competitor_counts=writer, **quarantine)
+    return competitor_counts(output).read()
 
-class CompetitorCounts:
-    """Stored counts that each batch adjusts for the places that it opens, moves or closes."""
 
-    def __init__(self, zones: DataFrame, output: OutputFolder):
-        self._zones = zones
-        self._counts = output["competitor_counts"]
-        self._places = MergedTable(
-            output.spark, output.path("counted_places"), businesses.latest_sightings
-        )
+def competitor_counts(output: OutputFolder) -> MergedTable:
+    """The table that ``count_competitors`` maintains; counts that fall to zero leave it."""
+    return MergedTable(output.spark, output.path("competitor_counts"), _summed)
+
 
-    def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        """Count one batch.
-
-        The counts are published first, with the batch's id, and the places after them. If the
-        batch comes again after a stop between the two, only the second step is repeated.
-        """
-        self._counts.prune()
-        current = self._counts.current()
-        with materialized(businesses.states(sightings, self._zones)) as arrived:
-            if current is None or current.notes["batch_id"] != batch_id:
-                counts = (
-                    self.read()
-                    .union(self._changes(arrived).filter("zone_id IS NOT NULL"))
-                    .groupBy("zone_id", "category")
-                    .agg(F.sum("businesses").alias("businesses"))
-                )
-                self._counts.publish(counts.filter("businesses > 0"), batch_id=batch_id)
-            self._places.merge(arrived)
-
-    def read(self) -> DataFrame:
+class _Counter:
+    def __init__(self, zones: DataFrame, output: OutputFolder):
+        self._zones, self._counts = zones, competitor_counts(output)
         if self._counts.current() is None:
             schema = "zone_id bigint, category string, businesses bigint"
-            return small_table(self._counts.spark, [], schema)
-        return self._counts.read()
-
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        """Plus one where each newer sighting puts its place, and minus one where it was."""
-        if self._places.current() is None:
-            return arrived.selectExpr("zone_id", "category", "1")
-        known = businesses.latest_sightings(self._places.parts().join(arrived, "place_id", "semi"))
-        return (
-            arrived.join(known.selectExpr("place_id", "struct(*) AS old"), "place_id", "left")
-            .filter("old IS NULL OR fetched_at > old.fetched_at")
-            .selectExpr("stack(2, zone_id, category, 1, old.zone_id, old.category, -1)")
-            .toDF("zone_id", "category", "businesses")
+            self._counts.reset(small_table(output.spark, [], schema))
+
+    @cached_property
+    def _index(self) -> AreaIndex:
+        return AreaIndex(self._zones.selectExpr("zone_id", "boundary AS shape"))
+
+    def add(self, moves: DataFrame, batch_id: int) -> None:
+        """A batch that comes again after a stop is computed for the state, but not added."""
+        net = moves.groupBy("category", "latitude", "longitude").agg(F.expr("sum(change) change"))
+        with materialized(net.filter("change != 0")) as changes:
+            if self._counts.current().notes.get("batch_id") != batch_id:
+                located = self._index.first_containing(changes)
+                counted = located.selectExpr("zone_id", "category", "change AS businesses")
+                self._counts.merge(counted, batch_id=batch_id)
+
+
+def _moves(sightings: DataFrame) -> DataFrame:
+    """A ``change`` of 1 where a newer sighting puts its place, and of -1 where it was."""
+    standing = F.when(is_trading(), F.to_json(F.struct("category", "latitude", "longitude")))
+    at = F.unix_micros("fetched_at").alias("at")
+    seen = sightings.select("place_id", at, standing.otherwise("").alias("standing"))
+    moved = (
+        thin_out(seen, "place_id", latest="at")
+        .groupBy("place_id")
+        .applyInPandasWithState(
+            _follow_place,
+            outputStructType="before string, after string",
+            stateStructType="at bigint, standing string",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
+    )
+    return (
+        moved.selectExpr("stack(2, before, -1, after, 1) AS (standing, change)")
+        .filter("standing != ''")
+        .select(F.inline(F.array(F.from_json("standing", _STANDING))), "change")
+    )
+
+
+def _follow_place(
+    _, sightings: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    at, standing = max(max(zip(some["at"], some["standing"], strict=True)) for some in sightings)
+    known_at, before = state.getOption or (at - 1, "")
+    if at > known_at:
+        state.update((at, standing))
+        if standing != before:
+            yield pd.DataFrame({"before": [before], "after": [standing]})
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    totals = changes.groupBy("zone_id", "category").agg(F.sum("businesses").alias("businesses"))
+    return totals.filter("businesses != 0")
 
 
 def _first_and_latest(rows: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.dates import utc_day
 from zonescout.operators.groups import latest_per_key
-from zonescout.operators.skew import thin_out_copies
+from zonescout.operators.skew import thin_out
 from zonescout.plans import locations, rents
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
 from zonescout.streaming import runner
-from zonescout.streaming.messages import parse_messages
+from zonescout.streaming.messages import Feed, parse_messages
 
 PATIENCE = timedelta(days=7)
 
@@ -38,7 +38,7 @@ def ingest_rents(
 
 
 def deduplicate_rents(
-    sightings: DataFrame,
+    sightings: Feed,
     output: OutputFolder,
     every: str | None = None,
     patience: timedelta = PATIENCE,
@@ -48,13 +48,18 @@ def deduplicate_rents(
     Messages may be out of order by up to ``patience``; those sent longer before the newest one
     are forgotten, which bounds the state.
     """
-    distinct, folder = _once(sightings, "sent_at", patience), output.path("distinct_rents")
-    runner.run(output, every, distinct_rents=runner.appending(distinct, folder))
-    return runner.appended(sightings, folder)
+    rows = sightings.rows.select(
+        "sighting_id", "ad_id", "city_id", "scraped_at", "sent_at", "rent_text", "location_text"
+    )
+    folder = output.path("distinct_rents")
+    quarantine = sightings.quarantine(output, "distinct_rents")
+    distinct = runner.appending(_once(rows, "sent_at", patience), folder)
+    runner.run(output, every, distinct_rents=distinct, **quarantine)
+    return runner.appended(rows, folder)
 
 
 def monitor_daily_rents(
-    sightings: DataFrame,
+    sightings: Feed,
     output: OutputFolder,
     every: str | None = None,
     patience: timedelta = PATIENCE,
@@ -66,9 +71,9 @@ def monitor_daily_rents(
     """
     delay = F.unix_micros("sent_at") - F.unix_micros("scraped_at")
     is_late = delay > patience // timedelta(microseconds=1)
-    late = _once(sightings.filter(is_late), "sent_at", patience)
+    late = _once(sightings.rows.filter(is_late), "sent_at", patience)
     # A crawler whose clock runs ahead must not push the watermark past the rows of the others.
-    on_time = rents.with_rent(sightings.filter(~is_late)).select(
+    on_time = rents.with_rent(sightings.rows.filter(~is_late)).select(
         "sighting_id",
         "city_id",
         utc_day("scraped_at").alias("scrape_day"),
@@ -96,6 +101,7 @@ def monitor_daily_rents(
             lambda changed, _: table.merge(changed)
         ),
         late_rents=runner.appending(late, output.path("late_rents")),
+        **sightings.quarantine(output, "daily_rents"),
     )
     return daily_rents(output)
 
@@ -119,7 +125,7 @@ def daily_rents(output: OutputFolder) -> DataFrame:
 def _once(sightings: DataFrame, event_time: str, patience: timedelta) -> DataFrame:
     # Spark drops a row that is exactly on the watermark, hence the extra second.
     delay = f"{int(patience.total_seconds()) + 1} seconds"
-    thinned = thin_out_copies(sightings, "sighting_id")
+    thinned = thin_out(sightings, "sighting_id")
     return thinned.withWatermark(event_time, delay).dropDuplicates(["sighting_id", event_time])
 
 
