@@ -1,31 +1,38 @@
 """K-Means for many groups at once, such as the businesses of every city.
 
-MLlib fits one model per job, which does not suit thousands of groups. Here every group is seeded
-in parallel by k-means++ on a bounded number of its distinct points. For most groups those are
-all of them and the fit is then final. Larger groups go on with Lloyd steps over all their points,
-run as Spark aggregations.
+MLlib fits one model per job, which does not suit thousands of groups. Here a step tallies all
+points of a group under the centres of several restarts, and moves the centres to the means. While a
+restart is short of centres, at its start or after a cluster has emptied, the step also draws one
+more from all points, with odds by squared distance as in k-means++.
+
+Tallies add up over any division of the points. So a large group is tallied in slices by many tasks,
+and one that is a single slice takes its steps without leaving the task, with the same result.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.operators.groups import top_per_group
-from zonescout.operators.skew import lookup
-from zonescout.shipping import ship_with_tasks
-from zonescout.storage.scratch import materialize_counting
+from zonescout.operators.skew import large_groups, lookup, split_off
+from zonescout.storage.scratch import LoopState, materialize, materialize_counting
+
+log = logging.getLogger(__name__)
 
-ship_with_tasks(__name__)
+RESTARTS = 10
+MAX_STEPS = 200
+POINTS_PER_SLICE = 50_000
 
-SEED_POINTS = 1_000
+# A fit is settled once no more than this share of its points has a closer mean than its own.
+SETTLED_SHARE = 0.01
 
-_RESTARTS = 10
-_MAX_STEPS = 100
-# A group is settled once a Lloyd step moves no more than this share of its points.
-_SETTLED_SHARE = 0.01
+_FIT = "centres array<double>, previous array<double>, best int, settled boolean"
+_TALLY = "slice long, centres array<double>, previous array<double>, tally array<double>"
 
 
 def kmeans_per_group(
@@ -34,137 +41,178 @@ def kmeans_per_group(
     row_id: str,
     axes: Sequence[str],
     k: int,
-    seed_points: int = SEED_POINTS,
+    max_steps: int = MAX_STEPS,
+    points_per_slice: int = POINTS_PER_SLICE,
 ) -> DataFrame:
     """Add ``cluster``, from 1, dividing each group by the non-null coordinates in ``axes``.
 
-    A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer. The result
-    does not depend on the order of the rows. ``rows`` should be a stored table.
+    A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer. Groups that
+    have not settled ``max_steps`` after their seeding keep their best fit, and a warning counts
+    them. The result does not depend on the order of the rows. ``rows`` should be a stored table.
+    """
+    if min(k, max_steps) < 1:
+        raise ValueError("k and max_steps must be positive")
+    lot = F.min(F.shiftrightunsigned(F.xxhash64(row_id), 12)).alias("lot")
+    distinct = rows.groupBy(F.col(group).alias("key"), *axes).agg(lot, F.count("*").alias("weight"))
+    point = F.array("lot", "weight", *axes).cast("array<double>")
+    points = materialize(distinct.select("key", "lot", point.alias("point")))
+    start, steps = _Fit.empty(k, len(axes)), k + max_steps
+
+    small, large = split_off(points, large_groups(points, "key", points_per_slice))
+    fits = _fit_in_place(small, start, steps)
+    if large is not None:
+        fits = fits.union(_fit_in_slices(large, start, steps, points_per_slice))
+    best = F.slice("previous", F.col("best") * k * len(axes) + 1, k * len(axes)).alias("_centres")
+    chosen = fits.select(F.col("key").alias(group), best, "settled")
+    chosen, unsettled = materialize_counting(chosen, ~F.col("settled"))
+    if unsettled:
+        log.warning("K-Means has not settled for %d groups after %d steps", unsettled, max_steps)
+    fitted = lookup(rows, chosen.drop("settled"), [group])
+    return fitted.withColumn("cluster", _nearest("_centres", axes, k)).drop("_centres")
+
+
+class _Fit(NamedTuple):
+    """Centres as ``[restart, cluster, axis]``, infinite where one is missing.
+
+    The result so far is the ``previous`` centres of the ``best`` restart. If the fit is
+    ``settled``, those are the centres whose clusters passed the test.
     """
-    fits, unsettled = materialize_counting(
-        _seed(rows, group, row_id, axes, k, seed_points), ~F.col("settled")
+
+    centres: np.ndarray
+    previous: np.ndarray
+    best: int = 0
+    settled: bool = False
+
+    @classmethod
+    def empty(cls, k: int, axes: int) -> Self:
+        missing = np.full((RESTARTS, k, axes), np.inf)
+        return cls(missing, missing)
+
+    def read(self, row: pa.Table | pa.RecordBatch) -> Self:
+        """The centres in a row that ``as_row`` made of a fit of this shape."""
+        return _Fit(*(_numbers(row[n][:1]).reshape(self.centres.shape) for n in self._fields[:2]))
+
+    def as_row(self, key: pa.ChunkedArray) -> pa.Table:
+        values = self.centres.ravel(), self.previous.ravel(), np.int32(self.best), self.settled
+        return pa.table([key[:1], *([value] for value in values)], names=["key", *self._fields])
+
+    def tally(self, points: np.ndarray) -> np.ndarray:
+        """Two halves per restart and cluster, from rows of lot, weight and position.
+
+        The first adds up: distinct points, weight, cost, weight that has moved, and moments. The
+        second is the cluster's draw: the least waiting time and, at its end, that point's position.
+        """
+        lot, weight, position = points[:, 0].astype(np.uint64), points[:, 1], points[:, 2:]
+        restarts, k, axes = self.centres.shape
+        result = np.zeros((restarts, k, 2, 4 + axes))
+        result[:, :, 1, 0] = np.inf
+        for restart in range(restarts):
+            centres, previous = self.centres[restart], self.previous[restart]
+            gaps = _squared_distances(position, centres)
+            cluster, known = gaps.argmin(axis=0), np.isfinite(centres[:, 0]).sum()
+            cost = weight * gaps.min(axis=0) if known else weight
+            moved = weight * (cluster != _squared_distances(position, previous).argmin(axis=0))
+            terms = np.ones(len(lot)), weight, cost, moved, *(weight * position.T)
+            result[restart, :, 0] = np.transpose([np.bincount(cluster, term, k) for term in terms])
+
+            wait = _exponential(lot, restart + restarts * known) / np.maximum(cost, 1e-300)
+            np.minimum.at(result[restart, :, 1, 0], cluster, wait)
+            first = np.flatnonzero(wait == result[restart, cluster, 1, 0])
+            result[restart, cluster[first], 1, 4:] = position[first]
+        return result
+
+    def advanced(self, tallies: np.ndarray) -> Self:
+        """The fit after one step, given the tallies of all slices."""
+        sums, draws = tallies[..., 0, :].sum(axis=0), tallies[..., 1, :]
+        draws = np.take_along_axis(draws, draws[..., :1].argmin(axis=0)[None], axis=0)[0]
+        members, weight, cost, moved = np.moveaxis(sums[..., :4], -1, 0)
+        is_kept = (members > 0) & np.isfinite(self.centres[..., 0])
+        # A lone point is its own mean exactly, and is never drawn a second time.
+        means = sums[..., 4:] / np.maximum(weight, 1)[..., None]
+        means = np.where(members[..., None] > 1, means, draws[..., 4:])
+        wait = np.where(is_kept & (members == 1), np.inf, draws[..., 0])
+
+        centres = np.full_like(self.centres, np.inf)
+        is_short = ~is_kept.all(axis=1) & np.isfinite(wait.min(axis=1))
+        for restart, kept in enumerate(is_kept):
+            centres[restart, : kept.sum()] = means[restart, kept]
+            if is_short[restart]:
+                centres[restart, kept.sum()] = draws[restart, wait[restart].argmin(), 4:]
+
+        best = np.lexsort((cost.sum(axis=1).astype(np.float32), is_short))[0]
+        was_whole = np.isfinite(self.previous[best, :, 0]).sum() == is_kept[best].sum()
+        is_calm = moved[best].sum() <= SETTLED_SHARE * weight[best].sum()
+        settled = bool(was_whole and is_calm and not is_short.any())
+        return _Fit(centres, self.previous if settled else self.centres, best, settled)
+
+
+def _fit_in_place(points: DataFrame, start: _Fit, steps: int) -> DataFrame:
+    def run(group: pa.Table) -> pa.Table:
+        own, fit = _numbers(group.sort_by("lot")["point"]), start
+        for _ in range(steps):
+            if not fit.settled:
+                fit = fit.advanced(fit.tally(own)[None])
+        return fit.as_row(group["key"])
+
+    return points.groupBy("key").applyInArrow(run, f"key {points.dtypes[0][1]}, {_FIT}")
+
+
+def _fit_in_slices(points: DataFrame, start: _Fit, steps: int, points_per_slice: int) -> DataFrame:
+    counts = points.groupBy("key").agg(F.ceil(F.count("*") / points_per_slice).alias("slices"))
+    slices = materialize(
+        lookup(points, counts, ["key"])
+        .groupBy("key", F.expr("lot % slices AS slice"))
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
     )
-    for step in range(1, _MAX_STEPS + 1):
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
+            tallied = start.read(row).tally(_numbers(row["points"].flatten()))
+            yield row.drop_columns("points").append_column("tally", pa.array([tallied.ravel()]))
+
+    def advance(group: pa.Table) -> pa.Table:
+        tallies = _numbers(group.sort_by("slice")["tally"])
+        shape = len(group), *start.centres.shape[:2], 2, -1
+        return start.read(group).advanced(tallies.reshape(shape)).as_row(group["key"])
+
+    key, missing = f"key {points.dtypes[0][1]}", F.array_repeat(F.lit(np.inf), start.centres.size)
+    state = LoopState()
+    fits = counts.select("key", missing, missing, F.lit(0), F.lit(False)).toDF("key", *_Fit._fields)
+    for _ in range(steps):
+        running = fits.filter("NOT settled").select("key", "centres", "previous")
+        tallies = lookup(slices, running, ["key"], "inner").mapInArrow(tally, f"{key}, {_TALLY}")
+        advanced = tallies.groupBy("key").applyInArrow(advance, f"{key}, {_FIT}")
+        fits, unsettled = state.replace(advanced.union(fits.filter("settled")), "NOT settled")
         if not unsettled:
             break
-        stepped = _lloyd_step(rows, fits, group, axes, k, is_last=step == _MAX_STEPS)
-        fits, unsettled = materialize_counting(stepped, ~F.col("settled"))
-    fitted = lookup(rows, fits.select(group, "centres"), [group])
-    return fitted.withColumn("cluster", _nearest("centres", axes, k)).drop("centres")
+    return fits
 
 
-def _seed(
-    rows: DataFrame, group: str, row_id: str, axes: Sequence[str], k: int, seed_points: int
-) -> DataFrame:
-    """Each group's first ``centres``; points are chosen by priority, weight over a uniform hash."""
-    points = (
-        rows.groupBy(group, *axes)
-        .agg(F.count("*").alias("weight"), F.min(F.xxhash64(row_id)).alias("lot"))
-        .withColumn("priority", F.expr("weight * 1e9 / (pmod(lot, 1000000000) + 1)"))
-    )
-    group_type = rows.schema[group].dataType.simpleString()
+def _numbers(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
-    def fit(chosen: pa.Table) -> pa.Table:
-        return _fit_group(chosen, group, axes, k, seed_points)
 
-    return (
-        top_per_group(points, [group], [F.desc("priority"), "lot"], seed_points, "position")
-        .groupBy(group)
-        .applyInArrow(fit, f"{group} {group_type}, centres array<array<double>>, settled boolean")
-        .withColumn("previous", F.lit(None).cast("array<array<double>>"))
+def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(
+        np.square(own - theirs[:, None]) for own, theirs in zip(positions.T, centres.T, strict=True)
     )
 
 
-def _lloyd_step(
-    rows: DataFrame, fits: DataFrame, group: str, axes: Sequence[str], k: int, is_last: bool
-) -> DataFrame:
-    """Move the centres of unsettled groups to the means of their points.
-
-    A group settles only on centres that this or the last step has seen to be non-empty.
-    """
-    stayed = F.equal_null("cluster", _nearest("previous", axes, k))
-    means = (
-        lookup(rows, fits.filter("NOT settled"), [group], "inner")
-        .withColumn("cluster", _nearest("centres", axes, k))
-        .groupBy(group, "cluster")
-        .agg(
-            F.array(*map(F.avg, axes)).alias("mean"),
-            F.count_if(~stayed).alias("moved"),
-            F.count("*").alias("points"),
-        )
-        .groupBy(group)
-        .agg(
-            F.expr("sort_array(collect_list(struct(cluster, mean))).mean AS means"),
-            F.expr(f"{is_last} OR sum(moved) <= {_SETTLED_SHARE} * sum(points) AS calm"),
-        )
-    )
-    emptied = "size(means) < size(centres)"
-    return fits.join(means, group, "left").selectExpr(
-        group,
-        f"CASE WHEN settled THEN centres WHEN {emptied} THEN coalesce(previous, centres)"
-        " WHEN calm THEN centres ELSE means END AS centres",
-        f"settled OR {emptied} OR calm AS settled",
-        "centres AS previous",
-    )
+def _exponential(lots: np.ndarray, turn: int) -> np.ndarray:
+    """A waiting time hashed from each lot. Once divided by odds, the least is a fair draw."""
+    bits = lots + np.uint64(int(turn) % 4096 << 52)
+    for _ in range(3):
+        bits = (bits ^ bits >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
 
 
 def _nearest(centres: str, axes: Sequence[str], k: int) -> Column:
-    """The position, from 1, of the closest of up to ``k`` centres."""
+    """The position, from 1, of the closest of ``k`` centres in a flat array."""
 
     def squared_distance(centre: int) -> str:
-        gaps = (f"{axis} - get({centres}, {centre})[{n}]" for n, axis in enumerate(axes))
+        gaps = (f"{axis} - {centres}[{centre * len(axes) + n}]" for n, axis in enumerate(axes))
         return " + ".join(f"({gap}) * ({gap})" for gap in gaps)
 
     distances = f"array({', '.join(map(squared_distance, range(k)))})"
     return F.expr(f"int(array_position({distances}, array_min({distances})))")
-
-
-def _fit_group(
-    rows: pa.Table, group: str, axes: Sequence[str], k: int, seed_points: int
-) -> pa.Table:
-    rows = rows.sort_by("position")
-    points = np.column_stack([rows[axis].to_numpy() for axis in axes])
-    weights = rows["weight"].to_numpy().astype(float)
-    has_all_points = len(rows) < seed_points
-    if not has_all_points:
-        # A chosen point also stands for those that were passed over.
-        weights = np.maximum(weights, rows["priority"][-1].as_py())
-    random = np.random.default_rng(0)
-    fits = [
-        _converge(points, weights, _spread_centres(points, weights, k, random))
-        for _ in range(_RESTARTS)
-    ]
-    centres = min(fits, key=lambda fit: fit[0])[1]
-    in_order = sorted(centres.tolist(), key=lambda centre: np.round(centre, 6).tolist())
-    return pa.table(
-        {group: rows[group].slice(0, 1), "centres": [in_order], "settled": [has_all_points]}
-    )
-
-
-def _spread_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++: draw each centre with odds by its squared distance from those drawn before."""
-    chosen, odds, gap = [], weights, np.inf
-    while len(chosen) < k and odds.any():
-        running = np.cumsum(odds)
-        chosen.append(points[np.searchsorted(running, random.random() * running[-1], "right")])
-        gap = np.minimum(gap, np.square(points - chosen[-1]).sum(axis=1))
-        odds = weights * gap
-    return np.array(chosen)
-
-
-def _converge(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Lloyd's algorithm; gives the cost and centres of its last state without an empty cluster."""
-    best = np.inf, centres
-    for _ in range(_MAX_STEPS):
-        gaps = np.square(points - centres[:, None]).sum(axis=2)
-        shares = (gaps.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-        cost, sizes = gaps.min(axis=0) @ weights, shares.sum(axis=1)
-        if cost >= best[0] or not sizes.all():
-            break
-        best = cost, centres
-        centres = shares @ points / sizes[:, None]
-    return best
