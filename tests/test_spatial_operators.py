@@ -128,6 +128,23 @@ def test_boxes_count_a_crowd_exactly_without_listing_its_pairs(spark):
     assert covers.count() < sum(map(len, near)) / 10
 
 
+def test_one_hotspot_adds_no_work_for_the_rest_of_the_map(spark, monkeypatch):
+    rng = random.Random(7)
+    positions = scatter(rng, 300, 31, 30, 2) + scatter(rng, 3_000, 40, 10, 20_000)
+    rows = [(n, 1, *position) for n, position in enumerate(positions)]
+    sites = materialize(spark.createDataFrame(rows, f"site int, weight bigint, {POSITION}"))
+    stored = []
+    monkeypatch.setattr(
+        "zonescout.operators.neighbourhoods.materialize",
+        lambda rows: stored.append(materialize(rows)) or stored[-1],
+    )
+    covers = neighbourhoods(sites, 200, [], max_sites=16)
+    weights = covers.filter("site < 300").groupBy("site").sum("other_weight")
+    assert_rows(weights, [(site, 300) for site in range(300)])
+    assert stored
+    assert all(table.filter("latitude > 32").isEmpty() for table in stored)
+
+
 def test_dense_clusters_are_the_same_with_and_without_boxes(spark):
     rng = random.Random(4)
     positions = [p for step in range(6) for p in scatter(rng, 40, 31, 30 + step / 150, 110)]
@@ -157,22 +174,23 @@ def test_components_of_long_chains_and_a_hub_across_many_stretches(spark, settin
     assert_rows(connected_components(table, edges_per_stretch=100), expected)
 
 
+@pytest.mark.parametrize("every_node", [1, 7])
 @pytest.mark.parametrize("max_edges", [10_000, 150])
-def test_road_distances_equal_dijkstra(spark, max_edges):
+def test_road_distances_equal_dijkstra(spark, max_edges, every_node):
     rng = random.Random(6)
     at = {30 * y + x: (31 + y / 400, 30 + x / 300) for y in range(8) for x in range(30)}
     neighbours = [(n, n + step) for n in at for step in (1, 30) if n + step in at]
     edges = [
-        (a, b, haversine(*at[a], *at[b]) * rng.uniform(1, 1.5), *at[a])
+        (a, b, haversine(*at[a], *at[b]) * rng.uniform(1, 1.5), a % 5 > 0, b % 7 > 0, *at[a])
         for a, b in neighbours
         if rng.random() < 0.8
     ]
     starts = [(node, label, *at[node]) for label in "xy" for node in rng.sample(sorted(at), 5)]
 
     arcs, settled = defaultdict(list), {}
-    for a, b, length, *_ in edges:
-        arcs[a].append((b, length))
-        arcs[b].append((a, length))
+    for a, b, length, forward, backward, *_ in edges:
+        arcs[a] += [(b, length)] * forward
+        arcs[b] += [(a, length)] * backward
     waiting = sorted((0.0, node, label) for node, label, *_ in starts)
     while waiting:
         distance, node, label = heapq.heappop(waiting)
@@ -181,10 +199,13 @@ def test_road_distances_equal_dijkstra(spark, max_edges):
             for other, length in arcs[node]:
                 heapq.heappush(waiting, (distance + length, other, label))
 
+    edge = "source bigint, target bigint, length_m double, forward boolean, backward boolean"
+    ends = [(node, *at[node]) for node in at if node % every_node == 0]
     found = distances_within(
-        spark.createDataFrame(edges, f"source bigint, target bigint, length_m double, {POSITION}"),
+        spark.createDataFrame(edges, f"{edge}, {POSITION}"),
         spark.createDataFrame(starts, f"node bigint, label string, {POSITION}"),
         1200,
         max_edges,
+        spark.createDataFrame(ends, f"node bigint, {POSITION}") if every_node > 1 else None,
     )
-    assert_rows(found, [(*key, distance) for key, distance in settled.items()])
+    assert_rows(found, [(*key, far) for key, far in settled.items() if key[0] % every_node == 0])

@@ -3,10 +3,12 @@
 Counting or linking neighbours in a hotspot of n sites does not need its n² pairs. Sites are
 summarized in nested boxes: a box wholly within reach of a site is taken as one weighted
 neighbour, a box wholly out of reach is skipped, and only a box astride the radius is opened.
+Only crowded boxes are divided further, so one hotspot adds no work for the rest of the map.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from zonescout.functions.geometry import KM_PER_DEGREE, distance_m
 from zonescout.operators.components import connected_components
 from zonescout.operators.proximity import within_distance
-from zonescout.operators.skew import crowded_keys, lookup, never_broadcast
+from zonescout.operators.skew import lookup, never_broadcast
+from zonescout.storage.scratch import materialize, materialize_counting
 
 MAX_SITES_PER_BOX = 128
 
@@ -54,7 +57,8 @@ def with_linked_group(
         .groupBy(F.col("site").alias("source"), F.col("other").alias("target"))
         .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
     )
-    labelled = lookup(points.withColumn("node", box), connected_components(links), ["node"])
+    components = connected_components(materialize(links))
+    labelled = lookup(points.withColumn("node", box), components, ["node"])
     return labelled.selectExpr(*points.columns, "coalesce(component, node) AS group")
 
 
@@ -73,41 +77,46 @@ def neighbourhoods(
         *same, "site AS other", "weight AS other_weight", "latitude", "longitude"
     )
     result = ["site", "latitude", "longitude", "other", "other_weight"]
-    depth = _depth(sites, metres, same, max_sites)
-    if depth == 0:
-        return within_distance(origins, others, metres, same).select(*result)
-
     distance = distance_m("latitude", "longitude", "target_latitude", "target_longitude")
     target_names = {"latitude": "target_latitude", "longitude": "target_longitude"}
 
-    def open_boxes(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-        astride = pairs.filter(
-            f"distance_m - extent_m <= {metres} AND distance_m + extent_m > {metres}"
-        )
+    def boxed(members: DataFrame, level: int) -> tuple[DataFrame, int]:
+        is_crowded = (F.col("sites") > max_sites) & F.lit(level < _MAX_DEPTH)
+        boxes = _boxes(members, metres, same, level).withColumn("is_crowded", is_crowded)
+        return materialize_counting(boxes, F.col("is_crowded"))
+
+    def in_crowded(members: DataFrame, boxes: DataFrame, level: int, how: str) -> DataFrame:
+        placed = members.withColumn("box", _box(metres, level))
+        return placed.join(boxes.filter("is_crowded"), [*same, "box"], how).drop("box")
+
+    def opened(pairs: DataFrame, contents: DataFrame) -> DataFrame:
         return (
-            astride.select(*origins.columns, F.col("box").alias("parent"))
-            .transform(never_broadcast)
+            never_broadcast(pairs.select(*origins.columns, F.col("box").alias("parent")))
             .join(contents.withColumnsRenamed(target_names), [*same, "parent"])
             .withColumn("distance_m", distance)
         )
 
-    # A box's centre is less than half the radius away from each of its sites.
-    levels = [within_distance(origins, _boxes(others, metres, same, 0), 1.5 * metres, same)]
-    for level in range(1, depth + 1):
-        levels.append(open_boxes(levels[-1], _boxes(others, metres, same, level)))
-    single_sites = open_boxes(levels[-1], others.withColumn("parent", _box(metres, depth)))
-    found = [pairs.filter(f"distance_m + extent_m <= {metres}") for pairs in levels]
-    found.append(single_sites.filter(f"distance_m <= {metres}"))
-    return reduce(DataFrame.union, (pairs.select(*result) for pairs in found))
-
+    boxes, crowded = boxed(others, 0)
+    scattered = in_crowded(others, boxes, 0, "anti") if crowded else others
+    found = [within_distance(origins, scattered, metres, same)]
+    if not crowded:
+        return found[0].select(*result)
 
-def _depth(sites: DataFrame, metres: float, same: Sequence[str], max_sites: int) -> int:
-    """The first level at which no box holds more than ``max_sites``."""
-    for level in range(_MAX_DEPTH):
-        boxed = sites.withColumn("box", _box(metres, level))
-        if crowded_keys(boxed, [*same, "box"], max_sites).isEmpty():
-            return level
-    return _MAX_DEPTH
+    # A box's centre is less than half the radius away from each of its sites.
+    pairs = within_distance(origins, boxes.filter("is_crowded"), 1.5 * metres, same)
+    for level in count():
+        frontier = materialize(pairs.filter(f"distance_m - extent_m <= {metres}"))
+        found.append(frontier.filter(f"distance_m + extent_m <= {metres}"))
+        astride = frontier.filter(f"distance_m + extent_m > {metres}")
+        if level:
+            singles = others.withColumn("parent", _box(metres, level))
+            tested = opened(astride.filter("NOT is_crowded"), singles)
+            found.append(tested.filter(f"distance_m <= {metres}"))
+        if not crowded:
+            return reduce(DataFrame.union, (covers.select(*result) for covers in found))
+        others = materialize(in_crowded(others, boxes, level, "semi"))
+        boxes, crowded = boxed(others, level + 1)
+        pairs = opened(astride.filter("is_crowded"), boxes)
 
 
 def _box(metres: float, level: int) -> Column:
@@ -128,6 +137,7 @@ def _boxes(others: DataFrame, metres: float, same: Sequence[str], level: int) ->
             *same, _box(metres, level - 1).alias("parent"), _box(metres, level).alias("box")
         )
         .agg(
+            F.count("*").alias("sites"),
             F.min("other").alias("other"),
             F.sum("other_weight").alias("other_weight"),
             F.expr("(min(latitude) + max(latitude)) / 2 AS latitude"),
