@@ -13,7 +13,9 @@ from zonescout.plans import locations, pharmacies
 from zonescout.sources.tables import Tables
 
 
-def test_no_job_joins_without_keys_or_calls_python_row_by_row(spark, odd_folder, monkeypatch):
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during the test."""
     plans = []
 
     def recording(write):
@@ -25,6 +27,10 @@ def test_no_job_joins_without_keys_or_calls_python_row_by_row(spark, odd_folder,
 
     for method in ("parquet", "save"):
         monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
+def test_no_job_joins_without_keys_or_calls_python_row_by_row(spark, odd_folder, plans):
     results = side_by_side(spark, *(partial(job, spark, odd_folder) for job in BATCH_JOBS.values()))
     assert len(plans) > len(results)
     window_over_everything = r"windowspecdefinition\((?:specified|[^,]+ (?:ASC|DESC))"
@@ -49,6 +55,27 @@ def test_bulky_columns_are_read_only_where_needed(spark, settings, odd_folder, j
     assert not any(unread in scan for scan in scans)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "full_shuffles"), [(10**7, 0), (-1, 1)])
+def test_the_map_is_cut_down_before_cafes_are_assembled(
+    spark, settings, odd_folder, plans, broadcast_bytes, full_shuffles
+):
+    settings(
+        {
+            "spark.sql.maxMetadataStringLength": 10_000,
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        }
+    )
+    maps.extract_cafes(spark, odd_folder)
+    text = "\n".join(plans)
+    tags, way_nodes, positions = re.finditer(r".*FileScan.*/osm_.*ReadSchema: (.*)", text)
+    assert "tags" in tags[1]
+    assert positions[1] == "struct<osm_id:bigint,osm_type:string,latitude:double,longitude:double>"
+    for scan in (way_nodes, positions):
+        below_semi_join = text[: scan.start()].rpartition("LeftSemi")[2]
+        assert "FileScan" not in below_semi_join
+        assert below_semi_join.count("Exchange") == full_shuffles
+
+
 def test_the_file_kind_is_filtered_in_the_scan(spark, odd_folder):
     plan = physical_plan(ingest.extract_directory_listings(spark, odd_folder))
     assert "EqualTo(file_kind,directory_page)" in plan

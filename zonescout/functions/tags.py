@@ -1,13 +1,14 @@
 """Selecting map elements by their tags."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TagQuery = Mapping[str, str | Sequence[str]]
+# Tag keys with the values that they may have; None stands for any value.
+TagQuery = Mapping[str, str | Sequence[str | None]]
 
 # The map tags that mark each kind of business; any one of them suffices.
 CATEGORY_TAGS: dict[str, TagQuery] = {
@@ -24,8 +25,21 @@ def tag(key: str) -> Column:
 
 def has_any_tag(query: TagQuery) -> Column:
     """Whether some key of the query has one of its values, compared exactly."""
-    matches = (
-        tag(key).isin([values] if isinstance(values, str) else list(values))
-        for key, values in query.items()
-    )
+
+    def has(key: str, values: Sequence[str | None]) -> Column:
+        return tag(key).isNotNull() if None in values else tag(key).isin(list(values))
+
+    matches = (has(key, [one] if isinstance(one, str) else one) for key, one in query.items())
     return reduce(operator.or_, matches, F.lit(False))
+
+
+def tag_queries(conditions: Iterable[Sequence[str | None]]) -> dict[str, TagQuery]:
+    """Each category's query, from ``(category, key, value)`` conditions; any one suffices."""
+    queries = {}
+    for category, key, value in conditions:
+        if not category or not key:
+            raise ValueError(f"a condition needs a category and a key: {(category, key, value)}")
+        queries.setdefault(category, {}).setdefault(key, []).append(value)
+    if not queries:
+        raise ValueError("at least one condition is needed")
+    return queries

@@ -18,50 +18,53 @@ _ENCLOSES_AREA = """
 _POINT_SHAPE = "array(array(array(array(longitude, latitude))))"
 
 
-def vertices(ways: DataFrame, elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
+def vertices(
+    ways: DataFrame, elements: DataFrame, way_nodes: DataFrame, few: bool = False
+) -> DataFrame:
     """One row per way and ``seq``, with the columns of ``ways``, the ``node_id`` and its position.
 
     ``latitude`` and ``longitude`` are both null if the node is absent or lacks either.
+
+    Say ``few`` if ``ways`` is a stored table of a small part of the map. Both large tables are then
+    cut down to what those ways need before anything else: as they are scanned if the ids are few
+    enough to broadcast, and otherwise in their only full shuffle.
     """
     nodes = elements.filter("osm_type = 'node'")
-    positions = nodes.selectExpr("osm_id AS node_id", "latitude", "longitude").dropna().distinct()
+    positions = nodes.selectExpr("osm_id AS node_id", "latitude", "longitude").dropna()
+    if few:
+        way_nodes = materialize(way_nodes.join(ways, "way_id", "semi"))
+        positions = positions.join(way_nodes, "node_id", "semi")
     listed = lookup(never_broadcast(way_nodes.distinct()), ways.distinct(), ["way_id"], "inner")
-    return lookup(listed, never_broadcast(positions), ["node_id"])
+    return lookup(listed, never_broadcast(positions.distinct()), ["node_id"])
 
 
-def assemble_ways(elements: DataFrame, way_nodes: DataFrame, *kept: str) -> DataFrame:
-    """Each way as a 'line' or 'polygon' with its ``coords``, or as 'broken' if it lacks nodes.
+def way_paths(
+    ways: DataFrame, elements: DataFrame, way_nodes: DataFrame, few: bool = False
+) -> DataFrame:
+    """Each distinct way with its ``vertices`` in order as ``path``, and whether it ``is_broken``.
 
-    ``kept`` names further columns of ``elements`` to return. A way's vertices are gathered into
-    one row, after repeats are removed; the map format allows a way at most 2,000 of them.
+    A way's vertices are gathered into one row, after repeats are removed; the map format allows a
+    way at most 2,000 of them.
     """
-    ways = elements.filter("osm_type = 'way'").selectExpr(
-        "osm_id AS way_id", f"{_ENCLOSES_AREA} AS encloses_area", *kept
-    )
     # Each way also enters once by itself, so that one without any node still gets its row.
     vertex = "IF(seq IS NULL, NULL, struct(seq, node_id, longitude, latitude))"
-    paths = (
-        vertices(ways, elements, way_nodes)
+    return (
+        vertices(ways, elements, way_nodes, few)
         .unionByName(ways, allowMissingColumns=True)
         .groupBy(*ways.columns)
         .agg(
-            F.expr(f"sort_array(collect_set({vertex})) AS path"),
-            F.expr("count(seq) > count(latitude) AS has_gap"),
+            F.expr(f"sort_array(collect_list({vertex})) AS path"),
+            F.expr("count(seq) > count(latitude) OR count(seq) < 2 AS is_broken"),
         )
     )
-    kind = """CASE
-        WHEN has_gap OR size(path) < 2 THEN 'broken'
-        WHEN encloses_area AND size(path) >= 4 AND path[0].node_id = element_at(path, -1).node_id
-            THEN 'polygon'
-        ELSE 'line'
-    END"""
-    return paths.withColumn("kind", F.expr(kind)).selectExpr(
-        "way_id",
-        "kind",
-        "size(path) AS node_count",
-        "IF(kind = 'broken', NULL, transform(path, v -> array(v.longitude, v.latitude))) AS coords",
-        *kept,
+
+
+def assemble_ways(elements: DataFrame, way_nodes: DataFrame) -> DataFrame:
+    """Each way as a 'line' or 'polygon' with its ``coords``, or as 'broken' if it lacks nodes."""
+    ways = elements.filter("osm_type = 'way'").selectExpr(
+        "osm_id AS way_id", f"{_ENCLOSES_AREA} AS encloses_area"
     )
+    return _with_kind(way_paths(ways, elements, way_nodes))
 
 
 def shapes(
@@ -70,17 +73,16 @@ def shapes(
     """``(osm_type, osm_id, kind, shape)``, once per tagged element that has a shape.
 
     ``where`` selects elements before any way is assembled, and ``labels`` are further columns
-    computed from the element, such as its name.
+    computed from the element, such as its name. The tags are read only once.
     """
-    wanted = F.size("tags") > 0 if where is None else where
-    labelled = elements.withColumns(labels)
+    wanted = elements.filter(F.size("tags") > 0 if where is None else where).withColumns(labels)
+    located = ["osm_type", "osm_id", "latitude", "longitude", "boundary", *labels]
+    wanted = materialize(wanted.selectExpr(*located, f"{_ENCLOSES_AREA} AS encloses_area"))
     whole = (
-        labelled.filter(wanted)
-        .filter(
+        wanted.filter(
             "osm_type = 'node' AND latitude IS NOT NULL AND longitude IS NOT NULL"
             " OR osm_type = 'relation' AND boundary IS NOT NULL"
         )
-        .select("osm_type", "osm_id", "latitude", "longitude", "boundary", *labels)
         .dropDuplicates(["osm_id", "osm_type"])
         .selectExpr(
             "osm_type",
@@ -90,10 +92,9 @@ def shapes(
             *labels,
         )
     )
-    # All nodes stay, since any of them may be a vertex of a wanted way.
-    ways_and_nodes = labelled.filter(wanted | (F.col("osm_type") == "node"))
+    ways = wanted.filter("osm_type = 'way'").selectExpr("osm_id way_id", "encloses_area", *labels)
     assembled = (
-        assemble_ways(ways_and_nodes, way_nodes, *labels)
+        _with_kind(way_paths(ways, elements, way_nodes, few=where is not None), *labels)
         .filter("kind != 'broken'")
         .selectExpr("'way'", "way_id", "kind", "array(array(coords))", *labels)
     )
@@ -132,10 +133,10 @@ def within_cities(features: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def named_in_cities(
-    elements: DataFrame, way_nodes: DataFrame, cities: DataFrame, queries: dict[str, TagQuery]
+def named_features(
+    elements: DataFrame, way_nodes: DataFrame, queries: dict[str, TagQuery]
 ) -> DataFrame:
-    """The named features that match a category's tags, per ``category`` and city they touch."""
+    """The features with a ``name`` that match the tags of some ``categories``, with centroids."""
     matching = _categories(queries)
     found = shapes(
         elements,
@@ -144,7 +145,14 @@ def named_in_cities(
         name=tag("name"),
         categories=F.array_compact(F.array(*matching)),
     )
-    found = materialize(with_centroid(found))
+    return with_centroid(found)
+
+
+def named_in_cities(
+    elements: DataFrame, way_nodes: DataFrame, cities: DataFrame, queries: dict[str, TagQuery]
+) -> DataFrame:
+    """The named features that match a category's tags, per ``category`` and city they touch."""
+    found = materialize(named_features(elements, way_nodes, queries))
     touches = touching(found.select("osm_type", "osm_id", "kind", "shape"), _city_shapes(cities))
     return found.join(touches.drop("kind"), ["osm_type", "osm_id"]).select(
         F.explode("categories").alias("category"),
@@ -200,6 +208,22 @@ def tag_fill(elements: DataFrame) -> DataFrame:
     )
 
 
+def _with_kind(paths: DataFrame, *kept: str) -> DataFrame:
+    kind = """CASE
+        WHEN is_broken THEN 'broken'
+        WHEN encloses_area AND size(path) >= 4 AND path[0].node_id = element_at(path, -1).node_id
+            THEN 'polygon'
+        ELSE 'line'
+    END"""
+    return paths.withColumn("kind", F.expr(kind)).selectExpr(
+        "way_id",
+        "kind",
+        "size(path) AS node_count",
+        "IF(kind = 'broken', NULL, transform(path, v -> array(v.longitude, v.latitude))) AS coords",
+        *kept,
+    )
+
+
 def _categories(queries: dict[str, TagQuery]) -> list[Column]:
     """Per category, its name if the element matches its tags and otherwise null."""
     return [F.when(has_any_tag(query), category) for category, query in queries.items()]
