@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -33,11 +33,22 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "place_sightings": _places(rng),
         "pharmacy_scrapes": _scrapes(),
         "landed_files": _files(),
+        "area_extracts": [],
+        "address_points": _register(),
         "phrase_book": _phrases(),
         "site_outcomes": _outcomes(rng),
     }
 
 
+def as_of(rows_by_table: dict[str, list[tuple]], cutoff: datetime) -> dict[str, list[tuple]]:
+    """The tables without the ads sent and the places fetched from the cutoff on."""
+    clocks = {"rent_ads": 4, "place_sightings": 1}
+    early = {
+        name: [r for r in rows_by_table[name] if r[at] < cutoff] for name, at in clocks.items()
+    }
+    return rows_by_table | early
+
+
 def write(folder: Path, rows_by_table: dict[str, list[tuple]]) -> str:
     """Write the tables as Parquet files with their declared columns."""
     folder.mkdir(exist_ok=True)
@@ -131,7 +142,9 @@ def _map(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     steps = [0.003 + 0.0091 * step for step in range(9)]
     grid = [[node(30 + x + rng.random() / 999, 31 + y) for x in steps] for y in steps]
     for n, row in enumerate(grid):
-        way(row, highway=["primary", "residential", "trunk"][n % 3], name=f"Row{n} Street")
+        highway = ["primary", "residential", "trunk"][n % 3]
+        oneway = ["yes", "-1", "no", "Yes"][n % 4]
+        way(row, highway=highway, oneway=oneway, name=f"Row{n} Street")
         way([other[n] for other in grid[: 3 + n % 6]], highway="service", name=f"Column{n} Road")
     unplaced = node(None, 31.0, amenity="cafe", name="Unplaced")
     way([grid[0][0], grid[1][1], 99_999, grid[2][2], unplaced, grid[3][3]], highway="")
@@ -280,6 +293,17 @@ def _scrapes() -> list[tuple]:
     return rows + rows[:4] + [("5-5", "https://pages.example/", *listings[0], None, "first", 1)]
 
 
+def _register() -> list[tuple]:
+    positions = [(31.0121, 30.004), (31.0122, 30.004), (0.0, 0.0), (None, 30.0), (math.nan, 200.0)]
+    points = [("ROW1  St.", 10, *position) for position in positions]
+    points += [
+        ("Row1 Street", 20, 31.0121, 30.014),
+        (None, 1, 31.01, 30.01),
+        ("", None, 31.01, 30.01),
+    ]
+    return [(number, *point) for number, point in enumerate(points)]
+
+
 def _files() -> list[tuple]:
     def response(*results: dict, status: str = "OK") -> bytes:
         return json.dumps({"status": status, "results": results}, indent=1).encode()

@@ -6,6 +6,9 @@ from tests import odd_town
 from tests.made_up_files import CENSUS_HEADER, workbook, workbook_from_xml
 from tests.support import assert_rows, box, records, tuples, utc
 from zonescout.jobs import ingest
+from zonescout.sources import delimited, extracts, workbooks
+from zonescout.sources.landed import RECORDS_PER_PIECE
+from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -219,6 +222,33 @@ def test_osm_extracts_keep_the_newest_copy(spark, landed, output):
     assert list(rejected(output, "rejected_extracts")) == ["2"]
 
 
+def test_large_files_are_decoded_in_pieces_and_give_nothing_if_damaged_at_the_end(spark, landed):
+    numbers = range(1, 3 * RECORDS_PER_PIECE + 2)
+    nodes = "".join(f'<node id="{n % 2}" version="1" lat="{n}"/>' for n in numbers)
+    sheet = "\n".join([CENSUS_HEADER, *(f"A,B,{n},Low" for n in numbers)]).encode()
+    cells = "".join(f"<row><c><v>{n}</v></c></row>" for n in [0, *numbers])
+    kinds = {
+        "osm_xml": [f"<osm>{nodes}</osm>", f"<osm>{nodes}"],
+        "census_csv": [sheet, sheet + b"\xff"],
+        "rent_workbook": [workbook_from_xml(cells), workbook_from_xml(cells + "<row>")],
+    }
+    folder = landed(*((kind, body) for kind, bodies in kinds.items() for body in bodies))
+    readers = extracts.open_extracts, delimited.open_csv_files, workbooks.open_workbooks
+    for kind, read, held in zip(kinds, readers, ("", ".records", ".rows"), strict=True):
+        files = Tables(spark, folder)["landed_files"].filter(f"file_kind = '{kind}'")
+        pieces = read(files).selectExpr(f"array_size(content{held})", "problem IS NULL")
+        assert_rows(pieces, [*[(RECORDS_PER_PIECE, True)] * 3, (1, True), (None, False)])
+
+    newest = ingest.read_osm_extracts(spark, folder).selectExpr("file_path", "int(latitude)")
+    assert_rows(newest, [("0", n) for n in numbers[-2:]])
+    census = ingest.load_census_files(spark, folder).select("record_no", "population")
+    sheet_rows = ingest.read_workbook_cells(spark, folder).selectExpr(
+        "row_no - 1", "int(cell_text)"
+    )
+    for numbered in (census, sheet_rows):
+        assert_rows(numbered, [(n, n) for n in numbers])
+
+
 def test_pois_are_assembled_across_extracts(spark, landed):
     corners = enumerate(box(1, 1, 2, 3)[:-1])
     nodes = "".join(f'<node id="{n}" version="1" lon="{x}" lat="{y}"/>' for n, (x, y) in corners)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonescout.concurrency import side_by_side
 from zonescout.functions.tags import CATEGORY_TAGS
-from zonescout.plans import businesses, deliveries, features
+from zonescout.plans import businesses, deliveries, features, file_figures, relations
 from zonescout.plans.profiles import null_profile
 from zonescout.sources import delimited, extracts, pages, responses, workbooks
 from zonescout.sources.landed import of_kind, rejected_files
@@ -34,12 +34,30 @@ def read_osm_extracts(
     return extracts.element_overview(elements)
 
 
-def pois_from_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each city's named cafes, gyms and pharmacies straight from the landed map extracts."""
-    opened = extracts.open_extracts(_landed(spark, input_dir, "osm_xml"))
-    elements, way_nodes = extracts.as_map_tables(materialize(extracts.newest_elements(opened)))
-    cities = Tables(spark, input_dir)["cities"]
-    return features.named_in_cities(elements, way_nodes, cities, CATEGORY_TAGS)
+def assemble_relations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join the member ways of the extracts' relations into areas, or say why that cannot be done.
+
+    Publishes ``relation_boundaries`` with the shapes, and ``rejected_extracts``.
+    """
+    *_, assembled = _assembled_extracts(Tables(spark, input_dir), OutputFolder(spark, output_dir))
+    return relations.measures(assembled)
+
+
+def pois_from_extracts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find each city's named cafes, gyms and pharmacies straight from the landed map extracts.
+
+    They may be nodes, ways or relations. Publishes what ``assemble_relations`` does, and the
+    businesses that are missing for want of a boundary as ``unassembled_businesses``.
+    """
+    tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
+    elements, way_nodes, assembled = _assembled_extracts(tables, output)
+    outlined = relations.with_boundaries(elements, assembled)
+    output["unassembled_businesses"].publish(relations.left_out(elements, assembled, CATEGORY_TAGS))
+    return features.named_in_cities(outlined, way_nodes, tables["cities"], CATEGORY_TAGS)
 
 
 def read_workbook_cells(
@@ -63,11 +81,7 @@ def clean_rental_workbooks(
     its missing values per column, and ``rejected_rent_workbooks`` with the reason for each.
     """
     tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
-    opened = workbooks.require_headers(
-        workbooks.open_workbooks(of_kind(tables["landed_files"], "rent_workbook")),
-        deliveries.RENT_HEADER,
-        deliveries.LOCATION_HEADER,
-    )
+    opened = _rent_workbooks(tables["landed_files"])
     clean = partial(deliveries.priced_sheet_rows, phrase_book=tables["phrase_book"])
     stored = _load(opened, clean, output, "rental_listings", "rejected_rent_workbooks")
     listings = stored.drop("other_cells")
@@ -110,7 +124,44 @@ def load_census_files(
         lambda: output["quarantined_census_records"].publish(bad),
         lambda: output["rejected_census_files"].publish(rejected_files(opened)),
     )
-    return records.drop("city_id", "fields")
+    return records.drop("city_id", "landed_at", "fields")
+
+
+def zone_figures_from_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry landed census sheets and rent workbooks through to each zone's density and rents.
+
+    A file that was delivered twice counts once. Publishes ``zone_figures``, and with a reason each,
+    ``unused_files`` and ``unused_records``.
+    """
+    tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
+    zones, files = tables["zones"], of_kind(tables["landed_files"], "census_csv", "rent_workbook")
+    copies = materialize(deliveries.second_deliveries(files))
+
+    def first_deliveries(opened: DataFrame) -> DataFrame:
+        return materialize(opened.join(copies, "file_path", "anti"))
+
+    def census() -> tuple[DataFrame, DataFrame]:
+        opened = first_deliveries(delimited.open_census_files(of_kind(files, "census_csv")))
+        records = delimited.census_records(opened).drop("fields")
+        return materialize(file_figures.census_in_zones(records, zones)), rejected_files(opened)
+
+    def rents() -> tuple[DataFrame, DataFrame]:
+        opened = first_deliveries(_rent_workbooks(files))
+        rows = deliveries.rent_sheet_rows(opened, tables["phrase_book"])
+        zoned = file_figures.rents_in_zones(materialize(rows.drop("title", "other_cells")), zones)
+        return materialize(zoned), rejected_files(opened)
+
+    (records, bad_sheets), (ads, bad_workbooks) = side_by_side(spark, census, rents)
+    repeated = copies.selectExpr("file_path", "'copy of ' || copy_of")
+    figures, *_ = side_by_side(
+        spark,
+        lambda: output["zone_figures"].publish(file_figures.zone_figures(records, ads, zones)),
+        lambda: output["unused_records"].publish(file_figures.unused_records(records, ads)),
+        lambda: output["unused_files"].publish(bad_sheets.union(bad_workbooks).union(repeated)),
+    )
+    return figures.read()
 
 
 def tags_from_wide(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -183,5 +234,24 @@ def _load(
     return stored.read()
 
 
+def _assembled_extracts(tables: Tables, output: OutputFolder) -> tuple[DataFrame, ...]:
+    """Elements, ways' nodes and assembled relations of all extracts, ``area_extracts`` included."""
+    columns = ["file_path", "landed_at", "body"]
+    files = of_kind(tables["landed_files"], "osm_xml").select(*columns)
+    if "area_extracts" in tables:
+        files = files.union(tables["area_extracts"].select(*columns))
+    opened = materialize(extracts.open_extracts(files))
+    output["rejected_extracts"].publish(rejected_files(opened))
+    newest = materialize(extracts.newest_elements(opened))
+    elements, way_nodes, members = extracts.as_map_tables(newest)
+    assembled = relations.assemble(elements, way_nodes, members)
+    return elements, way_nodes, output["relation_boundaries"].publish(assembled).read()
+
+
+def _rent_workbooks(files: DataFrame) -> DataFrame:
+    opened = workbooks.open_workbooks(of_kind(files, "rent_workbook"))
+    return workbooks.require_headers(opened, deliveries.RENT_HEADER, deliveries.LOCATION_HEADER)
+
+
 def _landed(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
     return of_kind(Tables(spark, input_dir)["landed_files"], *kinds)

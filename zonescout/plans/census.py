@@ -60,16 +60,18 @@ def double_counts(census_rows: DataFrame) -> DataFrame:
     )
 
 
-def per_zone(census_rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """The greatest ``population`` and ``activity_level`` of each zone that the census names.
-
-    A name that several zones of a city go by belongs to the one with the lowest id.
-    """
-    owners = (
+def name_owners(zones: DataFrame) -> DataFrame:
+    """For each ``neighborhood`` of a city, the lowest ``zone_id`` that goes by that name."""
+    return (
         zoning.names(zones)
         .groupBy("city_id", census_name("name").alias("neighborhood"))
         .agg(F.min("zone_id").alias("zone_id"))
     )
+
+
+def per_zone(census_rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """The greatest ``population`` and ``activity_level`` of each zone that the census names."""
+    owners = name_owners(zones)
     return (
         lookup(_typed(census_rows).filter("neighborhood IS NOT NULL"), owners, _PLACE, "inner")
         .groupBy("zone_id")

@@ -10,7 +10,7 @@ from zonescout.functions.text import null_if_empty, strip_text
 from zonescout.operators.skew import lookup
 from zonescout.plans.locations import translate
 from zonescout.sources.extracts import open_extracts
-from zonescout.sources.landed import of_kind
+from zonescout.sources.landed import file_verdicts, of_kind
 from zonescout.sources.responses import is_json
 from zonescout.sources.workbooks import WORKBOOK_KINDS, cell, open_workbooks, sheet_rows
 from zonescout.storage.scratch import materialize
@@ -35,41 +35,46 @@ def audit(files: DataFrame) -> DataFrame:
 
     Files are compared by SHA-256, so their bodies are never shuffled.
     """
-    files = files.withColumns(
-        {"size_bytes": F.length("body").cast("bigint"), "digest": F.sha2("body", 256)}
-    )
+    files = _with_digest(files)
     facts = ["file_path", "file_kind", "landed_at", "size_bytes", "digest"]
     not_decoded = files.filter(~F.col("file_kind").isin(*WORKBOOK_KINDS, "osm_xml"))
     bad_json = F.when((F.col("file_kind") == "places_json") & ~is_json("body"), "not valid JSON")
     by_kind = [
-        open_workbooks(of_kind(files, *WORKBOOK_KINDS)),
-        open_extracts(of_kind(files, "osm_xml")),
+        file_verdicts(open_workbooks(of_kind(files, *WORKBOOK_KINDS))),
+        file_verdicts(open_extracts(of_kind(files, "osm_xml"))),
         not_decoded.withColumn("problem", bad_json),
     ]
     checked = materialize(reduce(DataFrame.union, (d.select(*facts, "problem") for d in by_kind)))
-    originals = (
-        checked.filter("size_bytes > 0")
-        .groupBy("file_kind", "digest")
-        .agg(F.expr("min_by(file_path, struct(landed_at, file_path)) AS original"))
-    )
-    return lookup(checked, originals, ["file_kind", "digest"]).selectExpr(
+    return _with_copy_of(checked).selectExpr(
         "file_path",
         "file_kind",
         "size_bytes",
         "CASE WHEN size_bytes = 0 THEN 'empty' WHEN problem IS NULL THEN 'ok'"
         " ELSE 'unreadable' END AS status",
-        "nullif(original, file_path) AS copy_of",
+        "copy_of",
     )
 
 
+def second_deliveries(files: DataFrame) -> DataFrame:
+    """``(file_path, copy_of)`` for the files that ``audit`` finds to be copies; none is decoded."""
+    digests = materialize(_with_digest(files).drop("body"))
+    return _with_copy_of(digests).select("file_path", "copy_of").dropna()
+
+
 def priced_sheet_rows(workbooks: DataFrame, phrase_book: DataFrame) -> DataFrame:
-    """The rows of rent workbooks that have a rent, with their locations in English.
+    """Those of the ``rent_sheet_rows`` that have a rent."""
+    return rent_sheet_rows(workbooks, phrase_book).filter("rent_egp IS NOT NULL").drop("city_id")
+
+
+def rent_sheet_rows(workbooks: DataFrame, phrase_book: DataFrame) -> DataFrame:
+    """The rows of rent workbooks, with their rents parsed and their locations in English.
 
     Cells under any further headers are kept in the map ``other_cells``.
     """
     known = [RENT_HEADER, LOCATION_HEADER, TITLE_HEADER, AREA_HEADER]
     rows = sheet_rows(workbooks).select(
         "file_path",
+        "city_id",
         "row_no",
         parse_rent(cell(RENT_HEADER)).alias("rent_egp"),
         cell(LOCATION_HEADER).alias("location"),
@@ -77,7 +82,7 @@ def priced_sheet_rows(workbooks: DataFrame, phrase_book: DataFrame) -> DataFrame
         cell(AREA_HEADER).alias("area_text"),
         F.map_filter("cells", lambda header, _: ~header.isin(known)).alias("other_cells"),
     )
-    return translate(rows.filter("rent_egp IS NOT NULL"), phrase_book, source="location")
+    return translate(rows, phrase_book, source="location")
 
 
 def stacked_scrapes(workbooks: DataFrame) -> DataFrame:
@@ -115,3 +120,19 @@ def country_verdicts(tags: DataFrame, country: str = "EG", dial_code: str = "20"
         F.when(at_home, "inside").when(~at_home, "outside").otherwise("unknown").alias("verdict"),
         evidence.alias("evidence"),
     )
+
+
+def _with_digest(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {"size_bytes": F.length("body").cast("bigint"), "digest": F.sha2("body", 256)}
+    )
+
+
+def _with_copy_of(digests: DataFrame) -> DataFrame:
+    originals = (
+        digests.filter("size_bytes > 0")
+        .groupBy("file_kind", "digest")
+        .agg(F.expr("min_by(file_path, struct(landed_at, file_path)) AS original"))
+    )
+    matched = lookup(digests, originals, ["file_kind", "digest"])
+    return matched.withColumn("copy_of", F.nullif("original", "file_path"))

@@ -5,16 +5,14 @@ Spark's CSV source wants files on disk that share one header, which these do not
 
 import csv
 import io
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.census import activity_level, parse_grouped_int
 from zonescout.functions.text import null_if_empty, strip_text
-from zonescout.shipping import ship_with_tasks
-from zonescout.sources.landed import decode_bodies
-
-ship_with_tasks(__name__)
+from zonescout.sources.landed import decode_bodies, in_pieces, position_in_file
 
 # The header of a census sheet.
 CENSUS_HEADER = [
@@ -28,7 +26,7 @@ _ELEMENT_ID = r"\A(node|way|relation)/([0-9]{1,18})\z"
 
 
 def open_csv_files(files: DataFrame) -> DataFrame:
-    """The files with their ``header`` and ``records`` as ``content``, or with a ``problem``."""
+    """The files in pieces of ``header`` and ``records``, as ``content``, or with a ``problem``."""
     content = "struct<header: array<string>, records: array<array<string>>>"
     return decode_bodies(files, _table, content)
 
@@ -44,18 +42,19 @@ def open_census_files(files: DataFrame) -> DataFrame:
 def census_records(sheets: DataFrame) -> DataFrame:
     """Every record of the accepted sheets, typed, with a ``status`` and its raw ``fields``."""
     records = sheets.filter("problem IS NULL").select(
-        "file_path", "city_id", F.posexplode("content.records").alias("position", "fields")
+        "*", F.posexplode("content.records").alias("position", "fields")
     )
     is_whole = F.size("fields") == len(CENSUS_HEADER)
     district, neighborhood, figure, label = (F.when(is_whole, F.get("fields", n)) for n in range(4))
     typed = records.select(
         "file_path",
-        (F.col("position") + 1).alias("record_no"),
+        (position_in_file("position") + 1).alias("record_no"),
         null_if_empty(strip_text(district)).alias("district"),
         null_if_empty(strip_text(neighborhood)).alias("neighborhood"),
         parse_grouped_int(figure).alias("population"),
         activity_level(label).alias("activity_level"),
         "city_id",
+        "landed_at",
         "fields",
     )
     status = (
@@ -90,8 +89,9 @@ def wide_export_tags(files: DataFrame) -> DataFrame:
     )
 
 
-def _table(body: bytes) -> dict:
-    text = body.decode("utf-8-sig")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
-    return {"header": records[0] if records else None, "records": records[1:]}
+def _table(body: bytes) -> Iterator[dict]:
+    csv.field_size_limit(max(csv.field_size_limit(), len(body)))
+    records = filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(body), "utf-8-sig", newline="")))
+    header = next(records, None)
+    for piece in in_pieces(records):
+        yield {"header": header, "records": piece}

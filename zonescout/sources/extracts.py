@@ -1,5 +1,7 @@
 """Landed OpenStreetMap extracts in XML."""
 
+import io
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
@@ -7,21 +9,21 @@ from pyspark.sql import functions as F
 
 from zonescout.functions.tags import tag
 from zonescout.operators.groups import latest_per_key
-from zonescout.shipping import ship_with_tasks
-from zonescout.sources.landed import decode_bodies
-
-ship_with_tasks(__name__)
+from zonescout.sources.landed import decode_bodies, in_pieces, position_in_file, xml_elements
 
 _ELEMENTS = """array<struct<
     osm_type: string, id: string, version: string, lat: string, lon: string,
-    tags: map<string,string>, tag_count: int, refs: array<string>>>"""
+    tags: map<string,string>, tag_count: int,
+    members: array<struct<ref: string, type: string, role: string>>>>"""
+
+_TYPES = ("node", "way", "relation")
 
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def open_extracts(files: DataFrame) -> DataFrame:
-    """The files with their elements as ``content``, or a ``problem`` if they are not well-formed.
+    """The files' elements in pieces, as ``content``, or a ``problem`` if they are not well-formed.
 
     Spark's XML source would pass on the elements that precede the break in a cut-off file.
     """
@@ -30,23 +32,18 @@ def open_extracts(files: DataFrame) -> DataFrame:
 
 def newest_elements(extracts: DataFrame) -> DataFrame:
     """One row per element of the overlapping extracts: its highest version, as last delivered."""
-
-    def number(field: str, pattern: str, data_type: str) -> Column:
-        text = F.col(f"element.{field}")
-        return F.when(text.rlike(pattern), text.try_cast(data_type))
-
     copies = extracts.select("*", F.posexplode("content").alias("position", "element")).select(
         "element.osm_type",
-        number("id", _INTEGER, "bigint").alias("osm_id"),
-        number("version", _INTEGER, "int").alias("osm_version"),
-        number("lat", _DECIMAL, "double").alias("latitude"),
-        number("lon", _DECIMAL, "double").alias("longitude"),
+        _number("element.id", _INTEGER, "bigint").alias("osm_id"),
+        _number("element.version", _INTEGER, "int").alias("osm_version"),
+        _number("element.lat", _DECIMAL, "double").alias("latitude"),
+        _number("element.lon", _DECIMAL, "double").alias("longitude"),
         "element.tags",
         "element.tag_count",
-        "element.refs",
+        "element.members",
         "file_path",
         "landed_at",
-        "position",
+        position_in_file("position").alias("position"),
     )
     newest = latest_per_key(
         copies.dropna(subset=["osm_id", "osm_version"]),
@@ -58,6 +55,7 @@ def newest_elements(extracts: DataFrame) -> DataFrame:
 
 def element_overview(elements: DataFrame) -> DataFrame:
     """``newest_elements`` in flat columns: only the name of the tags, and the ids as a list."""
+    refs = F.array_compact("members.ref")
     return elements.select(
         "osm_type",
         "osm_id",
@@ -66,44 +64,43 @@ def element_overview(elements: DataFrame) -> DataFrame:
         "longitude",
         tag("name").alias("name"),
         "tag_count",
-        F.when(F.size("refs") > 0, F.array_join("refs", ",")).alias("refs"),
+        F.when(F.size(refs) > 0, F.array_join(refs, ",")).alias("refs"),
         "file_path",
     )
 
 
-def as_map_tables(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``newest_elements`` as the tables ``osm_elements`` and ``osm_way_nodes``.
-
-    Relations come without a boundary; extracts seldom hold all of their members.
-    """
-    no_boundary = "CAST(NULL AS array<array<array<array<double>>>>) AS boundary"
-    way_nodes = (
-        elements.filter("osm_type = 'way'")
-        .selectExpr("osm_id AS way_id", "posexplode(refs) AS (seq, ref)")
-        .selectExpr("way_id", "seq", "try_cast(ref AS bigint) AS node_id")
-    )
+def as_map_tables(elements: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``newest_elements`` as elements without boundaries, ways' nodes and relations' members."""
+    listed = elements.select("osm_type", "osm_id", F.posexplode("members").alias("seq", "member"))
+    listed = listed.withColumn("member_id", _number("member.ref", _INTEGER, "bigint"))
     return (
-        elements.selectExpr("osm_id", "osm_type", "tags", "latitude", "longitude", no_boundary),
-        way_nodes,
+        elements.select("osm_id", "osm_type", "tags", "latitude", "longitude"),
+        listed.filter("osm_type = 'way'").selectExpr("osm_id way_id", "seq", "member_id node_id"),
+        listed.filter("osm_type = 'relation'").selectExpr(
+            "osm_id AS relation_id", "member.*", "member_id"
+        ),
     )
 
 
-def _elements(body: bytes) -> list[dict]:
+def _number(text: str, pattern: str, data_type: str) -> Column:
+    return F.when(F.col(text).rlike(pattern), F.col(text).try_cast(data_type))
+
+
+def _elements(body: bytes) -> Iterator[list[dict]]:
+    children = xml_elements(io.BytesIO(body), depth=1)
     try:
-        root = ElementTree.fromstring(body)
+        yield from in_pieces(_element(one) for one in children if one.tag in _TYPES)
     except (ElementTree.ParseError, LookupError) as error:
         raise ValueError(f"not well-formed XML: {error}") from error
-    return [_element(child) for child in root if child.tag in ("node", "way", "relation")]
 
 
 def _element(element: ElementTree.Element) -> dict:
     tags = [child.attrib for child in element.findall("tag")]
     first_values = {entry["k"]: entry.get("v") for entry in reversed(tags) if "k" in entry}
-    members = (child.get("ref") for child in element if child.tag in ("nd", "member"))
     return {
         **element.attrib,
         "osm_type": element.tag,
         "tags": list(first_values.items()),
         "tag_count": len(tags),
-        "refs": [ref for ref in members if ref is not None],
+        "members": [child.attrib for child in element if child.tag in ("nd", "member")],
     }

@@ -1,19 +1,25 @@
 """Landed files: one row per delivered file, with its bytes in ``body``."""
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from typing import Any
+from itertools import islice
+from typing import IO, Any
+from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from zonescout.operators.skew import spread_if_few_files
-from zonescout.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
+RECORDS_PER_PIECE = 2_000
+
+Decoder = Callable[[bytes], Iterator[Any]]
+
+_BATCH_BYTES = 8_000_000
 
 _FOLDER_SCHEMA = """path string, modificationTime timestamp, length bigint, content binary,
     file_kind string, city_id bigint"""
@@ -41,38 +47,94 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.filter(F.col("file_kind").isin(*kinds))
 
 
-def decode_bodies(files: DataFrame, decode: Callable[[bytes], Any], content_type: str) -> DataFrame:
-    """Replace ``body`` by ``content``, what ``decode`` makes of it, and ``problem``.
+def decode_bodies(files: DataFrame, decode: Decoder, content_type: str) -> DataFrame:
+    """Replace ``body`` by ``piece_no``, from 0, ``content`` and ``problem``.
 
-    If ``decode`` raises a ValueError, the file has a null content and the message as its problem,
-    so that one damaged delivery cannot fail a job.
+    A file has a row for each piece of content that ``decode`` yields, and at least one, so no row
+    or worker ever holds all that a large file decodes to. If ``decode`` raises a ValueError,
+    however late, the file has only a row with the message as its problem: a damaged delivery
+    neither fails a job nor gives part of its records.
     """
     content = DataType.fromDDL(content_type)
-    schema = StructType(list(files.drop("body").schema)).add("content", content)
+    schema = StructType(list(files.drop("body").schema)).add("piece_no", "integer")
     return spread_if_few_files(files).mapInArrow(
-        partial(_decode_batches, decode, to_arrow_type(content)), schema.add("problem", "string")
+        partial(_decode_batches, decode, to_arrow_type(content)),
+        schema.add("content", content).add("problem", "string"),
     )
 
 
+def file_verdicts(decoded: DataFrame) -> DataFrame:
+    """One row per decoded file, without its content."""
+    return decoded.filter("piece_no = 0").drop("piece_no", "content")
+
+
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """``(file_path, reason)`` for the decoded files that have a problem."""
-    return decoded.filter("problem IS NOT NULL").selectExpr("file_path", "problem AS reason")
+    rejected = decoded.filter("problem IS NOT NULL")
+    return rejected.selectExpr("file_path", "problem AS reason").distinct()
+
+
+def position_in_file(position_in_piece: str) -> Column:
+    """From 0, for records that were cut up by ``in_pieces``."""
+    return F.col("piece_no") * RECORDS_PER_PIECE + F.col(position_in_piece)
+
+
+def in_pieces(records: Iterable) -> Iterator[list]:
+    """The records in lists of a bounded length; one empty list if there are none."""
+    records = iter(records)
+    yield list(islice(records, RECORDS_PER_PIECE))
+    while piece := list(islice(records, RECORDS_PER_PIECE)):
+        yield piece
+
+
+def xml_elements(stream: IO[bytes], depth: int) -> Iterator[ElementTree.Element]:
+    """The elements so many levels below the root, each whole and then dropped from the tree."""
+    path = []
+    for event, element in ElementTree.iterparse(stream, ("start", "end")):
+        if event == "start":
+            path.append(element)
+            continue
+        path.pop()
+        if len(path) == depth:
+            yield element
+            path[-1].remove(element)
 
 
 def _decode_batches(
-    decode: Callable[[bytes], Any], content_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+    decode: Decoder, content_type: pa.DataType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents, problems = [], []
-        for body in batch["body"]:
-            try:
-                content, problem = decode(body.as_py()), None
-            except ValueError as error:
-                content, problem = None, str(error)
-            # Converting file by file keeps only one file's Python objects alive at a time.
-            contents.append(pa.array([content], content_type))
-            problems.append(problem)
-        if contents:
-            decoded = batch.drop_columns("body")
-            decoded = decoded.append_column("content", pa.concat_arrays(contents))
-            yield decoded.append_column("problem", pa.array(problems, pa.string()))
+        held, size = [], 0
+        for file_no, body in enumerate(batch["body"]):
+            pieces, problem = _whole_or_nothing(decode, body.as_py())
+            for piece_no, piece in enumerate(pieces):
+                content = pa.array([piece], content_type)
+                held.append((file_no, piece_no, content, problem))
+                size += content.get_total_buffer_size()
+                if size >= _BATCH_BYTES:
+                    yield _as_batch(batch, held)
+                    held, size = [], 0
+        if held:
+            yield _as_batch(batch, held)
+
+
+def _whole_or_nothing(decode: Decoder, body: bytes) -> tuple[Iterable, str | None]:
+    """A file of several pieces is read to its end once, and only then read again to be kept."""
+    try:
+        trial = decode(body)
+        first = next(trial, None)
+        has_more = bool(deque(trial, maxlen=1))
+    except ValueError as error:
+        return [None], str(error)
+    return decode(body) if has_more else [first], None
+
+
+def _as_batch(files: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+    file_numbers, piece_numbers, contents, problems = zip(*pieces, strict=True)
+    return (
+        files.drop_columns("body")
+        .take(list(file_numbers))
+        .append_column("piece_no", pa.array(piece_numbers, pa.int32()))
+        .append_column("content", pa.concat_arrays(contents))
+        .append_column("problem", pa.array(problems, pa.string()))
+    )

@@ -1,15 +1,13 @@
 """Listing cards on saved pages of a business directory."""
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.text import null_if_empty, single_spaced
-from zonescout.shipping import ship_with_tasks
-from zonescout.sources.landed import decode_bodies
-
-ship_with_tasks(__name__)
+from zonescout.sources.landed import decode_bodies, in_pieces, position_in_file
 
 _TEXT_FIELDS = ("name", "address", "phone")
 
@@ -29,22 +27,23 @@ def directory_cards(files: DataFrame) -> DataFrame:
     """
     file_columns = [name for name in files.columns if name != "body"]
     cards = decode_bodies(files, _read_page, _PAGE).select(
-        *file_columns, "content.page_url", F.posexplode("content.cards").alias("position", "card")
+        "*", F.posexplode("content.cards").alias("position", "card")
     )
     return cards.select(
         *file_columns,
-        (F.col("position") + 1).alias("card_no"),
-        "page_url",
+        (position_in_file("position") + 1).alias("card_no"),
+        "content.page_url",
         *(null_if_empty(single_spaced(f"card.{field}")).alias(field) for field in _TEXT_FIELDS),
         "card.website",
     )
 
 
-def _read_page(body: bytes) -> dict:
+def _read_page(body: bytes) -> Iterator[dict]:
     reader = _CardReader()
     reader.feed(body.decode(errors="replace"))
     reader.close()
-    return {"page_url": reader.page_url, "cards": reader.cards}
+    for cards in in_pieces(reader.cards):
+        yield {"page_url": reader.page_url, "cards": cards}
 
 
 class _CardReader(HTMLParser):

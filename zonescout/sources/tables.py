@@ -1,5 +1,6 @@
 """The input tables and the columns that each must have."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,16 @@ SCHEMAS = {
         source_file string, city_id bigint""",
     "landed_files": """file_path string, file_kind string, city_id bigint, landed_at timestamp,
         body binary""",
+    "area_extracts": "file_path string, city_id bigint, landed_at timestamp, body binary",
+    "address_points": """point_id bigint, street string, house_no int, latitude double,
+        longitude double""",
     "phrase_book": "entry_no bigint, arabic string, english string",
     "site_outcomes": "zone_id bigint, category string, revenue_index double, thrived boolean",
 }
 
+# The tables that keep growing, with the column that says when a row became known.
+FEED_CLOCKS = {"rent_ads": "sent_at", "place_sightings": "fetched_at"}
+
 # Stored types that can be read as the expected type without loss.
 _WIDENINGS = {
     ("smallint", "int"),
@@ -69,20 +76,27 @@ class Tables:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per input table.
 
     In place of ``landed_files.parquet`` it may have the files themselves in a folder ``raw``, laid
-    out as ``landed.read_raw_folder`` describes.
+    out as ``landed.read_raw_folder`` describes. With ``before``, the feeds are as they were then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, before: datetime | None = None):
         self.spark = spark
+        self.before = before
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table, once its columns and their types have been checked."""
         if name not in self._opened:
-            self._opened[name] = conform(self._read(name), name, SCHEMAS[name])
+            rows = conform(self._read(name), name, SCHEMAS[name])
+            if self.before and name in FEED_CLOCKS:
+                rows = rows.filter(F.col(FEED_CLOCKS[name]) < self.before)
+            self._opened[name] = rows
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self.spark, self._path(name))
+
     def check(self, *names: str) -> None:
         """Fail before any work is done, naming the faults of all these tables at once."""
 
@@ -106,7 +120,7 @@ class Tables:
         return f"{count}:{digest}"
 
     def _read(self, name: str) -> DataFrame:
-        if name == "landed_files" and not files.exists(self.spark, self._path(name)):
+        if name == "landed_files" and name not in self:
             return read_raw_folder(self.spark, f"{self.folder}/raw")
         return self.spark.read.parquet(self._path(name))
 

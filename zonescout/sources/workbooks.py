@@ -7,15 +7,13 @@ import io
 import posixpath
 import zipfile
 import zlib
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.shipping import ship_with_tasks
-from zonescout.sources.landed import decode_bodies
-
-ship_with_tasks(__name__)
+from zonescout.sources.landed import decode_bodies, in_pieces, xml_elements
 
 WORKBOOK_KINDS = ("rent_workbook", "scrape_workbook")
 
@@ -37,7 +35,7 @@ _DAMAGE = (
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
-    """The files with their first sheet as ``content``, or with a ``problem``."""
+    """The files with their first sheet in pieces, as ``content``, or with a ``problem``."""
     return decode_bodies(files, _first_sheet, _SHEET)
 
 
@@ -51,8 +49,9 @@ def require_headers(workbooks: DataFrame, *headers: str) -> DataFrame:
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """``(file_path, row_no, cells)`` per non-empty row; ``cells`` maps headers to their text."""
-    return workbooks.filter("problem IS NULL").select("file_path", F.inline("content.rows"))
+    """``(file_path, city_id, row_no, cells)`` per non-empty row; ``cells`` maps headers to text."""
+    readable = workbooks.filter("problem IS NULL")
+    return readable.select("file_path", "city_id", F.inline("content.rows"))
 
 
 def sheet_cells(workbooks: DataFrame) -> DataFrame:
@@ -66,44 +65,50 @@ def cell(header: str) -> Column:
     return F.try_element_at("cells", F.lit(header))
 
 
-def _first_sheet(body: bytes) -> dict:
+def _first_sheet(body: bytes) -> Iterator[dict]:
+    columns: dict[str, int] = {}
+
+    def under_headers(archive: zipfile.ZipFile) -> Iterator[tuple[int, list]]:
+        for row_no, texts in _read_rows(archive):
+            if row_no == 1:
+                for column, header in sorted(texts.items()):
+                    columns.setdefault(header, column)
+            elif cells := [(header, texts[at]) for header, at in columns.items() if at in texts]:
+                yield row_no, cells
+
     try:
         with zipfile.ZipFile(io.BytesIO(body)) as archive:
-            parts = {name: archive.read(name) for name in archive.namelist()}
-        grid = _read_grid(parts)
+            if damaged := archive.testzip():
+                raise ValueError(f"{damaged} is damaged")
+            for rows in in_pieces(under_headers(archive)):
+                yield {"headers": list(columns), "rows": rows}
     except _DAMAGE as error:
         raise ValueError(f"not a complete workbook: {error}") from error
-    columns: dict[str, int] = {}
-    for column, header in sorted(grid.pop(1, {}).items()):
-        columns.setdefault(header, column)
-    rows = (
-        (row_no, [(header, texts[column]) for header, column in columns.items() if column in texts])
-        for row_no, texts in grid.items()
-    )
-    return {"headers": list(columns), "rows": [row for row in rows if row[1]]}
 
 
-def _read_grid(parts: dict[str, bytes]) -> dict[int, dict[int, str]]:
-    """The non-empty cells of the sheet that the workbook lists first, by row and column number."""
-    book_path = _links(parts, "")["officeDocument"]
-    links = _links(parts, book_path)
-    first = ElementTree.fromstring(parts[book_path]).findall("{*}sheets/{*}sheet")[0]
+def _read_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
+    """Of the sheet that the workbook lists first, each row's number and its texts by column."""
+    book_path = _links(archive, "")["officeDocument"]
+    links = _links(archive, book_path)
+    book = ElementTree.fromstring(archive.read(book_path))
+    first = book.findall("{*}sheets/{*}sheet")[0]
     link_id = {name.rpartition("}")[2]: value for name, value in first.items()}["id"]
-    sheet = ElementTree.fromstring(parts[links[link_id]])
-    space = sheet.tag[: sheet.tag.find("}") + 1]
+    space = book.tag[: book.tag.find("}") + 1]
+
+    def elements(link: str, tag: str, depth: int) -> Iterator[ElementTree.Element]:
+        with archive.open(links[link]) as part:
+            yield from (one for one in xml_elements(part, depth) if one.tag == space + tag)
 
     def joined_runs(item: ElementTree.Element) -> str:
         return "".join(run.findtext(space + "t", "") for run in (item, *item.findall(space + "r")))
 
     shared = []
     if "sharedStrings" in links:
-        table = ElementTree.fromstring(parts[links["sharedStrings"]])
-        shared = [joined_runs(item) for item in table.findall(space + "si")]
+        shared = [joined_runs(item) for item in elements("sharedStrings", "si", depth=1)]
 
-    grid: dict[int, dict[int, str]] = {}
     row_no = 0
-    for row in sheet.iter(space + "row"):
-        row_no, column = int(row.get("r", row_no + 1)), 0
+    for row in elements(link_id, "row", depth=2):
+        row_no, column, texts = int(row.get("r", row_no + 1)), 0, {}
         for entry in row.findall(space + "c"):
             column = _column_number(entry.get("r", "")) or column + 1
             text = entry.findtext(space + "v")
@@ -112,15 +117,16 @@ def _read_grid(parts: dict[str, bytes]) -> dict[int, dict[int, str]]:
             elif entry.get("t") == "s" and text:
                 text = shared[int(text)]
             if text:
-                grid.setdefault(row_no, {})[column] = text
-    return grid
+                texts[column] = text
+        yield row_no, texts
 
 
-def _links(parts: dict[str, bytes], path: str) -> dict[str, str]:
+def _links(archive: zipfile.ZipFile, path: str) -> dict[str, str]:
     """The parts that one part links to, under each link's id and under its kind."""
     folder, name = posixpath.split(path)
     targets = {}
-    for link in ElementTree.fromstring(parts[posixpath.join(folder, "_rels", name + ".rels")]):
+    listing = archive.read(posixpath.join(folder, "_rels", name + ".rels"))
+    for link in ElementTree.fromstring(listing):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
     return targets
