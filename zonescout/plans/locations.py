@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonescout.functions.arabic import normalize_arabic, replace_phrases
 from zonescout.functions.text import space_separators, tidy
 from zonescout.operators.parameters import pages
-from zonescout.operators.skew import spread
+from zonescout.operators.skew import lookup, spread
 from zonescout.plans import zones as zoning
 from zonescout.storage.scratch import materialize
 
@@ -51,11 +51,11 @@ def translations(ads: DataFrame, phrase_book: DataFrame) -> DataFrame:
 
 def untranslated_words(ads: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """The Arabic words that survive translation, with how many texts, ads and cities have them."""
-    mentions = spread(ads.select("location_text", "ad_id", "city_id").dropna().distinct())
+    mentions = materialize(ads.select("location_text", "ad_id", "city_id").dropna().distinct())
     words = F.array_distinct(F.regexp_extract_all("location", F.lit(_ARABIC_WORD), 0))
+    left_over = translations(mentions, phrase_book).select("location_text", F.explode(words))
     return (
-        translate(mentions, phrase_book)
-        .withColumn("word", F.explode(words))
+        lookup(mentions, left_over.toDF("location_text", "word"), ["location_text"], "inner")
         .groupBy("word")
         .agg(
             F.count_distinct("location_text").alias("texts"),

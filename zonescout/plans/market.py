@@ -78,10 +78,9 @@ def monthly_trend(sightings: DataFrame, zones: DataFrame, phrase_book: DataFrame
         ["ad_id", "scrape_month"],
         rents.SIGHTING_ORDER,
     )
-    values = rents.per_square_metre(rents.with_rent(latest)).select(
-        "scrape_month", "city_id", "location_text", "rent_per_m2"
-    )
-    matches = locations.match_zones(sightings, zones, phrase_book)
+    valued = rents.per_square_metre(rents.with_rent(latest))
+    values = materialize(valued.select("scrape_month", "city_id", "location_text", "rent_per_m2"))
+    matches = locations.match_zones(values, zones, phrase_book)
     zoned = materialize(rents.in_zones(values, matches).filter("zone_id IS NOT NULL"))
     before = F.lag(F.struct("scrape_month", "median")).over(
         Window.partitionBy("zone_id").orderBy("scrape_month")

@@ -9,6 +9,7 @@ from zonescout.operators.groups import latest_per_key
 from zonescout.operators.sequences import runs
 from zonescout.operators.skew import large_groups, lookup
 from zonescout.plans import locations
+from zonescout.storage.scratch import materialize
 
 SIGHTING_ORDER = ["scraped_at", "sighting_id"]
 CLEANED_COLUMNS = "ad_id sighting_id city_id scraped_at rent_egp location area_m2 unit_type".split()
@@ -60,7 +61,8 @@ def in_zones(rows: DataFrame, matches: DataFrame) -> DataFrame:
 def listings(sightings: DataFrame, zones: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """The ads that are currently priced and have an area, with their zone and rent per m²."""
     current = per_square_metre(with_rent(latest_sightings(sightings, *_AD_DETAILS)))
-    return in_zones(current, locations.match_zones(sightings, zones, phrase_book)).select(
+    current = materialize(current.drop("rent_text", *SIGHTING_ORDER))
+    return in_zones(current, locations.match_zones(current, zones, phrase_book)).select(
         "ad_id", "city_id", "zone_id", "unit_type", "rent_egp", "area_m2", "rent_per_m2"
     )
 
