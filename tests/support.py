@@ -1,5 +1,7 @@
 """Helpers shared by the tests."""
 
+import csv
+import inspect
 import math
 import os
 from datetime import UTC, datetime
@@ -7,19 +9,37 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from zonescout.cli import all_jobs
 from zonescout.functions.geometry import EARTH_RADIUS_M
 from zonescout.sources.tables import SCHEMAS
 
-BATCH_JOBS = {name: job for name, job in all_jobs().items() if not name.startswith("stream_")}
+
+def _needs_only_input(job) -> bool:
+    parameters = inspect.signature(job).parameters.values()
+    return [one.name for one in parameters if one.default is one.empty] == ["spark", "input_dir"]
+
+
+BATCH_JOBS = {name: job for name, job in all_jobs().items() if _needs_only_input(job)}
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def exported(folder: str | Path) -> list[tuple[str, dict]]:
+    """An export's CSV rows with their folder's name, found as any other program would find them."""
+    rows = []
+    for name in (Path(folder) / "manifest.txt").read_text().splitlines():
+        with open(Path(folder) / name, encoding="utf-8-sig", newline="") as lines:
+            rows += [(Path(name).parent.name, row) for row in csv.DictReader(lines)]
+    return rows
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()

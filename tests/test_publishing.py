@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_town
-from tests.support import assert_rows, assert_same_rows, duck, records, tuples, utc
+from tests.support import assert_rows, assert_same_rows, duck, exported, records, tuples, utc
 from zonescout import cli
 from zonescout.jobs import directory, ingest, lake, maps, ranking, refresh, rents, updates
 from zonescout.jobs.sql import statement
@@ -47,6 +47,19 @@ def test_cafe_files_hold_exactly_the_returned_rows(spark, odd_folder, tmp_path):
     assert {"", " padded ", "cr\r\nlf", 'Say "Ah", then\\'} < {row[1] for row in written}
 
 
+def test_other_programs_find_exactly_the_last_export_in_one_fixed_place(spark, tmp_path):
+    tables = odd_town.tables()
+    for names in ("abc", "cd"):
+        cafes = [
+            (n, "node", {"amenity": "cafe", "name": name}, 31.05, 30.01, None)
+            for n, name in enumerate(names)
+        ]
+        folder = odd_town.write(tmp_path / "in", tables | {"osm_elements": cafes})
+        maps.extract_cafes(spark, folder, tmp_path / "out [1]")
+    found = [(part, row["name"]) for part, row in exported(tmp_path / "out [1]" / "cafes")]
+    assert sorted(found) == [("city_id=1", "c"), ("city_id=1", "d")]
+
+
 def test_nothing_is_written_if_no_feature_matches(spark, odd_folder, tmp_path):
     banks = OutputFolder(spark, tmp_path)["banks"]
     found = maps.publish_points_of_interest(Tables(spark, odd_folder), {"amenity": "bank"}, banks)
@@ -154,37 +167,59 @@ def test_a_refresh_resumes_and_rebuilds_only_what_new_input_affects(spark, tmp_p
     assert rebuilt == {"current_businesses", "zone_indicators", "rank_locations"}
 
 
-def test_an_update_equals_ranking_from_scratch_and_can_be_repeated(
-    spark, odd_folder, tmp_path, monkeypatch
-):
-    cutoff, then = utc("2025-12-01"), odd_town.tables()
-    then["rent_ads"] = [row for row in then["rent_ads"] if row[4] < cutoff]
-    then["place_sightings"] = [row for row in then["place_sightings"] if row[1] < cutoff]
+def assert_moved_since(moved, cutoff, tables: dict, folder: Path) -> None:
+    """Both rankings in ``moved`` equal those made from scratch."""
 
-    def from_scratch(folder: str) -> list[tuple]:
-        ranks = tuples(duck(folder).sql(statement("rank_locations")))
+    def from_scratch(rows_by_table: dict) -> list[tuple]:
+        ranks = tuples(duck(odd_town.write(folder, rows_by_table)).sql(statement("rank_locations")))
         return [(*row[:2], *row[-2:]) for row in ranks]
 
-    output, key = OutputFolder(spark, tmp_path / "out"), ["zone_id", "category"]
-    moved = updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff)
-    old = from_scratch(odd_town.write(tmp_path / "then", then))
-    assert_rows(moved.select(*key, "old_score", "old_rank"), old)
-    assert_rows(moved.select(*key, "score", "zone_rank"), from_scratch(odd_folder))
+    key, then = ["zone_id", "category"], odd_town.as_of(tables, cutoff)
+    assert_rows(moved.select(*key, "old_score", "old_rank"), from_scratch(then))
+    assert_rows(moved.select(*key, "score", "zone_rank"), from_scratch(tables))
     assert moved.filter("NOT rank_gain <=> old_rank - zone_rank").isEmpty()
     assert not moved.filter("rank_gain != 0").isEmpty()
 
-    tables, after = Tables(spark, odd_folder), output["ranking"].current()
-    stored = updates.StoredRanking(tables, output)
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(scoring, "ranking", stop)
-        stored.update(tables["rent_ads"], tables["place_sightings"])
+
+def test_an_update_equals_ranking_from_scratch_after_stops_and_reruns(
+    spark, odd_folder, tmp_path, monkeypatch
+):
+    output, cutoff, rank = OutputFolder(spark, tmp_path / "out"), utc("2025-12-01"), scoring.ranking
+
+    def rank_only_once(*arguments):
+        monkeypatch.setattr(scoring, "ranking", stop)
+        return rank(*arguments)
+
+    monkeypatch.setattr(scoring, "ranking", rank_only_once)
+    with pytest.raises(Stopped):
+        updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff)
+    monkeypatch.undo()
+    assert_same_rows(output["ranking"].read(), output["ranking_at_cutoff"].read())
+
+    moved = updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff)
+    assert_moved_since(moved, cutoff, odd_town.tables(), tmp_path / "scratch")
+    after = output["ranking"].current()
+    assert_same_rows(updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff), moved)
     assert output["ranking"].current() == after
-    again = updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff)
-    assert_same_rows(stored.current(), after.read())
-    assert again.filter("rank_gain != 0").isEmpty()
     assert not output["surroundings"].superseded()
 
 
+def test_a_store_may_be_older_or_newer_than_the_cutoff_or_lack_late_rows(
+    spark, odd_folder, tmp_path
+):
+    tables, output = odd_town.tables(), OutputFolder(spark, tmp_path / "out")
+    november = odd_town.as_of(tables, utc("2025-11-15"))
+    del november["place_sightings"][::2]
+    updates.StoredRanking(output).catch_up(
+        Tables(spark, odd_town.write(tmp_path / "old", november))
+    )
+    for cutoff in utc("2025-12-01"), utc("2025-11-10"):
+        moved = updates.refresh_zone_scores(spark, odd_folder, output.folder, cutoff)
+        assert_moved_since(moved, cutoff, tables, tmp_path / "scratch")
+    sent_in_december = {row[1] for row in tables["rent_ads"] if row[4] >= utc("2025-12-01")}
+    assert output["ads"].current().rows == len(sent_in_december)
+
+
 def test_ranking_from_the_command_line_with_own_categories_and_weights(spark, odd_folder, tmp_path):
     folders = ["--input-dir", odd_folder, "--output-dir", str(tmp_path)]
     cli.main(["rank_locations", *folders, "--categories", "Cafe", "--weights", *"00001"])

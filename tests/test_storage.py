@@ -68,6 +68,16 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = scratch.LoopState()
+    first, _ = state.replace(spark.range(3), "true")
+    first_folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
+    second, large = state.replace(first.selectExpr("2 * id AS id"), "id > 1")
+    assert_rows(second, [(0,), (2,), (4,)])
+    assert large == 2
+    assert first_folder.parent.exists() and not first_folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,16 +12,16 @@ from zonescout.plans.businesses import CATEGORIES
 from zonescout.sources.tables import Tables
 from zonescout.storage.scratch import materialize
 
-RANKING_SOURCES = (
+SITE_SOURCES = (
     "zones",
     "census_rows",
     "osm_elements",
     "osm_way_nodes",
     "light_strips",
     "rent_ads",
-    "place_sightings",
     "phrase_book",
 )
+RANKING_SOURCES = (*SITE_SOURCES, "place_sightings")
 
 
 class Evidence:
@@ -32,8 +32,13 @@ class Evidence:
     subclass that has them stored overrides them.
     """
 
-    def __init__(self, tables: Tables, categories: Sequence[str] = CATEGORIES):
-        tables.check(*RANKING_SOURCES)
+    def __init__(
+        self,
+        tables: Tables,
+        categories: Sequence[str] = CATEGORIES,
+        sources: Sequence[str] = RANKING_SOURCES,
+    ):
+        tables.check(*sources)
         self.tables = tables
         self.zones = tables["zones"]
         self.categories = categories
@@ -55,14 +60,17 @@ class Evidence:
         reduced = self._reduce(self._zone_density, self._zone_light, self._zone_roads)
         return indicators.surroundings(*reduced)
 
+    def sites(self) -> list[DataFrame]:
+        """What does not depend on the kind of business: the ``surroundings`` and zones' rents."""
+        return side_by_side(self.tables.spark, self.surroundings, self._zone_rents)
+
+    def business_counts(self) -> DataFrame:
+        return materialize(businesses.counts_per_zone(businesses.in_zones(self.places, self.zones)))
+
     def indicators(self) -> DataFrame:
         """The five indicators for every zone and category."""
-        (zone_rents, counts), surroundings = side_by_side(
-            self.tables.spark,
-            lambda: self._reduce(self._zone_rents, self._business_counts),
-            self.surroundings,
-        )
-        return indicators.combine(surroundings, zone_rents, counts, self.categories)
+        sites, counts = side_by_side(self.tables.spark, self.sites, self.business_counts)
+        return indicators.combine(*sites, counts, self.categories)
 
     def _reduce(self, *sources: Callable[[], DataFrame]) -> list[DataFrame]:
         def store(source: Callable[[], DataFrame]) -> DataFrame:
@@ -80,7 +88,4 @@ class Evidence:
         return roads.length_per_zone(roads.segments(*map_tables(self.tables)), self.zones)
 
     def _zone_rents(self) -> DataFrame:
-        return market.zone_medians(self.listings)
-
-    def _business_counts(self) -> DataFrame:
-        return businesses.counts_per_zone(businesses.in_zones(self.places, self.zones))
+        return materialize(market.zone_medians(self.listings))

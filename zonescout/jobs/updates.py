@@ -1,6 +1,8 @@
 """Keeping a stored ranking current as new rent and business sightings come in."""
 
+from dataclasses import asdict
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from zonescout.functions.rents import parse_rent, rent_per_m2
 from zonescout.jobs.evidence import Evidence
 from zonescout.plans import businesses, indicators, locations, market, rents, scoring
 from zonescout.plans.scoring import EQUAL_WEIGHTS, Weights
-from zonescout.sources.tables import Tables
-from zonescout.storage.datasets import OutputFolder
+from zonescout.sources.tables import FEED_CLOCKS, Tables
+from zonescout.storage.datasets import OutputFolder, Version
 from zonescout.storage.merged import MergedTable
+from zonescout.storage.scratch import materialize
 
 DEFAULT_CUTOFF = datetime(2025, 12, 1, tzinfo=UTC)
 
+# In microseconds; a thousand years before 1970.
+_START_OF_TIME = -(2**55)
+
 
 def refresh_zone_scores(
     spark: SparkSession,
@@ -24,21 +30,20 @@ def refresh_zone_scores(
     cutoff: datetime = DEFAULT_CUTOFF,
     weights: Weights = EQUAL_WEIGHTS,
 ) -> DataFrame:
-    """Fold the sightings since a cutoff into the stored ranking, and show how zones moved.
+    """Bring the stored ranking up to date, and show how zones have moved since a cutoff.
 
-    If the output folder has no ``StoredRanking`` yet, one is first built as of the cutoff. If it
-    has, the cutoff must not be later than its last update; an earlier one does no harm. Also
-    publishes ``rank_movements``.
+    The store may be missing, older than the cutoff or newer. The ranking as of the cutoff is kept
+    as ``ranking_at_cutoff``, so a rerun finds the same movements; they are ``rank_movements``.
     """
-    tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
-    stored = StoredRanking(tables, output, weights)
-    ads, places = tables["rent_ads"], tables["place_sightings"]
-    sent_before, fetched_before = F.col("sent_at") < cutoff, F.col("fetched_at") < cutoff
-    before = stored.current()
-    if before is None:
-        before = stored.build(ads.filter(sent_before), places.filter(fetched_before))
-    after = stored.update(ads.filter(~sent_before), places.filter(~fetched_before))
-    return output["rank_movements"].publish(scoring.movements(before, after)).read()
+    now, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
+    then, stored = Tables(spark, input_dir, before=cutoff), StoredRanking(output, weights)
+    basis, before = stored.basis(then), output["ranking_at_cutoff"].current()
+    if before is None or before.notes != basis:
+        # Sightings cannot be taken out of a store again, so one that has seen more is of no use.
+        earlier = StoredRanking(OutputFolder(spark), weights) if stored.is_past(basis) else stored
+        before = output["ranking_at_cutoff"].publish(earlier.catch_up(then).read(), **basis)
+    moved = scoring.movements(before.read(), stored.catch_up(now).read())
+    return output["rank_movements"].publish(moved).read()
 
 
 class StoredRanking:
@@ -48,61 +53,84 @@ class StoredRanking:
     ``ads`` and ``businesses`` hold the latest sighting of each with its zone already found, so an
     update translates, matches and locates only its own rows. Unpriced ads and closed places are
     kept there too, so that an older sighting that comes late cannot bring them back.
+
+    Both note a high-water mark: the time of the last sighting folded in, and the number of
+    sightings up to it. If the feed turns out to have another number there, all of it is folded in.
     """
 
-    def __init__(self, tables: Tables, output: OutputFolder, weights: Weights = EQUAL_WEIGHTS):
-        self._tables = tables
-        self._output = output
-        self._weights = weights
-        self._ads = MergedTable(tables.spark, output.path("ads"), rents.latest_sightings)
-        self._places = MergedTable(
-            tables.spark, output.path("businesses"), businesses.latest_sightings
+    def __init__(self, output: OutputFolder, weights: Weights = EQUAL_WEIGHTS):
+        self._output, self._weights = output, weights
+        table = partial(MergedTable, output.spark)
+        self._states = {
+            "rent_ads": table(output.path("ads"), rents.latest_sightings),
+            "place_sightings": table(output.path("businesses"), businesses.latest_sightings),
+        }
+
+    def basis(self, tables: Tables) -> dict:
+        """The weights and each feed's mark, as a ranking of these tables notes them."""
+        marks = side_by_side(
+            tables.spark, *(partial(_mark, tables[feed], feed) for feed in FEED_CLOCKS)
         )
+        return dict(zip(FEED_CLOCKS, marks, strict=True)) | {"weights": asdict(self._weights)}
 
-    def current(self) -> DataFrame | None:
-        """The ranking, or None unless it has been stored with all of its state."""
-        datasets = ("surroundings", "ads", "businesses", "ranking")
-        if all(self._output[name].current() for name in datasets):
-            return self._output["ranking"].read()
-        return None
-
-    def build(self, ad_sightings: DataFrame, place_sightings: DataFrame) -> DataFrame:
-        """Start afresh from these sightings and the other source tables; returns the ranking."""
-        evidence = Evidence(self._tables)
-        side_by_side(
-            self._tables.spark,
-            lambda: self._output["surroundings"].publish(evidence.surroundings()),
-            lambda: self._ads.reset(self._ad_states(ad_sightings)),
-            lambda: self._places.reset(businesses.states(place_sightings, self._tables["zones"])),
-        )
-        return self._publish()
+    def is_past(self, basis: dict) -> bool:
+        """Whether the store holds a sighting later than those that the basis covers."""
+        marks = {feed: _mark_of(state) for feed, state in self._states.items()}
+        return any(mark and mark["last"] > basis[feed]["last"] for feed, mark in marks.items())
 
-    def update(self, ad_sightings: DataFrame, place_sightings: DataFrame) -> DataFrame:
-        """Fold in new sightings and return the ranking, which is replaced last of all.
+    def catch_up(self, tables: Tables) -> Version:
+        """Fold in the new sightings and return the ranking, which is replaced last of all.
 
-        Applying the same sightings again changes nothing, so a stopped update is simply rerun.
+        A call that was stopped is simply repeated.
         """
-        side_by_side(
-            self._tables.spark,
-            lambda: self._ads.merge(self._ad_states(ad_sightings)),
-            lambda: self._places.merge(businesses.states(place_sightings, self._tables["zones"])),
+        basis, ranking = self.basis(tables), self._output["ranking"]
+        if (current := ranking.current()) and current.notes == basis:
+            return current
+        folds = (partial(self._fold_in, tables, feed, basis[feed]) for feed in self._states)
+        surroundings, ads, places = side_by_side(
+            tables.spark, partial(self._surroundings, tables), *folds
         )
-        return self._publish()
-
-    def _ad_states(self, sightings: DataFrame) -> DataFrame:
-        zones, phrase_book = self._tables["zones"], self._tables["phrase_book"]
-        needed = ("city_id", "location_text", "rent_text", "area_m2")
-        latest = rents.latest_sightings(sightings, *needed)
-        valued = latest.withColumn("rent_per_m2", rent_per_m2(parse_rent("rent_text"), "area_m2"))
-        matches = locations.match_zones(sightings, zones, phrase_book)
-        return rents.in_zones(valued.drop("rent_text", "area_m2"), matches)
-
-    def _publish(self) -> DataFrame:
         combined = indicators.combine(
-            self._output["surroundings"].read(),
-            market.zone_medians(self._ads.read()),
-            businesses.counts_per_zone(self._places.read()),
+            surroundings, market.zone_medians(ads), businesses.counts_per_zone(places)
         )
         stored = self._output["indicators"].publish(combined).read()
-        ranking = scoring.ranking(stored, self._tables["zones"], self._weights)
-        return self._output["ranking"].publish(ranking).read()
+        return ranking.publish(scoring.ranking(stored, tables["zones"], self._weights), **basis)
+
+    def _surroundings(self, tables: Tables) -> DataFrame:
+        dataset = self._output["surroundings"]
+        return (dataset.current() or dataset.publish(Evidence(tables).surroundings())).read()
+
+    def _fold_in(self, tables: Tables, feed: str, mark: dict) -> DataFrame:
+        state, sightings = self._states[feed], tables[feed]
+        to_states = _ad_states if feed == "rent_ads" else _place_states
+        if (held := _mark_of(state)) is None:
+            state.reset(to_states(sightings, tables), mark=mark)
+        elif held != mark:
+            is_new = F.col(FEED_CLOCKS[feed]) > F.timestamp_micros(F.lit(held["last"]))
+            if _mark(sightings.filter(~is_new), feed) == held:
+                sightings = sightings.filter(is_new)
+            state.merge(to_states(sightings, tables), mark=mark)
+        return state.read()
+
+
+def _mark(sightings: DataFrame, feed: str) -> dict[str, int]:
+    last = F.coalesce(F.unix_micros(F.max(FEED_CLOCKS[feed])), F.lit(_START_OF_TIME))
+    return sightings.agg(last.alias("last"), F.count("*").alias("sightings")).first().asDict()
+
+
+def _mark_of(state: MergedTable) -> dict[str, int] | None:
+    current = state.current()
+    return current and current.notes.get("mark")
+
+
+def _ad_states(sightings: DataFrame, tables: Tables) -> DataFrame:
+    latest = rents.latest_sightings(sightings, "city_id", "location_text", "rent_text", "area_m2")
+    valued = latest.withColumn("rent_per_m2", rent_per_m2(parse_rent("rent_text"), "area_m2"))
+    valued = materialize(valued.drop("rent_text", "area_m2"))
+    priced = valued.filter("rent_per_m2 IS NOT NULL")
+    matches = locations.match_zones(priced, tables["zones"], tables["phrase_book"])
+    return rents.in_zones(valued, matches)
+
+
+def _place_states(sightings: DataFrame, tables: Tables) -> DataFrame:
+    return businesses.states(sightings, tables["zones"])

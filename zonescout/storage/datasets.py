@@ -8,6 +8,9 @@ Every write goes to a new version folder and counts only once its small commit r
 The newest record names the dataset's files. A job that stops midway therefore leaves the
 earlier result readable, and a job can read the very dataset that it is replacing. Folders of
 earlier runs are never deleted here; ``Dataset.superseded`` lists them for a retention policy.
+
+Exports are read by other programs, which need one fixed place to look. So every dataset that is not
+Parquet also has ``<output>/cafes/manifest.txt``, which lists its current files, one per line.
 """
 
 import json
@@ -27,6 +30,8 @@ from zonescout.storage.formats import FORMATS, PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
+MANIFEST = "manifest.txt"
+
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}")
 
 
@@ -40,6 +45,7 @@ class Version:
     schema: StructType
     rows: int
     notes: dict[str, Any] = field(default_factory=dict)
+    folder_levels: int = field(default=0, compare=False)
 
     @property
     def name(self) -> str:
@@ -76,7 +82,8 @@ class Dataset:
         path = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         written = Observation()
         file_format.write(rows.observe(written, F.count("*").alias("rows")), path, partition_by)
-        version = Version(self.spark, path, file_format, rows.schema, written.get["rows"])
+        count = written.get["rows"]
+        version = Version(self.spark, path, file_format, rows.schema, count, {}, len(partition_by))
         self._written_here.append(version)
         return version
 
@@ -89,6 +96,8 @@ class Dataset:
             "schema": version.schema.jsonValue(),
         }
         files.create_text(self.spark, self._record_path(version.name), json.dumps(record))
+        if version.file_format is not PARQUET:
+            self._write_manifest(version)
         log.info("published %d rows to %s %s", version.rows, version.path, notes or "")
         return replace(version, notes=notes)
 
@@ -139,6 +148,12 @@ class Dataset:
             files.remove(self.spark, version.path)
             self._written_here.remove(version)
 
+    def _write_manifest(self, version: Version) -> None:
+        pattern = f"{files.literal(version.path)}{'/*' * version.folder_levels}/part-*"
+        below = (path.partition(version.name)[2] for path in files.matching(self.spark, pattern))
+        lines = "".join(f"{version.name}{path}\n" for path in sorted(below))
+        files.write_text(self.spark, f"{self.folder}/{MANIFEST}", lines)
+
     def _committed_names(self) -> list[str]:
         records = files.list_names(self.spark, f"{self.folder}/_commits")
         names = [name.removesuffix(".json") for name in records if name.endswith(".json")]

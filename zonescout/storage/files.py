@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern."""
+    system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
     stream = system.open(location)
@@ -41,15 +47,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that appears under its name either whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
     system, location = resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    if not system.rename(resolve(spark, draft)[1], location):
+        raise OSError(f"could not create {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a file this content, whether or not it exists."""
+    system, location = resolve(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
 
 
 def remove(spark: SparkSession, path: str) -> None:
