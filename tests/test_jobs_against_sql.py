@@ -49,5 +49,6 @@ def test_all_jobs_cope_with_empty_tables(spark, tmp_path):
         return name, len(BATCH_JOBS[name](spark, folder).collect())
 
     counts = side_by_side(spark, *(partial(row_count, name) for name in BATCH_JOBS))
-    with_fixed_rows = {"fit_weights": 3, "refresh_all_datasets": 8, "rent_null_profile": 10}
+    with_fixed_rows = {"refresh_all_datasets": 8, "rent_null_profile": 10}
+    with_fixed_rows |= {"fit_weights": 3, "train_scoring_model": 3}
     assert {name: count for name, count in counts if count} == with_fixed_rows

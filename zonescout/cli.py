@@ -4,6 +4,7 @@ Every job is a command, and its parameters are the command's options.
 """
 
 import argparse
+import csv
 import importlib
 import inspect
 import logging
@@ -25,10 +26,17 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _conditions(path: str) -> list[tuple[str | None, ...]]:
+    with open(path, encoding="utf-8-sig", newline="") as lines:
+        fields = ("category", "key", "value")
+        return [tuple(row.get(name) or None for name in fields) for row in csv.DictReader(lines)]
+
+
 # How each job parameter is given on the command line.
 _OPTIONS = {
     "input_dir": {"help": "folder with the input tables"},
     "output_dir": {"help": "folder to publish the results in"},
+    "model_dir": {"help": "the output folder of train_scoring_model"},
     "inbox": {"help": "folder to watch for new files"},
     "every": {"help": "keep running with this pause between batches, such as '1 minute'"},
     "categories": {"nargs": "+", "help": "business categories"},
@@ -39,6 +47,10 @@ _OPTIONS = {
         "help": "the five non-negative scoring weights",
     },
     "scenarios": {"help": f"CSV file with a header and the columns {SCENARIO_SCHEMA}"},
+    "conditions": {
+        "type": _conditions,
+        "help": "local CSV file with the header category,key,value; an empty value accepts any",
+    },
     "baseline": {"help": "the scenario to compare the others with"},
     "cutoff": {"type": _instant, "help": "ISO date or time, in UTC unless it has an offset"},
     "metres": {"type": float, "help": "how far to look"},

@@ -1,9 +1,13 @@
 """Jobs that learn from the indicators and from observed outcomes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescout.jobs.ranking import normalize_indicators
+from zonescout.jobs.evidence import Evidence
+from zonescout.jobs.updates import DEFAULT_CUTOFF
 from zonescout.plans import learning, scoring
+from zonescout.plans.indicators import INDICATORS
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.scratch import materialize
@@ -14,7 +18,8 @@ def fit_weights(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
     Publishes ``weights``.
     """
-    return _publish_weights(_scorable(spark, input_dir), input_dir, OutputFolder(spark, output_dir))
+    tables = Tables(spark, input_dir)
+    return _publish_weights(_scorable(tables), tables, OutputFolder(spark, output_dir))
 
 
 def rank_with_fitted_weights(
@@ -24,8 +29,9 @@ def rank_with_fitted_weights(
 
     Publishes ``weights`` and ``fitted_ranking``.
     """
-    rows, output = _scorable(spark, input_dir), OutputFolder(spark, output_dir)
-    ranking = scoring.compare_with_equal_weights(rows, _publish_weights(rows, input_dir, output))
+    tables, output = Tables(spark, input_dir), OutputFolder(spark, output_dir)
+    rows = _scorable(tables)
+    ranking = scoring.compare_with_equal_weights(rows, _publish_weights(rows, tables, output))
     return output["fitted_ranking"].publish(ranking).read()
 
 
@@ -34,28 +40,80 @@ def predict_potential(
 ) -> DataFrame:
     """Predict for every zone and category the chance that a new business thrives there.
 
-    Publishes ``potential_model``, with which ``learning.with_potential`` scores new zones, and
+    Publishes ``potential_model``, with which ``apply_stored_model`` scores new zones, and
     ``potential_model_quality``, measured on the fifth of the zones that was held out.
     """
-    output = OutputFolder(spark, output_dir)
-    outcomes = Tables(spark, input_dir)["site_outcomes"]
-    rows = scoring.complete(normalize_indicators(spark, input_dir))
-    folds = materialize(learning.with_folds(rows, outcomes))
-    model = output["potential_model"].publish(learning.fit_potential(folds)).read()
-    predictions = learning.with_potential(folds, model)
-    output["potential_model_quality"].publish(learning.prediction_quality(predictions))
+    tables = Tables(spark, input_dir)
+    predictions = _publish_model(_scorable(tables), tables, OutputFolder(spark, output_dir))
     return predictions.select("zone_id", "category", "fold", "probability", "high_potential")
 
 
+def train_scoring_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Learn and store both the weights and the model that ``apply_stored_model`` needs.
+
+    With a cutoff, only the sightings before it are seen. Publishes what ``fit_weights`` and
+    ``predict_potential`` do, and returns each category's weights with its model's held-out quality.
+    """
+    tables, output = Tables(spark, input_dir, before=cutoff), OutputFolder(spark, output_dir)
+    rows = _scorable(tables)
+    weights = _publish_weights(rows, tables, output)
+    _publish_model(rows, tables, output)
+    return weights.join(output["potential_model_quality"].read(), "category", "left")
+
+
+def apply_stored_model(
+    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score and rank zones on current data with stored weights and model, learning nothing.
+
+    Needs no outcomes and leaves ``model_dir`` as it is. Publishes ``scored_zones``.
+    """
+    stored = OutputFolder(spark, model_dir)
+    if missing := [name for name in ("weights", "potential_model") if not stored[name].current()]:
+        raise FileNotFoundError(
+            f"{model_dir} lacks {' and '.join(missing)}; run train_scoring_model"
+        )
+    rows = _scorable(Tables(spark, input_dir))
+    ranked = scoring.rank_by_category_weights(rows, stored["weights"].read())
+    scored = learning.with_potential(ranked, stored["potential_model"].read()).drop(*INDICATORS)
+    return OutputFolder(spark, output_dir)["scored_zones"].publish(scored).read()
+
+
+def score_with_stored_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Train as of a cutoff, and then score the zones as they are now with what was stored."""
+    folder = OutputFolder(spark, output_dir).folder
+    train_scoring_model(spark, input_dir, folder, cutoff)
+    return apply_stored_model(spark, input_dir, folder, folder)
+
+
 def cluster_zone_profiles(spark: SparkSession, input_dir: str, count: int = 6) -> DataFrame:
     """Group the zones of all cities into types, to find look-alikes of a good location."""
-    return learning.zone_profiles(_scorable(spark, input_dir), count)
+    return learning.zone_profiles(_scorable(Tables(spark, input_dir)), count)
 
 
-def _scorable(spark: SparkSession, input_dir: str) -> DataFrame:
-    return materialize(scoring.complete(normalize_indicators(spark, input_dir)))
+def _scorable(tables: Tables) -> DataFrame:
+    indicators = materialize(Evidence(tables).indicators())
+    return materialize(scoring.complete(scoring.normalize(indicators)))
 
 
-def _publish_weights(rows: DataFrame, input_dir: str, output: OutputFolder) -> DataFrame:
-    weights = learning.fit_weights(rows, Tables(output.spark, input_dir)["site_outcomes"])
-    return output["weights"].publish(weights).read()
+def _publish_weights(rows: DataFrame, tables: Tables, output: OutputFolder) -> DataFrame:
+    return output["weights"].publish(learning.fit_weights(rows, tables["site_outcomes"])).read()
+
+
+def _publish_model(rows: DataFrame, tables: Tables, output: OutputFolder) -> DataFrame:
+    """Returns the rows with their folds and predictions."""
+    folds = materialize(learning.with_folds(rows, tables["site_outcomes"]))
+    model = output["potential_model"].publish(learning.fit_potential(folds)).read()
+    predictions = learning.with_potential(folds, model)
+    output["potential_model_quality"].publish(learning.prediction_quality(predictions))
+    return predictions

@@ -5,6 +5,7 @@ one row per category, so they are stored like any dataset and applied by a join.
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import astuple
 
@@ -70,18 +71,30 @@ def with_folds(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def fit_potential(folds: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """A logistic regression of ``thrived`` for each category whose training rows have both labels.
+    """A model of ``thrived`` per category: an ``intercept`` and the slopes ``b_<indicator>``.
 
-    The result has an ``intercept`` and a coefficient ``b_<indicator>`` each.
+    It is a logistic regression if the category's training rows have both labels. If they have one,
+    it is their smoothed base rate, and if there are none, that of all categories. Unless training
+    as a whole has both labels, there is nothing to learn and the result is empty.
     """
     train = folds.filter("fold = 'train'").filter(F.col("category").isin(*categories))
     summaries = train.groupBy("category").agg(
         F.array(*map(F.avg, INDICATORS)).alias("means"),
-        F.expr("min(thrived) != max(thrived) AS has_both"),
+        F.expr("count_if(thrived) AS good"),
+        F.expr("count_if(NOT thrived) AS bad"),
     )
-    means = {row.category: row.means for row in sorted(summaries.filter("has_both").collect())}
+    found = {row.category: row for row in sorted(summaries.collect())}
+    good, bad = (sum(row[label] for row in found.values()) for label in ("good", "bad"))
+    means = {category: row.means for category, row in found.items() if row.good and row.bad}
+
+    def base_rate(category: str) -> tuple:
+        own = found.get(category, Row(good=good, bad=bad))
+        return (category, math.log((own.good + 0.5) / (own.bad + 0.5)), *[0.0] * len(INDICATORS))
+
+    fits = _logistic_fits(train, means) if means else []
+    fits += [base_rate(name) for name in categories if good and bad and name not in means]
     schema = f"category string, {_doubles(['intercept', *(f'b_{name}' for name in INDICATORS)])}"
-    return small_table(folds.sparkSession, _logistic_fits(train, means) if means else [], schema)
+    return small_table(folds.sparkSession, fits, schema)
 
 
 def with_potential(rows: DataFrame, model: DataFrame) -> DataFrame:
