@@ -1,12 +1,16 @@
 """Geocoding on a built street grid whose true positions are known. Addresses are made up."""
 
 import itertools
+import statistics
 
 import pytest
 
 from tests import odd_town
-from tests.support import assert_same_rows, box, haversine, records
+from tests.support import assert_same_rows, box, haversine, records, sample_folder
 from zonescout.jobs import directory
+from zonescout.jobs.inputs import map_tables
+from zonescout.plans import geocoding, zones
+from zonescout.sources.tables import Tables
 
 STEP = 0.002
 
@@ -37,7 +41,10 @@ def geocoded(spark, tmp_path_factory) -> dict[tuple[str, str], dict]:
     listings += [("West", text) for text in ("12a  ROW1 rd. -", "km 3, row2 rd.", "el column6 st.")]
     listings += [("West", "7 unknown st."), ("West", None), ("Unknown", "unknown st.")]
     listings += [("Unknown", "4 el column2 rd."), ("Vague", "row0 st. off el column1 rd.")]
+    listings += [("West", f"{number} unmapped st.") for number in (10, 15, 90)]
+    surveyed = [(n, "Unmapped Rd", 10 * n + 10, *crossing(4, 2 * n)) for n in range(3)]
     tables = {
+        "address_points": [*surveyed, (9, "Unmapped Rd", 15, 0.0, 0.0)],
         "osm_elements": elements,
         "osm_way_nodes": [(n, at, node) for n, way in ways for at, node in enumerate(way[1])],
         "zones": [
@@ -77,8 +84,11 @@ def test_every_corner_address_is_found_on_its_junction(geocoded):
         ("West", "el column6 st.", "street_near_zone", crossing(2, 6)),
         ("West", "7 unknown st.", "zone", (31.005, 30.005)),
         ("West", "", "zone", (31.005, 30.005)),
-        ("Unknown", "4 el column2 rd.", "street", crossing(2, 2)),
-        ("Vague", "row0 st. off el column1 rd.", "junction", crossing(0, 1)),
+        ("Unknown", "4 el column2 rd.", "street_in_city", crossing(2, 2)),
+        ("Vague", "row0 st. off el column1 rd.", "junction_in_city", crossing(0, 1)),
+        ("West", "10 unmapped st.", "house", crossing(4, 0)),
+        ("West", "15 unmapped st.", "between_houses", crossing(4, 1)),
+        ("West", "90 unmapped st.", "street", crossing(4, 2)),
     ],
 )
 def test_the_most_precise_reading_wins(geocoded, locality, address, precision, position):
@@ -101,3 +111,25 @@ def test_every_odd_store_is_returned_once(spark, odd_folder):
     stores = directory.dedupe_pharmacy_listings(spark, odd_folder)
     found = directory.geocode_directory_listings(spark, odd_folder)
     assert_same_rows(found.select("listing_id"), stores.select("listing_id"))
+
+
+def test_houses_left_out_of_the_sample_register_are_found_again(spark):
+    tables = Tables(spark, sample_folder("sf0.01"))
+    register = tables["address_points"]
+    hidden = zones.locate(register.filter("point_id % 10 = 0").dropna(), tables["zones"], "city_id")
+    addresses = hidden.dropna().selectExpr(
+        "city_id",
+        "zone_id",
+        "house_no || ' ' || street AS address",
+        "array(latitude, longitude) AS truth",
+    )
+    known = register.filter("point_id % 10 != 0")
+    found = records(geocoding.geocode(addresses, *map_tables(tables), tables["zones"], known))
+
+    def median_miss(precision: str) -> float:
+        return statistics.median(
+            miss_m(r, r["truth"]) for r in found if r["precision"] == precision
+        )
+
+    assert median_miss("between_houses") < 30
+    assert median_miss("between_houses") < median_miss("street") < median_miss("zone")

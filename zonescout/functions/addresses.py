@@ -4,13 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
-from zonescout.functions.text import null_if_empty, single_spaced, word_phrase
+from zonescout.functions.text import null_if_empty, single_spaced, strip_text, word_phrase
 
 # Words for a kind of street. Directories mix them up, so they are no part of a street's name.
 _STREET_KINDS = "st|street|rd|road|ave|avenue|sq|square|ln|lane"
 
+_ABBREVIATIONS = {"st": "street", "rd": "road", "sq": "square"}
+
 _HOUSE_NUMBER = "[0-9]+[a-z]?"
 _KILOMETRE_MARK = "km ?[0-9.]+"
+_CROSSING = "(?:off|intersection of)"
 
 
 def street_key(name: ColumnOrName) -> Column:
@@ -24,9 +27,38 @@ def parse_address(address: ColumnOrName) -> dict[str, Column]:
     An address reads '<house number or km mark> <street>, off <side street> - <landmark>'.
     """
     place = F.regexp_replace(F.lower(single_spaced(address)), r" -( .*)?\z", "")
-    street = rf"\A(?:(?:{_KILOMETRE_MARK}|{_HOUSE_NUMBER}),? )?([^,]*?)(?:,| off |\z)"
+    street = rf"\A(?:(?:{_KILOMETRE_MARK}|{_HOUSE_NUMBER}),? )?([^,]*?)(?:,| {_CROSSING} |\z)"
     return {
         "house": null_if_empty(F.regexp_extract(place, rf"\A({_HOUSE_NUMBER}),? ", 1)),
         "street": street_key(F.regexp_extract(place, street, 1)),
-        "side_street": street_key(F.regexp_extract(place, r"[ ,]off ([^,]*)", 1)),
+        "side_street": street_key(F.regexp_extract(place, rf"[ ,]{_CROSSING} ([^,]*)", 1)),
+    }
+
+
+def standard_form(text: ColumnOrName) -> Column:
+    """The text's words in lower case, with the usual abbreviations written out."""
+    phrase = word_phrase(text)
+    for short, word in _ABBREVIATIONS.items():
+        phrase = F.regexp_replace(phrase, rf"(?<![^ ]){short}(?![^ ])", word)
+    return phrase
+
+
+def address_fields(address: ColumnOrName) -> dict[str, Column]:
+    """``house_no``, ``km_mark``, ``street``, ``cross_street`` and ``landmark``, or nulls.
+
+    Unlike the search keys of ``parse_address``, these are for people to read: streets are in their
+    ``standard_form``, and the landmark, which follows the first hyphen after a space, is as
+    written.
+    """
+    halves = F.split(address, "(?<= )-", 2)
+    head = F.lower(halves[0])
+    house, kilometre = r"\A([0-9]{1,6}) ", r"\Akm ([0-9]+(?:\.[0-9]+)?)"
+    rest = standard_form(F.regexp_replace(head, f"{house}|{kilometre}", ""))
+    streets = F.split(rest, "(?<![^ ])(?:off|intersection of)(?![^ ])", 2)
+    return {
+        "house_no": F.regexp_extract(head, house, 1).try_cast("int"),
+        "km_mark": F.regexp_extract(head, kilometre, 1).try_cast("double"),
+        "street": null_if_empty(F.trim(streets[0])),
+        "cross_street": null_if_empty(F.trim(F.get(streets, 1))),
+        "landmark": null_if_empty(strip_text(F.get(halves, 1))),
     }

@@ -13,6 +13,9 @@ from zonescout.functions.columns import ColumnOrName, as_column, record
 EARTH_RADIUS_M = 6_371_008.8
 KM_PER_DEGREE = 111.19508
 
+# Sources report the position (0, 0) when they do not know one.
+HAS_POSITION = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
+
 # Half the least area, in square degrees, that coordinates with seven decimals can enclose.
 # A ring with less has an area only through rounding.
 _LEAST_AREA = 2.5e-15

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonescout.functions.addresses import address_fields
 from zonescout.jobs.inputs import map_tables
 from zonescout.plans import geocoding, pharmacies
 from zonescout.plans.pharmacies import STORE_KEY
@@ -51,14 +52,23 @@ def match_pharmacy_zones(spark: SparkSession, input_dir: str) -> DataFrame:
     return pharmacies.in_zones(stores, Tables(spark, input_dir)["zones"])
 
 
+def parse_store_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Split store addresses into house number or km mark, street, cross street and landmark."""
+    stores = dedupe_pharmacy_listings(spark, input_dir).select(*STORE_KEY)
+    return stores.withColumns(address_fields("address_key"))
+
+
 def geocode_directory_listings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every directory pharmacy coordinates from its address, and say how precise they are.
 
-    The branch locality narrows the search to a zone, since street names recur across a city.
+    The branch locality narrows the search to a zone, since street names recur across a city. The
+    register of ``address_points`` is used if the input has one.
     """
     tables = Tables(spark, input_dir)
     stores = pharmacies.stores(tables["pharmacy_scrapes"]).select(*STORE_KEY, "listing_id", "name")
     addresses = pharmacies.in_zones(stores, tables["zones"]).select(
         *stores.columns, "zone_id", F.col("address_key").alias("address")
     )
-    return geocoding.geocode(addresses, *map_tables(tables), tables["zones"]).drop("address")
+    register = tables["address_points"] if "address_points" in tables else None
+    found = geocoding.geocode(addresses, *map_tables(tables), tables["zones"], register)
+    return found.drop("address")

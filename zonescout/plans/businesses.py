@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.functions.geometry import HAS_POSITION
 from zonescout.operators.groups import latest_per_key, top_per_group
 from zonescout.operators.proximity import within_distance
 from zonescout.plans import zones as zoning
@@ -20,13 +21,9 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def is_trading(categories: Sequence[str] = CATEGORIES) -> Column:
-    """Whether a sighting shows a business of these categories, not shut for good, on the map.
-
-    The position (0, 0) is what the service reports when it does not know one.
-    """
+    """Whether a sighting shows a business of these categories, not shut for good, on the map."""
     return F.col("category").isin(*categories) & F.expr(
-        "business_status IS DISTINCT FROM 'CLOSED_PERMANENTLY'"
-        " AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
+        f"business_status IS DISTINCT FROM 'CLOSED_PERMANENTLY' AND {HAS_POSITION}"
     )
 
 

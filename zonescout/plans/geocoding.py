@@ -1,17 +1,17 @@
-"""Coordinates for free-text addresses, from the map's street names and the zones.
+"""Coordinates for free-text addresses, from the map, an address register and the zones.
 
-The map is turned into a gazetteer of house numbers, junctions and streets per zone and per city.
+They are turned into a gazetteer of house numbers, junctions and streets per zone and per city.
 An address asks it for everything that it could mean and takes the most precise answer.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.concurrency import side_by_side
 from zonescout.functions.addresses import parse_address, street_key
-from zonescout.functions.geometry import distance_m
+from zonescout.functions.geometry import HAS_POSITION, distance_m
 from zonescout.functions.tags import tag
 from zonescout.functions.text import word_phrase
 from zonescout.operators.proximity import within_distance
@@ -21,12 +21,13 @@ from zonescout.plans.features import vertices
 from zonescout.storage.scratch import materialize
 
 # What an address can be looked up as, from the most precise reading to the least.
-_READINGS = """stack(5,
+_READINGS = """stack(6,
     1, 'house',            street, house,
-    2, 'junction',         street, side_street,
-    3, 'street',           street, NULL,
-    4, 'street_near_zone', street, NULL,
-    5, 'zone',             NULL,   NULL
+    2, 'between_houses',   street, house,
+    3, 'junction',         street, side_street,
+    4, 'street',           street, NULL,
+    5, 'street_near_zone', street, NULL,
+    6, 'zone',             NULL,   NULL
 ) AS (preference, precision, street, detail)"""
 
 # The key of a gazetteer entry. A null zone stands for the whole city.
@@ -39,6 +40,7 @@ def geocode(
     elements: DataFrame,
     way_nodes: DataFrame,
     zones: DataFrame,
+    register: DataFrame | None = None,
     near_zone_m: float = 1500,
 ) -> DataFrame:
     """Add ``latitude``, ``longitude``, ``precision`` and ``radius_m`` to every address.
@@ -47,13 +49,16 @@ def geocode(
     ``zone_id``. An address is sought in its zone if that has a boundary, and otherwise anywhere
     in its city. ``precision`` is the first of these that succeeds:
 
-    - 'house': a mapped node with that street and number;
+    - 'house': a mapped node or a point of the ``register`` with that street and number;
+    - 'between_houses': in proportion between the next lower and higher numbers known in the zone;
     - 'junction': a node that the street shares with the side street;
     - 'street': the street's most central node;
     - 'street_near_zone': its node closest to the zone's centre, if it misses the zone itself;
     - 'zone': the zone's centre;
     - 'none': the coordinates are null.
 
+    Street names recur, so a match that no zone narrows down is marked as such: 'street_in_city'.
+
     ``radius_m`` tells how far off the position may be: it reaches the farthest equally good
     candidate, or else the centre or the typical edge of the zone.
     """
@@ -65,18 +70,20 @@ def geocode(
     parsed, points = side_by_side(
         addresses.sparkSession,
         lambda: materialize(_parsed(addresses, centres)),
-        lambda: materialize(_named_points(elements, way_nodes, zones)),
+        lambda: materialize(_named_points(elements, way_nodes, zones, register)),
     )
     street_nodes = points.filter("precision = 'street'").drop("precision", "detail")
     entries = [
         _central_points(_also_city_wide(points).unionByName(_junctions(parsed, street_nodes))),
+        _between_houses(parsed, points),
         _streets_near_zones(parsed, street_nodes, centres, near_zone_m),
         centres.withColumn("precision", F.lit("zone")),
     ]
     gazetteer = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
     readings = parsed.selectExpr("given", "city_id", "zone_id", _READINGS)
+    precision = F.expr("precision || nvl2(zone_id, '', '_in_city') AS precision")
     best = F.min_by(
-        F.struct(*_POSITION, "precision", "radius_m"),
+        F.struct(*_POSITION, precision, "radius_m"),
         F.when(F.isnotnull("latitude"), F.col("preference")),
     )
     return (
@@ -99,17 +106,26 @@ def _parsed(addresses: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def _named_points(elements: DataFrame, way_nodes: DataFrame, zones: DataFrame) -> DataFrame:
-    """The nodes of named roads and the nodes with an address, as far as they lie in a zone."""
+def _named_points(
+    elements: DataFrame, way_nodes: DataFrame, zones: DataFrame, register: DataFrame | None
+) -> DataFrame:
+    """The nodes of named roads and the points with an address, as far as they lie in a zone."""
     roads = elements.filter("osm_type = 'way' AND tags['highway'] IS NOT NULL").select(
         F.col("osm_id").alias("way_id"), street_key(tag("name")).alias("street")
     )
-    on_roads = vertices(roads.dropna(), elements, way_nodes).dropna()
+    on_roads = vertices(roads.dropna(), elements, way_nodes).select("street", *_POSITION).dropna()
     houses = elements.filter("osm_type = 'node'").select(
         street_key(tag("addr:street")).alias("street"),
         word_phrase(tag("addr:housenumber")).alias("detail"),
         *_POSITION,
     )
+    if register is not None:
+        surveyed = register.filter(HAS_POSITION).select(
+            street_key("street").alias("street"), F.col("house_no").cast("string"), *_POSITION
+        )
+        # Many roads have no name on the map, so these points also show where their streets run.
+        houses = houses.union(surveyed)
+        on_roads = on_roads.union(surveyed.drop("house_no").dropna())
     named = houses.dropna().union(on_roads.selectExpr("street", "NULL", *_POSITION)).distinct()
     return (
         zoning.locate(named, zones, "city_id")
@@ -119,6 +135,40 @@ def _named_points(elements: DataFrame, way_nodes: DataFrame, zones: DataFrame) -
     )
 
 
+def _between_houses(parsed: DataFrame, points: DataFrame) -> DataFrame:
+    """The sought house numbers, placed between their known neighbours on the same street."""
+    street, number = ["city_id", "zone_id", "street"], F.expr("try_cast(detail AS int) AS number")
+    known = (
+        points.select("*", number)
+        .filter("number IS NOT NULL")
+        .groupBy(*street, "number")
+        .agg(F.expr("struct(number, avg(latitude) latitude, avg(longitude) longitude) AS known"))
+    )
+    sought = parsed.selectExpr(*street, "house AS detail").select("*", number).dropna().distinct()
+
+    def closest(order: Column) -> Column:
+        return F.last("known", ignorenulls=True).over(Window.partitionBy(*street).orderBy(order))
+
+    share = F.expr("(number - below.number) / (above.number - below.number)")
+    below, above = F.col("below"), F.col("above")
+    apart = distance_m("below.latitude", "below.longitude", "above.latitude", "above.longitude")
+    return (
+        known.unionByName(sought, allowMissingColumns=True)
+        .withColumns({"below": closest(F.asc("number")), "above": closest(F.desc("number"))})
+        .filter("below.number < number AND number < above.number")
+        .select(
+            *street,
+            "detail",
+            F.lit("between_houses").alias("precision"),
+            *(
+                (below[axis] + share * (above[axis] - below[axis])).alias(axis)
+                for axis in _POSITION
+            ),
+            (F.greatest(share, 1 - share) * apart).alias("radius_m"),
+        )
+    )
+
+
 def _junctions(parsed: DataFrame, street_nodes: DataFrame) -> DataFrame:
     """The nodes where two streets meet, for just those pairs that some address names."""
     corners = parsed.filter("street != side_street")
