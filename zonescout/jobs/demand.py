@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescout.jobs.inputs import business_positions
-from zonescout.plans import census, lights, population
+from zonescout.jobs.inputs import business_positions, map_tables
+from zonescout.plans import census, driving, expansion, lights, population
 from zonescout.sources.tables import Tables
+from zonescout.storage.scratch import materialize
 
 
 def population_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,3 +69,20 @@ def service_gaps(spark: SparkSession, input_dir: str, metres: float = 500.0) ->
     """Count each zone's residents who have no business of a category within walking distance."""
     residents = redistribute_population(spark, input_dir)
     return population.service_gaps(residents, business_positions(Tables(spark, input_dir)), metres)
+
+
+def plan_new_branches(
+    spark: SparkSession, input_dir: str, count: int = 10, metres: float = 500.0
+) -> DataFrame:
+    """Choose sites in every city that together bring many unserved residents within a walk."""
+    tables, residents = Tables(spark, input_dir), redistribute_population(spark, input_dir)
+    places = business_positions(tables)
+    return expansion.new_branches(residents, places, tables["zones"], count, metres)
+
+
+def driving_catchments(spark: SparkSession, input_dir: str, metres: float = 5000.0) -> DataFrame:
+    """Count the residents who can drive to each zone within a distance, obeying one-way streets."""
+    tables = Tables(spark, input_dir)
+    segments = materialize(driving.drivable_segments(*map_tables(tables)))
+    people = census.per_zone(tables["census_rows"], tables["zones"])
+    return driving.catchments(segments, tables["zones"], people, metres)

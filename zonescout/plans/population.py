@@ -66,7 +66,8 @@ def catchments(residents: DataFrame, businesses: DataFrame, metres: float = 1000
 
     Each pixel's people are divided equally among the businesses of a category that reach it.
     """
-    reached = _pixels_in_reach(businesses, metres)
+    businesses = materialize(businesses.select("place_id", "category", "latitude", "longitude"))
+    reached = never_broadcast(materialize(pixels_in_reach(businesses, metres)))
     contested = (
         reached.groupBy(*PIXEL, "category")
         .agg(F.count("*").alias("rivals"))
@@ -82,7 +83,17 @@ def catchments(residents: DataFrame, businesses: DataFrame, metres: float = 1000
             F.sum("share").alias("fair_share"),
         )
     )
-    return businesses.select("place_id", "category").join(totals, "place_id", "left").fillna(0)
+    return businesses.drop("latitude", "longitude").join(totals, "place_id", "left").fillna(0)
+
+
+def with_service(
+    pixels: DataFrame, businesses: DataFrame, metres: float, categories: Sequence[str]
+) -> DataFrame:
+    """Every pixel with each ``category``, and whether it is ``served`` by such a business."""
+    reached = pixels_in_reach(businesses.select("category", "latitude", "longitude"), metres)
+    served = reached.withColumn("served", F.lit(True)).distinct()
+    paired = for_each_category(pixels, categories).join(served, [*PIXEL, "category"], "left")
+    return paired.fillna(False, "served")
 
 
 def service_gaps(
@@ -92,26 +103,21 @@ def service_gaps(
     categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """Per zone and category, the people who have no such business within the distance."""
-    served = _pixels_in_reach(businesses, metres).selectExpr(*PIXEL, "category", "true AS served")
     return (
-        for_each_category(_allocated(residents), categories)
-        .join(served.distinct(), [*PIXEL, "category"], "left")
+        with_service(_allocated(residents), businesses, metres, categories)
         .groupBy("zone_id", "category")
         .agg(
             F.expr("sum(population) AS population"),
-            F.expr("count_if(served IS NULL) AS unserved_pixels"),
+            F.expr("count_if(NOT served) AS unserved_pixels"),
             F.expr("sum(IF(served, 0D, population)) AS unserved_population"),
         )
         .withColumn("unserved_share", F.try_divide("unserved_population", "population"))
     )
 
 
-def _allocated(residents: DataFrame) -> DataFrame:
-    return residents.filter("grid_row IS NOT NULL")
-
-
-def _pixels_in_reach(businesses: DataFrame, metres: float) -> DataFrame:
-    """Each business with the raster positions around it, which arithmetic finds without a join."""
+def pixels_in_reach(places: DataFrame, metres: float) -> DataFrame:
+    """Replace each position by the raster positions around it, which need no join to be found."""
+    kept = places.drop("latitude", "longitude").columns
     reach = math.degrees(metres / EARTH_RADIUS_M)
     latitude, longitude = F.col("place_lat"), F.col("place_lon")
     narrowest = F.cos(F.radians(F.least(F.abs(latitude) + reach, F.lit(90))))
@@ -122,14 +128,18 @@ def _pixels_in_reach(businesses: DataFrame, metres: float) -> DataFrame:
         return F.explode(F.sequence(first, last))
 
     around = (
-        spread(businesses)
-        .selectExpr("place_id", "category", "latitude AS place_lat", "longitude AS place_lon")
+        spread(places)
+        .selectExpr(*kept, "latitude AS place_lat", "longitude AS place_lon")
         .withColumn("grid_row", indexes(NORTH - latitude, reach))
         .withColumn("grid_col", indexes(longitude - WEST, F.least(reach / narrowest, F.lit(180))))
     )
     return (
         lights.with_centre(around)
         .filter(distance_m("place_lat", "place_lon", "latitude", "longitude") <= metres)
-        .select("place_id", "category", *PIXEL)
+        .select(*kept, *PIXEL)
         .transform(never_broadcast)
     )
+
+
+def _allocated(residents: DataFrame) -> DataFrame:
+    return residents.filter("grid_row IS NOT NULL")
