@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescout.functions.tags import CATEGORY_TAGS
-from zonescout.jobs.inputs import business_positions, map_tables
-from zonescout.plans import businesses, census, clusters, features, pharmacies, pois
+from zonescout.jobs.inputs import all_pois, business_positions
+from zonescout.plans import businesses, census, clusters, pois
 from zonescout.plans.businesses import CATEGORIES
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
@@ -71,23 +70,14 @@ def unify_pois(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     Publishes ``pois``, a folder per category.
     """
-    rows = _all_pois(Tables(spark, input_dir))
+    rows = all_pois(Tables(spark, input_dir))
     return OutputFolder(spark, output_dir)["pois"].publish(rows, partition_by=["category"]).read()
 
 
 def merge_duplicate_pois(spark: SparkSession, input_dir: str, metres: float = 50.0) -> DataFrame:
     """Find the records that describe one business, so that competitors are not counted twice."""
-    return pois.same_business(_all_pois(Tables(spark, input_dir)), metres)
+    return pois.same_business(all_pois(Tables(spark, input_dir)), metres)
 
 
 def _located(tables: Tables) -> DataFrame:
     return businesses.in_zones(business_positions(tables), tables["zones"])
-
-
-def _all_pois(tables: Tables) -> DataFrame:
-    mapped = {category: CATEGORY_TAGS[category] for category in ("cafe", "gym")}
-    return pois.unify(
-        features.named_in_cities(*map_tables(tables), tables["cities"], mapped),
-        pharmacies.stores(tables["pharmacy_scrapes"]),
-        businesses.current(tables["place_sightings"]),
-    )

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonescout.plans import businesses, rents
+from zonescout.functions.tags import CATEGORY_TAGS
+from zonescout.plans import businesses, features, pharmacies, pois, rents
 from zonescout.plans.businesses import CATEGORIES
 from zonescout.sources.tables import Tables
 from zonescout.storage.scratch import materialize
@@ -26,3 +27,13 @@ def business_positions(tables: Tables, categories: Sequence[str] = CATEGORIES) -
 def stored_listings(tables: Tables) -> DataFrame:
     """The current rent listings, computed once for the several passes that medians take."""
     return materialize(rents.listings(*rent_tables(tables)))
+
+
+def all_pois(tables: Tables) -> DataFrame:
+    """Map cafes and gyms, directory pharmacies and listed businesses, not yet merged."""
+    mapped = {category: CATEGORY_TAGS[category] for category in ("cafe", "gym")}
+    return pois.unify(
+        features.named_in_cities(*map_tables(tables), tables["cities"], mapped),
+        pharmacies.stores(tables["pharmacy_scrapes"]),
+        businesses.current(tables["place_sightings"]),
+    )

@@ -1,9 +1,10 @@
 """One table of businesses from the map, the pharmacy directory and the listing service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.functions.text import letters_and_digits
+from zonescout.functions.listings import split_branch
+from zonescout.functions.text import letters_and_digits, null_if_empty
 from zonescout.operators.neighbourhoods import with_linked_group
 from zonescout.operators.skew import lookup
 from zonescout.storage.scratch import materialize
@@ -36,17 +37,65 @@ def same_business(pois: DataFrame, metres: float = 50) -> DataFrame:
     Records are linked if they have the same category and, but for case and punctuation, the same
     name, and lie within the distance. A business is everything that a chain of links connects.
     """
+    records = _grouped(pois, metres)
+    totals = records.groupBy("group").agg(
+        F.min("poi_id").alias("business_id"),
+        F.count("*").alias("records"),
+        F.size(F.collect_set("source")).alias("sources"),
+    )
+    members = records.select("source", "category", "poi_id", "group")
+    return lookup(members, totals, ["group"]).drop("group")
+
+
+def merged_businesses(pois: DataFrame, metres: float = 50) -> DataFrame:
+    """Each business of ``same_business`` as its least record shows it, with all its ``sources``."""
+    first = F.struct(
+        F.col("poi_id").alias("business_id"), "category", "name", "latitude", "longitude"
+    )
+    return (
+        _grouped(pois, metres)
+        .groupBy("group")
+        .agg(F.min(first).alias("first"), F.sort_array(F.collect_set("source")).alias("sources"))
+        .select("first.*", "sources")
+    )
+
+
+def with_directory_stores(located: DataFrame, stores: DataFrame) -> DataFrame:
+    """``merged_businesses`` in their zones, plus the directory stores that are none of them.
+
+    A store has no position, so it is taken for a located pharmacy if one in its zone bears the name
+    of its chain.
+    """
+    chain, _ = split_branch("name_key")
+    known = located.filter("category = 'pharmacy'").select("zone_id", _brand("name").alias("brand"))
+    further = (
+        stores.select("listing_id", "name", "zone_id", chain)
+        .withColumn("brand", _brand("chain"))
+        .join(known.dropna().distinct(), ["zone_id", "brand"], "anti")
+        .selectExpr(
+            "listing_id AS business_id",
+            "'pharmacy' AS category",
+            "name",
+            "array('directory') AS sources",
+            "zone_id",
+        )
+    )
+    return located.drop("zone_count").unionByName(further, allowMissingColumns=True)
+
+
+def _brand(name: str) -> Column:
+    key = null_if_empty(letters_and_digits(name))
+    return F.replace(key, F.lit("pharmacies"), F.lit("pharmacy"))
+
+
+def _grouped(pois: DataFrame, metres: float) -> DataFrame:
+    """The located records with a ``group`` per business; one without a name is alone in its own."""
     records = materialize(
         pois.dropna(subset=["latitude", "longitude"])
         .withColumn("name_key", letters_and_digits("name"))
         .fillna("", "name_key")
     )
-    key = ["source", "category", "poi_id"]
     named = with_linked_group(records.filter("name_key != ''"), metres, ["category", "name_key"])
-    totals = named.groupBy("group").agg(
-        F.min("poi_id").alias("business_id"),
-        F.count("*").alias("records"),
-        F.size(F.collect_set("source")).alias("sources"),
-    )
-    grouped = lookup(named.select(*key, "group"), totals, ["group"]).drop("group")
-    return grouped.union(records.filter("name_key = ''").selectExpr(*key, "poi_id", "1", "1"))
+    itself = F.to_json(F.struct("source", "category", "poi_id"))
+    nameless = records.filter("name_key = ''").withColumn("group", itself)
+    return materialize(named.unionByName(nameless))
