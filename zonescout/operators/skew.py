@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.storage.scratch import materialize_counting
+from zonescout.storage.scratch import is_local, materialize_counting
 
 # The most rows of one key that are left to a single task.
 MAX_GROUP_ROWS = 100_000
@@ -32,7 +32,7 @@ def task_count(rows: DataFrame) -> int:
     """One per core; on a cluster, which may yet grow, at least one per shuffle partition."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -19,6 +19,11 @@ _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in the application's own process, without any executor."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that lasts until the application ends."""
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -104,7 +109,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="zonescout-"))
     return context.getCheckpointDir()
