@@ -31,7 +31,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     both = spread_if_few_files(docs).select(F.struct("*").alias("row"), masked)
     length = F.when(F.col("text") != F.col("row.text"), F.length("text"))
     row = F.col("row").withField("text", F.col("text"))
-    return both.select(row.withField("n_chars", F.coalesce(length, "row.n_chars")).alias("row")).select("row.*")
+    row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return both.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
