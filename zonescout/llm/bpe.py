@@ -62,9 +62,12 @@ class Tokenizer:
         return decode(ids)
 
     def map_texts(
-        self, function: Callable[["Codec", pa.Array], pa.Array], result_type: str, text: ColumnOrName
+        self,
+        function: Callable[["Codec", pa.Array], pa.Array],
+        result_type: str,
+        text: ColumnOrName,
     ) -> Column:
-        """What ``function`` makes of a codec and some texts, for several steps in one Python worker."""
+        """What ``function`` makes of a codec and some texts, for several steps in one worker."""
         tables = self.tables
 
         @F.arrow_udf(result_type)
@@ -156,7 +159,8 @@ class Codec:
         if len(parts) == 1:
             ids = array("i", merge(map(self._byte_id, word), self._ranks, self._results)).tobytes()
         else:
-            ids = b"".join([self._known.get(one) or self._of_word(one) for one in map(str.encode, parts)])
+            pieces = map(str.encode, parts)
+            ids = b"".join([self._known.get(piece) or self._of_word(piece) for piece in pieces])
         if len(word) <= _CACHED_LENGTH:
             self._known[word] = ids
         return ids
@@ -203,9 +207,13 @@ def _refuse_other_kinds(description: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(token.get(name) for token in description["added_tokens"] for name in token_options)
-        or not all(re.fullmatch(r"<\S+>", token["content"]) for token in description["added_tokens"])
+        or not all(
+            re.fullmatch(r"<\S+>", token["content"]) for token in description["added_tokens"]
+        )
     ):
-        raise ValueError("only plain byte-level BPE is supported, with added tokens such as <|end|>")
+        raise ValueError(
+            "only plain byte-level BPE is supported, with added tokens such as <|end|>"
+        )
 
 
 def _byte_characters() -> list[str]:

@@ -28,4 +28,5 @@ class Fold(NamedTuple):
 
     def holds(self) -> Column:
         """False for a null id."""
-        return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % self.parts, F.lit(self.number))
+        part = F.crc32(F.col("doc_id").cast("string")) % self.parts
+        return F.equal_null(part, F.lit(self.number))

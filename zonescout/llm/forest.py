@@ -49,10 +49,10 @@ class ForestSearch:
     def nearest(self, queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: each query's best ``count``, ties to the smaller id.
 
-        Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query is compared
-        with the vectors of its own length and never finds its own id. Rows take no part if the id
-        is null or the vector is null, empty or zero, or holds a null or non-finite number. An id
-        that is repeated counts once, with its best score.
+        Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query is
+        compared with the vectors of its own length and never finds its own id. Rows take no part if
+        the id is null or the vector is null, empty or zero, or holds a null or non-finite number.
+        An id that is repeated counts once, with its best score.
         """
         if count < 1:
             raise ValueError("count must be positive")
@@ -74,7 +74,8 @@ class ForestSearch:
                 "query_id long, vec_id long, score double",
             )
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.filter(F.col("rank") <= count)
@@ -94,7 +95,9 @@ class ForestSearch:
                 some = slice(start, start + _QUERIES_PER_DESCENT)
                 paths = forest.descend(queries[some])
                 for own_id, query, path in zip(query_ids[some], queries[some], paths, strict=True):
-                    best_ids, best_scores, _ = forest.ascend(query, path, own_id, count, self.recall)
+                    best_ids, best_scores, _ = forest.ascend(
+                        query, path, own_id, count, self.recall
+                    )
                     ids.append(best_ids)
                     scores.append(best_scores)
                     counts.append(len(best_ids))
@@ -119,7 +122,8 @@ class Forest:
         self._planes = np.random.default_rng(seed).standard_normal(shape)
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self._longest = lengths.max()
-        lifted = np.column_stack([vectors / self._longest, np.sqrt(1 - (lengths / self._longest) ** 2)])
+        height = np.sqrt(1 - (lengths / self._longest) ** 2)
+        lifted = np.column_stack([vectors / self._longest, height])
         hashes = self._hashes(lifted)
         self._order = np.argsort(hashes, axis=1)
         self._sorted = np.take_along_axis(hashes, self._order, axis=1)
@@ -148,14 +152,18 @@ class Forest:
         scale = self._longest * np.hypot.reduce(query, initial=0)
         for depth in range(deepest, -1, -1):
             low, high = path[depth]
-            entering = ranges(np.append(low, inner_high), np.append(inner_low - low, high - inner_high))
+            entering = ranges(
+                np.append(low, inner_high), np.append(inner_low - low, high - inner_high)
+            )
             inner_low, inner_high = low, high
             if len(entering):
                 is_reached = is_seen.copy()
                 is_reached[self._order.take(entering)] = True
                 new, is_seen = np.flatnonzero(is_reached != is_seen), is_reached
                 found = np.einsum("vd,d->v", self._vectors.take(new, axis=0), query)
-                ids, scores = self._best(np.append(ids, self._ids[new]), np.append(scores, found), count)
+                ids, scores = self._best(
+                    np.append(ids, self._ids[new]), np.append(scores, found), count
+                )
             if len(ids) == count and self._chance(scores[-1] / scale, depth) >= recall:
                 break
         return ids, scores, np.count_nonzero(is_seen)

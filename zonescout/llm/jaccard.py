@@ -124,7 +124,8 @@ class JaccardJoin:
     def _families(self, sets: DataFrame) -> DataFrame:
         """``(doc_id, family)`` for large groups that a linear amount of work shows to be connected.
 
-        A crowded cohort is dealt into packs twice, and the second deal ties the first one's together.
+        A crowded cohort is dealt into packs twice, and the second deal ties the first one's
+        together.
         """
         crowded, count = materialize_counting(
             sets.groupBy("anchor").agg(self._packs()).filter("packs > 1")

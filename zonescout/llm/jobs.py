@@ -95,7 +95,7 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents that share three quarters of their five-word shingles, or are so linked."""
+    """Group the documents that are linked by sharing three quarters of their shingles."""
     return JaccardJoin().groups(corpus.read(spark, input_dir, "documents"))
 
 
@@ -115,15 +115,19 @@ def secret_scanner(docs: DataFrame) -> secret_scan.SecretScanner:
     return secret_scan.SecretScanner(RandomnessModel.fit(labelled_samples(docs)))
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
-    """Replace ``text`` by its ``ids``, their number, and digests of them and of what they decode to.
+def tokenized(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True
+) -> DataFrame:
+    """Replace ``text`` by its ``ids``, their number, and digests of them and of their decoding.
 
     The tokenizer's folder defaults to the one that the variable TOKENIZER_DIR names. Columns that
     have the names of the new ones are replaced.
     """
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}")
+        raise ValueError(
+            f"pass tokenizer_dir or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}"
+        )
     tokenizer = Tokenizer.load(docs.sparkSession, Path(folder) / TOKENIZER_FILE)
     types = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     types |= {"ids": "array<int>"} if keep_ids else {}

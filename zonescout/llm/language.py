@@ -70,7 +70,7 @@ class SuffixAutomaton(NamedTuple):
         return cls(len(text), *np.array(edges, dtype=np.int32).reshape(-1, 3).T)
 
     def count_phrases(self, stretches: Chunks) -> np.ndarray:
-        """The phrases in the greedy parse of each stretch; an unknown byte is a phrase by itself."""
+        """The phrases in the greedy parse of each stretch; an unknown byte is one by itself."""
         column_of, table = self._steps()
         phrases = np.empty(len(stretches.owner), dtype=np.int64)
         for batch in stretches.batches(_STRETCHES_PER_STEP):
@@ -117,12 +117,12 @@ class LanguageIdentifier:
         A language's example has at most ``example_bytes``, from excerpts of a sample of at most
         ``per_language`` documents. Its automaton takes up to 36 times as many bytes.
         """
-        docs = docs.select("doc_id", "text", F.col("lang").alias("label")).filter(_has_letter("text"))
+        docs = docs.filter(_has_letter("text")).selectExpr("doc_id", "text", "lang AS label")
         sample = sample_texts(docs, docs.select("doc_id", "label"), per_language)
         sample = sample.withColumn("text", letters_only("text"))
         slack = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
         start = (1 + F.pmod(F.xxhash64("text"), slack + 1)).cast("int")
-        excerpts = sample.select("label", F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
+        excerpts = sample.withColumn("text", F.substring("text", start, _EXCERPT_CHARACTERS))
 
         def build(rows: pa.Table) -> pa.Table:
             automaton = SuffixAutomaton.of(_example(rows["text"].to_pylist(), example_bytes))

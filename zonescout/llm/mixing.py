@@ -59,8 +59,11 @@ class Mixture:
             raise ValueError("budget may not be negative, and max_epochs must be positive")
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (its words in
-        the mix), ``copies`` and ``source``. A source misses its target by half a document at most."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
+
+        ``taken`` is the row's words in the mix. Its ``source``, the last column, misses its target
+        by half a document at most.
+        """
         draws = materialize(self._draws(docs))
         planned = lookup(draws, self._quotas(draws), ["source"])
         copies = _copies(F.col("key"), F.col("epochs"), F.col("cutoff"))

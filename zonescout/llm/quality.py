@@ -140,7 +140,7 @@ class QualityClassifier:
         return cls(_trained(rows.reshape(-1, chunks_per_text, CHUNK_BYTES), marks, updates, seed))
 
     def score(self, text: ColumnOrName) -> Column:
-        """The probability of label 1, from the whole text and nothing else; null counts as empty."""
+        """The probability of label 1, from the whole text alone; null counts as empty."""
         network = self.network
 
         @F.arrow_udf("double")

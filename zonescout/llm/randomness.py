@@ -1,7 +1,8 @@
 """Telling random strings from ordinary identifiers with character Markov models, in plain SQL.
 
 Each family of strings, such as base64 keys or camel-case names, has a first-order chain. A token's
-evidence is the log-likelihood ratio between the random and the ordinary family that explain it best.
+evidence is the log-likelihood ratio between the random and the ordinary family that explain it
+best.
 """
 
 import math
@@ -27,21 +28,25 @@ CODE_WORDS = """
     abstract account adapter add address admin amount api application array async attribute auth
     backup batch binary block body buffer build builder button byte cache callback change channel
     check child class client close cluster code column command component config connection container
-    content context controller convert count create current customer data database date debug default
-    delete deploy description device directory display document download driver element email enable
-    encoding engine entry environment error event exception execute export extension factory field
-    file filter folder format frame function get global graph group handler header helper history
-    host http image import index initialize input instance interface internal item java job json key
-    label layout length library limit list listener load local lock logger login manager map max
-    memory message method model module name network next node number object offset option output
-    package page parser password path payment plugin policy process product project property provider
-    proxy public query queue read record remove report repository request resource response result
-    review schema search secret security server service session set size source start status storage
-    stream string system table task template test text thread timeout token type update user util
-    validate value version view widget window worker write
+    content context controller convert count create current customer data database date debug
+    default delete deploy description device directory display document download driver element
+    email enable encoding engine entry environment error event exception execute export extension
+    factory field file filter folder format frame function get global graph group handler header
+    helper history host http image import index initialize input instance interface internal item
+    java job json key label layout length library limit list listener load local lock logger login
+    manager map max memory message method model module name network next node number object offset
+    option output package page parser password path payment plugin policy process product project
+    property provider proxy public query queue read record remove report repository request resource
+    response result review schema search secret security server service session set size source
+    start status storage stream string system table task template test text thread timeout token
+    type update user util validate value version view widget window worker write
 """.split()
 
-_SMOOTHING = 0.02
+_BUILT_SAMPLES = 2_000
+
+# The shares of a transition's probability that follow the family's characters alone, and chance.
+_BACKOFF = 0.1
+_CHANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -88,48 +93,61 @@ class RandomnessModel:
 def labelled_samples(docs: DataFrame, tokens_per_text: int = 4) -> DataFrame:
     """Samples for a corpus that has none, to pass to ``RandomnessModel.fit``.
 
-    Ordinary ones are ``tokens_per_text`` tokens from anywhere in each text, among which secrets are
+    Ordinary ones are ``tokens_per_text`` tokens from all over each text, among which secrets are
     too rare to matter, and names built from common words. Random ones are digests in the alphabets
     that keys are written in.
     """
+
+    def drawn(tokens: Column) -> Column:
+        step = F.greatest(F.ceil(F.size(tokens) / tokens_per_text), F.lit(1))
+        return F.filter(tokens, lambda _, place: (F.size(tokens) - 1 - place) % step == 0)
+
+    def labelled(rows: DataFrame, is_random: bool, families: dict[str, Column]) -> DataFrame:
+        samples = (
+            record(token=token, is_random=F.lit(is_random), family=F.lit(name))
+            for name, token in families.items()
+        )
+        return rows.select(F.inline(F.array(*samples)))
+
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(f"{TOKEN_CHARACTER}{{4,}}"), 0)
+    prose = docs.select(F.explode(let(tokens, drawn)).alias("token"))
+    seeds = docs.sparkSession.range(0, _BUILT_SAMPLES, numPartitions=1)
+    return (
+        labelled(prose, False, {"prose": F.col("token"), "shouted": F.upper("token")})
+        .union(labelled(seeds, False, _identifiers(F.col("id"))))
+        .union(labelled(seeds, True, _keys(F.col("id"))))
+    )
+
 
-    def drawn(held: Column) -> Column:
-        step = F.greatest(F.ceil(F.size(held) / tokens_per_text), F.lit(1))
-        return F.filter(held, lambda _, place: (F.size(held) - 1 - place) % step == 0)
-
-    prose = docs.select(F.explode(let(tokens, drawn)), F.lit(False), F.lit("prose"))
-
-    vocabulary = constant(CODE_WORDS, "array<string>")
-    words = [vocabulary[F.pmod(F.hash("id", F.lit(n)), len(CODE_WORDS))] for n in range(3)]
-    number = F.pmod(F.hash("id"), 10_000).cast("string")
-    separator = F.substring(F.lit("_-/"), (F.col("id") % 3 + 1).cast("int"), F.lit(1))
-    joined = F.array_join(F.array(*words[:2], F.when(F.col("id") % 2 == 0, number), words[2]), " ")
-    ordinary = {
-        "camel case": F.concat(*map(F.initcap, words), F.left(number, F.col("id") % 8 - 4)),
-        "separated": F.replace(joined, F.lit(" "), separator),
-        "constant": F.upper(F.replace(joined, F.lit(" "), F.lit("_"))),
-        "number": F.concat(number, separator, F.abs(F.hash(number).cast("long")).cast("string")),
+def _identifiers(seed: Column) -> dict[str, Column]:
+    def one_of(choices: list[str], turn: int) -> Column:
+        return constant(choices, "array<string>")[F.pmod(F.hash(seed, F.lit(turn)), len(choices))]
+
+    first, second, third = (one_of(CODE_WORDS, turn) for turn in range(3))
+    separator, other = (one_of(["_", "-", "/"], turn) for turn in (3, 4))
+    digits = F.shiftrightunsigned(F.hash(seed), 1).cast("string")
+    number = F.left(digits, F.lit(2))
+    return {
+        "camel case": F.concat(*map(F.initcap, (first, second, third))),
+        "separated": F.concat(first, separator, second, separator, third),
+        "constant": F.upper(F.concat_ws("_", first, second, third)),
+        "number": F.concat(number, separator, digits),
+        "mixed": F.concat(F.upper(first), F.initcap(second), other, third, number, other, first),
+        "ruled line": F.concat(*(F.repeat(one_of([*"+/_-"], turn), 6) for turn in (5, 6, 7))),
     }
-    digest = F.sha2(F.col("id").cast("string"), 384)
+
+
+def _keys(seed: Column) -> dict[str, Column]:
+    digest = F.sha2(seed.cast("string"), 384)
     base64 = F.base64(F.unhex(digest))
-    plain = F.translate(base64, "+/", "")
-    random = {
+    return {
         "hex": digest,
         "upper hex": F.upper(digest),
         "base64": base64,
         "base64 for URLs": F.translate(base64, "+/", "-_"),
-        "lower case": F.regexp_replace(plain, "[A-Z]", ""),
-        "upper case": F.regexp_replace(plain, "[a-z]", ""),
+        "lower case": F.regexp_replace(base64, "[^a-z0-9]", ""),
+        "upper case": F.regexp_replace(base64, "[^A-Z0-9]", ""),
     }
-    families = [
-        record(token=token, is_random=F.lit(name in random), family=F.lit(name))
-        for name, token in (ordinary | random).items()
-    ]
-    built = docs.sparkSession.range(0, 4_000, numPartitions=2).select(F.inline(F.array(*families)))
-    shouted = F.array(F.struct("token", "family"), record(token=F.upper("token"), family=F.lit("PROSE")))
-    both_cases = prose.toDF(*built.columns).select("is_random", F.inline(shouted))
-    return built.unionByName(both_cases)
 
 
 def _transitions(token: Column) -> Column:
@@ -144,16 +162,15 @@ def _transitions(token: Column) -> Column:
 
 
 def _chain(counts: Counter) -> list[float]:
-    """After a character that the family seldom has, others are as likely as they are anywhere in it.
-
-    All is smoothed towards chance, so that no single odd transition outweighs the others.
-    """
+    """Smoothed, so that no single odd transition outweighs all the others."""
     size = len(ALPHABET)
     rows = [[counts[first * size + second] for second in range(size)] for first in range(size)]
-    anywhere = [(sum(column) + 1 / size) / (counts.total() + 1) for column in zip(*rows, strict=True)]
-    shares = (
-        (count + usual) / (sum(row) + 1)
+    anywhere = [
+        (sum(column) + 1 / size) / (counts.total() + 1) for column in zip(*rows, strict=True)
+    ]
+    floors = [_BACKOFF * usual + _CHANCE / size for usual in anywhere]
+    return [
+        round(math.log2(floor + (1 - _BACKOFF - _CHANCE) * (count + usual) / (sum(row) + 1)), 3)
         for row in rows
-        for count, usual in zip(row, anywhere, strict=True)
-    )
-    return [round(math.log2(share + _SMOOTHING * (1 / size - share)), 3) for share in shares]
+        for count, usual, floor in zip(row, anywhere, floors, strict=True)
+    ]

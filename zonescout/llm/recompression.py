@@ -6,8 +6,8 @@ New symbols are named by their content and sides are drawn from the names, so th
 parsed by one grammar, whichever task holds which document.
 
 Both steps look only at direct neighbours. So of a substring, only the first and the last symbol can
-be merged with its surroundings. Setting those aside in each round leaves the substring's core: a few
-high-level symbols that are the same wherever the substring occurs.
+be merged with its surroundings. Setting those aside in each round leaves the substring's core: a
+few high-level symbols that are the same wherever the substring occurs.
 """
 
 from itertools import count

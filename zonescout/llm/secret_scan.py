@@ -17,7 +17,7 @@ from zonescout.llm.randomness import TOKEN_CHARACTER, RandomnessModel
 # Spans with the same start are listed in this order.
 KINDS = ("assign", "access", "hex", "random")
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = """(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"

@@ -111,7 +111,7 @@ class ToxicityClassifier:
         return cls(dictionaries, *_calibrated(dictionaries, docs, labels))
 
     def score(self, text: ColumnOrName) -> Column:
-        """The probability of label 1, from the whole text and nothing else; null counts as empty."""
+        """The probability of label 1, from the whole text alone; null counts as empty."""
         base, per_window, per_hit = self.coefficients
 
         def probability(counts: Column) -> Column:
@@ -151,7 +151,7 @@ def _windows(texts: pa.Array, window_words: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def _telling_words(sample: DataFrame) -> DataFrame:
-    """Each toxic document's ``words`` that toxic documents use far more often than ordinary ones."""
+    """Each toxic document's ``words`` that ordinary documents use far less often."""
     held = sample.select("doc_id", "label", F.explode(F.array_distinct("words")).alias("word"))
     totals = dict(held.groupBy("label").count().collect())
     expected = (1 + totals.get(1, 0)) / (2 + sum(totals.values()))
@@ -199,7 +199,8 @@ def _calibrated(
 ) -> tuple[tuple[int, int], tuple[float, ...]]:
     """The threshold whose hits predict the labels best, and the coefficients for doing so.
 
-    The documents are counted by rounded logarithms, so the table that is collected has a bounded size.
+    The documents are counted by rounded logarithms, so the table that is collected has a bounded
+    size.
     """
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
     counts = labelled.select("label", dictionaries.hits("text", THRESHOLDS).alias("counts"))
