@@ -11,6 +11,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,22 +62,31 @@ _OPTIONS = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take a session first, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions in ``zonescout.jobs`` that take a session first, by name."""
+    """The jobs of all modules in ``zonescout.jobs``."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        members = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
-        for name, function in members:
-            is_own = function.__module__ == listed.name and not name.startswith("_")
-            if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
-                found[name] = function
+        found |= jobs_in(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("zonescout", description="Location analytics on Spark.")
+def build_parser(
+    program: str, offered: dict[str, Job], more_options: dict[str, dict] | None = None
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    options = _OPTIONS | (more_options or {})
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
@@ -86,7 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
         required = {p.name: p.default is p.empty for p in parameters} | {"output_dir": True}
         for option, is_required in required.items():
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, required=is_required, **_OPTIONS[option])
+            command.add_argument(flag, required=is_required, **options[option])
     status = commands.add_parser("status", help="Show the current files of an output folder.")
     status.add_argument("--output-dir", required=True, **_OPTIONS["output_dir"])
     status.set_defaults(job=print_status)
@@ -103,7 +113,10 @@ def print_status(spark: SparkSession, output_dir: str) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+    run(build_parser("zonescout", all_jobs()), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     options = vars(parser.parse_args(argv))
     job = options.pop("job")
     if "weights" in options:
