@@ -31,6 +31,8 @@ HASH_BITS = 32
 _LEAST_BLOCK = 256
 _QUERIES_PER_DESCENT = 256
 
+_FOUND = ["query_id", "vec_id", "score"]
+
 
 @dataclass(frozen=True)
 class ForestSearch:
@@ -76,8 +78,7 @@ class ForestSearch:
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(best_first)
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.filter(F.col("rank") <= count)
 
     def _size(self, rows: DataFrame) -> tuple[int, int]:
@@ -102,9 +103,8 @@ class ForestSearch:
                     scores.append(best_scores)
                     counts.append(len(best_ids))
         owners = query_ids[owners_of(np.array(counts, dtype=np.int64))]
-        return pa.table(
-            {"query_id": owners, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
-        )
+        found = pa.table([owners, np.concatenate(ids), np.concatenate(scores)], _FOUND)
+        return found.group_by(_FOUND[:2]).aggregate([("score", "max")]).rename_columns(_FOUND)
 
 
 class Forest:
