@@ -17,7 +17,9 @@ from tests.llm import test_jaccard, test_secret_scan, test_substrings
 from tests.llm.made_up_corpus import documents, edited, junk, odd_rows, prose
 from tests.support import assert_rows, assert_same_rows, records, sample_folder, tuples
 from zonescout.concurrency import side_by_side
+from zonescout.llm import __main__ as command_line
 from zonescout.llm import corpus, jobs
+from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.scratch import materialize
 
 OTHER_COLUMNS = "lang string", "source string", "n_chars long"
@@ -131,6 +133,13 @@ def test_the_sample_mix_has_as_many_words_as_the_corpus(spark, folder):
     assert taken == pytest.approx(size, rel=0.02)
 
 
+def test_a_job_is_published_from_the_command_line(spark, folder, texts, tmp_path):
+    folders = ["--input-dir", folder, "--output-dir", str(tmp_path)]
+    command_line.main(["document_fingerprints", *folders])
+    published = OutputFolder(spark, tmp_path)["document_fingerprints"].read()
+    assert published.filter("size(fingerprint) > 0").count() == len(texts)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
     rng = random.Random(26)
     clean = {n: prose(rng, 100) for n in range(80)}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import evaluated_once
-from zonescout.llm import corpus, secret_scan
+from zonescout.llm import corpus, secret_scan, winnowing
 from zonescout.llm.bpe import Codec, Tokenizer
 from zonescout.llm.corpus import Fold
 from zonescout.llm.forest import ForestSearch
@@ -34,16 +34,17 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def nearest_neighbours(
-    spark: SparkSession, input_dir: str, count: int = 20, every: int = 20
+    spark: SparkSession, input_dir: str, count: int = 20, query_every: int = 20
 ) -> DataFrame:
-    """Find the vectors with the largest inner products for each id that ``every`` divides."""
+    """Find the vectors with the largest inner products, for every twentieth id by default."""
     vectors = corpus.read(spark, input_dir, "embeddings")
-    return ForestSearch().nearest(vectors.filter(F.col("vec_id") % every == 0), vectors, count)
+    queries = vectors.filter(F.col("vec_id") % query_every == 0)
+    return ForestSearch().nearest(queries, vectors, count)
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's quality, and say whether its label was held out from learning."""
-    score = quality_classifier(spark, input_dir).score("text")
+    score = quality_classifier(input_dir, spark).score("text")
     return _predictions(_documents(spark, input_dir), QUALITY_FOLD, score)
 
 
@@ -77,6 +78,12 @@ def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reduce every document to the marks by which its passages can be recognized."""
+    marks = winnowing.fingerprint("text").alias("fingerprint")
+    return _documents(spark, input_dir).select("doc_id", marks)
+
+
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """List where each document holds secrets, and count those that the patterns found."""
     docs = _documents(spark, input_dir)
@@ -104,7 +111,7 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return Mixture().plan(_documents(spark, input_dir))
 
 
-def quality_classifier(spark: SparkSession, input_dir: str) -> QualityClassifier:
+def quality_classifier(input_dir: str, spark: SparkSession) -> QualityClassifier:
     """The classifier that the folder's labelled documents give."""
     labels = _labels(spark, input_dir, "quality", QUALITY_FOLD)
     return QualityClassifier.fit(corpus.read(spark, input_dir, "documents"), labels)
