@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of the input tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py --input-dir tables --output-dir results
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +15,13 @@ from zonescout.llm import corpus, jobs
 from zonescout.llm.jaccard import JaccardJoin
 from zonescout.llm.mixing import Mixture
 from zonescout.operators.skew import spread_if_few_files
+from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier accepts that has learned from the folder's labelled documents."""
-    score = jobs.quality_classifier(spark, sf_dir).score("text")
+    score = jobs.quality_classifier(sf_dir, spark).score("text")
     return spread_if_few_files(docs).filter(score >= jobs.THRESHOLD)
 
 
@@ -60,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Publish the result as training_tokens.")
+    parser.add_argument("--input-dir", required=True, help="folder with documents and labels")
+    parser.add_argument("--output-dir", required=True, help="folder to publish the result in")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    tokens = run(spark, options.input_dir)
+    OutputFolder(spark, options.output_dir)["training_tokens"].publish(tokens)
+
+
+if __name__ == "__main__":
+    main()
