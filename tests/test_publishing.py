@@ -5,12 +5,13 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_town
 from tests.support import assert_rows, assert_same_rows, duck, exported, records, tuples, utc
 from zonescout import cli
-from zonescout.jobs import directory, ingest, lake, maps, ranking, refresh, rents, updates
+from zonescout.jobs import competition, directory, ingest, lake, maps, ranking, refresh, rents, updates
 from zonescout.jobs.sql import statement
 from zonescout.plans import locations, scoring
 from zonescout.sources.tables import Tables
@@ -126,6 +127,15 @@ def test_merging_the_same_responses_again_changes_nothing(spark, odd_folder, tmp
     assert first.select("outcome").distinct().count() == 4
     assert_rows(again.select("outcome").distinct(), [("stale",), ("untouched",)])
     assert_same_rows(again.drop("outcome"), first.drop("outcome"))
+    changed = first.filter("outcome IN ('inserted', 'updated')").count()
+    written = [version.rows for version in OutputFolder(spark, tmp_path)["places"].history()]
+    assert written[:2] == [0, changed]
+
+
+def test_unified_businesses_are_written_by_category(spark, odd_folder, tmp_path):
+    counts = competition.unify_pois(spark, odd_folder, tmp_path).groupBy("category").count()
+    folders = tmp_path.glob("pois/v*/category=*")
+    assert_rows(counts, [(one.name.partition("=")[2], len(pq.read_table(one))) for one in folders])
 
 
 def test_the_lake_is_the_same_after_stops_repeats_and_any_order(

@@ -13,6 +13,7 @@ from zonescout.sources import delimited, extracts, pages, responses, workbooks
 from zonescout.sources.landed import of_kind, rejected_files
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
+from zonescout.storage.merged import MergedTable
 from zonescout.storage.scratch import materialize
 
 
@@ -201,20 +202,22 @@ def upsert_place_responses(
     """Merge landed responses into the stored business table, and say what happened to each place.
 
     The table, ``places``, starts from each place's latest sighting if the output folder does not
-    have it yet. Unusable responses are set aside in ``rejected_responses``.
+    have it yet. It is a ``MergedTable``, so a delivery writes only the places that it changes.
+    Unusable responses are set aside in ``rejected_responses``.
     """
-    places = OutputFolder(spark, output_dir)["places"]
+    folder = OutputFolder(spark, output_dir).path("places")
+    places = MergedTable(spark, folder, businesses.latest_sightings)
 
     def stored() -> DataFrame:
         if places.current() is None:
-            places.publish(businesses.latest_sightings(Tables(spark, input_dir)["place_sightings"]))
+            places.reset(Tables(spark, input_dir)["place_sightings"])
         return places.read()
 
     before, incoming = side_by_side(
         spark, stored, lambda: read_place_responses(spark, input_dir, output_dir)
     )
-    after = places.publish(businesses.upsert(before, incoming)).read()
-    return businesses.with_upsert_outcome(after, before, incoming)
+    places.merge(businesses.later_than_stored(incoming, places.parts()))
+    return businesses.with_upsert_outcome(places.read(), before, incoming)
 
 
 def _load(

@@ -129,12 +129,10 @@ def heatmap(businesses: DataFrame, cells_per_degree: Sequence[int] = (16, 64, 25
     )
 
 
-def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert new places, and replace a stored one only by a strictly later row."""
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("is_stored", F.lit(False))
-    )
-    return latest_per_key(both, ["place_id"], ["fetched_at", "is_stored"]).drop("is_stored")
+def later_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose place is new, or that are strictly later than its stored rows."""
+    known = stored.selectExpr("place_id AS stored_id", "fetched_at AS stored_at")
+    return incoming.join(known, F.expr("place_id = stored_id AND fetched_at <= stored_at"), "anti")
 
 
 def with_upsert_outcome(after: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
