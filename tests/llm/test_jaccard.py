@@ -1,12 +1,12 @@
 """The Jaccard join, against a comparison of all pairs."""
 
-import itertools
 import random
-from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from tests.llm import brute_force
+from tests.llm.brute_force import shingles
 from tests.llm.made_up_corpus import documents, edited, odd_rows, prose, split
 from tests.support import assert_rows
 from zonescout.llm import tiles
@@ -14,31 +14,6 @@ from zonescout.llm.jaccard import JaccardJoin
 from zonescout.llm.prefixes import cheapest_matches
 
 
-def shingles(text: str | None, width: int = 5) -> frozenset:
-    words = [word.encode().lower() for word in split(text)]
-    starts = range(max(len(words) - width + 1, bool(words)))
-    return frozenset(tuple(words[at : at + width]) for at in starts)
-
-
-def all_links(rows: list[tuple], threshold: float = 0.75, width: int = 5) -> list[tuple]:
-    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows if doc_id is not None]
-    return [
-        (min(a, b), max(a, b), len(one & other) / len(one | other))
-        for (a, one), (b, other) in itertools.combinations(sets, 2)
-        if a != b and not one.isdisjoint(other)
-        if len(one & other) >= Fraction(str(threshold)) * len(one | other)
-    ]
-
-
-def brute_force(rows: list[tuple], threshold: float = 0.75, width: int = 5) -> list[tuple]:
-    group = {doc_id: {doc_id} for doc_id, _ in rows}
-    for a, b, _ in all_links(rows, threshold, width):
-        if group[a] is not group[b]:
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
-    return [(doc_id, len(shingles(text, width)), min(group[doc_id])) for doc_id, text in rows]
-
-
 def near_copies(rng: random.Random) -> list[tuple]:
     """A crowd around the threshold, a chain that drifts away, and texts of very few words."""
     original, drifting, boilerplate = prose(rng, 100), prose(rng, 80), prose(rng, 44)
@@ -55,14 +30,14 @@ def near_copies(rng: random.Random) -> list[tuple]:
 def test_groups_equal_brute_force(spark, threshold, width, pack_weight):
     rows = near_copies(random.Random(2))
     join = JaccardJoin(threshold, width, pack_weight, block_bytes=30_000)
-    assert_rows(join.groups(documents(spark, rows)), brute_force(rows, threshold, width))
+    assert_rows(join.groups(documents(spark, rows)), brute_force.groups(rows, threshold, width))
 
 
 def test_no_link_between_different_sets_is_lost(spark):
     rows = [row for row in near_copies(random.Random(3)) if row[0] is not None and split(row[1])]
     least = {shingles(text): doc_id for doc_id, text in sorted(rows, reverse=True)}
     copies = {(least[shingles(text)], doc_id, 1.0) for doc_id, text in rows}
-    expected = all_links([row for row in set(rows) if row[0] in least.values()])
+    expected = brute_force.links([row for row in set(rows) if row[0] in least.values()])
     expected += [link for link in copies if link[0] != link[1]]
     assert_rows(JaccardJoin(pack_weight=20).links(documents(spark, rows)), expected)
 

@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm import test_jaccard, test_secret_scan, test_substrings
+from tests.llm import brute_force
 from tests.llm.made_up_corpus import documents, edited, junk, odd_rows, prose
 from tests.support import assert_rows, assert_same_rows, records, sample_folder, tuples
 from zonescout.concurrency import side_by_side
@@ -112,18 +112,18 @@ def test_sample_tokens(spark, folder, texts, library):
 
 
 def test_sample_substrings(spark, folder, texts):
-    expected = [(*counts, sha256(kept)) for *counts, kept in test_substrings.brute_force(texts, 13)]
+    expected = [(*counts, sha256(kept)) for *counts, kept in brute_force.without_repeats(texts, 13)]
     assert_rows(jobs.substring_dedup(spark, folder), expected)
 
 
 def test_sample_near_duplicates(spark, folder, texts):
-    assert_rows(jobs.jaccard_join(spark, folder), test_jaccard.brute_force(texts))
+    assert_rows(jobs.jaccard_join(spark, folder), brute_force.groups(texts))
 
 
 def test_sample_secrets(spark, folder, texts):
-    spans = [(doc_id, test_secret_scan.brute_force(text)) for doc_id, text in texts]
+    spans = [(doc_id, brute_force.secret_spans(text)) for doc_id, text in texts]
     expected = [
-        (n, *map(own.count, test_secret_scan.PATTERNS), sha256(own), own) for n, own in spans
+        (n, *map(own.count, brute_force.PATTERNS), sha256(own), own) for n, own in spans
     ]
     assert_rows(jobs.secret_spans(spark, folder), expected)
 

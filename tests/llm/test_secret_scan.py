@@ -2,34 +2,17 @@
 
 import base64
 import random
-import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.made_up_corpus import documents, odd_rows, prose
 from tests.support import assert_rows, physical_plan
 from zonescout.llm.randomness import RandomnessModel, labelled_samples
 from zonescout.llm.secret_scan import SecretScanner, as_text
 
-NAME = """(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-PATTERNS = {
-    "assign": (NAME + "([A-Za-z0-9+/_.=-]+)", 6),
-    "access": ("(AKIA[A-Z0-9]+)", 20),
-    "hex": ("([0-9a-f]+)", 24),
-}
-
-
-def brute_force(text: str | None) -> str:
-    spans = [
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
-        for order, (kind, (pattern, least)) in enumerate(PATTERNS.items())
-        for match in re.finditer(pattern, text or "")
-        if len(match[1]) >= least
-    ]
-    return ",".join(span for *_, span in sorted(spans))
-
 
 @pytest.fixture(scope="module")
 def scanner(spark) -> SecretScanner:
@@ -51,7 +34,7 @@ def test_pattern_spans_equal_brute_force(spark, scanner):
     rows += [(-1, "😀 secret=abcdef " * 1_000), (-2, f"{prose(rng, 20_000)} {'a1' * 12}")]
     by_pattern = F.filter(scanner.spans("text"), lambda span: span["kind"] != "random")
     found = documents(spark, rows).select("doc_id", as_text(by_pattern))
-    assert_rows(found, [(doc_id, brute_force(text)) for doc_id, text in rows])
+    assert_rows(found, [(doc_id, brute_force.secret_spans(text)) for doc_id, text in rows])
     assert not any(step in physical_plan(found) for step in ("Exchange", "Python", "Arrow"))
 
 

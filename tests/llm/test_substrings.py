@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.made_up_corpus import documents, odd_rows, prose, split
+from tests.llm import brute_force
+from tests.llm.made_up_corpus import documents, odd_rows, prose
 from tests.support import assert_rows, records
 from zonescout.llm.recompression import core_symbols, name_pairs, name_runs
 from zonescout.llm.substrings import remove_repeats
@@ -20,24 +21,6 @@ def named(letters) -> np.ndarray:
     return pair_names(np.array(letters, dtype=np.uint64), 7)
 
 
-def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    def windows(doc_id, text) -> list[tuple]:
-        held = split(text) if doc_id is not None else []
-        return [tuple(held[at : at + window]) for at in range(len(held) - window + 1)]
-
-    first = {}
-    for doc_id, text in rows:
-        for one in windows(doc_id, text):
-            first[one] = min(first.get(one, doc_id), doc_id)
-    result = []
-    for doc_id, text in rows:
-        starts = [at for at, one in enumerate(windows(doc_id, text)) if first[one] < doc_id]
-        cut = {at + step for at in starts for step in range(window)}
-        kept = [word for at, word in enumerate(split(text)) if at not in cut]
-        result.append((doc_id, len(split(text)), len(cut), " ".join(kept)))
-    return result
-
-
 @settings(deadline=None, max_examples=300)
 @given(LETTERS.filter(len), LETTERS, LETTERS, st.integers(1, 6))
 def test_a_window_has_the_same_core_in_any_surroundings(window, before, after, least):
@@ -67,7 +50,7 @@ def test_repeats_equal_brute_force(spark, window, core_words):
         rows.append((doc_id, "\n ".join(parts * rng.randint(1, 2))))
     rows += [(n, " ".join(rng.choices("aaab", k=rng.randrange(150)))) for n in range(200, 240)]
     kept = remove_repeats(documents(spark, rows), window, core_words, block_bytes=20_000)
-    assert_rows(kept.drop("removed"), brute_force(rows, window))
+    assert_rows(kept.drop("removed"), brute_force.without_repeats(rows, window))
 
 
 def test_the_first_document_keeps_its_own_repeats_and_later_ones_list_their_cuts(spark):
