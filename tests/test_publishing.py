@@ -11,7 +11,17 @@ import pytest
 from tests import odd_town
 from tests.support import assert_rows, assert_same_rows, duck, exported, records, tuples, utc
 from zonescout import cli
-from zonescout.jobs import competition, directory, ingest, lake, maps, ranking, refresh, rents, updates
+from zonescout.jobs import (
+    competition,
+    directory,
+    ingest,
+    lake,
+    maps,
+    ranking,
+    refresh,
+    rents,
+    updates,
+)
 from zonescout.jobs.sql import statement
 from zonescout.plans import locations, scoring
 from zonescout.sources.tables import Tables

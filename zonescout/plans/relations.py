@@ -24,7 +24,8 @@ def assemble(elements: DataFrame, way_nodes: DataFrame, members: DataFrame) -> D
     ``members`` has ``relation_id``, ``type``, ``ref`` (as written), ``member_id`` and
     ``role``. Only outer and inner ways count, each once per role. The ``status`` is 'incomplete'
     if there is no outer way or one of them is absent or broken, 'unclosed' if the ends of a role's
-    ways do not pair up, and otherwise 'ok'. Only then is there a boundary.
+    ways do not pair up, and otherwise 'ok'. Only then is there a boundary, for which the
+    relation's ways are gathered into one row; the map format allows it at most 32,000.
     """
     relations = elements.filter("osm_type = 'relation'").filter(tag("type").isin(*AREA_TYPES))
     relations = relations.select(F.col("osm_id").alias("relation_id")).distinct()
