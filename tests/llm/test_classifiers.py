@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import documents, junk, labels, odd_rows, prose, words
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 from zonescout.llm import quality
 from zonescout.llm.arrays import Chunks
 from zonescout.llm.quality import Network, QualityClassifier
@@ -88,6 +88,11 @@ def test_insults_count_at_the_very_end_and_in_capitals(spark, for_toxicity):
     assert before < 0.3 < after
 
 
+def test_fitting_has_already_scored_every_document_given(spark, for_toxicity):
+    docs = documents(spark, examples(20, 400, prose, insulting)[0] + odd_rows())
+    assert_rows(for_toxicity.scores, tuples(docs.select("doc_id", for_toxicity.score("text"))))
+
+
 @pytest.mark.parametrize("kind", [QualityClassifier, ToxicityClassifier])
 def test_no_labels_give_even_odds_and_one_label_gives_that_label(spark, kind):
     assert scores(spark, kind.fit(documents(spark, []), labels(spark, {})), ["a"]) == [0.5]

@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's toxicity, and say whether its label was held out from learning."""
     docs = _documents(spark, input_dir)
     classifier = ToxicityClassifier.fit(docs, _labels(spark, input_dir, "toxic", TOXICITY_FOLD))
-    return _predictions(docs, TOXICITY_FOLD, classifier.score("text"))
+    return _predictions(classifier.scores, TOXICITY_FOLD, F.col("score"))
 
 
 def language_id(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ _TRAINING_CHARACTERS = 4_000
 
 # The compressor stores tiny inputs as they are and seeks no match in the last bytes of any.
 _FILLER = b"\xff" * 24
-_SLICE_BYTES = 16_000_000
+_SLICE_BYTES = 8_000_000
 
 
 class Dictionaries(NamedTuple):
@@ -57,20 +57,20 @@ class Dictionaries(NamedTuple):
     toxic: bytes
     window_words: int
 
-    def hits(self, text: ColumnOrName, thresholds: tuple[tuple[int, int], ...]) -> Column:
+    def hits(self, text: ColumnOrName) -> Column:
         """An array: the number of windows in the whole text, then its hits by each threshold."""
 
         @F.arrow_udf("array<long>")
         def count_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 slices = bounded_slices(texts, _SLICE_BYTES)
-                counts = np.concatenate([self._hits(some, thresholds) for some in slices])
-                rows = pa.FixedSizeListArray.from_arrays(counts.ravel(), 1 + len(thresholds))
+                counts = np.concatenate([self._hits(some) for some in slices])
+                rows = pa.FixedSizeListArray.from_arrays(counts.ravel(), 1 + len(THRESHOLDS))
                 yield rows.cast(pa.list_(pa.int64()))
 
         return count_hits(letters_only(text))
 
-    def _hits(self, texts: pa.Array, thresholds: tuple[tuple[int, int], ...]) -> np.ndarray:
+    def _hits(self, texts: pa.Array) -> np.ndarray:
         windows, counts = _windows(texts, self.window_words)
         coded = windows.cast(pa.binary()).dictionary_encode()
         distinct, numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -79,17 +79,30 @@ class Dictionaries(NamedTuple):
 
         gains = np.flatnonzero((saved > 0)[numbers])
         owners, saved, left = owners_of(counts)[gains], saved[numbers[gains]], left[numbers[gains]]
-        hits = (owners[(saved >= least) & (left <= most)] for least, most in thresholds)
+        hits = (owners[(saved >= least) & (left <= most)] for least, most in THRESHOLDS)
         return np.column_stack([counts, *(np.bincount(h, minlength=len(texts)) for h in hits)])
 
 
+class Calibration(NamedTuple):
+    """The chosen threshold's number, and the log-odds by logarithms of the windows and its hits."""
+
+    threshold: int
+    base: float
+    per_window: float
+    per_hit: float
+
+    def probability(self, counts: Column) -> Column:
+        windows, hits = F.log1p(counts[0]), F.log1p(counts[1 + self.threshold])
+        return 1 / (1 + F.exp(-self.base - self.per_window * windows - self.per_hit * hits))
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """``coefficients`` weigh 1 and the logarithms of one more than the windows and the hits."""
+    """``scores`` has ``doc_id`` and ``score`` for every row that ``fit`` was given."""
 
     dictionaries: Dictionaries
-    threshold: tuple[int, int]
-    coefficients: tuple[float, float, float]
+    calibration: Calibration
+    scores: DataFrame
 
     @classmethod
     def fit(
@@ -108,17 +121,15 @@ class ToxicityClassifier:
             _trained(_telling_words(words), TOXIC_DICTIONARY_BYTES),
             window_words,
         )
-        return cls(dictionaries, *_calibrated(dictionaries, docs, labels))
+        # Counting first spares the texts a shuffle to meet their labels, and a second compression.
+        counted = materialize(docs.select("doc_id", dictionaries.hits("text").alias("counts")))
+        calibration = _calibrated(counted.join(labels, "doc_id"))
+        score = calibration.probability(F.col("counts")).alias("score")
+        return cls(dictionaries, calibration, counted.select("doc_id", score))
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability of label 1, from the whole text alone; null counts as empty."""
-        base, per_window, per_hit = self.coefficients
-
-        def probability(counts: Column) -> Column:
-            log_odds = base + per_window * F.log1p(counts[0]) + per_hit * F.log1p(counts[1])
-            return 1 / (1 + F.exp(-log_odds))
-
-        return let(self.dictionaries.hits(text, (self.threshold,)), probability)
+        return let(self.dictionaries.hits(text), self.calibration.probability)
 
 
 def compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -194,19 +205,15 @@ def _trained(texts: DataFrame, size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def _calibrated(
-    dictionaries: Dictionaries, docs: DataFrame, labels: DataFrame
-) -> tuple[tuple[int, int], tuple[float, ...]]:
+def _calibrated(labelled: DataFrame) -> Calibration:
     """The threshold whose hits predict the labels best, and the coefficients for doing so.
 
     The documents are counted by rounded logarithms, so the table that is collected has a bounded
     size.
     """
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    counts = labelled.select("label", dictionaries.hits("text", THRESHOLDS).alias("counts"))
     scaled = F.transform("counts", lambda count: F.round(F.log1p(count) * 3) / 3)
     table = (
-        counts.withColumn("counts", scaled)
+        labelled.withColumn("counts", scaled)
         .select("label", F.col("counts")[0], F.posexplode(F.slice("counts", 2, len(THRESHOLDS))))
         .toDF("label", "windows", "threshold", "hits")
         .groupBy("threshold", "label", "windows", "hits")
@@ -220,4 +227,4 @@ def _calibrated(
 
     fits = [fitted(number) for number in range(len(THRESHOLDS))]
     best = min(range(len(fits)), key=lambda number: fits[number][1])
-    return THRESHOLDS[best], tuple(map(float, fits[best][0]))
+    return Calibration(best, *fits[best][0].tolist())
