@@ -50,15 +50,15 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng = random.Random(4)
-    original = prose(rng, 200)
-    docs = documents(spark, [(doc_id, edited(rng, original, 1)) for doc_id in range(1_500)])
+    original = prose(rng, 80)
+    docs = documents(spark, [(doc_id, edited(rng, original, 1)) for doc_id in range(4_000)])
     seated, verify = spark.sparkContext.accumulator(0), tiles.spanning_links
     monkeypatch.setattr(
         tiles, "spanning_links", lambda tile, ratio: seated.add(len(tile)) or verify(tile, ratio)
     )
     groups = JaccardJoin(pack_weight=30).groups(docs)
     assert_rows(groups.select("component_id").distinct(), [(0,)])
-    assert 1_500 <= seated.value < 8 * 1_500
+    assert 4_000 <= seated.value < 4 * 4_000
 
 
 def test_a_prefix_grows_while_that_is_cheap_and_stops_before_a_frequent_shingle():

@@ -6,13 +6,13 @@ fewer words it is the whole sequence, and without words it is empty and links wi
 No step makes a row per pair of documents, because near copies come in groups of millions:
 
 1. ``prefixes`` gives every set its prefix. Equal sets are then represented by one of them.
-2. Sets with the same anchor form a cohort. An anchor is at least as frequent as any shingle of
-   the prefix, and frequent shingles are few, so even the hottest shingle belongs to few cohorts.
+2. Sets with the same first anchor form a cohort. An anchor is at least as frequent as any shingle
+   of the prefix, and frequent shingles are few, so even the hottest one belongs to few cohorts.
 3. A set meets a cohort only if its prefix has its required number of matches there.
 4. The sets that meet are cut into packs, and ``tiles`` filters and verifies pack against pack.
 
-To find only the groups, crowded cohorts are first linked up within random packs. What is then known
-to be connected is not compared with itself again.
+To find only the groups, the sets of crowded anchors are first linked up within random packs. A
+family that is then known to be connected is not compared with itself again.
 """
 
 from collections.abc import Callable
@@ -33,6 +33,9 @@ from zonescout.storage.scratch import materialize, materialize_counting, releasi
 # A set weighs 1 in its pack, and 1 more for so many shingles.
 _SHINGLES_PER_WEIGHT = 1024
 
+# All sets outside families that meet a family do so as one cohort, so that it is sent fewer times.
+_GUESTS = -(2**63)
+
 _TILE = ["cohort", "other", "pack", "other_pack"]
 
 
@@ -61,7 +64,7 @@ class JaccardJoin:
             families = self._families(sets)
             seats = self._seats(sets.join(families, "doc_id", "left"))
             edges = (
-                self._verified(sets, seats, tiles.spanning_links)
+                materialize(self._verified(sets, seats, tiles.spanning_links))
                 .select("source", "target")
                 .union(families.select("family", "doc_id"))
                 .union(_copies(rows, sets).select("source", "target"))
@@ -101,7 +104,7 @@ class JaccardJoin:
         ``reach`` is the largest partner for which a set's shared shingles could suffice.
         """
         rows = materialize(prefixed_sets(docs, self.width, self._ratio, self.block_bytes))
-        alike = ("n_shingles", "shingles", "prefix", "matches", "anchor")
+        alike = ("n_shingles", "shingles", "prefix", "matches", "anchors")
         growth = (1 + self._ratio) / self._ratio
         both_sizes = f"size(shingles) * {growth.numerator}L DIV {growth.denominator}"
         sets = (
@@ -124,15 +127,16 @@ class JaccardJoin:
     def _families(self, sets: DataFrame) -> DataFrame:
         """``(doc_id, family)`` for large groups that a linear amount of work shows to be connected.
 
-        A crowded cohort is dealt into packs twice, and the second deal ties the first one's
-        together.
+        A crowd is dealt into packs by each of its two anchors. The second deal ties together the
+        packs of the first, and also the cohorts into which the first anchor divides the crowd.
         """
+        anchored = sets.select("set_id", "weight", F.posexplode("anchors").alias("deal", "anchor"))
         crowded, count = materialize_counting(
-            sets.groupBy("anchor").agg(self._packs()).filter("packs > 1")
+            anchored.groupBy("deal", "anchor").agg(self._packs()).filter("packs > 1")
         )
         if not count:
             return sets.select("doc_id", F.col("doc_id").alias("family")).limit(0)
-        dealt = sets.join(crowded, "anchor").withColumn("deal", F.explode(F.lit([0, 1])))
+        dealt = never_broadcast(anchored).join(crowded, ["deal", "anchor"])
         pack = F.pmod(F.xxhash64("set_id", "deal"), "packs")
         seats = dealt.select("set_id", "anchor", "deal", pack, pack, F.lit(0))
         found = self._verified(sets, seats.toDF("set_id", *_TILE, "side"), tiles.spanning_links)
@@ -183,12 +187,13 @@ def _meetings(sets: DataFrame) -> DataFrame:
         "reach",
         "matches",
         "weight",
-        F.coalesce("family", "anchor").alias("cohort"),
+        F.coalesce("family", F.col("anchors")[0]).alias("cohort"),
         F.col("family").isNotNull().alias("in_family"),
         F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("shingle"),
     )
     index = postings.groupBy("shingle", F.col("cohort").alias("other")).agg(
         F.count("*").alias("holders"),
+        F.bool_or("in_family").alias("meets_family"),
         F.min("matches").alias("least_matches"),
         F.min("n_shingles").alias("least_size"),
         F.max("reach").alias("most_reach"),
@@ -199,10 +204,16 @@ def _meetings(sets: DataFrame) -> DataFrame:
         .filter("cohort != other OR (holders > 1 AND NOT in_family)")
         .filter("least_size <= reach AND n_shingles <= most_reach")
         .filter("reach >= n_shingles OR reaches_own_size")
-        .groupBy("set_id", "cohort", "other", "weight")
+        .groupBy("set_id", "weight", "cohort", "in_family", "other", "meets_family")
         .agg((F.count("*") >= F.min(F.least("matches", "least_matches"))).alias("is_enough"))
         .filter("is_enough")
-        .drop("is_enough")
+        .selectExpr(
+            "set_id",
+            "weight",
+            f"IF(meets_family AND NOT in_family, {_GUESTS}, cohort) AS cohort",
+            f"IF(in_family AND NOT meets_family, {_GUESTS}, other) AS other",
+        )
+        .distinct()
     )
 
 

@@ -23,7 +23,7 @@ from zonescout.llm.words import Words, pair_names, sequence_names
 MAX_MATCHES = 12
 
 _SCHEMA = """doc_id long, n_shingles long, digest array<long>, shingles array<long>, prefix long,
-    matches long, anchor long"""
+    matches long, anchors array<long>"""
 
 
 def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
@@ -32,7 +32,8 @@ def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     - ``digest``: 128 bits that are equal for equal sets.
     - ``shingles``: those that other rows hold too, rarest first; otherwise empty.
     - ``prefix``: how many of those lie in the prefix, and ``matches``, its ``m``.
-    - ``anchor``: the least name from the prefix's end on, which similar sets tend to share.
+    - ``anchors``: the least and greatest name from the prefix's end on. Similar sets tend to
+      share each of the two.
     """
     blocks = Blocks(docs, block_bytes)
     frequencies = blocks.aggregate(lambda block: _Sets(block, width).holders, np.add)
@@ -79,7 +80,8 @@ class _Sets:
         least_overlap = -(-self._sizes * threshold.numerator // threshold.denominator)
         shared[shared < least_overlap] = 0
 
-        prefix, matches, anchor = np.zeros((3, len(shared)), dtype=np.int64)
+        prefix, matches = np.zeros((2, len(shared)), dtype=np.int64)
+        anchors = np.zeros((len(shared), 2), dtype=np.int64)
         listed = [np.empty(0, dtype=np.int64)]
         for row in np.flatnonzero(shared):
             own = slice(offsets[row], offsets[row + 1])
@@ -88,7 +90,8 @@ class _Sets:
             plain_prefix = shared[row] - least_overlap[row] + 1
             matches[row] = cheapest_matches(frequencies[own][order], plain_prefix, self._sizes[row])
             prefix[row] = plain_prefix + matches[row] - 1
-            anchor[row] = listed[-1][prefix[row] - 1 :].min()
+            frequent = listed[-1][prefix[row] - 1 :]
+            anchors[row] = frequent.min(), frequent.max()
 
         digest = np.column_stack([sums(pair_names(names, seed), offsets) for seed in (1, 2)])
         return pa.table(
@@ -99,6 +102,6 @@ class _Sets:
                 "shingles": as_lists(np.concatenate(listed), shared),
                 "prefix": prefix,
                 "matches": matches,
-                "anchor": anchor,
+                "anchors": as_lists(anchors.ravel(), np.full(len(shared), 2)),
             }
         )
