@@ -16,8 +16,10 @@ from zonescout.llm.secret_scan import SecretScanner, as_text
 
 @pytest.fixture(scope="module")
 def scanner(spark) -> SecretScanner:
+    """Fitted on a corpus that is itself full of keys, which it must not take for ordinary."""
     rng = random.Random(11)
-    docs = documents(spark, [(n, prose(rng, 20)) for n in range(300)] + odd_rows())
+    leaky = [f"{prose(rng, 20)} {base64.b64encode(rng.randbytes(24)).decode()}" for _ in range(300)]
+    docs = documents(spark, [*enumerate(leaky), *odd_rows()])
     return SecretScanner(RandomnessModel.fit(labelled_samples(docs)))
 
 

@@ -44,14 +44,15 @@ def nearest_neighbours(
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's quality, and say whether its label was held out from learning."""
-    score = quality_classifier(input_dir, spark).score("text")
-    return _predictions(_documents(spark, input_dir), QUALITY_FOLD, score)
+    docs, labels = (corpus.read(spark, input_dir, name) for name in ("documents", "labels"))
+    score = quality_classifier(docs, labels).score("text")
+    return _predictions(spread_if_few_files(docs), QUALITY_FOLD, score)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's toxicity, and say whether its label was held out from learning."""
-    docs = _documents(spark, input_dir)
-    classifier = ToxicityClassifier.fit(docs, _labels(spark, input_dir, "toxic", TOXICITY_FOLD))
+    labels = _learnable(corpus.read(spark, input_dir, "labels"), "toxic", TOXICITY_FOLD)
+    classifier = ToxicityClassifier.fit(_documents(spark, input_dir), labels)
     return _predictions(classifier.scores, TOXICITY_FOLD, F.col("score"))
 
 
@@ -111,10 +112,9 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return Mixture().plan(_documents(spark, input_dir))
 
 
-def quality_classifier(input_dir: str, spark: SparkSession) -> QualityClassifier:
-    """The classifier that the folder's labelled documents give."""
-    labels = _labels(spark, input_dir, "quality", QUALITY_FOLD)
-    return QualityClassifier.fit(corpus.read(spark, input_dir, "documents"), labels)
+def quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """A classifier that has learned the ``quality`` labels that are not held out."""
+    return QualityClassifier.fit(docs, _learnable(labels, "quality", QUALITY_FOLD))
 
 
 def secret_scanner(docs: DataFrame) -> secret_scan.SecretScanner:
@@ -132,9 +132,7 @@ def tokenized(
     """
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(
-            f"pass tokenizer_dir or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}"
-        )
+        raise ValueError("pass tokenizer_dir or set TOKENIZER_DIR")
     tokenizer = Tokenizer.load(docs.sparkSession, Path(folder) / TOKENIZER_FILE)
     types = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     types |= {"ids": "array<int>"} if keep_ids else {}
@@ -162,9 +160,8 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread_if_few_files(corpus.read(spark, input_dir, "documents"))
 
 
-def _labels(spark: SparkSession, input_dir: str, column: str, held_out: Fold) -> DataFrame:
-    labels = corpus.read(spark, input_dir, "labels").filter(~held_out.holds())
-    return labels.select("doc_id", F.col(column).alias("label"))
+def _learnable(labels: DataFrame, column: str, held_out: Fold) -> DataFrame:
+    return labels.filter(~held_out.holds()).select("doc_id", F.col(column).alias("label"))
 
 
 def _predictions(docs: DataFrame, held_out: Fold, score: Column) -> DataFrame:

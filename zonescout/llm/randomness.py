@@ -93,9 +93,9 @@ class RandomnessModel:
 def labelled_samples(docs: DataFrame, tokens_per_text: int = 4) -> DataFrame:
     """Samples for a corpus that has none, to pass to ``RandomnessModel.fit``.
 
-    Ordinary ones are ``tokens_per_text`` tokens from all over each text, among which secrets are
-    too rare to matter, and names built from common words. Random ones are digests in the alphabets
-    that keys are written in.
+    Ordinary ones are the plain words among ``tokens_per_text`` tokens from all over each text, and
+    names built from common words. Random ones are digests in the alphabets that keys are written
+    in.
     """
 
     def drawn(tokens: Column) -> Column:
@@ -111,6 +111,7 @@ def labelled_samples(docs: DataFrame, tokens_per_text: int = 4) -> DataFrame:
 
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(f"{TOKEN_CHARACTER}{{4,}}"), 0)
     prose = docs.select(F.explode(let(tokens, drawn)).alias("token"))
+    prose = prose.filter(F.col("token").rlike("^[A-Z]?[a-z-]+$"))
     seeds = docs.sparkSession.range(0, _BUILT_SAMPLES, numPartitions=1)
     return (
         labelled(prose, False, {"prose": F.col("token"), "shouted": F.upper("token")})

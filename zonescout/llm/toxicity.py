@@ -41,8 +41,10 @@ THRESHOLDS = tuple(product((1, 2, 3, 4, 5, 6), (3, 4, 5, 6, 9, 2**31 - 1)))
 _LEAST_RATIO = 8
 _LEAST_EVIDENCE = 6.0
 
-# Rare words that occur in the very same documents show that those are copies, not what is toxic.
+# More words than this that occur in the very same documents show that those are copies, and not
+# what is toxic, unless a good share of all toxic documents has them.
 _MOST_WORDS_ALIKE = 2
+_WIDESPREAD_SHARE = 0.1
 
 _TRAINING_WORDS = 300
 _TRAINING_CHARACTERS = 4_000
@@ -174,13 +176,13 @@ def _telling_words(sample: DataFrame) -> DataFrame:
     is_sure = surprise(toxic, expected) + surprise(ordinary, 1 - expected) >= _LEAST_EVIDENCE
     is_strong = toxic / expected >= _LEAST_RATIO * ordinary / (1 - expected)
     toxic_holders = F.bit_xor(F.xxhash64("doc_id") * F.col("label")).alias("toxic_holders")
-    strong = held.groupBy("word").agg((is_sure & is_strong).alias("tells"), toxic_holders, toxic)
-    alike = F.count("*").over(Window.partitionBy("toxic_holders"))
+    is_widespread = toxic > _WIDESPREAD_SHARE * sample.filter("label = 1").count()
     telling = (
-        strong.toDF("word", "tells", "toxic_holders", "toxic")
+        held.groupBy("word")
+        .agg((is_sure & is_strong).alias("tells"), is_widespread.alias("widespread"), toxic_holders)
         .filter("tells")
-        .withColumn("alike", alike)
-        .filter(f"alike <= {_MOST_WORDS_ALIKE} OR 2 * toxic > {sample.filter('label = 1').count()}")
+        .withColumn("alike", F.count("*").over(Window.partitionBy("toxic_holders")))
+        .filter(f"widespread OR alike <= {_MOST_WORDS_ALIKE}")
     )
     return (
         held.filter("label = 1")
