@@ -21,7 +21,8 @@ from zonescout.storage.scratch import materialize
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier accepts that has learned from the folder's labelled documents."""
-    score = jobs.quality_classifier(sf_dir, spark).score("text")
+    examples, labels = (corpus.read(spark, sf_dir, name) for name in ("documents", "labels"))
+    score = jobs.quality_classifier(examples, labels).score("text")
     return spread_if_few_files(docs).filter(score >= jobs.THRESHOLD)
 
 
