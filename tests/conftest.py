@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_town
+from zonescout.cli import SESSION_SETTINGS
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -16,8 +17,7 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         # Thousands of tiny queries spend their time on planning and compiling, not on rows.
         .config("spark.driver.extraJavaOptions", _QUICK_START)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         # Far from UTC, to show that no result depends on the session's time zone.

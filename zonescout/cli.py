@@ -21,6 +21,13 @@ from zonescout.storage.datasets import OutputFolder
 
 Job = Callable[..., DataFrame]
 
+# Jobs consist of many stages with large expressions. Recording each expression's line of Python
+# and compiling the same stage again would take up a good part of a short run.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -127,7 +134,8 @@ def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonescout").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"zonescout {job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"zonescout {job.__name__}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     if "scenarios" in options:
         options["scenarios"] = spark.read.csv(
             options["scenarios"], SCENARIO_SCHEMA, header=True, enforceSchema=False

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.operators.skew import large_groups, lookup, split_off
+from zonescout.operators.skew import large_groups, lookup, split_off, task_count
 from zonescout.storage.scratch import LoopState, materialize, materialize_counting
 
 log = logging.getLogger(__name__)
@@ -53,12 +53,13 @@ def kmeans_per_group(
     if min(k, max_steps) < 1:
         raise ValueError("k and max_steps must be positive")
     lot = F.min(F.shiftrightunsigned(F.xxhash64(row_id), 12)).alias("lot")
-    distinct = rows.groupBy(F.col(group).alias("key"), *axes).agg(lot, F.count("*").alias("weight"))
+    keyed = rows.select(F.col(group).alias("key"), row_id, *axes)
+    distinct = keyed.groupBy("key", *axes).agg(lot, F.count("*").alias("weight"))
     point = F.array("lot", "weight", *axes).cast("array<double>")
-    points = materialize(distinct.select("key", "lot", point.alias("point")))
+    points = distinct.select("key", "lot", point.alias("point"))
     start, steps = _Fit.empty(k, len(axes)), k + max_steps
 
-    small, large = split_off(points, large_groups(points, "key", points_per_slice))
+    small, large = split_off(points, large_groups(keyed, "key", points_per_slice))
     fits = _fit_in_place(small, start, steps)
     if large is not None:
         fits = fits.union(_fit_in_slices(large, start, steps, points_per_slice))
@@ -154,7 +155,8 @@ def _fit_in_place(points: DataFrame, start: _Fit, steps: int) -> DataFrame:
                 fit = fit.advanced(fit.tally(own)[None])
         return fit.as_row(group["key"])
 
-    return points.groupBy("key").applyInArrow(run, f"key {points.dtypes[0][1]}, {_FIT}")
+    by_group = points.repartition(task_count(points), "key").groupBy("key")
+    return by_group.applyInArrow(run, f"key {points.dtypes[0][1]}, {_FIT}")
 
 
 def _fit_in_slices(points: DataFrame, start: _Fit, steps: int, points_per_slice: int) -> DataFrame:

@@ -7,11 +7,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonescout.storage.scratch import is_local, materialize_counting
+from zonescout.storage.scratch import is_local, materialize, materialize_counting
 
 # The most rows of one key that are left to a single task.
 MAX_GROUP_ROWS = 100_000
 
+# About so much of a large file is read by one task.
+_BYTES_PER_SCAN = 2**27
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out evenly before a step that costs far more than their size suggests."""
@@ -19,13 +22,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_if_few_files(table: DataFrame) -> DataFrame:
-    """``spread`` a stored table, unless it has enough files to keep every core busy anyway."""
+    """``spread`` a stored table, unless it has enough files or bytes to keep every core busy."""
     if table.isStreaming:
         return table
-    # Counted in the JVM; DataFrame.inputFiles would fetch the name of every file.
-    file_count = len(table._jdf.inputFiles())
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if file_count >= cores else spread(table)
+    # Counted in the JVM; DataFrame.inputFiles would fetch the name of every file.
+    if len(table._jdf.inputFiles()) >= cores:
+        return table
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table if size >= cores * _BYTES_PER_SCAN else spread(table)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -85,8 +90,8 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFra
 
 def large_groups(rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
     """A table of the values of a non-null ``key`` with too many rows for one task, if any has."""
-    keys, count = materialize_counting(crowded_keys(rows, [key], max_rows).select(key))
-    return keys if count else None
+    keys = crowded_keys(rows, [key], max_rows).select(key)
+    return None if keys.isEmpty() else materialize(keys)
 
 
 def split_off(rows: DataFrame, large: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
