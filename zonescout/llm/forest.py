@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.llm.arrays import owners_of, ranges
-from zonescout.operators.skew import task_count
 
 HASH_BITS = 32
 
@@ -61,7 +60,8 @@ class ForestSearch:
         queries, vectors = _usable(queries), _usable(vectors)
         (_, vector_bytes), (query_rows, query_bytes) = self._size(vectors), self._size(queries)
         shards = max(1, math.ceil(vector_bytes / self.shard_bytes))
-        to_fill_cores = min(math.ceil(task_count(vectors) / shards), query_rows // _LEAST_BLOCK)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = min(math.ceil(cores / shards), query_rows // _LEAST_BLOCK)
         blocks = max(1, math.ceil(query_bytes / self.shard_bytes), to_fill_cores)
 
         def dealt(rows: DataFrame, **parts: Column):
@@ -124,6 +124,7 @@ class Forest:
         self._longest = lengths.max()
         height = np.sqrt(1 - (lengths / self._longest) ** 2)
         lifted = np.column_stack([vectors / self._longest, height])
+        self._coarse = lifted[:, :-1].astype(np.float32, order="C")
         hashes = self._hashes(lifted)
         self._order = np.argsort(hashes, axis=1)
         self._sorted = np.take_along_axis(hashes, self._order, axis=1)
@@ -149,7 +150,8 @@ class Forest:
         ids, scores = np.empty(0, np.int64), np.empty(0)
         deepest = np.flatnonzero((path[:, 1] > path[:, 0]).any(axis=1))[-1]
         inner_low = inner_high = path[deepest, 0]
-        scale = self._longest * np.hypot.reduce(query, initial=0)
+        length = np.hypot.reduce(query, initial=0)
+        scale, direction = self._longest * length, (query / length).astype(np.float32)
         for depth in range(deepest, -1, -1):
             low, high = path[depth]
             entering = ranges(
@@ -160,6 +162,10 @@ class Forest:
                 is_reached = is_seen.copy()
                 is_reached[self._order.take(entering)] = True
                 new, is_seen = np.flatnonzero(is_reached != is_seen), is_reached
+                if len(ids) == count:
+                    # Single precision, with room for its rounding, rules most candidates out.
+                    least = scores[-1] / scale - (len(query) + 2) * 2.0**-23
+                    new = new[self._coarse.take(new, axis=0) @ direction >= least]
                 found = np.einsum("vd,d->v", self._vectors.take(new, axis=0), query)
                 ids, scores = self._best(
                     np.append(ids, self._ids[new]), np.append(scores, found), count
