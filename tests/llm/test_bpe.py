@@ -2,9 +2,11 @@
 
 import os
 import random
+import sys
 from pathlib import Path
 
 import pytest
+import regex
 import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
@@ -60,6 +62,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ours, library):
     assert_rows(encoded.select("doc_id", "ids", ours.decode("ids")), expected)
 
 
+def test_every_letter_and_digit_is_split_as_in_the_library(spark, ours, library):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe goes with the s after a letter or digit, and otherwise with the character.
+    starts = range(0, len(characters), 2_000)
+    rows = [(start, "'s ".join(characters[start : start + 2_000]) + "'s") for start in starts]
+    found = dict(documents(spark, rows).select("doc_id", ours.encode("text")).collect())
+    expected = {n: library.encode(text, add_special_tokens=False).ids for n, text in rows}
+    assert not [n for n in starts if found[n] != expected[n]]
+
+
 def test_any_ids_decode_as_in_the_library(spark, ours, library):
     rng = random.Random(10)
     rows = [

@@ -2,6 +2,7 @@
 
 import json
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ from zonescout.llm.expressions import or_empty
 # How byte-level tokenizers split a text into the pieces within which symbols may merge.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizers library takes characters that were added after this for neither letters nor digits.
+UNICODE_VERSION = "16.0"
+
 # The vocabulary is broadcast, so its file may not be larger than this.
 MAX_FILE_BYTES = 64_000_000
 
@@ -40,12 +44,18 @@ class Tokenizer:
     tables: Broadcast
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | Path) -> Self:
-        """Read a byte-level BPE file in that library's JSON format from the local file system."""
+    def load(
+        cls, spark: SparkSession, path: str | Path, unicode_version: str = UNICODE_VERSION
+    ) -> Self:
+        """Read a byte-level BPE file in that library's JSON format from the local file system.
+
+        Texts are split by ``unicode_version``, so no id changes when a package learns new scripts.
+        """
         if Path(path).stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
         description = json.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(spark.sparkContext.broadcast(_tables(description)))
+        tables = _tables(description) | {"too_new": _added_after(spark, unicode_version)}
+        return cls(spark.sparkContext.broadcast(tables))
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of a whole text; none for null. A special token's string gives its id."""
@@ -124,6 +134,8 @@ class Codec:
         longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})")
         self._pieces = regex.compile(PIECE_PATTERN)
+        self._too_new = dict.fromkeys(map(ord, tables["too_new"]), "\N{REPLACEMENT CHARACTER}")
+        self._has_none_too_new = frozenset(tables["too_new"]).isdisjoint
         # A worker keeps its copy of a broadcast between tasks, and this cache with it.
         self._known: dict[bytes, bytes] = tables.setdefault("known", {})
 
@@ -155,7 +167,8 @@ class Codec:
         text = word.decode()
         if text in self._added:
             return self._added[text]
-        parts = [text] if text.removeprefix(" ").isalpha() else self._parts(text)
+        is_plain = text.removeprefix(" ").isalpha() and self._has_none_too_new(text)
+        parts = [text] if is_plain else self._parts(text)
         if len(parts) == 1:
             ids = array("i", merge(map(self._byte_id, word), self._ranks, self._results)).tobytes()
         else:
@@ -167,7 +180,12 @@ class Codec:
 
     def _parts(self, text: str) -> list[str]:
         parts = self._around_added.split(text)
-        return self._pieces.findall(text) if len(parts) == 1 else parts
+        if len(parts) > 1:
+            return parts
+        if self._has_none_too_new(text):
+            return self._pieces.findall(text)
+        found = self._pieces.finditer(text.translate(self._too_new))
+        return [text[piece.start() : piece.end()] for piece in found]
 
     def _make_room(self) -> None:
         """Frequent words are met early, so those that came last are the first to be forgotten."""
@@ -196,6 +214,15 @@ def _tables(description: dict) -> dict:
     return dict(strings=strings, ranks=ranks, results=results, byte_ids=byte_ids, added=added)
 
 
+def _added_after(spark: SparkSession, unicode_version: str) -> str:
+    """The letters and digits that a version lacks, by the character tables that come with Spark."""
+    absent = spark._jvm.com.ibm.icu.text.UnicodeSet(f"[:^Age={unicode_version}:]")
+    # A set that has been worked on is spelt as ranges, no longer by the property's name.
+    as_ranges = absent.complement().complement().toPattern(True)
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    return "".join(re.findall(as_ranges, regex.sub(r"[^\p{L}\p{N}]+", "", characters)))
+
+
 def _refuse_other_kinds(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
