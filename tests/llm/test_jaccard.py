@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,6 +43,15 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_rows(JaccardJoin(pack_weight=20).links(documents(spark, rows)), expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = near_copies(random.Random(5))
+    rows += [(10_000 + n, rows[n % 3][1]) for n in range(20)]
+    numbered = [(n, text) for n, (doc_id, text) in enumerate(rows) if doc_id is not None]
+    ends = Counter(end for *pair, _ in brute_force.links(numbered) for end in pair)
+    expected = [(doc_id, len(shingles(text)), ends[n]) for n, (doc_id, text) in enumerate(rows)]
+    assert_rows(JaccardJoin(pack_weight=20).link_counts(documents(spark, rows)), expected)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     rows = [(1, "a b c d e f g"), (2, "A B c d\te f g h"), (3, "a b c d e f x"), (4, "É"), (5, "é")]
     expected = [(1, 3, 1), (2, 4, 1), (3, 3, 3), (4, 1, 4), (5, 1, 5)]
@@ -78,3 +88,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert not JaccardJoin().groups(documents(spark, [])).collect()
+    assert not JaccardJoin().link_counts(documents(spark, [])).collect()

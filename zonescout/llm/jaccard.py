@@ -37,6 +37,7 @@ _SHINGLES_PER_WEIGHT = 1024
 _GUESTS = -(2**63)
 
 _TILE = ["cohort", "other", "pack", "other_pack"]
+_LINKABLE = "prefix > 0 AND doc_id IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,30 @@ class JaccardJoin:
         """
         with releasing_shuffles(docs.sparkSession):
             rows, sets = self._sets(docs)
-            seats = self._seats(sets.withColumn("family", F.lit(None).cast("long")))
+            seats = self._seats(_without_families(sets))
         found = self._verified(sets, seats, tiles.links).filter("source != target")
         return found.unionByName(_copies(rows, sets))
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For each row: ``doc_id``, ``n_shingles`` and ``n_links``, the other rows linked to it.
+
+        Copies and repeated rows count, but are never paired: a tile returns one sum for each of its
+        sets. Unlike ``groups``, this has to compare all the different sets of a crowd.
+        """
+        with releasing_shuffles(docs.sparkSession):
+            rows, sets = self._sets(docs)
+            seats = self._seats(_without_families(sets))
+        found = self._verified(sets, seats, tiles.partner_counts, tiles.COUNT_SCHEMA)
+        counts = (
+            found.union(sets.selectExpr("set_id", "copies - 1"))
+            .groupBy("set_id")
+            .agg(F.sum("partners").alias("n_links"))
+            .join(sets.select("set_id", "digest"), "set_id")
+        )
+        linked = lookup(_linkable(rows), counts, ["digest"], "inner")
+        alone = rows.filter(f"NOT ({_LINKABLE})").selectExpr("doc_id", "n_shingles", "0L")
+        return linked.select("doc_id", "n_shingles", "n_links").union(alone)
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the least id, in all columns. Null ids all stay."""
         is_later = F.col("doc_id") != F.col("component_id")
@@ -110,7 +131,11 @@ class JaccardJoin:
         sets = (
             _linkable(rows)
             .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in alike))
+            .agg(
+                F.min("doc_id").alias("doc_id"),
+                F.count("*").alias("copies"),
+                *(F.first(name).alias(name) for name in alike),
+            )
             .withColumns(
                 {
                     "set_id": F.monotonically_increasing_id(),
@@ -164,14 +189,18 @@ class JaccardJoin:
         return seats.toDF("set_id", *_TILE, "side")
 
     def _verified(
-        self, sets: DataFrame, seats: DataFrame, verify: Callable[[pa.Table, Fraction], pa.Table]
+        self,
+        sets: DataFrame,
+        seats: DataFrame,
+        verify: Callable[[pa.Table, Fraction], pa.Table],
+        schema: str = tiles.LINK_SCHEMA,
     ) -> DataFrame:
         ratio = self._ratio
         return (
-            sets.select("set_id", "doc_id", "n_shingles", "shingles", "prefix")
+            sets.select("set_id", "doc_id", "copies", "n_shingles", "shingles", "prefix")
             .join(never_broadcast(seats), "set_id")
             .groupBy(*_TILE)
-            .applyInArrow(lambda tile: verify(tile, ratio), tiles.LINK_SCHEMA)
+            .applyInArrow(lambda tile: verify(tile, ratio), schema)
         )
 
 
@@ -217,8 +246,12 @@ def _meetings(sets: DataFrame) -> DataFrame:
     )
 
 
+def _without_families(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("family", F.lit(None).cast("long"))
+
+
 def _linkable(rows: DataFrame) -> DataFrame:
-    return rows.filter("prefix > 0 AND doc_id IS NOT NULL")
+    return rows.filter(_LINKABLE)
 
 
 def _copies(rows: DataFrame, sets: DataFrame) -> DataFrame:

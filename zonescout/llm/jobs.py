@@ -107,6 +107,11 @@ def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
     return JaccardJoin().groups(corpus.read(spark, input_dir, "documents"))
 
 
+def near_copy_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count for each document the others that share three quarters of their shingles with it."""
+    return JaccardJoin().link_counts(corpus.read(spark, input_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say how many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
     return Mixture().plan(_documents(spark, input_dir))

@@ -9,13 +9,47 @@ import pyarrow.compute as pc
 from zonescout.llm.arrays import Groups, owners_of, ranges
 
 LINK_SCHEMA = "source long, target long, similarity double"
+COUNT_SCHEMA = "set_id long, partners long"
 
 # Shingles per product of incidence matrices, which bounds their size.
 _COLUMNS = 4096
 
 
 def links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """The links between a tile's two sides, or within it if its ``side`` is 0 throughout.
+    """The links between a tile's two sides, or within it if its ``side`` is 0 throughout."""
+    one, other, similarity = _linked_rows(tile, threshold)
+    ids = tile["doc_id"].to_numpy()
+    source, target = np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])
+    return pa.table({"source": source, "target": target, "similarity": similarity})
+
+
+def partner_counts(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set with links in the tile, the sum of the ``copies`` of the sets that it links."""
+    one, other, _ = _linked_rows(tile, threshold)
+    copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), dtype=np.int64)
+    np.add.at(partners, one, copies[other])
+    np.add.at(partners, other, copies[one])
+    return pa.table({"set_id": tile["set_id"], "partners": partners}).filter(partners > 0)
+
+
+def spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Enough of a tile's links to connect what all of them do: about one for each set."""
+    found = links(tile, threshold)
+    nodes = Groups(np.concatenate([found["source"].to_numpy(), found["target"].to_numpy()]))
+    one, other = np.split(nodes.number, 2)
+    root, is_kept = np.arange(len(nodes.distinct)), np.zeros(len(found), dtype=bool)
+    while len(apart := np.flatnonzero(root[one] != root[other])):
+        lower, upper = np.sort([root[one[apart]], root[other[apart]]], axis=0)
+        np.minimum.at(root, upper, lower)
+        used = np.flatnonzero(root[upper] == lower)
+        is_kept[apart[used[Groups(upper[used]).examples()]]] = True
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return found.filter(is_kept)
+
+
+def _linked_rows(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two row numbers and the similarity of each link.
 
     A pair is verified only if its prefixes share enough shingles. The overlap that its sizes call
     for must lie in both prefixes but for what the longer remainder can hold, which is never fewer
@@ -23,7 +57,7 @@ def links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """
     side = tile["side"].to_numpy()
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    ids, sizes, prefixes = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "prefix"))
+    sizes, prefixes = tile["n_shingles"].to_numpy(), tile["prefix"].to_numpy()
     lengths = pc.list_value_length(tile["shingles"]).to_numpy()
     overlaps = _Overlaps(pc.list_flatten(tile["shingles"]).to_numpy(), lengths)
 
@@ -40,30 +74,8 @@ def links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     kept = np.ix_(rows, columns)
     common = overlaps.between(left[rows], right[columns], lengths)
     found = np.nonzero(is_candidate[kept] & (common >= needed[kept]))
-    one, other = ids[left[rows[found[0]]]], ids[right[columns[found[1]]]]
-    return pa.table(
-        {
-            "source": np.minimum(one, other),
-            "target": np.maximum(one, other),
-            "similarity": common[found] / (both_sizes[kept][found] - common[found]),
-        }
-    )
-
-
-def spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Enough of a tile's links to connect what all of them do: about one for each set."""
-    found = links(tile, threshold)
-    nodes = Groups(np.concatenate([found["source"].to_numpy(), found["target"].to_numpy()]))
-    one, other = np.split(nodes.number, 2)
-    root, is_kept = np.arange(len(nodes.distinct)), np.zeros(len(found), dtype=bool)
-    while len(apart := np.flatnonzero(root[one] != root[other])):
-        lower, upper = np.sort([root[one[apart]], root[other[apart]]], axis=0)
-        np.minimum.at(root, upper, lower)
-        used = np.flatnonzero(root[upper] == lower)
-        is_kept[apart[used[Groups(upper[used]).examples()]]] = True
-        while not np.array_equal(above := root[root], root):
-            root = above
-    return found.filter(is_kept)
+    similarity = common[found] / (both_sizes[kept][found] - common[found])
+    return left[rows[found[0]]], right[columns[found[1]]], similarity
 
 
 class _Overlaps:
