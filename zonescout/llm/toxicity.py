@@ -7,8 +7,8 @@ are calibrated on all labelled documents.
 
 Labels mark whole documents, and most of a toxic document is ordinary. Trained on that, the two
 dictionaries would differ by chance alone, so the toxic one sees only the words of toxic documents
-that ordinary ones seldom use. For the same reason windows are short: each ordinary word in a window
-adds about as much noise as a toxic one adds signal.
+whose stems ordinary ones seldom use (``lexicon``). For the same reason windows are short: each
+ordinary word in a window adds about as much noise as a toxic one adds signal.
 """
 
 from collections.abc import Iterator
@@ -20,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
 from zonescout.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
 from zonescout.llm.expressions import let, letters_only, words_of
+from zonescout.llm.lexicon import telling_words
 from zonescout.llm.regression import fit_logistic
 from zonescout.llm.sampling import sample_texts
 from zonescout.storage.scratch import materialize
@@ -36,16 +37,6 @@ TOXIC_DICTIONARY_BYTES = 65_536
 # (least bytes saved, most bytes left): the thresholds that calibration chooses from.
 THRESHOLDS = tuple(product((1, 2, 3, 4, 5, 6), (3, 4, 5, 6, 9, 2**31 - 1)))
 
-# A word is telling if toxic documents use it so many times as often, and the evidence for a
-# difference, as a log-likelihood ratio, is at least this.
-_LEAST_RATIO = 8
-_LEAST_EVIDENCE = 6.0
-
-# More words than this that occur in the very same documents show that those are copies, and not
-# what is toxic, unless a good share of all toxic documents has them.
-_MOST_WORDS_ALIKE = 2
-_WIDESPREAD_SHARE = 0.1
-
 _TRAINING_WORDS = 300
 _TRAINING_CHARACTERS = 4_000
 
@@ -120,7 +111,7 @@ class ToxicityClassifier:
         words = materialize(sample.withColumn("words", words_of(letters_only("text"))).drop("text"))
         dictionaries = Dictionaries(
             _trained(words.filter("label = 0"), ORDINARY_DICTIONARY_BYTES),
-            _trained(_telling_words(words), TOXIC_DICTIONARY_BYTES),
+            _trained(telling_words(words), TOXIC_DICTIONARY_BYTES),
             window_words,
         )
         # Counting first spares the texts a shuffle to meet their labels, and a second compression.
@@ -163,35 +154,6 @@ def _windows(texts: pa.Array, window_words: int) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join(runs, " "), counts
 
 
-def _telling_words(sample: DataFrame) -> DataFrame:
-    """Each toxic document's ``words`` that ordinary documents use far less often."""
-    held = sample.select("doc_id", "label", F.explode(F.array_distinct("words")).alias("word"))
-    totals = dict(held.groupBy("label").count().collect())
-    expected = (1 + totals.get(1, 0)) / (2 + sum(totals.values()))
-    toxic, ordinary, holders = F.sum("label"), F.sum(1 - F.col("label")), F.count("*")
-
-    def surprise(count: Column, share: float) -> Column:
-        return F.zeroifnull(count * F.ln(count / holders / share))
-
-    is_sure = surprise(toxic, expected) + surprise(ordinary, 1 - expected) >= _LEAST_EVIDENCE
-    is_strong = toxic / expected >= _LEAST_RATIO * ordinary / (1 - expected)
-    toxic_holders = F.bit_xor(F.xxhash64("doc_id") * F.col("label")).alias("toxic_holders")
-    is_widespread = toxic > _WIDESPREAD_SHARE * sample.filter("label = 1").count()
-    telling = (
-        held.groupBy("word")
-        .agg((is_sure & is_strong).alias("tells"), is_widespread.alias("widespread"), toxic_holders)
-        .filter("tells")
-        .withColumn("alike", F.count("*").over(Window.partitionBy("toxic_holders")))
-        .filter(f"widespread OR alike <= {_MOST_WORDS_ALIKE}")
-    )
-    return (
-        held.filter("label = 1")
-        .join(telling, "word", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
-    )
-
-
 def _trained(texts: DataFrame, size: int) -> bytes:
     """A dictionary trained on one excerpt of each row's ``words``, from anywhere in them."""
     slack = F.greatest(F.size("words") - _TRAINING_WORDS, F.lit(0))
