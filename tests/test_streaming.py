@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_rows, assert_same_rows, duck, records, utc
 from zonescout.jobs import streams
 from zonescout.jobs.sql import with_dependencies
+from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
+from zonescout.streaming import places, runner
 
 
 class Feed:
@@ -188,6 +190,33 @@ def test_competitor_counts_survive_a_stop_within_a_batch(
     assert_same_rows(stored, ask(expected))
 
 
+def test_places_are_followed_without_a_python_call_for_each(
+    spark, odd_folder, feed, ask, monkeypatch
+):
+    run, plans = runner.run, []
+
+    def record_and_run(output, every, **writers):
+        plans.append(writers["competitor_counts"]._df._jdf.queryExecution().analyzed().toString())
+        run(output, every, **writers)
+
+    monkeypatch.setattr(runner, "run", record_and_run)
+    early, middle, late = thirds(records(ask("FROM place_sightings ORDER BY fetched_at")))
+    for batch in middle, late, [*early, *middle]:
+        feed.deliver(batch)
+        stored = streams.stream_competitor_counts(spark, odd_folder, *feed.folders)
+        assert "InPandas" not in plans[-1]
+    expected = """-- uses: competitor_density
+        SELECT zone_id, category, businesses FROM competitor_density WHERE businesses > 0"""
+    assert_same_rows(stored, ask(expected))
+
+
+def test_counts_are_not_continued_without_their_standings(spark, odd_folder, feed):
+    counts = spark.createDataFrame([(1, "cafe", 2)], ["zone_id", "category", "businesses"])
+    places.competitor_counts(OutputFolder(spark, feed.output)).reset(counts)
+    with pytest.raises(FileNotFoundError, match="competitor_standings"):
+        streams.stream_competitor_counts(spark, odd_folder, *feed.folders)
+
+
 def test_each_landed_page_is_processed_once(spark, feed):
     # The listing is made up for the test.
     page = """<li class="listing"><b class="name">Nour</b><i class="phone">03 555.0</i></li>

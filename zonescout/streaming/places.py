@@ -1,17 +1,13 @@
 """Business sightings as a stream, in any order: the latest state of each, and counts per zone."""
 
-from collections.abc import Iterator
 from functools import cached_property
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonescout.operators.containment import AreaIndex
 from zonescout.operators.parameters import small_table
-from zonescout.operators.skew import thin_out
-from zonescout.plans.businesses import is_trading
+from zonescout.plans.businesses import is_trading, latest_sightings
 from zonescout.storage.datasets import OutputFolder
 from zonescout.storage.merged import MergedTable
 from zonescout.storage.scratch import materialized
@@ -19,7 +15,8 @@ from zonescout.streaming import runner
 from zonescout.streaming.messages import Feed
 
 _DETAILS = ["fetched_at", "place_name", "category", "latitude", "longitude", "business_status"]
-_STANDING = "category string, latitude double, longitude double"
+_STANDINGS = """place_id string, fetched_at timestamp,
+    standing struct<category: string, latitude: double, longitude: double>"""
 
 
 def upsert_places(sightings: Feed, output: OutputFolder, every: str | None = None) -> DataFrame:
@@ -43,11 +40,11 @@ def count_competitors(
 ) -> DataFrame:
     """Keep the number of businesses per zone and category current in ``competitor_counts``.
 
-    The work of a batch follows its own size. The state store knows where each place counts, the
-    zones' edges are prepared once, and only the changes to the counts are written.
+    ``competitor_standings`` knows where each place counts, and the zones' edges are prepared once.
+    A small batch scans both without shuffling them, and any batch writes only what it changes.
     """
     counter = _Counter(zones, output)
-    writer = _moves(sightings.rows).writeStream.foreachBatch(counter.add)
+    writer = _standings(sightings.rows).writeStream.foreachBatch(counter.add)
     quarantine = sightings.quarantine(output, "competitor_counts")
     runner.run(output, every, competitor_counts=writer, **quarantine)
     return competitor_counts(output).read()
@@ -61,6 +58,12 @@ def competitor_counts(output: OutputFolder) -> MergedTable:
 class _Counter:
     def __init__(self, zones: DataFrame, output: OutputFolder):
         self._zones, self._counts = zones, competitor_counts(output)
+        path = output.path("competitor_standings")
+        self._standings = MergedTable(output.spark, path, latest_sightings)
+        if self._standings.current() is None:
+            if self._counts.current():
+                raise FileNotFoundError(f"the stored counts cannot be continued without {path}")
+            self._standings.reset(small_table(output.spark, [], _STANDINGS))
         if self._counts.current() is None:
             schema = "zone_id bigint, category string, businesses bigint"
             self._counts.reset(small_table(output.spark, [], schema))
@@ -69,48 +72,50 @@ class _Counter:
     def _index(self) -> AreaIndex:
         return AreaIndex(self._zones.selectExpr("zone_id", "boundary AS shape"))
 
-    def add(self, moves: DataFrame, batch_id: int) -> None:
-        """A batch that comes again after a stop is computed for the state, but not added."""
-        net = moves.groupBy("category", "latitude", "longitude").agg(F.expr("sum(change) change"))
-        with materialized(net.filter("change != 0")) as changes:
+    def add(self, sightings: DataFrame, batch_id: int) -> None:
+        """A batch that comes again after a stop is stored in the standings, but not added twice.
+
+        The counts go first, because their changes follow from the standings before the batch.
+        """
+        with (
+            materialized(latest_sightings(sightings)) as newest,
+            materialized(_moves(newest, self._standings.parts())) as moves,
+        ):
             if self._counts.current().notes.get("batch_id") != batch_id:
-                located = self._index.first_containing(changes)
-                counted = located.selectExpr("zone_id", "category", "change AS businesses")
-                self._counts.merge(counted, batch_id=batch_id)
-
-
-def _moves(sightings: DataFrame) -> DataFrame:
-    """A ``change`` of 1 where a newer sighting puts its place, and of -1 where it was."""
-    standing = F.when(is_trading(), F.to_json(F.struct("category", "latitude", "longitude")))
-    at = F.unix_micros("fetched_at").alias("at")
-    seen = sightings.select("place_id", at, standing.otherwise("").alias("standing"))
-    moved = (
-        thin_out(seen, "place_id", latest="at")
-        .groupBy("place_id")
-        .applyInPandasWithState(
-            _follow_place,
-            outputStructType="before string, after string",
-            stateStructType="at bigint, standing string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return (
-        moved.selectExpr("stack(2, before, -1, after, 1) AS (standing, change)")
-        .filter("standing != ''")
-        .select(F.inline(F.array(F.from_json("standing", _STANDING))), "change")
-    )
+                self._count(moves, batch_id)
+            self._standings.merge(moves.drop("before"))
+
+    def _count(self, moves: DataFrame, batch_id: int) -> None:
+        with materialized(_net_changes(moves)) as changes:
+            located = self._index.first_containing(changes)
+            counted = located.selectExpr("zone_id", "category", "change AS businesses")
+            self._counts.merge(counted, batch_id=batch_id)
+
 
+def _standings(sightings: DataFrame) -> DataFrame:
+    """Each sighting's ``standing``: as what and where its place counts, or null if it does not."""
+    standing = F.when(is_trading(), F.struct("category", "latitude", "longitude"))
+    return sightings.select("place_id", "fetched_at", standing.alias("standing"))
 
-def _follow_place(
-    _, sightings: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    at, standing = max(max(zip(some["at"], some["standing"], strict=True)) for some in sightings)
-    known_at, before = state.getOption or (at - 1, "")
-    if at > known_at:
-        state.update((at, standing))
-        if standing != before:
-            yield pd.DataFrame({"before": [before], "after": [standing]})
+
+def _moves(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The standings that are later than their place's stored ones, with the one ``before``."""
+    known = latest_sightings(stored.join(newest, "place_id", "semi"))
+    known = known.selectExpr("place_id", "fetched_at AS known_at", "standing AS before")
+    paired = newest.join(known, "place_id", "left")
+    return paired.filter("known_at IS NULL OR fetched_at > known_at").drop("known_at")
+
+
+def _net_changes(moves: DataFrame) -> DataFrame:
+    """Per category and position, the ``change`` in its number of places, unless that is 0."""
+    return (
+        moves.selectExpr("stack(2, before, -1, standing, 1) AS (standing, change)")
+        .filter("standing IS NOT NULL")
+        .select("standing.*", "change")
+        .groupBy("category", "latitude", "longitude")
+        .agg(F.expr("sum(change) AS change"))
+        .filter("change != 0")
+    )
 
 
 def _summed(changes: DataFrame) -> DataFrame:
