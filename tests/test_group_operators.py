@@ -181,6 +181,14 @@ def test_name_matching_equals_trying_every_phrase_and_name(spark):
         scope="s",
     )
     assert_rows(found, expected)
+    for max_listed in 0, 5:
+        found = match_names(
+            spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], ["n", "s", "text"]),
+            spark.createDataFrame(names, "s int, name string, target int"),
+            scope="s",
+            max_listed=max_listed,
+        )
+        assert_rows(found, expected)
 
 
 def test_a_name_is_found_at_the_end_of_a_very_long_text(spark):

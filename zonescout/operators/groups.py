@@ -18,8 +18,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Rows that tie on ``order`` must be copies of one another. Select the columns that are needed
     first: they travel as one struct, which the optimizer cannot prune.
     """
-    carried = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*carried), F.struct(*order)).alias("_latest")
+    row = F.struct(*order, *(name for name in rows.columns if name not in [*keys, *order]))
+    # max_by shuffles the order a second time, but maps cannot be compared.
+    has_map = any("map<" in data_type for _, data_type in rows.dtypes)
+    latest = (F.max_by(row, F.struct(*order)) if has_map else F.max(row)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 

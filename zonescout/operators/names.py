@@ -1,20 +1,29 @@
 """Finding known names inside free text, exactly or with one mistyped character.
 
-A text is cut into one row per phrase. These rows share the text's digest, and only the first
-carries the text itself, so a long text costs in proportion to its length and not to its square.
+A text meets the names of its scope as one list, so it is shuffled once and its phrases never.
+
+In a scope with too many names for that, a text is cut into one row per phrase, to be joined with
+them. These rows share the text's digest, and only the first carries the text itself, so a long
+text costs in proportion to its length and not to its square.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescout.functions.columns import evaluated_once
 from zonescout.functions.text import word_phrase
-from zonescout.operators.skew import never_broadcast
+from zonescout.operators.skew import large_groups, lookup, never_broadcast, split_off
+from zonescout.storage.scratch import materialize
+
+MAX_LISTED_NAMES = 2_000
 
 # How many neighbouring characters a near-match key leaves out.
 _GAP = 4
 
 
-def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
+def match_names(
+    texts: DataFrame, names: DataFrame, scope: str, max_listed: int = MAX_LISTED_NAMES
+) -> DataFrame:
     """The ``target`` whose name each text mentions, and the ``method`` that found it.
 
     ``texts`` has a non-null ``text`` and columns that identify it, ``scope`` among them; they are
@@ -24,27 +33,28 @@ def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
     - 'exact': the longest name that is found wins, then the least target;
     - 'fuzzy': failing that, the only target with a name one character edit away;
     - 'none': the target is null.
+
+    ``texts`` is read twice if some scope has more than ``max_listed`` names.
     """
     names = names.withColumn("name", word_phrase("name")).filter("name != ''")
-    most_words, longest = names.selectExpr(
-        "coalesce(max(size(split(name, ' '))), 1)", "coalesce(max(length(name)), 0)"
-    ).first()
-    known = names.groupBy(F.col(scope).alias("name_scope"), "name").agg(
-        F.min("target").alias("least"), F.max("target").alias("greatest")
+    known = materialize(
+        names.dropna(subset=[scope])
+        .groupBy(F.col(scope).alias("scope"), "name")
+        .agg(F.min("target").alias("least"), F.max("target").alias("greatest"))
     )
-
-    given = F.struct(*texts.drop("text").columns)
     worded = texts.select(
-        F.unhex(F.sha2(F.to_json(given), 256)).alias("digest"),
         F.col(scope).alias("scope"),
-        given.alias("given"),
+        F.struct(*texts.drop("text").columns).alias("given"),
         word_phrase("text").alias("words"),
     )
-    exact = _with_exact_match(_phrases(worded, most_words, longest), known)
-    # Texts that are matched go on without their words, which keeps the plan a single chain.
-    pending = exact.withColumn("words", F.expr("IF(exact IS NULL, words, '')"))
-    # One edit can add a character, and if that is a space it adds a word.
-    return _with_near_match(_phrases(pending, most_words + 1, longest + 1), known).selectExpr(
+
+    crowded = large_groups(known, "scope", max_listed)
+    few_names, many_names = split_off(known, crowded)
+    ordinary, in_crowded = split_off(worded, crowded)
+    matched = _matched_by_list(ordinary, few_names)
+    if crowded is not None:
+        matched = matched.unionByName(_matched_by_join(in_crowded, many_names))
+    return matched.selectExpr(
         "given.*",
         "coalesce(exact, near) AS target",
         "CASE WHEN exact IS NOT NULL THEN 'exact' WHEN near IS NOT NULL THEN 'fuzzy'"
@@ -52,6 +62,62 @@ def match_names(texts: DataFrame, names: DataFrame, scope: str) -> DataFrame:
     )
 
 
+def _matched_by_list(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``(given, exact, near)`` for texts whose scope has few names."""
+
+    def phrases(most_words: str) -> str:
+        return f"""flatten(transform(sequence(1, size(list)), start -> transform(
+            sequence(1, least(coalesce({most_words}, 1), size(list) - start + 1)),
+            count -> array_join(slice(list, start, count), ' '))))"""
+
+    best = f"get(array_intersect(spellings, {phrases('most_words')}), 0)"
+    exact = f"get(names, int(array_position(spellings, {best})) - 1).least AS exact"
+    # One edit leaves at least one half of a name as it is.
+    likely = """IF(exact IS NULL AND words != '',
+        filter(names, n -> contains(words, n.head) OR contains(words, n.tail)), NULL)"""
+    # One edit can add a character, and if that is a space it adds a word.
+    similar = f"""IF(size(likely) > 0, flatten(transform({phrases("most_words + 1")},
+        phrase -> filter(likely, n -> abs(length(phrase) - length(n.name)) <= 1
+            AND levenshtein(phrase, n.name) = 1))), NULL)"""
+    is_one_target = "array_min(similar.least) = array_max(similar.greatest)"
+    return (
+        lookup(texts, _name_lists(known), ["scope"])
+        .selectExpr("*", "split(words, ' ') AS list")
+        .selectExpr("*", exact)
+        .withColumn("likely", evaluated_once(F.expr(likely)))
+        .withColumn("similar", evaluated_once(F.expr(similar)))
+        .selectExpr("given", "exact", f"IF({is_one_target}, array_min(similar.least), NULL) near")
+    )
+
+
+def _name_lists(known: DataFrame) -> DataFrame:
+    """Each scope's ``spellings``, best first, and the same as ``names`` with targets and halves."""
+    half = "int(length(n.name) / 2)"
+    halves = f"left(n.name, {half}) AS head, substr(n.name, {half} + 1) AS tail"
+    entry = f"struct(n.name AS name, n.least AS least, n.greatest AS greatest, {halves})"
+    lists = known.groupBy("scope").agg(
+        F.expr("sort_array(collect_list(struct(-length(name), least, greatest, name))) AS ranked"),
+        F.expr("max(size(split(name, ' '))) AS most_words"),
+    )
+    names = f"transform(ranked, n -> {entry}) AS names"
+    return lists.selectExpr("scope", "most_words", "ranked.name AS spellings", names)
+
+
+def _matched_by_join(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``(given, exact, near)`` for texts whose scope has any number of names."""
+    most_words, longest = known.selectExpr(
+        "coalesce(max(size(split(name, ' '))), 1)", "coalesce(max(length(name)), 0)"
+    ).first()
+    known = known.withColumnRenamed("scope", "name_scope")
+    texts = texts.withColumn("digest", F.unhex(F.sha2(F.to_json("given"), 256)))
+    exact = _with_exact_match(_phrases(texts, most_words, longest), known)
+    # Texts that are matched go on without their words, which keeps the plan a single chain.
+    pending = exact.withColumn("words", F.expr("IF(exact IS NULL, words, '')"))
+    # One edit can add a character, and if that is a space it adds a word.
+    near = _with_near_match(_phrases(pending, most_words + 1, longest + 1), known)
+    return near.select("given", "exact", "near")
+
+
 def _phrases(texts: DataFrame, most_words: int, longest: int) -> DataFrame:
     """One row per ``phrase`` of ``words`` that is short enough to be a name.
 

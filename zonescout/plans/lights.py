@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import is_finite
-from zonescout.operators.skew import lookup, never_broadcast, spread_if_few_files
+from zonescout.operators.skew import lookup, never_broadcast, task_count
 from zonescout.plans import zones as zoning
 
 # The raster: its north-western corner, its resolution, and its mark for a missing value.
@@ -14,14 +14,34 @@ NO_DATA = -999
 
 PIXEL = ["grid_row", "grid_col"]
 
+_COLUMNS_PER_BLOCK = 256
+
 
 def monthly_values(strips: DataFrame) -> DataFrame:
-    """Each covered pixel's ``radiance`` per month: the greatest that was exported, or null."""
-    cells = spread_if_few_files(strips).select(
-        "light_month", "grid_row", "first_col", F.posexplode("radiance")
+    """Each covered pixel's ``radiance`` per month: the greatest that was exported, or null.
+
+    Strips are cut at the borders of blocks of columns and shuffled as arrays. Grouping the result
+    by ``block`` and pixel needs no further shuffle.
+    """
+    side, last_col = _COLUMNS_PER_BLOCK, "(first_col + size(radiance) - 1)"
+    blocks = f"sequence(floor(first_col / {side}), floor({last_col} / {side}))"
+    within_block = f"slice(radiance, start - first_col + 1, {side} - pmod(start, {side}))"
+    pieces = (
+        strips.filter("size(radiance) > 0")
+        .selectExpr("*", f"explode_outer({blocks}) AS block")
+        .selectExpr("*", f"int(greatest(first_col, block * {side})) AS start")
+        .selectExpr(
+            "light_month",
+            "grid_row",
+            "block",
+            "start",
+            f"nvl2(block, {within_block}, radiance) AS radiance",
+        )
+        .repartition(task_count(strips), "grid_row", "block")
     )
+    cells = pieces.select("*", F.posexplode("radiance"))
     value = F.when(is_finite("col") & (F.col("col") != NO_DATA), F.col("col"))
-    return cells.groupBy("grid_row", F.expr("first_col + pos AS grid_col"), "light_month").agg(
+    return cells.groupBy("block", "grid_row", F.expr("start + pos AS grid_col"), "light_month").agg(
         F.max(value).alias("radiance")
     )
 
@@ -42,7 +62,7 @@ def composite(strips: DataFrame) -> DataFrame:
     """Each covered pixel on the map, with the mean ``radiance`` of its ``months`` with data."""
     pixels = (
         monthly_values(strips)
-        .groupBy(*PIXEL)
+        .groupBy("block", *PIXEL)
         .agg(F.expr("int(count(radiance)) AS months"), F.avg("radiance").alias("radiance"))
     )
     return with_centre(pixels).select(*PIXEL, "latitude", "longitude", "months", "radiance")
