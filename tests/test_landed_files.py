@@ -1,5 +1,8 @@
 """The readers of landed files. All bodies, the damaged ones too, are made up for the tests."""
 
+import zlib
+
+import pyarrow as pa
 import pytest
 
 from tests import odd_town
@@ -7,7 +10,7 @@ from tests.made_up_files import CENSUS_HEADER, workbook, workbook_from_xml
 from tests.support import assert_rows, box, records, tuples, utc
 from zonescout.jobs import ingest
 from zonescout.sources import delimited, extracts, workbooks
-from zonescout.sources.landed import RECORDS_PER_PIECE
+from zonescout.sources.landed import RECORDS_PER_PIECE, decode_bodies
 from zonescout.sources.tables import Tables
 from zonescout.storage.datasets import OutputFolder
 
@@ -292,3 +295,33 @@ def test_audit(spark, landed):
     folder = landed(*(case[:2] for case in cases), days=(2, *[1] * 11))
     expected = [(str(n), kind, len(body), *rest) for n, (kind, body, *rest) in enumerate(cases)]
     assert_rows(ingest.audit_landed_files(spark, folder), expected)
+
+
+def test_a_worker_gets_a_few_megabytes_of_files_at_a_time(spark, monkeypatch):
+    files = spark.range(200, numPartitions=1).selectExpr("binary(rpad(id, 200000, 'x')) AS body")
+    map_in_arrow, largest = type(files).mapInArrow, []
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measure_and_map(rows, *arguments):
+        largest.append(max(tuples(map_in_arrow(rows, sizes, "size bigint")))[0])
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr("zonescout.sources.landed.spread_if_few_files", lambda rows: rows)
+    monkeypatch.setattr(type(files), "mapInArrow", measure_and_map)
+    decode_bodies(files.selectExpr("'a' AS file_path", "body"), lambda body: iter([0]), "int")
+    assert largest[0] < 8_000_000
+
+
+def test_bodies_of_any_length_reach_the_decoder_whole(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    lengths = [2**power + more for power in (0, 9, 15, 20, 21) for more in (-1, 0, 1)]
+    bodies = [(bytes(range(251)) * 9000)[:length] for length in lengths]
+    rows = [*enumerate(bodies), (8, bodies[8]), (-1, None)]
+
+    def checksum(body):
+        yield -1 if body is None else zlib.crc32(body)
+
+    decoded = decode_bodies(spark.createDataFrame(rows, "n int, body binary"), checksum, "bigint")
+    assert_rows(decoded, [(n, 0, *checksum(body), None) for n, body in rows])

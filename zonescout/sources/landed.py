@@ -20,6 +20,8 @@ RECORDS_PER_PIECE = 2_000
 Decoder = Callable[[bytes], Iterator[Any]]
 
 _BATCH_BYTES = 8_000_000
+# Bodies are cut in steps, so that a large one is not copied once for each of its smallest slices.
+_SLICE_BYTES = (2**20, 2**15, 2**9)
 
 _FOLDER_SCHEMA = """path string, modificationTime timestamp, length bigint, content binary,
     file_kind string, city_id bigint"""
@@ -57,7 +59,7 @@ def decode_bodies(files: DataFrame, decode: Decoder, content_type: str) -> DataF
     """
     content = DataType.fromDDL(content_type)
     schema = StructType(list(files.drop("body").schema)).add("piece_no", "integer")
-    return spread_if_few_files(files).mapInArrow(
+    return _in_slices(spread_if_few_files(files)).mapInArrow(
         partial(_decode_batches, decode, to_arrow_type(content)),
         schema.add("content", content).add("problem", "string"),
     )
@@ -100,22 +102,54 @@ def xml_elements(stream: IO[bytes], depth: int) -> Iterator[ElementTree.Element]
             path[-1].remove(element)
 
 
+def _in_slices(files: DataFrame) -> DataFrame:
+    """Each file as consecutive rows with a slice of its ``body``, of which one ``_is_last``.
+
+    Spark sends Python 10,000 rows at a time. So many slices are 5 MB, whatever the files' sizes.
+    """
+    length = "greatest(length(body), 1)"
+    slices = files.withColumn("_is_last", F.lit(True))
+    for size in _SLICE_BYTES:
+        starts = slices.selectExpr("*", f"explode(sequence(1L, {length}, {size})) AS _start")
+        cut = {
+            "body": F.expr(f"substring(body, int(_start), {size})"),
+            "_is_last": F.expr(f"_is_last AND _start + {size} > {length}"),
+        }
+        slices = starts.withColumns(cut).drop("_start")
+    return slices
+
+
+def _whole_files(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """For each batch of slices, the files that end in it and their bodies."""
+    begun = []
+    for batch in batches:
+        bodies, is_last = [], batch["_is_last"]
+        for part, ends in zip(batch["body"].to_pylist(), is_last.to_pylist(), strict=True):
+            begun.append(part)
+            if ends:
+                bodies.append(None if part is None else b"".join(begun))
+                begun = []
+        yield batch.drop_columns(["body", "_is_last"]).filter(is_last), bodies
+
+
 def _decode_batches(
     decode: Decoder, content_type: pa.DataType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for files, bodies in _whole_files(batches):
         held, size = [], 0
-        for file_no, body in enumerate(batch["body"]):
-            pieces, problem = _whole_or_nothing(decode, body.as_py())
+        for file_no, body in enumerate(bodies):
+            pieces, problem = _whole_or_nothing(decode, body)
             for piece_no, piece in enumerate(pieces):
                 content = pa.array([piece], content_type)
                 held.append((file_no, piece_no, content, problem))
                 size += content.get_total_buffer_size()
                 if size >= _BATCH_BYTES:
-                    yield _as_batch(batch, held)
+                    yield _as_batch(files, held)
                     held, size = [], 0
         if held:
-            yield _as_batch(batch, held)
+            yield _as_batch(files, held)
 
 
 def _whole_or_nothing(decode: Decoder, body: bytes) -> tuple[Iterable, str | None]:
@@ -132,8 +166,7 @@ def _whole_or_nothing(decode: Decoder, body: bytes) -> tuple[Iterable, str | Non
 def _as_batch(files: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
     file_numbers, piece_numbers, contents, problems = zip(*pieces, strict=True)
     return (
-        files.drop_columns("body")
-        .take(list(file_numbers))
+        files.take(list(file_numbers))
         .append_column("piece_no", pa.array(piece_numbers, pa.int32()))
         .append_column("content", pa.concat_arrays(contents))
         .append_column("problem", pa.array(problems, pa.string()))
