@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tests.support import assert_rows
+from zonescout.operators import proximity
 from zonescout.operators.groups import latest_per_key
 from zonescout.operators.names import match_names
-from zonescout.plans import lights
+from zonescout.plans import lights, pois
 from zonescout.sources.tables import SCHEMAS
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -53,3 +54,24 @@ def test_a_latest_row_carries_its_order_once(spark, settings):
     settings(FIXED_PLANS)
     rows = spark.range(100).selectExpr("-id AS id", "lpad(id, 1000, '0') AS version")
     assert 100_000 < shuffled(latest_per_key(rows, ["id"], ["version"]), "dataSize") < 150_000
+
+
+def test_records_are_copied_to_few_cells_to_find_their_namesakes(spark, monkeypatch):
+    in_reach, copies = proximity.with_cells_in_reach, []
+
+    def counted(*arguments) -> DataFrame:
+        probes = in_reach(*arguments)
+        copies.append(probes.count())
+        return probes
+
+    monkeypatch.setattr(proximity, "with_cells_in_reach", counted)
+    # The second record lies 44 m from the first, and the third 59 m from the second.
+    records = [
+        ("map", "cafe", f"{n}{letter}", "Nour", 30 + n * 0.0031 + step, 31 + n * 0.0043 + step)
+        for n in range(100)
+        for letter, step in {"a": 0, "b": 0.0003, "c": 0.0007}.items()
+    ]
+    columns = ["source", "category", "poi_id", "name", "latitude", "longitude"]
+    merged = pois.merged_businesses(spark.createDataFrame(records, columns))
+    assert 0 < sum(copies) < 3 * len(records)
+    assert_rows(merged.select("business_id"), [(f"{n}{x}",) for n in range(100) for x in "ac"])

@@ -41,7 +41,11 @@ def weight_within(
 
 
 def with_linked_group(
-    points: DataFrame, metres: float, same: Sequence[str], max_sites: int = MAX_SITES_PER_BOX
+    points: DataFrame,
+    metres: float,
+    same: Sequence[str],
+    max_sites: int = MAX_SITES_PER_BOX,
+    cell_metres: float | None = None,
 ) -> DataFrame:
     """Add ``group``, a key that points share if a chain of steps within reach connects them.
 
@@ -52,7 +56,7 @@ def with_linked_group(
     positions = points.select(*same, "latitude", "longitude").distinct()
     sites = positions.withColumns({"site": box, "weight": F.lit(1)})
     links = (
-        neighbourhoods(sites, metres, same, max_sites)
+        neighbourhoods(sites, metres, same, max_sites, cell_metres)
         .filter("site < other")
         .groupBy(F.col("site").alias("source"), F.col("other").alias("target"))
         .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
@@ -63,7 +67,11 @@ def with_linked_group(
 
 
 def neighbourhoods(
-    sites: DataFrame, metres: float, same: Sequence[str], max_sites: int = MAX_SITES_PER_BOX
+    sites: DataFrame,
+    metres: float,
+    same: Sequence[str],
+    max_sites: int = MAX_SITES_PER_BOX,
+    cell_metres: float | None = None,
 ) -> DataFrame:
     """Rows ``(site, latitude, longitude, other, other_weight)`` that cover each neighbourhood.
 
@@ -71,6 +79,8 @@ def neighbourhoods(
     several times. Each result row stands for one or more sites within ``metres`` of ``site``, which
     itself is among them, and none is covered twice: ``other`` is one of these sites, all of which
     are neighbours of one another, and ``other_weight`` is their total weight.
+
+    ``cell_metres`` is as for ``within_distance``, and applies to the sites outside crowded boxes.
     """
     origins = sites.select(*same, "site", "latitude", "longitude")
     others = sites.selectExpr(
@@ -98,7 +108,7 @@ def neighbourhoods(
 
     boxes, crowded = boxed(others, 0)
     scattered = in_crowded(others, boxes, 0, "anti") if crowded else others
-    found = [within_distance(origins, scattered, metres, same)]
+    found = [within_distance(origins, scattered, metres, same, cell_metres=cell_metres)]
     if not crowded:
         return found[0].select(*result)
 

@@ -21,6 +21,7 @@ def within_distance(
     same: Sequence[str] = (),
     how: str = "inner",
     targets_per_task: int | None = None,
+    cell_metres: float | None = None,
 ) -> DataFrame:
     """Pair each origin with the targets at most ``metres`` away that equal it in ``same``.
 
@@ -31,9 +32,12 @@ def within_distance(
 
     A cell that is crowded on one side only is split by adaptive execution. Where both sides can
     crowd, set ``targets_per_task``; that costs an extra pass over the targets.
+
+    Cells are ``metres`` wide by default, so each origin is shuffled to about nine. Where targets
+    are sparse, a greater ``cell_metres`` gives the same pairs from fewer copies.
     """
-    probes = with_cells_in_reach(origins, metres, metres)
-    filed = with_cell(targets, metres).withColumnsRenamed(
+    probes = with_cells_in_reach(origins, metres, cell_metres or metres)
+    filed = with_cell(targets, cell_metres or metres).withColumnsRenamed(
         {"latitude": "target_latitude", "longitude": "target_longitude"}
     )
     keys = ["cell", *same]

@@ -9,6 +9,9 @@ from zonescout.operators.neighbourhoods import with_linked_group
 from zonescout.operators.skew import lookup
 from zonescout.storage.scratch import materialize
 
+# Namesakes are sparse, so wide cells add few comparisons and save three in four shuffled rows.
+_RADII_PER_CELL = 4
+
 
 def unify(map_features: DataFrame, stores: DataFrame, businesses: DataFrame) -> DataFrame:
     """Stack the three sources under the same columns; nothing is merged across them."""
@@ -95,7 +98,12 @@ def _grouped(pois: DataFrame, metres: float) -> DataFrame:
         .withColumn("name_key", letters_and_digits("name"))
         .fillna("", "name_key")
     )
-    named = with_linked_group(records.filter("name_key != ''"), metres, ["category", "name_key"])
+    named = with_linked_group(
+        records.filter("name_key != ''"),
+        metres,
+        ["category", "name_key"],
+        cell_metres=_RADII_PER_CELL * metres,
+    )
     itself = F.to_json(F.struct("source", "category", "poi_id"))
     nameless = records.filter("name_key = ''").withColumn("group", itself)
     return materialize(named.unionByName(nameless))
