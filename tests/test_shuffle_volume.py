@@ -1,5 +1,9 @@
 """How much the steps behind the rankings shuffle for each row of their input."""
 
+import itertools
+import math
+import random
+from bisect import bisect_right
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,10 +12,14 @@ from tests.support import assert_rows
 from zonescout.operators import proximity
 from zonescout.operators.groups import latest_per_key
 from zonescout.operators.names import match_names
-from zonescout.plans import lights, pois
+from zonescout.plans import lights, pois, scoring
+from zonescout.plans.indicators import INDICATORS
 from zonescout.sources.tables import SCHEMAS
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+NORMALIZED = "zone_id bigint, category string, city_id bigint, " + ", ".join(
+    f"{name} double" for name in INDICATORS
+)
 
 
 def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
@@ -75,3 +83,44 @@ def test_records_are_copied_to_few_cells_to_find_their_namesakes(spark, monkeypa
     merged = pois.merged_businesses(spark.createDataFrame(records, columns))
     assert 0 < sum(copies) < 3 * len(records)
     assert_rows(merged.select("business_id"), [(f"{n}{x}",) for n in range(100) for x in "ac"])
+
+
+def scaled_zones(city: int | None, count: int) -> list[tuple]:
+    """A city's rows of normalized indicators, coarse enough for many ties."""
+    rng = random.Random(count)
+    return [(n, "cafe", city, *(rng.randrange(5) / 4 for _ in INDICATORS)) for n in range(count)]
+
+
+def stability(zones: list[tuple]) -> list[tuple]:
+    """What ``rank_stability`` returns for the complete rows of one city and category."""
+    ranks = {zone[:3]: [] for zone in zones}
+    for parts in itertools.product(range(6), repeat=5):
+        if sum(parts) == 5:
+            weights = [sign * n / 5 for sign, n in zip(INDICATORS.values(), parts, strict=True)]
+            terms = [zip(weights, zone[3:], strict=True) for zone in zones]
+            scores = [round(sum(map(math.prod, pairs)), 6) for pairs in terms]
+            ascending = sorted(scores)
+            for zone, score in zip(zones, scores, strict=True):
+                ranks[zone[:3]].append(1 + len(zones) - bisect_right(ascending, score))
+    return [
+        (*key, min(own), max(own), sum(own) / len(own), sum(rank <= 3 for rank in own))
+        for key, own in ranks.items()
+    ]
+
+
+def test_zones_are_shuffled_before_they_are_repeated_for_each_weight_set(spark, settings):
+    settings(FIXED_PLANS)
+    cities = [scaled_zones(1, 40), scaled_zones(None, 7), scaled_zones(2, 5) * 2]
+    rows = [*itertools.chain(*cities), (99, "cafe", 1, 1.0, 1.0, None, 0.0, 0.0)]
+    found = scoring.rank_stability(spark.createDataFrame(rows, NORMALIZED))
+    assert 0 < shuffled(found) < 5 * len(rows)
+    assert_rows(found, [row for city in cities for row in stability(city)])
+    assert_rows(scoring.rank_stability(spark.createDataFrame([], NORMALIZED)), [])
+
+
+def test_only_a_crowded_city_has_its_scores_dealt_out_by_weight_set(spark, settings):
+    settings(FIXED_PLANS)
+    crowded, ordinary = scaled_zones(1, 800), scaled_zones(2, 400)
+    found = scoring.rank_stability(spark.createDataFrame(crowded + ordinary, NORMALIZED))
+    assert 126 * len(crowded) < shuffled(found) < 150 * len(crowded)
+    assert_rows(found, stability(crowded) + stability(ordinary))

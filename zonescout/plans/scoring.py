Repeat zones per weight set after the shuffle in rank_stability

Symptom: rank_stability wrote and read 537 MB of shuffle for 0.10 GB of input.
Evidence: Zones were repeated for all 126 weight sets before the ranking shuffle (7.9 million rows, 127 MB), and gathering their ranks took another 18 MB.
Fix: Bring each city and category's zones together first and repeat them there, in tasks of about 200,000 scores. Cities too large for that are still dealt out by weight set. score_scenarios shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1887 -> 1149 s, shuffle 6.57 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.22 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 7351 -> 4902 s, shuffle 46.32 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 7.39 GB, longest task 38 -> 59 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1739 -> 1456 s, shuffle 5.41 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.24 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -20,9 +20,16 @@ from zonescout.functions.columns import tier
 from zonescout.functions.notation import right_hand_rule, to_geojson
 from zonescout.operators.groups import rank_by_counts, rank_within, top_per_group
 from zonescout.operators.parameters import each_of, pages, small_table
-from zonescout.operators.skew import large_groups, lookup, spread
+from zonescout.operators.skew import (
+    MAX_GROUP_ROWS,
+    crowded_keys,
+    large_groups,
+    lookup,
+    spread,
+    task_count,
+)
 from zonescout.plans.indicators import INDICATORS
-from zonescout.storage.scratch import materialize
+from zonescout.storage.scratch import materialize, materialize_counting
 
 
 @dataclass(frozen=True)
@@ -55,6 +62,8 @@ _TERMS = [
 ]
 # The score in millionths.
 _LEVEL = "floor(score * 1e6 + 0.5D)"
+# About so many scores are sorted by one task, however many zones and weight sets there are.
+_SCORES_PER_TASK = 2 * MAX_GROUP_ROWS
 
 
 def normalize(indicators: DataFrame, within: Sequence[str] = tuple(_MARKET)) -> DataFrame:
@@ -260,7 +269,21 @@ def _with_zone_rank(scored: DataFrame, large_cities: DataFrame | None, *within:
 
 
 def _ranked_under(normalized: DataFrame, weight_sets: Sequence[tuple]) -> DataFrame:
-    rows = complete(normalized)
-    scored = with_score(spread(rows).select("*", each_of(weight_sets, SCENARIO_SCHEMA)))
-    narrow = scored.select("scenario", *_ROW, "score")
-    return _with_zone_rank(narrow, large_groups(rows, "city_id"), "scenario")
+    """Every complete row's score and rank under each weight set.
+
+    The zones of a city and category are brought together before they are repeated for each set,
+    so their scores are ranked without a shuffle. Only where that would leave too many scores to
+    one task are they dealt out by weight set.
+    """
+
+    def ranked(zones: DataFrame, large_cities: DataFrame | None) -> DataFrame:
+        scored = with_score(zones.select("*", each_of(weight_sets, SCENARIO_SCHEMA)))
+        return _with_zone_rank(scored.select("scenario", *_ROW, "score"), large_cities, "scenario")
+
+    rows, row_count = materialize_counting(complete(normalized))
+    crowded = materialize(crowded_keys(rows, _MARKET, MAX_GROUP_ROWS // len(weight_sets)))
+    marked = lookup(rows, crowded, _MARKET)
+    tasks = max(task_count(rows), math.ceil(row_count * len(weight_sets) / _SCORES_PER_TASK))
+    together = marked.filter("count IS NULL").repartition(tasks, *_MARKET)
+    dealt_out = spread(marked.filter("count IS NOT NULL"))
+    return ranked(together, None).union(ranked(dealt_out, large_groups(rows, "city_id")))
