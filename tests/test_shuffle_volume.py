@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_rows
 from zonescout.operators import proximity
-from zonescout.operators.groups import latest_per_key
+from zonescout.operators.groups import exact_median, latest_per_key
 from zonescout.operators.names import match_names
-from zonescout.plans import lights, pois, scoring
+from zonescout.plans import lights, locations, market, pois, scoring
 from zonescout.plans.indicators import INDICATORS
 from zonescout.sources.tables import SCHEMAS
+from zonescout.storage.scratch import materialize
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 NORMALIZED = "zone_id bigint, category string, city_id bigint, " + ", ".join(
     f"{name} double" for name in INDICATORS
 )
+LISTINGS = """ad_id bigint, city_id bigint, zone_id bigint, unit_type string, rent_egp bigint,
+    area_m2 double, rent_per_m2 double"""
+CHOICES = "zone_id bigint, category string, choice int"
 
 
 def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
@@ -124,3 +128,51 @@ def test_only_a_crowded_city_has_its_scores_dealt_out_by_weight_set(spark, setti
     found = scoring.rank_stability(spark.createDataFrame(crowded + ordinary, NORMALIZED))
     assert 126 * len(crowded) < shuffled(found) < 150 * len(crowded)
     assert_rows(found, stability(crowded) + stability(ordinary))
+
+
+def test_the_values_of_small_groups_are_shuffled_once_for_their_median(spark, settings):
+    settings(FIXED_PLANS)
+    rows = spark.range(3000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "id AS v")
+    medians = exact_median(rows, ["key"], "v")
+    assert 0 < shuffled(medians, "dataSize") < 3000 * 10
+    assert_rows(medians, [(None, 1000, 1498.5), (1, 1000, 1499.5), (2, 1000, 1500.5)])
+
+
+def test_the_distinct_texts_of_a_table_in_many_files_are_not_dealt_out_again(spark, settings):
+    settings(FIXED_PLANS)
+    ads = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism).selectExpr(
+        "1L AS city_id", "'old town ' || nullif(id, 0) AS location_text"
+    )
+    zones = spark.createDataFrame([(7, 1, "Centre", "Old Town", None, None)], SCHEMAS["zones"])
+    phrase_book = spark.createDataFrame([], SCHEMAS["phrase_book"])
+    matches = locations.match_zones(materialize(ads), zones, phrase_book)
+    assert 0 < shuffled(matches) < 2100
+    assert_rows(matches, [(1, f"old town {n}", 7, "exact") for n in range(1, 1000)])
+
+
+def listing(ad: int, zone: int | None, rent: int, unit: str | None = "shop") -> tuple:
+    return ad, 1, zone, unit, rent, 1.0, float(rent)
+
+
+def test_only_the_shops_of_recommended_zones_are_judged(spark, settings):
+    settings(FIXED_PLANS)
+    listings = spark.createDataFrame([listing(n, n // 50, 1000 + n) for n in range(2000)], LISTINGS)
+    offers = market.shortlist(listings, spark.createDataFrame([(2, "gym", 1)], CHOICES))
+    assert 0 < shuffled(offers) < 1.3 * 2000
+    assert_rows(offers.select("offer_no", "ad_id"), [(1, 100), (2, 101), (3, 102)])
+
+
+def test_shops_are_judged_against_all_listings_however_odd(spark):
+    # Offices set the median of zone 1, and listings without a zone that of the city.
+    ads = [listing(100 + n, 1, 100, "office") for n in range(10)]
+    ads += [listing(200 + n, None, 8000) for n in range(40)]
+    ads += [listing(1, 1, 5), listing(2, 1, 50), listing(2, 1, 50), listing(3, 1, 20, None)]
+    ads += [listing(4, 2, 0), listing(5, 2, 500), listing(6, 2, 2000), listing(7, 3, 2000)]
+    listings = materialize(spark.createDataFrame(ads, LISTINGS))
+    chosen = [(1, "gym", 1), (2, "gym", 2), (2, "cafe", 1), (None, "gym", 3), (9, "gym", 4)]
+    recommended = spark.createDataFrame(chosen, CHOICES)
+    expected = [(1, "gym", 1, 2), (1, "gym", 2, 2), (2, "gym", 1, 6), (2, "cafe", 1, 6)]
+    for zone_rents in (None, market.zone_medians(listings)):
+        offers = market.shortlist(listings, recommended, zone_rents=zone_rents)
+        assert_rows(offers.select("zone_id", "category", "offer_no", "ad_id"), expected)
+    assert_rows(market.shortlist(listings.limit(0), recommended), [])

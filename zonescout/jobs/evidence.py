@@ -55,6 +55,10 @@ class Evidence:
     def listings(self) -> DataFrame:
         return stored_listings(self.tables)
 
+    @cached_property
+    def zone_rents(self) -> DataFrame:
+        return materialize(self._zone_rents())
+
     def surroundings(self) -> DataFrame:
         """Every zone's area and its indicators for people, light and roads."""
         reduced = self._reduce(self._zone_density, self._zone_light, self._zone_roads)
@@ -62,7 +66,7 @@ class Evidence:
 
     def sites(self) -> list[DataFrame]:
         """What does not depend on the kind of business: the ``surroundings`` and zones' rents."""
-        return side_by_side(self.tables.spark, self.surroundings, self._zone_rents)
+        return side_by_side(self.tables.spark, self.surroundings, lambda: self.zone_rents)
 
     def business_counts(self) -> DataFrame:
         return materialize(businesses.counts_per_zone(businesses.in_zones(self.places, self.zones)))
@@ -88,4 +92,4 @@ class Evidence:
         return roads.length_per_zone(roads.segments(*map_tables(self.tables)), self.zones)
 
     def _zone_rents(self) -> DataFrame:
-        return materialize(market.zone_medians(self.listings))
+        return market.zone_medians(self.listings)

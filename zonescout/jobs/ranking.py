@@ -134,7 +134,8 @@ def shortlist_premises(
     """List the best-value shops to let in each recommended zone."""
     evidence = Evidence(Tables(spark, input_dir))
     normalized = scoring.normalize(materialize(evidence.indicators()))
-    return market.shortlist(evidence.listings, scoring.recommendations(normalized, weights), count)
+    recommended = scoring.recommendations(normalized, weights)
+    return market.shortlist(evidence.listings, recommended, count, evidence.zone_rents)
 
 
 def _ranking(tables: Tables, weights: Weights) -> DataFrame:

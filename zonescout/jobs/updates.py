@@ -90,9 +90,8 @@ class StoredRanking:
         surroundings, ads, places = side_by_side(
             tables.spark, partial(self._surroundings, tables), *folds
         )
-        combined = indicators.combine(
-            surroundings, market.zone_medians(ads), businesses.counts_per_zone(places)
-        )
+        zone_rents = market.zone_medians(materialize(ads.select("zone_id", "rent_per_m2")))
+        combined = indicators.combine(surroundings, zone_rents, businesses.counts_per_zone(places))
         stored = self._output["indicators"].publish(combined).read()
         return ranking.publish(scoring.ranking(stored, tables["zones"], self._weights), **basis)
 

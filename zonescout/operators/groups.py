@@ -1,4 +1,4 @@
-"""Latest rows, top rows, ranks and medians per group, without gathering a group in one task."""
+"""Latest rows, top rows, ranks and medians per group, without gathering a large one in a task."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescout.functions.columns import ColumnOrName
-from zonescout.operators.skew import lookup, split_off
+from zonescout.operators.skew import crowded_keys, lookup, split_off
+from zonescout.storage.scratch import materialize_counting
 
 # The quantile sketch misplaces a value by at most one part in this many of its group.
 _SKETCH_ACCURACY = 10_000
@@ -80,11 +81,34 @@ def exact_median(
 ) -> DataFrame:
     """Each group's ``count`` of non-null values and their exact ``median``.
 
-    Spark's own median holds all of a group's values in one task. Here a first pass brackets the
-    middle with a quantile sketch, and a second counts the values below the bracket and sorts
-    only the distinct ones inside it. ``rows`` is read twice.
+    Spark's own median holds all of a group's values in one task. Here only groups of at most
+    ``accuracy`` values are gathered, as a sketch of them would be about as large as they are.
+    Larger ones go by way of a sketch. ``rows`` is read several times and should be a stored table.
     """
     values = rows.select(*keys, F.col(column).alias("value")).filter("value IS NOT NULL")
+    sizes, crowded = materialize_counting(crowded_keys(values, keys, accuracy))
+    if not crowded:
+        return _median_by_sorting(values, keys)
+    marked = lookup(values, sizes, keys)
+    ordinary, large = marked.filter("count IS NULL"), marked.filter("count IS NOT NULL")
+    by_brackets = _median_by_brackets(large.drop("count"), keys, accuracy)
+    return _median_by_sorting(ordinary, keys).union(by_brackets)
+
+
+def _median_by_sorting(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    lists = values.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("sorted")
+    )
+    median = "(sorted[(count - 1) DIV 2] + sorted[count DIV 2]) / 2 AS median"
+    return lists.select(*keys, "count", F.expr(median))
+
+
+def _median_by_brackets(values: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
+    """The medians of groups of any size.
+
+    A first pass brackets the middle with a quantile sketch, and a second counts the values below
+    the bracket and sorts only the distinct ones inside it.
+    """
     margin = 2 / accuracy
     brackets = values.groupBy(*keys).agg(
         F.count("*").alias("count"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonescout.functions.arabic import normalize_arabic, replace_phrases
 from zonescout.functions.text import space_separators, tidy
 from zonescout.operators.parameters import pages
-from zonescout.operators.skew import lookup, spread
+from zonescout.operators.skew import lookup, spread, spread_if_few_files
 from zonescout.plans import zones as zoning
 from zonescout.storage.scratch import materialize
 
@@ -68,6 +68,7 @@ def untranslated_words(ads: DataFrame, phrase_book: DataFrame) -> DataFrame:
 
 def match_zones(ads: DataFrame, zones: DataFrame, phrase_book: DataFrame) -> DataFrame:
     """``zone_id`` and ``method`` for each distinct city and location text of the ads."""
-    texts = spread(ads.select("city_id", "location_text").dropna().distinct())
+    # Removing the repeats has already dealt the texts of a large table out evenly.
+    texts = spread_if_few_files(ads.select("city_id", "location_text").dropna().distinct())
     translated = translate(texts, phrase_book).withColumnRenamed("location", "text")
     return zoning.match_by_name(translated, zones)

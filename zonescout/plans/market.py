@@ -35,13 +35,24 @@ def affordability(listings: DataFrame, zones: DataFrame) -> DataFrame:
     return both.withColumn("affordability", F.try_divide("city_median", "zone_median"))
 
 
-def judged(listings: DataFrame, factor: float = 8, min_zone_ads: int = 10) -> DataFrame:
+def judged(
+    listings: DataFrame,
+    factor: float = 8,
+    min_zone_ads: int = 10,
+    only: DataFrame | None = None,
+    zone_rents: DataFrame | None = None,
+) -> DataFrame:
     """Add each listing's ``typical`` rent, its ``basis``, and a ``direction`` if it is far off.
 
     The zone's median is typical if the zone has enough ads, and otherwise the city's.
+
+    ``only`` is the part of the listings to judge and return; all of them count for the medians.
+    ``zone_rents`` are their ``zone_medians``, if those are already stored.
     """
-    busy_zones = zone_medians(listings).filter(F.col("ads") >= min_zone_ads)
-    with_zone = lookup(listings, busy_zones, ["zone_id"])
+    if zone_rents is None:
+        zone_rents = zone_medians(listings)
+    busy_zones = zone_rents.filter(F.col("ads") >= min_zone_ads)
+    with_zone = lookup(listings if only is None else only, busy_zones, ["zone_id"])
     compared = lookup(with_zone, city_medians(listings), ["city_id"]).selectExpr(
         *listings.columns,
         "coalesce(zone_median, city_median) AS typical",
@@ -58,13 +69,18 @@ def outliers(listings: DataFrame) -> DataFrame:
     return flagged.drop("unit_type", "rent_egp", "area_m2")
 
 
-def shortlist(listings: DataFrame, recommended: DataFrame, count: int = 3) -> DataFrame:
-    """The cheapest plausible shops per m² in each recommended zone, numbered by ``offer_no``."""
-    shops = judged(listings).filter(
-        "direction IS NULL AND zone_id IS NOT NULL AND unit_type = 'shop' AND rent_egp > 0"
-    )
-    offers = top_per_group(shops, ["zone_id"], ["rent_per_m2", "ad_id"], count, "offer_no")
-    return offers.join(recommended.select("zone_id", "category", "choice"), "zone_id").select(
+def shortlist(
+    listings: DataFrame, recommended: DataFrame, count: int = 3, zone_rents: DataFrame | None = None
+) -> DataFrame:
+    """The cheapest plausible shops per m² in each recommended zone, numbered by ``offer_no``.
+
+    ``zone_rents`` is as for ``judged``.
+    """
+    choices = materialize(recommended.select("zone_id", "category", "choice"))
+    shops = listings.filter("unit_type = 'shop' AND rent_egp > 0").join(choices, "zone_id", "semi")
+    plausible = judged(listings, only=shops, zone_rents=zone_rents).filter("direction IS NULL")
+    offers = top_per_group(plausible, ["zone_id"], ["rent_per_m2", "ad_id"], count, "offer_no")
+    return offers.join(choices, "zone_id").select(
         "zone_id", "category", "offer_no", "choice", "ad_id", "rent_egp", "area_m2", "rent_per_m2"
     )
 
