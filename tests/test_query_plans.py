@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import BATCH_JOBS, physical_plan
 from zonescout.concurrency import side_by_side
-from zonescout.jobs import competition, ingest, maps, rents
+from zonescout.jobs import competition, ingest, maps, ranking, rents
 from zonescout.plans import locations, pharmacies
 from zonescout.sources.tables import Tables
 
@@ -76,6 +76,15 @@ def test_the_map_is_cut_down_before_cafes_are_assembled(
         assert below_semi_join.count("Exchange") == full_shuffles
 
 
+def test_light_roads_and_businesses_share_one_shuffle_of_the_zones_edges(
+    spark, settings, odd_folder, plans
+):
+    settings({"spark.sql.adaptive.enabled": False})
+    ranking.rank_locations(spark, odd_folder)
+    by_cell = re.findall(r"(\w*Exchange) .*hashpartitioning\(cell#", "\n".join(plans))
+    assert sorted(by_cell) == ["Exchange", "ReusedExchange", "ReusedExchange"]
+
+
 def test_the_file_kind_is_filtered_in_the_scan(spark, odd_folder):
     plan = physical_plan(ingest.extract_directory_listings(spark, odd_folder))
     assert "EqualTo(file_kind,directory_page)" in plan

@@ -12,6 +12,7 @@ from tests.support import assert_rows
 from zonescout.operators import proximity
 from zonescout.operators.groups import exact_median, latest_per_key
 from zonescout.operators.names import match_names
+from zonescout.operators.sequences import with_next
 from zonescout.plans import lights, locations, market, pois, scoring
 from zonescout.plans.indicators import INDICATORS
 from zonescout.sources.tables import SCHEMAS
@@ -176,3 +177,16 @@ def test_shops_are_judged_against_all_listings_however_odd(spark):
         offers = market.shortlist(listings, recommended, zone_rents=zone_rents)
         assert_rows(offers.select("zone_id", "category", "offer_no", "ad_id"), expected)
     assert_rows(market.shortlist(listings.limit(0), recommended), [])
+
+
+def test_a_row_is_shuffled_once_to_become_the_next_of_another(spark, settings):
+    settings(FIXED_PLANS)
+    rows = spark.range(100).selectExpr("id % 5 AS key", "id", "lpad(id, 1000, '0') AS text")
+    assert 100_000 < shuffled(with_next(rows, "key", ["id"], None), "dataSize") < 150_000
+
+
+def test_only_the_last_row_of_a_key_has_no_next(spark):
+    rows = [(None, None, 5), (None, 1, None), (None, 2, 7), (1, 1, None)]
+    table = spark.createDataFrame(rows, "key int, at int, v int")
+    found = {(row.key, row.at): row.next for row in with_next(table, "key", ["at"], None).collect()}
+    assert found == {(None, None): (1, None), (None, 1): (2, 7), (None, 2): None, (1, 1): None}

@@ -94,3 +94,16 @@ def test_all_faults_of_the_input_tables_are_reported_at_once(spark, tmp_path):
         "osm_way_nodes: seq is string, expected int; node_id is missing, expected bigint",
         "phrase_book: english is missing, expected string",
     ]
+
+
+def test_tables_materialized_together_keep_their_own_rows_and_columns(spark):
+    rows = [(1, "a"), (1, "a"), (None, None)]
+    tables = [
+        spark.createDataFrame(rows, "key int, label string"),
+        spark.createDataFrame([], "key int"),
+        spark.createDataFrame([(0.5, 1)], "share double, key int"),
+    ]
+    stored = scratch.materialize_together(*tables)
+    for found, table, expected in zip(stored, tables, [rows, [], [(0.5, 1)]], strict=True):
+        assert found.dtypes == table.dtypes
+        assert_rows(found, expected)

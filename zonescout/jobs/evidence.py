@@ -1,7 +1,7 @@
 """Reducing each source to one figure per zone, and those to the indicator table."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from zonescout.jobs.inputs import business_positions, map_tables, stored_listing
 from zonescout.plans import businesses, census, indicators, lights, market, roads
 from zonescout.plans.businesses import CATEGORIES
 from zonescout.sources.tables import Tables
-from zonescout.storage.scratch import materialize
+from zonescout.storage.scratch import materialize, materialize_together
 
 SITE_SOURCES = (
     "zones",
@@ -42,6 +42,7 @@ class Evidence:
         self.tables = tables
         self.zones = tables["zones"]
         self.categories = categories
+        self.sources = sources
 
     @property
     def pixels(self) -> DataFrame:
@@ -61,26 +62,31 @@ class Evidence:
 
     def surroundings(self) -> DataFrame:
         """Every zone's area and its indicators for people, light and roads."""
-        reduced = self._reduce(self._zone_density, self._zone_light, self._zone_roads)
-        return indicators.surroundings(*reduced)
+        reduced = self._reduced
+        return indicators.surroundings(reduced["people"], reduced["light"], reduced["roads"])
 
     def sites(self) -> list[DataFrame]:
         """What does not depend on the kind of business: the ``surroundings`` and zones' rents."""
         return side_by_side(self.tables.spark, self.surroundings, lambda: self.zone_rents)
 
     def business_counts(self) -> DataFrame:
-        return materialize(businesses.counts_per_zone(businesses.in_zones(self.places, self.zones)))
+        """The businesses per zone and category; ``place_sightings`` must be among the sources."""
+        return self._reduced["businesses"]
 
     def indicators(self) -> DataFrame:
         """The five indicators for every zone and category."""
-        sites, counts = side_by_side(self.tables.spark, self.sites, self.business_counts)
-        return indicators.combine(*sites, counts, self.categories)
+        return indicators.combine(*self.sites(), self.business_counts(), self.categories)
 
-    def _reduce(self, *sources: Callable[[], DataFrame]) -> list[DataFrame]:
-        def store(source: Callable[[], DataFrame]) -> DataFrame:
-            return materialize(source())
+    @cached_property
+    def _reduced(self) -> dict[str, DataFrame]:
+        """Pixels, roads and places all join the zones' edges, and share one shuffle of them."""
+        steps = {"people": self._zone_density, "light": self._zone_light, "roads": self._zone_roads}
+        if "place_sightings" in self.sources:
+            steps["businesses"] = self._zone_businesses
+        return dict(zip(steps, self._reduce(*steps.values()), strict=True))
 
-        return side_by_side(self.tables.spark, *(partial(store, source) for source in sources))
+    def _reduce(self, *sources: Callable[[], DataFrame]) -> list[DataFrame]:
+        return materialize_together(*side_by_side(self.tables.spark, *sources))
 
     def _zone_density(self) -> DataFrame:
         return census.density(self.tables["census_rows"], self.zones)
@@ -91,5 +97,10 @@ class Evidence:
     def _zone_roads(self) -> DataFrame:
         return roads.length_per_zone(roads.segments(*map_tables(self.tables)), self.zones)
 
+    def _zone_businesses(self) -> DataFrame:
+        # With further columns, the edges would differ from those for pixels and roads.
+        located = businesses.in_zones(self.places, self.zones, zone_columns=())
+        return businesses.counts_per_zone(located)
+
     def _zone_rents(self) -> DataFrame:
         return market.zone_medians(self.listings)

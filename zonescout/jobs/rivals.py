@@ -87,9 +87,8 @@ def rank_with_merged_businesses(
         listed = pharmacies.stores(tables["pharmacy_scrapes"])
         return materialize(pharmacies.in_zones(listed, evidence.zones))
 
-    sites, listed_counts, *sources = side_by_side(
-        spark, evidence.sites, evidence.business_counts, located, stores
-    )
+    sites, *sources = side_by_side(spark, evidence.sites, located, stores)
+    listed_counts = evidence.business_counts()
     everyone = pois.with_directory_stores(*sources)
     output["businesses_without_zone"].publish(everyone.filter("zone_id IS NULL").drop("zone_id"))
     counted = output["counted_businesses"].publish(everyone.filter("zone_id IS NOT NULL")).read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonescout.concurrency import side_by_side
 from zonescout.functions.rents import parse_rent, rent_per_m2
-from zonescout.jobs.evidence import Evidence
+from zonescout.jobs.evidence import SITE_SOURCES, Evidence
 from zonescout.plans import businesses, indicators, locations, market, rents, scoring
 from zonescout.plans.scoring import EQUAL_WEIGHTS, Weights
 from zonescout.sources.tables import FEED_CLOCKS, Tables
@@ -97,7 +97,9 @@ class StoredRanking:
 
     def _surroundings(self, tables: Tables) -> DataFrame:
         dataset = self._output["surroundings"]
-        return (dataset.current() or dataset.publish(Evidence(tables).surroundings())).read()
+        if current := dataset.current():
+            return current.read()
+        return dataset.publish(Evidence(tables, sources=SITE_SOURCES).surroundings()).read()
 
     def _fold_in(self, tables: Tables, feed: str, mark: dict) -> DataFrame:
         state, sightings = self._states[feed], tables[feed]

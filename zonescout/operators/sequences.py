@@ -47,14 +47,16 @@ def with_next(
 
     ``order`` must be unique within a key, and ``long_keys`` comes from ``skew.large_groups``.
     """
-    whole_row = F.struct(*(name for name in rows.columns if name != key))
+    fields = [name for name in rows.columns if name != key]
     short, long = split_off(rows, long_keys)
     window = Window.partitionBy(key).orderBy(*order)
-    paired = short.withColumn("next", F.lead(whole_row).over(window))
+    # A struct handed to lead would be built before the shuffle, and carry every value twice.
+    next_row = F.struct(*(F.lead(name).over(window).alias(name) for name in fields))
+    paired = short.withColumn("next", F.when(F.lead(F.lit(True)).over(window), next_row))
     if long is None:
         return paired
     numbered = number_rows(long, key, order, "_position")
-    following = _shifted(numbered, key, "_position", -1, whole_row.alias("next"))
+    following = _shifted(numbered, key, "_position", -1, F.struct(*fields).alias("next"))
     joined = numbered.join(following, [key, "_position"], "left")
     return paired.unionByName(joined.drop("_position"))
 

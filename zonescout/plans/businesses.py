@@ -38,10 +38,12 @@ def current(
     return latest.filter(is_trading(categories)).drop("business_status")
 
 
-def in_zones(businesses: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each business with its ``zone_id``, ``city_id`` and the number of zones that contain it."""
+def in_zones(
+    businesses: DataFrame, zones: DataFrame, zone_columns: Sequence[str] = ("city_id",)
+) -> DataFrame:
+    """Each business with its ``zone_id``, the ``zone_columns``, and how many zones contain it."""
     points = businesses.select("place_id", "category", "latitude", "longitude")
-    return zoning.locate(points, zones, "city_id")
+    return zoning.locate(points, zones, *zone_columns)
 
 
 def states(sightings: DataFrame, zones: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize the tables in one action, so that a shuffle that they share is written once.
+
+    Columns of the same name must be of the same type.
+    """
+    numbered = (table.withColumn("_table", F.lit(n)) for n, table in enumerate(tables))
+    stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered))
+    return [stored.filter(f"_table = {n}").select(*table.columns) for n, table in enumerate(tables)]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize the rows only for the duration of a block, for applications that never end."""
